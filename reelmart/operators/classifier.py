@@ -10,24 +10,34 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FEATURES = 1 << 16
+# Well below 1, because most features of a hashed vocabulary are never seen.
+_SMOOTHING = 0.1
+
 
 @dataclass(frozen=True)
 class TokenClassifier:
     """Naive Bayes over hashed tokens.
 
-    The model has ``features`` numbers per label, however large the vocabulary. They come from
+    The model has a fixed count of numbers per label, however large the vocabulary. They come from
     whole counts, so training gives the same model for any partitioning of the examples.
     """
 
     model: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame, features: int, smoothing: float) -> Self:
-        """Learn from at least one row of ``tokens`` and a non-null ``label``."""
+    def train(cls, examples: DataFrame, *, uneven_labels: bool = False) -> Self:
+        """Learn from at least one row of ``tokens`` and a non-null ``label``.
+
+        Plain naive Bayes favours the labels that have the most text. With ``uneven_labels`` each
+        label is learnt from the text of all others instead (Rennie et al., ICML 2003), at the
+        price that the confidence is no longer a probability.
+        """
         labels = StringIndexer(inputCol="label", outputCol="label_index").fit(examples)
+        variant = "complement" if uneven_labels else "multinomial"
         stages = [
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
-            NaiveBayes(labelCol="label_index", smoothing=smoothing),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),
+            NaiveBayes(labelCol="label_index", modelType=variant, smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
         return cls(Pipeline(stages=stages).fit(labels.transform(examples)))

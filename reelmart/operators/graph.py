@@ -1,8 +1,6 @@
 """Building blocks for iterating over a graph that is stored as a table of links."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
@@ -42,20 +40,18 @@ class Links:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(node, other)`` an arbitrary ``component`` id.
 
-    Every step merges each node into a neighbour and continues with the graph of the merged groups
-    (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). That graph shrinks by a
+    Every step merges each node into one nearby and continues with the graph of the merged groups
+    (after randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). That graph shrinks by a
     constant factor, so even a long chain takes a logarithmic number of steps. Nodes that are
     linked only to themselves get no row.
     """
-    merges = []
-    graph = ScratchTable(_simple_edges(edges))
-    for step in count():
+    merges: list[DataFrame] = []
+    graph = ScratchTable(_both_directions(edges))
+    while not merges or not graph.rows.isEmpty():
         with graph as current:
-            merges.append(materialize(_merge_neighbours(current.rows, seed=step)))
-            graph = ScratchTable(_simple_edges(_rename_ends(current.rows, merges[-1])))
-        if graph.rows.isEmpty():
-            graph.drop()
-            break
+            merges.append(materialize(_merge_nearby(current.rows, seed=len(merges))))
+            graph = ScratchTable(_both_directions(_rename_ends(current.rows, merges[-1])))
+    graph.drop()
 
     # Going back from the smallest graph joins each table of merges once.
     components = merges.pop()
@@ -64,25 +60,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components)
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
+def _both_directions(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes, once from either end."""
+    backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    proper = edges.where(F.col("node") != F.col("other"))
+    return proper.select(F.inline(F.array(F.struct("node", "other"), backward))).distinct()
+
+
+def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Send each node to its lowest neighbour or, if lower, to that one's lowest neighbour.
+
+    Heights are hashed anew in every step. The second hop collapses a hub and all its leaves at once.
+    """
 
+    def height(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node two steps downhill, by a height that is a fresh hash in every step."""
-    node_height, other_height = (F.xxhash64(F.lit(seed), end) for end in ("node", "other"))
-    lower_end = F.when(node_height < other_height, F.col("node")).otherwise(F.col("other"))
-    downhill = (
-        edges.select(
-            F.explode(F.array("node", "other")).alias("end"),
-            lower_end.alias("component"),
-            F.least(node_height, other_height).alias("height"),
-        )
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min_by("component", "height").alias("component"))
-    )
-    return _follow(downhill, downhill)
+    lowest = edges.groupBy("node").agg(F.min_by("other", height("other")).alias("first"))
+    hops = lookup(lowest, lowest.toDF("first", "second"), "first")
+    lower = F.when(height("first") < height("second"), F.col("first")).otherwise(F.col("second"))
+    return hops.select("node", lower.alias("component"))
 
 
 def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _rename_ends(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    for _ in ("node", "other"):
-        renamed = lookup(edges, merged, "node")
-        edges = renamed.select(F.col("other").alias("node"), F.col("component").alias("other"))
-    return edges
+    """Replace both ends of each edge by their groups. One direction of an edge is enough."""
+    one_way = edges.where(F.col("node") < F.col("other"))
+    renamed = lookup(lookup(one_way, merged, "node"), merged.toDF("other", "other_component"), "other")
+    return renamed.select("component", "other_component").toDF("node", "other")

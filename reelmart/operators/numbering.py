@@ -11,13 +11,15 @@ from reelmart.session import shuffle_partitions
 
 # Ranges are hashed to tasks, so several per task even out the load.
 _RANGES_PER_TASK = 4
+_MOST_RANGES = 100_000
+_SAMPLES_PER_RANGE = 20
 
 
 class RowOrder:
     """An ascending order by one or two non-null integer columns, cut into ranges of similar size.
 
     A running total is computed inside each range, and the totals of all earlier ranges are added
-    to it. The cuts are quantiles of the rows given here. They only balance the work: results are
+    to it. The cuts come from a sample of the rows given here. They only balance the work: results are
     the same for any cuts, any partitioning of the input and any number of task retries, and the
     order can be applied to any DataFrame that has its columns.
     """
@@ -25,14 +27,9 @@ class RowOrder:
     def __init__(self, rows: DataFrame, *columns: str) -> None:
         self.columns = columns
         self._position = _position(*columns)
-        ranges = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        cuts = rows.select(self._position.alias("_position")).approxQuantile(
-            "_position", [step / ranges for step in range(1, ranges)], 0.25 / ranges
-        )
+        cuts = _even_cuts(rows.select(self._position))
         self._ranges = Bucketizer(
-            splits=[-math.inf, *sorted(set(cuts or [0.0])), math.inf],
-            inputCol="_position",
-            outputCol="_range",
+            splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_range"
         )
 
     def number(
@@ -114,7 +111,7 @@ def next_key(stored: DataFrame | None, key: str, first: int) -> int:
 
 
 def _position(major: str, minor: str | None = None) -> Column:
-    """One number that never decreases along the order, so that it has quantiles.
+    """One number that never decreases along the order, so that it can be cut.
 
     The minor column is squeezed into less than half a step of the major one. That lets a cut fall
     between rows that share their major value.
@@ -123,3 +120,11 @@ def _position(major: str, minor: str | None = None) -> Column:
     if minor is None:
         return position
     return position + F.signum(minor) * F.log1p(F.abs(F.col(minor).cast("double"))) / 100
+
+
+def _even_cuts(positions: DataFrame) -> list[float]:
+    """At least one cut, from a sample whose size does not grow with the rows."""
+    ranges = min(_RANGES_PER_TASK * shuffle_partitions(positions.sparkSession), _MOST_RANGES)
+    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(positions.count(), 1))
+    sample = sorted(position for (position,) in positions.sample(fraction, seed=0).collect())
+    return sorted(set(sample[::_SAMPLES_PER_RANGE])) or [0.0]

@@ -28,7 +28,7 @@ def learn_missing_genre(spark: SparkSession, data_dir: str, target: str | None =
     """Suggest a genre from the description, for titles that have none."""
     data = DataFolder(spark, data_dir)
     examples = features.genre_examples(data.titles, data.facts, data.genres)
-    guesses = learn(examples, "show_id", Warehouse(spark, target), "genre")
+    guesses = learn(examples, "show_id", Warehouse(spark, target), "genre", uneven_labels=True)
     return guesses.select("show_id", "data_role", F.col("predicted").alias("predicted_genre"))
 
 

@@ -16,12 +16,7 @@ _HELD_OUT_EVERY = 5
 
 
 def learn(
-    examples: DataFrame,
-    key: str,
-    warehouse: Warehouse,
-    name: str,
-    features: int = 1 << 16,
-    smoothing: float = 0.1,
+    examples: DataFrame, key: str, warehouse: Warehouse, name: str, *, uneven_labels: bool = False
 ) -> DataFrame:
     """Train a classifier on rows of ``key``, ``tokens`` and ``labels``, and predict for all of them.
 
@@ -46,7 +41,7 @@ def learn(
             return warehouse.replace(table, split.rows.drop("tokens").withColumns(unknown))
 
         lessons = lessons.select("tokens", F.explode("labels").alias("label"))
-        classifier = TokenClassifier.train(lessons, features, smoothing)
+        classifier = TokenClassifier.train(lessons, uneven_labels=uneven_labels)
         folder = f"{name}_model_{uuid.uuid4().hex[:8]}"
         steps = [
             lambda: warehouse.replace(table, classifier.predict(split.rows).drop("tokens")),

@@ -27,7 +27,9 @@ class Export:
 
     def fingerprint(self) -> str:
         """A name that depends only on the records, by which a rerun recognises the export."""
-        row_hash = F.xxhash64(F.to_json(F.struct(*sorted(self.records.columns))))
+        columns = sorted(self.records.columns)
+        # Hashing skips nulls, so their places are hashed too.
+        row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
         size, digest = self.records.agg(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
         return f"export-{size}-{digest or 0}"
 

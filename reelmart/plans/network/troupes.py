@@ -23,7 +23,7 @@ def troupe_labels(graph: CastGraph, most_passes: int = 10, settled: float = 0.02
     every cast, so their label cannot flood the troupes that they connect.
     """
     titles = F.col("titles")
-    busy = max(graph.actors().approxQuantile("titles", [0.9], 0.001), default=0)
+    busy = max(graph.actors().approxQuantile("titles", [0.9], 0.01), default=0)
     standing = F.when(titles <= _HUB_FACTOR * busy, titles).otherwise(-titles)
     state = ScratchTable(graph.actors().withColumns({"standing": standing, "troupe": F.col("actor_id")}))
 

@@ -93,18 +93,25 @@ def judge_batches(batches: DataFrame, star: Star) -> DataFrame:
     return counted.withColumn("passed", F.greatest(*BATCH_RULES) == 0)
 
 
-def with_refusals(records: DataFrame) -> DataFrame:
-    """Add ``reasons``: a map from each cell that the star's column types refuse to the cause."""
-    causes = {column: F.when(test, "too_long") for column, test in overlong_columns(records, TITLES).items()}
+def split_refused(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that the star's column types accept, and those that they refuse.
+
+    A refused record has ``reasons``: a map from each cell at fault to ``too_long`` or ``bad_date``.
+    """
+    too_long = overlong_columns(records, TITLES)
     for dimension in LIST_DIMENSIONS:
-        longest = F.array_max(F.transform(split_list(dimension.list_column), F.length))
-        too_long = longest > dimension.widths[dimension.name_column]
-        causes[dimension.list_column] = F.when(too_long, "too_long")
+        cell, width = dimension.list_column, dimension.widths[dimension.name_column]
+        longest_entry = F.array_max(F.transform(split_list(cell), F.length))
+        # The first test spares nearly all cells from being split.
+        too_long[cell] = (F.length(cell) > width) & (longest_entry > width)
+    causes = {cell: F.when(test, "too_long") for cell, test in too_long.items()}
     is_no_date = F.isnotnull("date_added") & parse_date("date_added").isNull()
     causes["date_added"] = F.when(is_no_date, "bad_date")
 
+    is_accepted = F.coalesce(*causes.values()).isNull()
     by_cell = F.map_from_arrays(F.lit(list(causes)), F.array(*causes.values()))
-    return records.withColumn("reasons", F.map_filter(by_cell, lambda _, cause: cause.isNotNull()))
+    reasons = F.map_filter(by_cell, lambda _, cause: cause.isNotNull())
+    return records.where(is_accepted), records.where(~is_accepted).withColumn("reasons", reasons)
 
 
 def _key_faults(key: str) -> dict[str, Column]:

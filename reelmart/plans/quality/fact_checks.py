@@ -43,22 +43,25 @@ def incomplete_titles(facts: DataFrame, titles: DataFrame) -> DataFrame:
 
     A null key counts as a member, and a title without facts is expected to have one.
     """
-    # Wrapped in a struct, a null is counted like any other value.
-    members = [F.count_distinct(F.struct(dimension.key)) for dimension in LIST_DIMENSIONS]
-    sizes = (
-        facts.where(F.isnotnull("show_id"))
-        .groupBy(*FOREIGN_KEYS)
+    titled = facts.where(F.isnotnull("show_id"))
+    found = (
+        titled.groupBy(*FOREIGN_KEYS)
         .count()
         .groupBy("show_id")
-        .agg(
-            F.sum("count").alias("fact_rows"),
-            F.count("*").alias("combinations"),
-            math.prod(members).alias("expected_rows"),
-        )
+        .agg(F.sum("count").alias("fact_rows"), F.count("*").alias("combinations"))
+    )
+    keys = [dimension.key for dimension in LIST_DIMENSIONS]
+    product = math.prod(F.count_if(F.col("key") == key) for key in keys)
+    expected = (
+        titled.unpivot("show_id", keys, "key", "member_id")
+        .distinct()
+        .groupBy("show_id")
+        .agg(product.alias("expected_rows"))
     )
     combinations = F.col("combinations")
     return (
-        sizes.join(titles.select("show_id"), "show_id", "full")
+        found.join(expected, "show_id")
+        .join(titles.select("show_id"), "show_id", "full")
         .fillna({"fact_rows": 0, "combinations": 0, "expected_rows": 1})
         .where((combinations != F.col("fact_rows")) | (combinations != F.col("expected_rows")))
     )

@@ -27,15 +27,10 @@ def quarantine_catalog_rows(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Split the new export into accepted and refused records, and list every refused cell."""
-    judged = constraints.with_refusals(DataFolder(spark, data_dir).records)
-    is_refused = F.size("reasons") > 0
-    written = Warehouse(spark, target).replace_all(
-        {
-            "accepted_records": judged.where(~is_refused).drop("reasons"),
-            "refused_records": judged.where(is_refused),
-        }
-    )
-    return written["refused_records"].select("row_ord", F.explode("reasons").alias("column_name", "reason"))
+    accepted, refused = constraints.split_refused(DataFolder(spark, data_dir).records)
+    tables = {"accepted_records": accepted, "refused_records": refused}
+    written = Warehouse(spark, target).replace_all(tables)["refused_records"]
+    return written.select("row_ord", F.explode("reasons").alias("column_name", "reason"))
 
 
 def gate_fact_batches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

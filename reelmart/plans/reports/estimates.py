@@ -2,18 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import release_gap
 from reelmart.functions.text import first_name
 from reelmart.operators.lists import explode_list
 
-# 2^13 registers take at most 8 KB per sketch and give a standard error of about 1.2%.
-_SKETCH_BITS = 13
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 2000
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# 2^12 registers take at most 4 KB per sketch and give a standard error of about 1.6%.
+_SKETCH_BITS = 12
+_PERCENTILES = (50, 90, 99)
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
@@ -37,16 +35,26 @@ def estimate_actors(sketches: DataFrame) -> DataFrame:
 
 
 def gap_quantiles(titles: DataFrame) -> DataFrame:
-    """The median, long and longest waits from release to being added, by type and year added."""
-    quantiles = F.percentile_approx(release_gap(), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
+    """The median, long and longest waits from release to being added, by type and year added.
+
+    Waits are whole years, so their histogram is smaller than a quantile sketch, and has no error.
+    """
+    group = ["title_type", "year_added"]
+    histogram = (
         titles.where(F.isnotnull("date_added") & F.isnotnull("release_year"))
-        .groupBy("title_type", F.year("date_added").alias("year_added"))
-        .agg(
-            F.count("*").alias("titles"),
-            *(quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)),
-            F.max(release_gap()).alias("max_gap"),
-        )
+        .groupBy("title_type", F.year("date_added").alias("year_added"), release_gap().alias("gap"))
+        .count()
+    )
+    bars = Window.partitionBy(*group)
+    reached = 100 * F.sum("count").over(bars.orderBy("gap")) / F.sum("count").over(bars)
+    percentiles = [
+        F.min(F.when(F.col("reached") >= percent, F.col("gap"))).alias(f"p{percent}")
+        for percent in _PERCENTILES
+    ]
+    return (
+        histogram.withColumn("reached", reached)
+        .groupBy(*group)
+        .agg(F.sum("count").alias("titles"), *percentiles, F.max("gap").alias("max_gap"))
     )
 
 

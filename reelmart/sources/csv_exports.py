@@ -34,13 +34,14 @@ HEADER = {
 }
 RECORD_ORDER = ("file_id", "record_no")
 
+# A cell is a run of quoted pieces, which touch where a quote is doubled, followed by plain text.
 # All repeats are possessive, so matching takes linear time and no stack on long cells.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_CELL = rf'(?:"{_IN_QUOTES}"?+)?+{_PLAIN}'
-_CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
-_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
-_NEXT_CELL = rf',(?:"({_IN_QUOTES})"?+)?+({_PLAIN})'
+_CLOSED_CELL = rf'(?:"[^"]*+")*+(?!"){_PLAIN}'
+_ANY_CELL = rf'(?:"[^"]*+"?+)*+{_PLAIN}'
+_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_ANY_CELL}(?:,{_ANY_CELL})*+)"
+_NEXT_CELL = r',((?:"[^"]*+")*+[^,]*+)'
+_NEXT_QUOTED_PIECE = r'\G"([^"]*+)"(?=("?))'
 
 # The ``record_no`` of the row that stands for a file as a whole.
 _WHOLE_FILE = -1
@@ -126,7 +127,8 @@ def _split_folder(spark: SparkSession, folder: str, whole_file_bytes: int) -> Da
         return rows.select("*", "_metadata", F.col("_metadata.file_path").alias("file_name"))
 
     listing = scan("binaryFile")
-    paths = sorted(listing.inputFiles())
+    # The listing includes empty files, which no scan returns, but spells a missing host differently.
+    paths = sorted(path.replace(":///", ":/", 1) for path in listing.inputFiles())
     names = spark.createDataFrame(list(enumerate(paths, 1)), "file_id bigint, file_name string")
     size = F.col("_metadata.file_size")
 
@@ -152,54 +154,51 @@ def _ends_in_quotes(record: Column) -> Column:
     return ~matches_whole(record, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
 
 
-def _with_cell_parts(rows: DataFrame, record: Column) -> DataFrame:
-    """Add two arrays: each cell's text between its quotes, and its text outside them."""
-    cells = F.concat(F.lit(","), record)
-    return rows.withColumns(
-        {
-            "quoted": F.regexp_extract_all(cells, F.lit(_NEXT_CELL), 1),
-            "plain": F.regexp_extract_all(cells, F.lit(_NEXT_CELL), 2),
-        }
-    )
+def _cells(record: Column) -> Column:
+    """The cells of a record, without their quoting."""
 
+    def unquote(cell: Column) -> Column:
+        unquoted = F.regexp_replace(cell, _NEXT_QUOTED_PIECE, "$1$2")
+        return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
-def _cell(quoted: Column, plain: Column) -> Column:
-    return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL)), unquote)
 
 
 def _judge_files(files: DataFrame, header: Column, is_cut_off: Column) -> DataFrame:
-    """Add each file's ``fault``, its header's ``width`` and the ``places`` of the needed columns."""
-    named = _with_cell_parts(files, header).withColumn("names", F.zip_with("quoted", "plain", _cell))
+    """Add each file's ``fault``, its header's ``width`` and the ``places`` of needed columns."""
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in HEADER))
     fault = (
         F.when(header.isNull(), "empty")
         .when(is_cut_off, "cut_off")
         .when(F.array_min("places") < 0, "lacks_column")
     )
-    placed = named.select(*files.columns, F.size("names").alias("width"), places.alias("places"))
-    return placed.withColumn("fault", fault)
+    return (
+        files.withColumn("names", _cells(header))
+        .select(*files.columns, F.size("names").alias("width"), places.alias("places"))
+        .withColumn("fault", fault)
+    )
 
 
 def _cut_records(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
     """Pick the needed cells from the ``text`` of each record. The header has ``index`` 0."""
-    surplus = F.size("plain") - F.col("width")
+    surplus = F.array_size("cells") - F.col("width")
     reason = F.coalesce("fault", F.when(surplus > 0, "surplus_cells"))
 
-    def value(place: Column) -> Column:
-        cell = _cell(F.get("quoted", place), F.get("plain", place))
+    def value(at: int, column: str) -> Column:
+        cell = F.get("cells", F.col("places")[at])
+        if column == "release_year":
+            return F.when(matches_whole(cell, "[0-9]{1,4}"), cell.cast("int"))
         return F.when(~cell.isin("", *null_tokens), cell)
 
-    cut = _with_cell_parts(records, F.when(F.isnull("fault"), F.col("text"))).select(
+    return records.withColumn("cells", _cells(F.when(F.isnull("fault"), F.col("text")))).select(
         "file_id",
         "file_name",
         (F.zeroifnull("index").cast("bigint") + _WHOLE_FILE).alias("record_no"),
         surplus.alias("surplus"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("text")).alias("text"),
-        *(value(F.col("places")[at]).alias(column) for at, column in enumerate(HEADER.values())),
+        *(value(at, column).alias(column) for at, column in enumerate(HEADER.values())),
     )
-    year = F.col("release_year")
-    return cut.withColumn("release_year", F.when(matches_whole(year, "[0-9]{1,4}"), year.cast("int")))
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from reelmart.sources.folders import Folder
 
-# Spark's defaults escape quotes with backslashes and trim cells, which is not RFC 4180.
+# Spark's defaults escape quotes with backslashes, trim cells and swallow NUL characters.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

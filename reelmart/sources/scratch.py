@@ -10,6 +10,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.session import is_local
 from reelmart.sources.folders import Folder, TemporaryFolder
 
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
         path = context.getCheckpointDir()
