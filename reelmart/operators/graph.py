@@ -7,17 +7,20 @@ from reelmart.operators.joins import lookup
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import ScratchTable, materialize
 
+# A smaller graph is not worth a task per shuffle partition in each of its many steps.
+_LEAST_LINKS_PER_TASK = 25_000
+
 
 class Links:
     """Links from ``source`` to ``target``, shuffled once so that no later step has to move them.
 
-    A hub, which is a source with more than half a task's fair share of the links, is spread over
-    all tasks. There are therefore fewer than two hubs per task. ``links`` should be a written
+    A hub, which is a source with more than half a task's fair share of the ``size`` links, is salted
+    over all tasks. There are therefore fewer than two hubs per task. ``links`` should be a written
     table, from which the cached partitions of a lost executor are rebuilt.
     """
 
     def __init__(self, links: DataFrame, source: str, target: str, size: int) -> None:
-        tasks = shuffle_partitions(links.sparkSession)
+        tasks = min(shuffle_partitions(links.sparkSession), 2 + size // _LEAST_LINKS_PER_TASK)
         degrees = links.groupBy(source).count()
         hubs = [row[source] for row in degrees.where(F.col("count") > size / tasks / 2).collect()]
         self._shards = F.when(F.col(source).isin(hubs), tasks).otherwise(1)

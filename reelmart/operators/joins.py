@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelmart.session import shuffle_partitions
 
@@ -18,19 +19,22 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table`` on equally named key columns.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts ``table`` if
-    it measures it as small. Otherwise adaptive execution splits the partitions of hot keys, but
-    only for a join whose shuffles are not shared with an aggregation before or after it. Null-safe
-    equality partitions by expressions of its own, so this join can always be split.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts ``table`` if it
+    measures it as small. Otherwise adaptive execution splits the partitions of hot keys, but only
+    in a join that shares no shuffle with an aggregation before or after it. So the keys are compared
+    in a form that no aggregation groups by: null-safely or, for plain integers, by their complement,
+    which keeps Spark's fast paths for them.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not match_nulls:
-        for key in keys:
-            table = table.where(F.isnotnull(key))
-            if how in ("inner", "left_semi"):
-                rows = rows.where(F.isnotnull(key))
     renamed = {key: f"_looked_up_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equal = []
+    for key, other in renamed.items():
+        if not match_nulls:
+            table = table.where(F.isnotnull(key))
+        if match_nulls or not isinstance(rows.schema[key].dataType, IntegralType):
+            equal.append(F.col(key).eqNullSafe(F.col(other)))
+        else:
+            equal.append(F.bitwise_not(key) == F.bitwise_not(other))
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
@@ -52,15 +56,15 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str, most_literals: int =
     return rows.where(F.col(key).isin(keys))
 
 
-def stored_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The values of the primary key of ``stored`` that ``batch`` holds too.
+def touched_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch.
 
     The batch's key range is pushed into the scan, so a batch of fresh keys reads next to nothing
     of a large table.
     """
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    in_range = stored.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(batch.select(key).distinct(), key, "left_semi")
+    in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return lookup(in_range, batch.select(key).distinct(), key, "left_semi")
 
 
 def update_by_key(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:

@@ -12,8 +12,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         F.when(~call_succeeded(), "failed").when(F.isnull("gender"), "malformed").otherwise("answered")
     )
     # Bodies are parsed before the copies are dropped, so that they are not shuffled.
-    labels = replies.select("reply_id", "lookup_key", "fetched_at", "status", reply_label().alias("gender"))
-    return labels.distinct().select("reply_id", "lookup_key", "fetched_at", outcome.alias("outcome"), "gender")
+    call = ["reply_id", "lookup_key", "fetched_at"]
+    labels = replies.select(*call, "status", reply_label().alias("gender")).distinct()
+    return labels.select(*call, outcome.alias("outcome"), "gender")
 
 
 def daily_health(replies: DataFrame) -> DataFrame:

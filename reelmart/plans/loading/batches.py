@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.model import FACTS
 from reelmart.operators.groups import with_group_totals
-from reelmart.operators.joins import flag_matches, lookup, stored_keys
+from reelmart.operators.joins import flag_matches, lookup, touched_rows
 from reelmart.plans.loading.loader import LOADED, SKIPPED
 from reelmart.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def batch_outcomes(batches: DataFrame, facts: DataFrame) -> DataFrame:
     claims = lookup(ids, sizes.where("is_sound"), "batch_id", "left_semi")
     claims = with_group_totals(claims, ["id"], F.min("batch_id").alias("first_batch"))
     colliding = (
-        flag_matches(claims, stored_keys(batches, facts, "id"), "id", "is_stored")
+        flag_matches(claims, touched_rows(facts, batches, "id"), "id", "is_stored")
         .groupBy("batch_id")
         .agg(F.some(F.col("is_stored") | (F.col("first_batch") < F.col("batch_id"))).alias("collides"))
     )

@@ -69,7 +69,7 @@ def _signatures(named: DataFrame) -> DataFrame:
 
 def _circles(credits: DataFrame, troupes: DataFrame, titles: DataFrame) -> DataFrame:
     """The troupes that each actor worked with, and in which eras. An unknown year is an era too."""
-    dated = lookup(lookup(credits, troupes, "show_id"), titles, "show_id")
+    dated = lookup(credits, troupes.join(titles, "show_id", "left"), "show_id")
     period = F.floor(F.col("release_year") / _ERA_YEARS)
     eras = F.explode(F.array(period, period + 1))
     return dated.select("actor_id", "troupe", eras.alias("era")).distinct()
@@ -96,5 +96,7 @@ def _uncredited_spellings(named: DataFrame, labels: DataFrame) -> DataFrame:
     Nothing then tells them apart, and there is only one person that they could belong to.
     """
     rows = named.join(labels.select("actor_id", "titles"), "actor_id", "left")
-    variants = repeated_rows(rows, ["name_key"], F.count("titles").alias("credited"), F.min("actor_id").alias("first"))
+    variants = repeated_rows(
+        rows, ["name_key"], F.count("titles").alias("credited"), F.min("actor_id").alias("first")
+    )
     return variants.where(F.col("credited") <= 1).select("actor_id", F.array("first").alias("clue"))

@@ -8,7 +8,7 @@ from reelmart.functions.rules import any_of, names_that_apply
 from reelmart.functions.text import split_list
 from reelmart.model import DIMENSIONS, FACTS, FOREIGN_KEYS, LIST_DIMENSIONS, TITLES, Star, Table
 from reelmart.operators.groups import stack
-from reelmart.operators.joins import flag_matches, stored_keys
+from reelmart.operators.joins import flag_matches, touched_rows
 
 BATCH_RULES = ("null_ids", "repeated_ids", "stored_ids", "dangling_rows")
 
@@ -77,9 +77,9 @@ def require_sound_keys(rows: DataFrame, table: Table, dimensions: Star) -> None:
         raise BrokenKeys(f"{table.name} has {rules}")
 
 
-def judge_batches(batches: DataFrame, star: Star) -> DataFrame:
-    """Count each waiting batch's breaches of the key constraints, judging it alone."""
-    flagged = flag_matches(batches, stored_keys(batches, star[FACTS], "id"), "id", "is_stored")
+def check_batches(batches: DataFrame, star: Star) -> DataFrame:
+    """Count each waiting batch's breaches of the key constraints, as if it were the only one."""
+    flagged = flag_matches(batches, touched_rows(star[FACTS], batches, "id"), "id", "is_stored")
     counted = (
         with_dangling_keys(flagged, star, "dangling")
         .groupBy("batch_id")

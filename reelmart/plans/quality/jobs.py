@@ -37,7 +37,7 @@ def gate_fact_batches(spark: SparkSession, data_dir: str, target: str | None = N
     """Check each waiting fact batch against the keys of the star, and quarantine those that fail."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
     batches = data.fact_batches
-    verdicts = warehouse.replace("batch_verdicts", constraints.judge_batches(batches, data.star))
+    verdicts = warehouse.replace("batch_verdicts", constraints.check_batches(batches, data.star))
     broken = names_that_apply({rule: F.col(rule) > 0 for rule in constraints.BATCH_RULES})
     failed = verdicts.where(~F.col("passed")).select("batch_id", broken.alias("broken_rules"))
     warehouse.replace("quarantined_batches", lookup(batches, failed, "batch_id", "inner"))

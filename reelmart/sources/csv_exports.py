@@ -111,9 +111,9 @@ def _split_files(files: DataFrame) -> DataFrame:
     """One row per record of a readable file, or one for all of a faulty file. Nothing is shuffled."""
     split = files.withColumn("records", F.regexp_extract_all("content", F.lit(_NEXT_RECORD), 1))
     last_record = F.try_element_at("records", F.lit(-1))
-    judged = _judge_files(split, F.get("records", 0), _ends_in_quotes(last_record))
+    checked = _check_files(split, F.get("records", 0), _ends_in_quotes(last_record))
     is_readable = F.isnull("fault")
-    records = judged.withColumn("content", F.when(~is_readable, F.col("content"))).select(
+    records = checked.withColumn("content", F.when(~is_readable, F.col("content"))).select(
         "*", F.posexplode_outer(F.when(is_readable, F.col("records"))).alias("index", "text")
     )
     return records.withColumn("text", F.coalesce("text", "content")).select(*_RAW_RECORD)
@@ -164,7 +164,7 @@ def _cells(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL)), unquote)
 
 
-def _judge_files(files: DataFrame, header: Column, is_cut_off: Column) -> DataFrame:
+def _check_files(files: DataFrame, header: Column, is_cut_off: Column) -> DataFrame:
     """Add each file's ``fault``, its header's ``width`` and the ``places`` of needed columns."""
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in HEADER))
     fault = (
@@ -202,7 +202,7 @@ def _cut_records(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Turn rows of ``(file_id, block, line, text)`` into the judged records of their files."""
+    """Turn rows of ``(file_id, block, line, text)`` into the rows of :func:`_split_files`."""
     lines = _index_lines(lines)
     in_order = F.array_sort(F.collect_list(F.struct("block", "line", "text")))["text"]
     text = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text")
@@ -211,7 +211,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         F.max_by("ends_inside", F.struct("block", "line")).alias("is_cut_off")
     )
     headers = lines.where(F.col("index") == 0).groupBy("file_id").agg(text)
-    files = _judge_files(endings.join(headers, "file_id", "left"), F.col("text"), F.col("is_cut_off"))
+    files = _check_files(endings.join(headers, "file_id", "left"), F.col("text"), F.col("is_cut_off"))
     files = materialize(files.select("file_id", "fault", "width", "places"))
 
     readable = files.where(F.isnull("fault"))

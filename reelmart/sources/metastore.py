@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 from reelmart.model import Table
-from reelmart.operators.joins import stored_keys
+from reelmart.operators.joins import touched_rows
 from reelmart.sources.folders import Folder
 
 
@@ -40,7 +40,7 @@ class SqlDatabase:
         Only such a collision skips the batch. Every other error is raised.
         """
         stored = self.read(table)
-        if not stored.isEmpty() and not stored_keys(batch, stored, table.key).isEmpty():
+        if not stored.isEmpty() and not touched_rows(stored, batch, table.key).isEmpty():
             return False
         batch.write.saveAsTable(self._qualified(table), format="parquet", mode="append")
         return True

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.model import ACTORS
 from reelmart.operators.groups import distinct_links
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, touched_rows
 from reelmart.plans.labelling.labels import latest_labels, with_gender_column, with_lookup_key
 from reelmart.plans.reports.costars import CostarQuestion
 from reelmart.sources.warehouse import Warehouse
@@ -14,6 +14,7 @@ from reelmart.streaming.feeds import for_each_batch
 
 LABELLED_ACTORS = "labelled_actors"
 REPEAT_COSTARS = "repeat_costars"
+_CREDIT = ["show_id", "actor_id"]
 _CREDIT_LOG = "costar_credits"
 _MEETING_LOG = "costar_meetings"
 
@@ -39,29 +40,33 @@ def keep_repeat_costars(
 ) -> DataStreamWriter:
     """List the actors who answer the co-star question, each under their own key.
 
-    The stream's state lets each credit through once. A co-star and the anchor meet in the
-    micro-batch that brings the later of their two credits, so only those meetings are counted,
-    and only the co-stars concerned are written again.
+    A co-star meets the anchor in the micro-batch that brings the later of their two credits. Either
+    may come first, by any length of time, so credits are logged in a table instead of the stream's
+    state. Only new meetings are counted, and only the co-stars concerned are written again.
     """
     followed = actors.where(question.is_anchor() | question.has_gender()).select(
         "actor_id", "full_name", question.is_anchor().alias("is_anchor")
     )
 
-    def update(credits: DataFrame, label: str) -> None:
-        new = lookup(credits, followed, "actor_id", "inner").withColumn("batch", F.lit(label))
-        new = warehouse.append(_CREDIT_LOG, new, label)
-        casts = lookup(warehouse.read(_CREDIT_LOG), distinct_links(new, "show_id"), "show_id", "left_semi")
-        met = warehouse.append(_MEETING_LOG, _new_meetings(casts, label), label)
-        totals = (
-            warehouse.read(_MEETING_LOG)
-            .join(met, "actor_id", "left_semi")
+    def update(batch: DataFrame, label: str) -> None:
+        credits = lookup(distinct_links(batch, *_CREDIT), followed, "actor_id", "inner")
+        if warehouse.has(_CREDIT_LOG):
+            logged = touched_rows(warehouse.read(_CREDIT_LOG), batch, "show_id")
+            credits = credits.join(logged, _CREDIT, "left_anti")
+        credits = warehouse.append(_CREDIT_LOG, credits.withColumn("batch", F.lit(label)), label)
+
+        casts = touched_rows(warehouse.read(_CREDIT_LOG), credits, "show_id")
+        meetings = warehouse.append(_MEETING_LOG, _new_meetings(casts, label), label)
+
+        repeaters = (
+            touched_rows(warehouse.read(_MEETING_LOG), meetings, "actor_id")
             .groupBy("actor_id", "full_name")
             .agg(F.sum("shared_titles").alias("shared_titles"))
+            .where(F.col("shared_titles") > question.more_than)
         )
-        repeaters = totals.where(F.col("shared_titles") > question.more_than)
         warehouse.merge(REPEAT_COSTARS, repeaters, ACTORS.key, label)
 
-    return for_each_batch(distinct_links(facts, "show_id", "actor_id"), warehouse, "costars", update)
+    return for_each_batch(facts.select(*_CREDIT), warehouse, "costars", update)
 
 
 def _new_meetings(casts: DataFrame, batch: str) -> DataFrame:

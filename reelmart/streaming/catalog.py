@@ -8,7 +8,7 @@ from reelmart.functions.dates import parse_date
 from reelmart.functions.rules import any_null, any_of, names_that_apply
 from reelmart.model import TITLES
 from reelmart.operators.groups import latest_per_key
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, touched_rows
 from reelmart.plans.loading.export import Export
 from reelmart.plans.loading.loader import load_export
 from reelmart.plans.loading.revisions import VERSION_ORDER, current_records
@@ -73,10 +73,9 @@ def keep_monthly_additions(records: DataFrame, warehouse: Warehouse) -> DataStre
 
 def _takeovers(batch: DataFrame, logged: DataFrame) -> DataFrame:
     """The batch's versions that are newer than any logged one, with the version ``replaced``."""
-    touched = lookup(logged, batch.select("source_id").distinct(), "source_id", "left_semi")
-    standing = latest_per_key(touched, ["source_id"], VERSION_ORDER).select(
-        "source_id", F.struct(F.struct(*VERSION_ORDER).alias("version"), "month_start").alias("replaced")
-    )
+    replaced = F.struct(F.struct(*VERSION_ORDER).alias("version"), "month_start").alias("replaced")
+    touched = touched_rows(logged, batch, "source_id")
+    standing = latest_per_key(touched, ["source_id"], VERSION_ORDER).select("source_id", replaced)
     is_newer = F.isnull("replaced") | (F.struct(*VERSION_ORDER) > F.col("replaced.version"))
     return lookup(current_records(batch).drop("versions"), standing, "source_id").where(is_newer)
 

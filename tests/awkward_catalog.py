@@ -114,13 +114,15 @@ def awkward_tables(seed=1):
 
     first = export()
     contents = [first, BOM + export(), export() + '"cut', first, "title\nEta", "\n", "", None]
+    asked = ["Alex+Anchor", "Zoe+Nunez", "Lucja+Storre-Weiss", "Майя+Зайцева", "ガブリエル", "", "?"]
     replies = [
         (reply_id, key, pick([200, 200, 200, 500]), pick(BODIES), chance.choice(TIMES))
-        for reply_id, key in enumerate(
-            ["Alex+Anchor", "Zoe+Nunez", "Lucja+Storre-Weiss", "Майя+Зайцева", "ガブリエル", "", "?"] * 5
-        )
+        for reply_id, key in enumerate(asked * 5)
+    ]
+    updates = [
+        (update_id, chance.choice(KEYS[:9] + [99]), pick(GENDERS), chance.choice(TIMES))
+        for update_id in range(25)
     ]
-    updates = [(number, chance.choice(KEYS[:9] + [99]), pick(GENDERS), chance.choice(TIMES)) for number in range(25)]
     same_cast = [(show_id, actor_id, 1, 1) for show_id in (50, 51) for actor_id in (2, 3, 4)]
     facts = [keys() for _ in range(220)] + same_cast
     return {

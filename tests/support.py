@@ -1,8 +1,7 @@
 """Building small inputs and comparing results."""
 
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -73,11 +72,9 @@ def run_sql(sql, folder):
         return list(result.columns), result.fetchall()
 
 
-def plan_of(rows, mode="simple"):
+def plan_of(rows):
     """The physical plan as text. After an action it is the plan that ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -14,8 +14,8 @@ from tests.support import bag, frame
 
 
 def test_a_second_registration_skips_every_table(spark, awkward_dir, target):
-    outcomes = [bag(jobs.register_star_tables(spark, awkward_dir, target).select("outcome")) for _ in range(2)]
-    assert outcomes == [{("loaded",): 5}, {("skipped",): 5}]
+    for outcome in ("loaded", "skipped"):
+        assert bag(jobs.register_star_tables(spark, awkward_dir, target).select("outcome")) == {(outcome,): 5}
 
 
 def test_only_a_key_collision_skips_a_batch(spark, warehouse):
@@ -23,7 +23,7 @@ def test_only_a_key_collision_skips_a_batch(spark, warehouse):
     database.create(GENRES)
 
     def batch(*keys):
-        return frame(spark, "star_genres", [(key, "Kids") for key in keys]).select("listed_in", "listed_in_id")
+        return spark.createDataFrame([("Kids", key) for key in keys], ["listed_in", "listed_in_id"])
 
     loaded = [database.load_once(GENRES, rows) for rows in (batch(1, 3), batch(3, 4), batch(2))]
     assert loaded == [True, False, True]

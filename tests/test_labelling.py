@@ -45,8 +45,8 @@ def calls_in(log):
 
 def test_only_passing_errors_are_retried_and_reading_makes_no_calls(spark, warehouse, tmp_path):
     log = tmp_path / "calls"
-    replies = fetch_replies(keys(spark, "200", "404", "429", "503", "raises"), recording_service(log), warehouse)
     expected = {"200": 200, "404": 404, "429": 429, "503": 503, "raises": None}
+    replies = fetch_replies(keys(spark, *expected), recording_service(log), warehouse)
     assert by_key(replies, "lookup_key", "status") == expected
     assert by_key(replies, "lookup_key", "body")["503"] == "reply 503"
     assert calls_in(log) == {"200": 1, "404": 1, "429": 3, "503": 3, "raises": 3}
@@ -97,7 +97,7 @@ def test_a_service_with_a_template_is_called_with_urls(spark, warehouse):
 
 
 def test_labelling_adds_the_column_keeps_others_and_is_repeatable(spark):
-    actors = spark.createDataFrame([(1, "Zoë N", "x"), (2, "Mono", "y")], "actor_id long, full_name string, note string")
+    actors = spark.createDataFrame([(1, "Zoë N", "x"), (2, "Mono", "y")], ["actor_id", "full_name", "note"])
     replies = frame(spark, "name_replies", [(1, "Zoe+N", 200, says("female"), MONDAY)])
     once = label_actors(actors, replies)
     assert bag(once) == bag([(1, "Zoë N", "x", "female"), (2, "Mono", "y", " ")])

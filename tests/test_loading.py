@@ -123,7 +123,8 @@ def test_batches_are_appended_whole_and_once(spark, tmp_path, warehouse, target)
     data = write_tables(tmp_path, star_facts=[(1,)], fact_batches=rows)
 
     first = by_key(jobs.append_batches_once(spark, data, target), "batch_id", "outcome")
-    assert [first[batch] for batch in batches] == "loaded skipped skipped rejected loaded rejected skipped".split()
+    outcomes = ["loaded", "skipped", "skipped", "rejected", "loaded", "rejected", "skipped"]
+    assert first == dict(zip(batches, outcomes))
     assert jobs.append_batches_once(spark, data, target).where("appended_rows > 0").isEmpty()
     assert bag(warehouse.read(FACTS.name).select("id")) == bag([(1,), (10,), (11,), (14,)])
 

@@ -40,7 +40,8 @@ def solve_influence(credits):
     cast[titles[1], actors[1]] = 1
     walk = (cast.T / cast.sum(axis=1)) @ (cast / cast.sum(axis=0))
     size = len(walk)
-    return dict(zip(actors[0].tolist(), np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))))
+    scores = np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))
+    return dict(zip(actors[0].tolist(), scores))
 
 
 def test_partners_are_exact_when_large_casts_overlap(spark):
@@ -73,7 +74,8 @@ def test_similar_casts_are_all_found(spark, similarity, least_shared):
 
 def test_series_regulars_do_not_pair_up_their_episodes(spark):
     # Four regulars and one guest per episode: five billion pairs share four actors, none qualifies.
-    episodes = spark.range(100_000).selectExpr("id AS show_id", "explode(array(-1, -2, -3, -4, id)) AS actor_id")
+    cast = "explode(array(-1, -2, -3, -4, id)) AS actor_id"
+    episodes = spark.range(100_000).selectExpr("id AS show_id", cast)
     assert similar_casts(episodes).isEmpty()
 
 
@@ -81,13 +83,14 @@ def test_separation_has_no_depth_limit(spark, tmp_path):
     actors = [(0, "Cy Cruz", "Cy", "Cruz"), *((actor,) for actor in range(1, 15))]
     casts = [[actor, actor + 1] for actor in range(12)] + [[12, 99], [99, 13]]
     found = jobs.anchor_separation(spark, data_of(tmp_path, casts, actors), anchor="Cy Cruz")
-    assert by_key(found, "actor_id", "separation") == {actor: actor for actor in range(13)} | {13: None, 14: None}
+    assert bag(found) == bag(enumerate([*range(13), None, None]))
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_influence_is_within_one_percent_of_the_solution(spark, request, data):
     folder = request.getfixturevalue(data)
-    _, credits = run_sql("SELECT show_id, actor_id FROM star_facts WHERE show_id + actor_id IS NOT NULL", folder)
+    _, facts = run_sql("SELECT show_id, actor_id FROM star_facts", folder)
+    credits = [fact for fact in facts if None not in fact]
     scores = by_key(jobs.actor_influence(spark, folder), "actor_id", "score")
     assert scores == pytest.approx(solve_influence(credits), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)

@@ -30,7 +30,7 @@ def skewed(spark):
     """60,000 rows, a third of them with the key 0, in a session that treats them as large."""
     with session_settings(spark, AS_IF_LARGE):
         key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-        yield spark.range(60_000, numPartitions=16).select("id", key.alias("key"), F.xxhash64("id").alias("load"))
+        yield spark.range(60_000, numPartitions=16).withColumns({"key": key, "load": F.xxhash64("id")})
 
 
 def largest_task_share(rows):
@@ -73,12 +73,15 @@ def test_lookup_is_split_even_if_an_aggregation_on_its_key_follows(spark, skewed
     assert "skew=true" in plan_of(counts)
 
 
-def test_links_spread_a_hub_over_all_tasks(spark, skewed):
-    links = Links(skewed, "key", "id", size=60_000)
-    sent = links.send(spark.createDataFrame([(0, "hub"), (1, "leaf")], "key bigint, value string"))
-    assert bag(sent.select("value")) == {("hub",): 20_000, ("leaf",): 1}
-    assert largest_task_share(sent) < 0.2
-    links.release()
+def test_links_spread_a_hub_over_all_tasks(spark):
+    size = 900_000
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    with session_settings(spark, AS_IF_LARGE):
+        links = Links(spark.range(size).withColumn("key", key), "key", "id", size)
+        sent = links.send(spark.createDataFrame([(0, "hub"), (1, "leaf")], "key bigint, value string"))
+        assert by_key(sent.groupBy("value").count(), "value", "count") == {"hub": size // 3, "leaf": 1}
+        assert largest_task_share(sent) < 0.2
+        links.release()
 
 
 def test_top_per_group_limits_before_the_shuffle(skewed):

@@ -43,6 +43,6 @@ def test_conforming_repoints_facts_and_keeps_dangling_keys(spark, tmp_path, ware
 
 
 def test_an_orphan_check_reads_only_keys(spark, sample_dir):
-    plan = plan_of(jobs.orphan_actor(spark, sample_dir), "formatted")
+    plan = plan_of(jobs.orphan_actor(spark, sample_dir))
     assert "ReadSchema: struct<id:bigint,actor_id:bigint>" in plan
     assert "ReadSchema: struct<actor_id:bigint>" in plan

@@ -5,6 +5,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelmart.model import ACTORS, STAR_TABLES
 from reelmart.plans.loading import jobs as loading
@@ -40,15 +41,15 @@ def crash(spark, awkward_dir, target, monkeypatch):
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
+def deliver(spark, warehouse, tmp_path):
     """Land one file of rows, and run a freshly started stream until it has caught up."""
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(table, rows, writer_for):
+    def run(table, rows, keep, *settings):
         pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
         stream = read_feed(spark, str(landing), SCHEMAS[table])
-        writer_for(stream).trigger(availableNow=True).start().awaitTermination()
+        keep(stream, warehouse, *settings).trigger(availableNow=True).start().awaitTermination()
 
     return run
 
@@ -62,7 +63,7 @@ def deliver(spark, tmp_path):
         (jobs.stream_repeat_costars, actors.REPEAT_COSTARS),
     ],
 )
-def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, awkward_dir, warehouse, target, crash, job, table):
+def test_a_crash_loses_and_doubles_nothing(spark, awkward_dir, warehouse, target, crash, job, table):
     crash(job, table)
     assert bag(job(spark, awkward_dir, target)) == bag(run_sql(equivalent_sql(job), awkward_dir)[1])
     if job is jobs.stream_quality_counts:
@@ -93,8 +94,8 @@ def test_a_streamed_star_keeps_its_keys_across_a_crash(spark, awkward_dir, wareh
 def test_a_revision_moves_a_title_but_a_late_version_does_not(warehouse, deliver):
     def months_after(row_ord, exported_at, date_added):
         record = {"row_ord": row_ord, "source_id": "s", "exported_at": exported_at, "date_added": date_added}
-        deliver("catalog_titles", [record], lambda stream: catalog.keep_monthly_additions(stream, warehouse))
-        return {row.month_start.month: row.titles for row in warehouse.read(catalog.MONTHLY_ADDITIONS).collect()}
+        deliver("catalog_titles", [record], catalog.keep_monthly_additions)
+        return by_key(warehouse.read(catalog.MONTHLY_ADDITIONS), F.month("month_start"), "titles")
 
     assert months_after(1, MONDAY, "2021-03-05") == {3: 1}
     assert months_after(2, TUESDAY, "2021-04-05") == {4: 1}
@@ -106,7 +107,7 @@ def test_a_late_reply_does_not_replace_a_newer_one(spark, warehouse, deliver):
     # Made-up replies; the second to arrive was fetched first.
     for reply_id, gender, fetched_at in [(1, "female", TUESDAY), (2, "male", MONDAY)]:
         reply = (reply_id, "Mono", 200, '{"data":{"FGNL":{"gender":"%s"}}}' % gender, fetched_at)
-        deliver("name_replies", [reply], lambda stream: actors.keep_actors_labelled(stream, warehouse, stored))
+        deliver("name_replies", [reply], actors.keep_actors_labelled, stored)
     labelled = warehouse.read(actors.LABELLED_ACTORS).select("actor_id", "gender", "reply_id")
     assert bag(labelled) == bag([(1, "female", 1), (2, "male", None)])
 
@@ -117,7 +118,7 @@ def test_a_costar_may_arrive_before_the_anchor(spark, warehouse, deliver):
 
     def costars_after(*credits):
         facts = [(0, *credit) for credit in credits]
-        deliver("star_facts", facts, lambda stream: actors.keep_repeat_costars(stream, warehouse, stored, CostarQuestion()))
+        deliver("star_facts", facts, actors.keep_repeat_costars, stored, CostarQuestion())
         return by_key(warehouse.read(actors.REPEAT_COSTARS), "full_name", "shared_titles")
 
     assert costars_after((10, 3), (11, 1), (12, 3)) == {}

@@ -18,7 +18,7 @@ def numbers(spark, start, end, text="old"):
 
 def test_a_failed_write_leaves_the_previous_table(spark, warehouse, target):
     warehouse.replace("table", numbers(spark, 0, 3))
-    failing = numbers(spark, 0, 9).withColumn("text", F.when(F.col("id") > 7, F.raise_error("stop")).otherwise("new"))
+    failing = numbers(spark, 0, 9, F.when(F.col("id") > 7, F.raise_error("stop")).otherwise("new"))
     for write in (warehouse.replace, warehouse.append):
         with pytest.raises(Exception, match="stop"):
             write("table", failing)
