@@ -1,4 +1,7 @@
-"""The ``tokens`` that each model sees of a row, and the ``labels`` that it is taught."""
+"""The ``tokens`` that each model sees of a row, and the ``labels`` that it is taught.
+
+Facts are reduced to distinct links first, so a title's list is never longer than the list of genres.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,5 +1,6 @@
 """Training on most labelled rows, scoring on the rest, and keeping the model."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # Every labelled row whose key is a multiple of this is held out, so the split never changes.
 _HELD_OUT_EVERY = 5
 
+_log = logging.getLogger(__name__)
+
 
 def learn(
     examples: DataFrame, key: str, warehouse: Warehouse, name: str, *, uneven_labels: bool = False
@@ -49,7 +52,8 @@ def learn(
         ]
         predictions, _ = in_parallel(warehouse.spark, lambda step: step(), steps)
 
-    warehouse.append(f"{name}_models", _evaluate(predictions, classifier.labels[0], folder))
+    report = warehouse.append(f"{name}_models", _evaluate(predictions, classifier.labels[0], folder))
+    _log.info("%s model: %s", name, report.first().asDict())
     return predictions
 
 

@@ -42,6 +42,18 @@ def load_star_from_files(
     return matching.with_member_names(star[FACTS], star)
 
 
+def load_star_from_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the new export into a star, or finish a load that stopped, and report on each table."""
+    warehouse = Warehouse(spark, target)
+    outcomes = load_export(Export(DataFolder(spark, data_dir).records), warehouse)
+    return stack(
+        warehouse.read(table).select(
+            F.lit(table).alias("table_name"), F.lit(outcome).alias("outcome"), F.count("*").alias("row_count")
+        )
+        for table, outcome in outcomes.items()
+    )
+
+
 def build_dim_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the title dimension of the new export: one typed row per record, numbered from 0."""
     return Export(DataFolder(spark, data_dir).records).titles()

@@ -76,16 +76,16 @@ def separation(facts: DataFrame, actors: DataFrame, anchors: DataFrame) -> DataF
 
 def components(facts: DataFrame, actors: DataFrame) -> DataFrame:
     """Each actor's group of actors connected by shared titles: its lowest id, and its size."""
-    return linked_groups(actors, stored_credits(facts, actors), ["show_id"])
+    return linked_groups(actors, stored_credits(facts, actors), "show_id")
 
 
-def linked_groups(actors: DataFrame, memberships: DataFrame, keys: list[str]) -> DataFrame:
-    """Group the actors that a chain of shared ``keys`` in ``memberships`` connects.
+def linked_groups(actors: DataFrame, memberships: DataFrame, key: str) -> DataFrame:
+    """Group the actors that a chain of shared values of ``key`` in ``memberships`` connects.
 
     Returns each actor with ``component_id``, the group's lowest id, and ``component_size``.
     """
     # Linking all members to the first connects them as well as linking all pairs would.
-    spokes = with_group_totals(memberships, keys, F.min("actor_id").alias("other"))
+    spokes = with_group_totals(memberships, [key], F.min("actor_id").alias("other"))
     found = connected_components(spokes.select(F.col("actor_id").alias("node"), "other"))
     sized = with_group_totals(
         found.withColumnRenamed("node", "actor_id"),

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import first_name, name_key
-from reelmart.model import FEMALE, MALE
 from reelmart.operators.groups import repeated_rows, with_group_totals
 from reelmart.operators.joins import lookup
 from reelmart.plans.network.cast_graph import CastGraph, linked_groups, stored_credits
 from reelmart.plans.network.troupes import title_troupes, troupe_labels
-from reelmart.sources.scratch import materialize
+from reelmart.plans.quality.cleaning import labels_conflict
+from reelmart.sources.scratch import ScratchTable, materialize
 
 # In a shorter name, one changed letter more likely makes another name than a typo.
 _SHORTEST_WITH_TYPO = 8
@@ -29,21 +29,27 @@ def resolve_identities(actors: DataFrame, facts: DataFrame, titles: DataFrame) -
     ``person_name`` is the spelling under which the person has the most titles.
     """
     named = actors.select("actor_id", "gender", name_key("full_name").alias("name_key"))
-    named = materialize(named.where(F.isnotnull("name_key")))
-    suspects = materialize(repeated_rows(_signatures(named), ["signature"]))
+    named = materialize(named).where(F.isnotnull("name_key"))
+    with ScratchTable(_signatures(named)) as signatures:
+        suspects = materialize(repeated_rows(signatures.rows, ["signature"]))
 
     with CastGraph(stored_credits(facts, actors)) as graph:
         labels = troupe_labels(graph)
         credits = lookup(graph.credits, suspects, "actor_id", "left_semi")
         circles = materialize(_circles(credits, title_troupes(graph, labels), titles))
 
-    clues = _shared_circles(suspects, circles).unionByName(_uncredited_spellings(named, labels))
-    people = linked_groups(actors, materialize(clues), ["clue"]).toDF("actor_id", "person_id", "person_rows")
-
-    rows = actors.select("actor_id", "full_name").join(people, "actor_id")
-    rows = materialize(rows.join(labels.select("actor_id", "titles"), "actor_id", "left"))
-    person_name = F.max_by("full_name", F.struct("titles", -F.col("actor_id"))).alias("person_name")
-    return with_group_totals(rows, ["person_id"], person_name).drop("titles")
+    careers = labels.select("actor_id", "titles")
+    clues = _shared_circles(suspects.join(named, "actor_id"), circles).unionByName(
+        _uncredited_spellings(named.join(careers, "actor_id", "left"))
+    )
+    groups = linked_groups(actors, materialize(clues), "clue")
+    people = materialize(
+        actors.select("actor_id", "full_name")
+        .join(groups.toDF("actor_id", "person_id", "person_rows"), "actor_id")
+        .join(careers, "actor_id", "left")
+    )
+    best_known = F.min_by("full_name", F.struct(-F.zeroifnull("titles"), "actor_id"))
+    return with_group_totals(people, ["person_id"], best_known.alias("person_name")).drop("titles")
 
 
 def _signatures(named: DataFrame) -> DataFrame:
@@ -58,12 +64,7 @@ def _signatures(named: DataFrame) -> DataFrame:
         named.withColumn("gap", F.explode(F.sequence(first_gap, F.length(name))))
         # Dropping either letter of a doubled pair gives the same text.
         .where((gap == 0) | (name.substr(gap, F.lit(1)) != name.substr(gap + 1, F.lit(1))))
-        .select(
-            "actor_id",
-            "gender",
-            F.xxhash64(first_name(name)).alias("given_name"),
-            F.xxhash64(without_letter).alias("signature"),
-        )
+        .select("actor_id", F.xxhash64(without_letter).alias("signature"))
     )
 
 
@@ -80,22 +81,17 @@ def _shared_circles(suspects: DataFrame, circles: DataFrame) -> DataFrame:
     clues = lookup(suspects, circles, "actor_id", "inner").withColumn(
         "clue", F.array("signature", "troupe", "era")
     )
-    gender = F.col("gender")
-    are_relatives = (
-        (F.min("given_name") != F.max("given_name"))
-        & F.some(gender.eqNullSafe(FEMALE))
-        & F.some(gender.eqNullSafe(MALE))
-    )
+    given_name = first_name("name_key")
+    are_relatives = (F.min(given_name) != F.max(given_name)) & labels_conflict()
     shared = repeated_rows(clues, ["clue"], are_relatives.alias("are_relatives"))
     return shared.where(~F.col("are_relatives")).select("actor_id", "clue")
 
 
-def _uncredited_spellings(named: DataFrame, labels: DataFrame) -> DataFrame:
+def _uncredited_spellings(rows: DataFrame) -> DataFrame:
     """A clue for rows that differ only in case, accents or spacing, if at most one has credits.
 
     Nothing then tells them apart, and there is only one person that they could belong to.
     """
-    rows = named.join(labels.select("actor_id", "titles"), "actor_id", "left")
     variants = repeated_rows(
         rows, ["name_key"], F.count("titles").alias("credited"), F.min("actor_id").alias("first")
     )

@@ -55,16 +55,21 @@ def duplicate_titles(titles: DataFrame) -> DataFrame:
 def name_variants(actors: DataFrame) -> DataFrame:
     """The actors whose name equals another's but for case, Latin accents and spacing."""
     keyed = actors.select("actor_id", "gender", name_key("full_name").alias("name_key"))
-    gender = F.col("gender")
     variants = repeated_rows(
         keyed.where(F.isnotnull("name_key")),
         ["name_key"],
         F.min("actor_id").alias("canonical_actor_id"),
-        (F.some(gender.eqNullSafe(FEMALE)) & F.some(gender.eqNullSafe(MALE))).alias("labels_conflict"),
+        labels_conflict().alias("labels_conflict"),
     )
     return variants.select("actor_id", "name_key", "canonical_actor_id", "group_size", "labels_conflict")
 
 
+def labels_conflict() -> Column:
+    """An aggregate: whether a group of actors has both a female and a male label."""
+    gender = F.col("gender")
+    return F.some(gender.eqNullSafe(FEMALE)) & F.some(gender.eqNullSafe(MALE))
+
+
 def canonical_countries(countries: DataFrame) -> DataFrame:
     """Map each country to the first one that equals it but for case and outer commas or spaces.
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT id,
            min(id) OVER (PARTITION BY f.show_id, actor_id, listed_in_id, country_id) AS first_id,
            t.show_id IS NOT NULL AS has_title,
@@ -14,4 +14,4 @@ SELECT id,
            ELSE 'clean'
        END AS verdict,
        if(verdict = 'repeat', first_id, NULL) AS kept_id
-FROM judged
+FROM checked

@@ -8,6 +8,7 @@ it writes to a new folder under ``spark.checkpoint.dir``.
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -35,14 +36,11 @@ JOBS: dict[str, Job] = {
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query that states a job's result at its default settings, if there is one."""
     path = Path(inspect.getfile(job)).with_name("sql") / f"{job.__name__}.sql"
-    return _read_sql(path) if path.is_file() else None
+    return named_sql(path.stem) if path.is_file() else None
 
 
-def _read_sql(path: Path) -> str:
-    """Read a query, replacing each ``${name}`` by the package's query of that name."""
-
-    def included(match: re.Match[str]) -> str:
-        (other,) = Path(__file__).parent.rglob(f"{match[1]}.sql")
-        return _read_sql(other)
-
-    return re.sub(r"\$\{(\w+)\}", included, path.read_text(encoding="utf-8"))
+@cache
+def named_sql(name: str) -> str:
+    """The package's DuckDB query of that name, with each ``${other}`` replaced by that query."""
+    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    return re.sub(r"\$\{(\w+)\}", lambda other: named_sql(other[1]), path.read_text(encoding="utf-8"))

@@ -1,10 +1,9 @@
-r"""Catalog exports in CSV (RFC 4180), as cells of a table or as files in a folder.
+"""Catalog exports in CSV, as cells of a table or as files in a folder.
 
 Spark's CSV source assumes that all files share one header, pads or cuts records silently, cannot
-number them, and reads a file with quoted line breaks in a single task. Suppliers reorder columns,
-files arrive cut off, and keys follow the record order. So records and cells are cut out with
-regular expressions instead, inside the JVM. Records end in ``\n`` or ``\r\n``, and a quote is
-special only at the start of a cell.
+number them, and reads a file with quoted line breaks in a single task. Here suppliers reorder their
+columns, files arrive cut off, and keys follow the record order. So files are read as text and cut
+up with column expressions.
 """
 
 from collections.abc import Sequence
@@ -12,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.csv import ends_in_quotes, split_cells, split_records
 from reelmart.functions.text import matches_whole
 from reelmart.operators.joins import lookup
-from reelmart.operators.numbering import RowOrder
+from reelmart.sources.csv_lines import join_lines
 from reelmart.sources.scratch import materialize
 from reelmart.sources.warehouse import Warehouse
 
@@ -34,15 +34,6 @@ HEADER = {
 }
 RECORD_ORDER = ("file_id", "record_no")
 
-# A cell is a run of quoted pieces, which touch where a quote is doubled, followed by plain text.
-# All repeats are possessive, so matching takes linear time and no stack on long cells.
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_CLOSED_CELL = rf'(?:"[^"]*+")*+(?!"){_PLAIN}'
-_ANY_CELL = rf'(?:"[^"]*+"?+)*+{_PLAIN}'
-_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_ANY_CELL}(?:,{_ANY_CELL})*+)"
-_NEXT_CELL = r',((?:"[^"]*+")*+[^,]*+)'
-_NEXT_QUOTED_PIECE = r'\G"([^"]*+)"(?=("?))'
-
 # The ``record_no`` of the row that stands for a file as a whole.
 _WHOLE_FILE = -1
 _RAW_RECORD = ("file_id", "file_name", "fault", "width", "places", "index", "text")
@@ -109,9 +100,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def _split_files(files: DataFrame) -> DataFrame:
     """One row per record of a readable file, or one for all of a faulty file. Nothing is shuffled."""
-    split = files.withColumn("records", F.regexp_extract_all("content", F.lit(_NEXT_RECORD), 1))
+    split = files.withColumn("records", split_records("content"))
     last_record = F.try_element_at("records", F.lit(-1))
-    checked = _check_files(split, F.get("records", 0), _ends_in_quotes(last_record))
+    checked = _check_files(split, F.get("records", 0), ends_in_quotes(last_record))
     is_readable = F.isnull("fault")
     records = checked.withColumn("content", F.when(~is_readable, F.col("content"))).select(
         "*", F.posexplode_outer(F.when(is_readable, F.col("records"))).alias("index", "text")
@@ -138,42 +129,35 @@ def _split_folder(spark: SparkSession, folder: str, whole_file_bytes: int) -> Da
     records = _split_files(small.unionByName(empty, allowMissingColumns=True))
 
     large = scan("text", lineSep="\n").where(size > whole_file_bytes)
-    if large.isEmpty():
-        return records
-    lines = large.select(
+    return records if large.isEmpty() else records.unionByName(_split_large_files(large, names))
+
+
+def _split_large_files(scanned: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows of :func:`_split_files` for files that were scanned line by line."""
+    lines = scanned.select(
         "file_name",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
     )
-    joined = _join_lines(lookup(lines, names, "file_name"))
-    return records.unionByName(lookup(joined, names, "file_id").select(*_RAW_RECORD))
-
-
-def _ends_in_quotes(record: Column) -> Column:
-    return ~matches_whole(record, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
-
-
-def _cells(record: Column) -> Column:
-    """The cells of a record, without their quoting."""
-
-    def unquote(cell: Column) -> Column:
-        unquoted = F.regexp_replace(cell, _NEXT_QUOTED_PIECE, "$1$2")
-        return F.when(cell.startswith('"'), unquoted).otherwise(cell)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL)), unquote)
+    files, records = join_lines(lookup(lines, names, "file_name").drop("file_name"))
+    headers = files.join(names, "file_id").join(records.where(F.col("index") == 0), "file_id", "left")
+    files = materialize(_check_files(headers, F.col("text"), F.col("is_cut_off")).drop("index", "text"))
+    readable = lookup(records, files.where(F.isnull("fault")), "file_id", "inner")
+    faulty = files.where(F.isnotnull("fault"))
+    return readable.unionByName(faulty, allowMissingColumns=True).select(*_RAW_RECORD)
 
 
 def _check_files(files: DataFrame, header: Column, is_cut_off: Column) -> DataFrame:
     """Add each file's ``fault``, its header's ``width`` and the ``places`` of needed columns."""
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in HEADER))
     fault = (
-        F.when(header.isNull(), "empty")
-        .when(is_cut_off, "cut_off")
+        F.when(is_cut_off, "cut_off")
+        .when(header.isNull(), "empty")
         .when(F.array_min("places") < 0, "lacks_column")
     )
     return (
-        files.withColumn("names", _cells(header))
+        files.withColumn("names", split_cells(header))
         .select(*files.columns, F.size("names").alias("width"), places.alias("places"))
         .withColumn("fault", fault)
     )
@@ -190,7 +174,7 @@ def _cut_records(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
             return F.when(matches_whole(cell, "[0-9]{1,4}"), cell.cast("int"))
         return F.when(~cell.isin("", *null_tokens), cell)
 
-    return records.withColumn("cells", _cells(F.when(F.isnull("fault"), F.col("text")))).select(
+    return records.withColumn("cells", split_cells(F.when(F.isnull("fault"), F.col("text")))).select(
         "file_id",
         "file_name",
         (F.zeroifnull("index").cast("bigint") + _WHOLE_FILE).alias("record_no"),
@@ -199,57 +183,3 @@ def _cut_records(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
         F.when(reason.isNotNull(), F.col("text")).alias("text"),
         *(value(at, column).alias(column) for at, column in enumerate(HEADER.values())),
     )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Turn rows of ``(file_id, block, line, text)`` into the rows of :func:`_split_files`."""
-    lines = _index_lines(lines)
-    in_order = F.array_sort(F.collect_list(F.struct("block", "line", "text")))["text"]
-    text = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text")
-
-    endings = lines.groupBy("file_id").agg(
-        F.max_by("ends_inside", F.struct("block", "line")).alias("is_cut_off")
-    )
-    headers = lines.where(F.col("index") == 0).groupBy("file_id").agg(text)
-    files = _check_files(endings.join(headers, "file_id", "left"), F.col("text"), F.col("is_cut_off"))
-    files = materialize(files.select("file_id", "fault", "width", "places"))
-
-    readable = files.where(F.isnull("fault"))
-    wanted = lookup(lines.where(F.isnotnull("index")), readable, "file_id", "left_semi")
-    records = lookup(wanted.groupBy("file_id", "index").agg(text), readable, "file_id")
-    return records.unionByName(files.where(F.isnotnull("fault")), allowMissingColumns=True)
-
-
-def _index_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``index`` of each line's record, null for a blank line, and ``ends_inside`` quotes.
-
-    Whether a line starts inside quotes depends on all lines before it. But each line on its own
-    either keeps that state, flips it, or ends in the same state however it starts. So the state
-    follows from the last line of the third kind and the number of flips since then.
-    """
-    text, file = F.col("text"), ["file_id"]
-    lines = materialize(
-        lines.select(
-            "file_id",
-            "block",
-            "line",
-            "text",
-            _ends_in_quotes(text).alias("opens"),
-            _ends_in_quotes(F.concat(F.lit('"'), text)).alias("stays_open"),
-        )
-    )
-    order = RowOrder(lines, "block", "line")
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-
-    lines = order.sums_before(lines, {"flips": (opens & ~stays_open).cast("int")}, within=file)
-    settles = F.struct("block", "line", (flips + opens.cast("int")).alias("parity"))
-    lines = order.maxima_before(lines, {"settled": F.when(opens == stays_open, settles)}, within=file)
-    is_inside = (flips + F.zeroifnull("settled.parity")) % 2 == 1
-    starts_record = ~is_inside & ~text.isin("", "\r")
-
-    lines = order.sums_before(lines, {"started": starts_record.cast("int")}, within=file)
-    index = F.when(starts_record, F.col("started")).when(is_inside, F.col("started") - 1)
-    ends_inside = F.when(is_inside, stays_open).otherwise(opens)
-    return materialize(
-        lines.select(*file, "block", "line", "text", index.alias("index"), ends_inside.alias("ends_inside"))
-    )

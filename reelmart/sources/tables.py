@@ -22,7 +22,7 @@ UPDATE_SCHEMA = "update_id bigint, actor_id bigint, gender string, issued_at tim
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, read with a declared schema.
 
-    The folder may also be the target of an earlier job, whose star tables are then read instead.
+    The folder may also be the target of an earlier job, whose tables are then read instead.
     Only the tables that a job asks for need to exist.
     """
 
@@ -32,9 +32,7 @@ class DataFolder:
 
     def table(self, table: Table) -> DataFrame:
         """One table of the stored star."""
-        if not self._warehouse.has(table.name):
-            return self._read(table.source, table.schema)
-        return self._warehouse.read(table.name).to(StructType.fromDDL(table.schema))
+        return self._read(table.source, table.schema, written_as=table.name)
 
     def tables(self, *tables: Table) -> Star:
         """Some tables of the stored star."""
@@ -95,6 +93,8 @@ class DataFolder:
         """The log of requests to overwrite an actor's gender."""
         return self._read("label_updates", UPDATE_SCHEMA)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        path = (self._folder / f"{name}.parquet").path
-        return self._folder.spark.read.schema(schema).parquet(path)
+    def _read(self, name: str, schema: str, written_as: str | None = None) -> DataFrame:
+        written = self._warehouse.read_or(written_as or name, None)
+        if written is not None:
+            return written.to(StructType.fromDDL(schema))
+        return self._folder.spark.read.schema(schema).parquet((self._folder / f"{name}.parquet").path)

@@ -105,6 +105,12 @@ def test_a_huge_cell_is_read_whole(spark, warehouse):
     assert read_records(as_files(spark, [content]), warehouse).first().title == title
 
 
+def test_a_file_with_very_many_records_is_read_in_linear_time(spark, warehouse):
+    content = HEAD + "".join(f'\r\nMovie,"No. {number}"' for number in range(300_000)) + "\n" * 300_000
+    records = read_records(as_files(spark, [content]), warehouse)
+    assert records.where("title = concat('No. ', record_no)").count() == 300_000
+
+
 def test_written_cells_come_back_unchanged(spark, warehouse):
     chance = random.Random(5)
     alphabet = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", BOM, "\0", "a", "🎬"]

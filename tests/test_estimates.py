@@ -5,18 +5,13 @@ from collections import defaultdict
 import pytest
 
 from reelmart.plans.reports import jobs
+from reelmart.registry import named_sql
+from reelmart.sources.tables import DataFolder
 from tests.support import by_key, run_sql, write_tables
 
 
 def test_distinct_actors_are_within_five_percent(spark, sample_dir):
-    _, exact = run_sql(
-        """
-        SELECT listed_in_id, country_id, count(DISTINCT actor_id), count(*) FROM star_facts
-        WHERE actor_id + listed_in_id + country_id IS NOT NULL
-        GROUP BY listed_in_id, ROLLUP (country_id)
-        """,
-        sample_dir,
-    )
+    _, exact = run_sql(named_sql("exact_distinct_actors"), sample_dir)
     estimates = {row[:2]: row for row in jobs.approx_distinct_actors(spark, sample_dir).collect()}
     assert len(estimates) == len(exact)
     for genre, country, actors, fact_rows in exact:
@@ -38,9 +33,9 @@ def test_a_later_load_extends_the_sketches_once(spark, tmp_path, target):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_gap_quantiles_have_the_right_rank(spark, request, data):
     folder, groups = request.getfixturevalue(data), defaultdict(list)
-    gap_sql = "SELECT title_type, year(date_added) AS y, y - release_year AS gap FROM star_titles"
-    for title_type, year, gap in run_sql(f"{gap_sql} WHERE gap IS NOT NULL", folder)[1]:
-        groups[title_type, year].append(gap)
+    for title in DataFolder(spark, folder).titles.dropna(subset=["date_added", "release_year"]).collect():
+        year = title.date_added.year
+        groups[title.title_type, year].append(year - title.release_year)
 
     rows = jobs.approx_release_gap_quantiles(spark, folder).collect()
     assert len(rows) == len(groups)

@@ -124,6 +124,18 @@ def test_resuming_writes_the_pending_keys_and_then_changes_nothing(spark, tmp_pa
         assert bag(warehouse.read("pending_keys")) == bag([("B+b",)])
 
 
+def test_a_live_service_is_asked_again_only_where_it_failed(spark, tmp_path, target, monkeypatch):
+    def run(job, data, call):
+        monkeypatch.setattr(NameService, "over_http", lambda url: NameService(call, url, tasks=1, attempts=1))
+        return by_key(job(spark, data, target, url_template="{}"), "actor_id", "gender")
+
+    data = write_tables(tmp_path, star_actors=[(1, "Al"), (2, "Bea")])
+    first = run(jobs.label_actor_gender, data, lambda name: (200 if name == "Al" else 503, says("male")))
+    second = run(jobs.resume_actor_labelling, target, lambda name: (200, says("female")))
+    assert (first, second) == ({1: "male", 2: " "}, {1: "male", 2: "female"})
+    assert bag(jobs.parse_name_replies(spark, target).select("lookup_key")) == {("Al",): 1, ("Bea",): 2}
+
+
 def test_applying_updates_twice_equals_applying_them_once(spark, awkward_dir, target):
     once, twice = (bag(jobs.apply_label_updates(spark, awkward_dir, target)) for _ in range(2))
     assert once == twice

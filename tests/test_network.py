@@ -11,6 +11,7 @@ from reelmart.plans.network import jobs
 from reelmart.plans.network.influence import influence
 from reelmart.plans.network.partners import repeat_partners
 from reelmart.plans.network.similar_casts import similar_casts
+from reelmart.registry import named_sql
 from tests.support import bag, by_key, run_sql, write_tables
 
 
@@ -89,8 +90,7 @@ def test_separation_has_no_depth_limit(spark, tmp_path):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_influence_is_within_one_percent_of_the_solution(spark, request, data):
     folder = request.getfixturevalue(data)
-    _, facts = run_sql("SELECT show_id, actor_id FROM star_facts", folder)
-    credits = [fact for fact in facts if None not in fact]
+    _, credits = run_sql(named_sql("credits"), folder)
     scores = by_key(jobs.actor_influence(spark, folder), "actor_id", "score")
     assert scores == pytest.approx(solve_influence(credits), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)

@@ -8,11 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelmart.model import ACTORS, STAR_TABLES
-from reelmart.plans.loading import jobs as loading
 from reelmart.plans.loading.loader import read_star
 from reelmart.plans.quality.constraints import require_sound_keys
 from reelmart.plans.reports.costars import CostarQuestion
-from reelmart.registry import equivalent_sql
+from reelmart.registry import equivalent_sql, named_sql
 from reelmart.sources.warehouse import Draft
 from reelmart.streaming import actors, catalog, jobs
 from reelmart.streaming.feeds import read_feed
@@ -75,15 +74,7 @@ def test_a_streamed_star_keeps_its_keys_across_a_crash(spark, awkward_dir, wareh
     early_keys = by_key(warehouse.read(ACTORS.name), "full_name", "actor_id")
     result = jobs.stream_star_load(spark, awkward_dir, target)
 
-    _, expected = run_sql(
-        f"""
-        WITH actors AS ({equivalent_sql(loading.build_dim_actor)}),
-        facts AS ({equivalent_sql(loading.build_fact_title)})
-        SELECT full_name, count(DISTINCT show_id), count(id)
-        FROM actors LEFT JOIN facts USING (actor_id) GROUP BY ALL
-        """,
-        awkward_dir,
-    )
+    _, expected = run_sql(named_sql("facts_per_cast_name"), awkward_dir)
     assert bag(result.drop("actor_id")) == bag(expected)
     assert early_keys.items() <= by_key(result, "full_name", "actor_id").items()
     star = read_star(warehouse)
