@@ -85,6 +85,7 @@ class RowOrder:
         earlier_rows = before.partitionBy(*part).orderBy(*self.columns, *then_by)
         totals = {name: aggregate(F.col(name)) for name in values}
 
+        # This window sees one row per range, however many rows its group has.
         carried = (
             ranged.groupBy(*part)
             .agg(*(total.alias(name) for name, total in totals.items()))
@@ -92,7 +93,7 @@ class RowOrder:
             .select(*part, F.struct(*values).alias("_carried"))
         )
         if not within:
-            # One row per range, however many rows there are.
+            # Without groups, that bounds the whole table.
             carried = F.broadcast(carried)
         return (
             ranged.withColumns({name: total.over(earlier_rows) for name, total in totals.items()})

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import parse_date, release_gap
 from reelmart.functions.rules import any_null
-from reelmart.functions.text import split_list
 from reelmart.model import ACTORS, FEMALE, FILM, LIST_DIMENSIONS, STAR_TABLES, TITLES
 from reelmart.operators.joins import lookup
 from reelmart.operators.lists import explode_list
@@ -41,7 +40,7 @@ def record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_list_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lengths of each new record's three lists, whose product is its number of facts."""
-    lengths = [F.size(split_list(to.list_column)).alias(f"{to.kind}_entries") for to in LIST_DIMENSIONS]
+    lengths = [export.list_length(table).alias(f"{table.kind}_entries") for table in LIST_DIMENSIONS]
     return DataFolder(spark, data_dir).records.select("row_ord", *lengths)
 
 

@@ -3,17 +3,21 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import parse_date
 from reelmart.functions.text import first_name, last_name, split_list
-from reelmart.model import ACTORS, FACTS, LIST_DIMENSIONS, TITLES, Dimension, Star
+from reelmart.model import ACTORS, COUNTRIES, FACTS, GENRES, LIST_DIMENSIONS, TITLES, Dimension, Star
 from reelmart.operators.joins import lookup
 from reelmart.operators.lists import explode_list
 from reelmart.operators.numbering import RowOrder, next_key
 from reelmart.plans.loading.matching import ids_by_name
 
+# Credits are dealt to tasks in blocks of this many fact ids. That keeps an ordinary title in one
+# file, where later aggregations shrink it before they shuffle, and spreads a giant one.
+_IDS_PER_BLOCK = 1024
+
 
 class Export:
     """Catalog records in the order of one or two integer columns that identify them.
@@ -25,19 +29,10 @@ class Export:
         self.records = records
         self._order = RowOrder(records, *order)
 
-    def fingerprint(self) -> str:
-        """A name that depends only on the records, by which a rerun recognises the export."""
-        columns = sorted(self.records.columns)
-        # Hashing skips nulls, so their places are hashed too.
-        row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-        size, digest = self.records.agg(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
-        return f"export-{size}-{digest or 0}"
-
     def offsets(self) -> DataFrame:
         """The records with the numbers of ``titles_before`` and ``facts_before`` each of them."""
-        lengths = (F.size(split_list(to.list_column)).cast("bigint") for to in LIST_DIMENSIONS)
-        sizes = {"titles_before": F.lit(1), "facts_before": math.prod(lengths)}
-        return self._order.sums_before(self.records, sizes)
+        facts = math.prod(list_length(dimension).cast("bigint") for dimension in LIST_DIMENSIONS)
+        return self._order.sums_before(self.records, {"titles_before": F.lit(1), "facts_before": facts})
 
     def titles(self, first_id: int = 0) -> DataFrame:
         """One typed title per record, repeats included, numbered from ``first_id``."""
@@ -72,10 +67,10 @@ class Export:
         ``dimensions`` supplies the keys; a null entry gets a null key. A fact belongs to its own
         record's title or, with ``match_on_title``, to the last title with the same text.
 
-        Ids are computed from list positions, so the facts are never sorted. The cast is resolved
-        first: the one large join then happens before genres and countries multiply the rows.
+        Ids are computed from list positions, so no sort is needed to number the facts. The cast is
+        resolved first: its large join then happens before genres and countries multiply the rows.
         """
-        facts = self.offsets().select(
+        records = self.offsets().select(
             (F.col("facts_before") + first_id).alias("id"),
             (F.col("titles_before") + first_show_id).alias("show_id"),
             F.lit(1).cast("bigint").alias("stride"),
@@ -83,18 +78,27 @@ class Export:
             *(dimension.list_column for dimension in LIST_DIMENSIONS),
         )
         if match_on_title:
-            facts = lookup(facts.drop("show_id"), ids_by_name(dimensions[TITLES], TITLES), "title")
-        for dimension in reversed(LIST_DIMENSIONS):
-            cell, name = dimension.list_column, dimension.name_column
-            facts = facts.withColumn("entries", F.size(split_list(cell)))
-            facts = explode_list(facts, cell, "entry_pos", name).withColumns(
-                {
-                    "id": F.col("id") + F.col("entry_pos") * F.col("stride"),
-                    "stride": F.col("stride") * F.col("entries"),
-                }
-            )
-            facts = lookup(facts.drop("entry_pos"), ids_by_name(dimensions[dimension], dimension), name)
-        return facts.select(*FACTS.columns)
+            records = lookup(records.drop("show_id"), ids_by_name(dimensions[TITLES], TITLES), "title")
+        credits = _expand(records, ACTORS, dimensions).repartition(F.floor(F.col("id") / _IDS_PER_BLOCK))
+        return _expand(_expand(credits, COUNTRIES, dimensions), GENRES, dimensions).select(*FACTS.columns)
+
+
+def _expand(rows: DataFrame, dimension: Dimension, dimensions: Star) -> DataFrame:
+    """Repeat each row for the keys in one of its lists, with ids that lie ``stride`` apart."""
+    name = dimension.name_column
+    sized = rows.withColumn("length", list_length(dimension))
+    entries = explode_list(sized, dimension.list_column, "entry_pos", name).withColumns(
+        {
+            "id": F.col("id") + F.col("entry_pos") * F.col("stride"),
+            "stride": F.col("stride") * F.col("length"),
+        }
+    )
+    return lookup(entries.drop("entry_pos"), ids_by_name(dimensions[dimension], dimension), name)
+
+
+def list_length(dimension: Dimension) -> Column:
+    """The number of entries in a record's list for a dimension. A missing list has one."""
+    return F.size(split_list(dimension.list_column))
 
 
 def member_entries(

@@ -2,8 +2,8 @@
 
 import hashlib
 import logging
-import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from reelmart.sources.jdbc import Database
 from reelmart.sources.metastore import SqlDatabase
 from reelmart.sources.scratch import target_folder
 from reelmart.sources.tables import DataFolder
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import Warehouse, fingerprint
 
 _log = logging.getLogger(__name__)
 
@@ -112,9 +112,9 @@ def merge_dimension_members(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Add the new export's unknown genres, countries and actors, leaving stored rows as they are."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
-    export = Export(data.records)
-    label = export.fingerprint()
+    warehouse = Warehouse(spark, target)
+    data = DataFolder(spark, data_dir, warehouse)
+    export, label = Export(data.records), fingerprint(data.records)
 
     def merge(dimension: Dimension) -> DataFrame:
         warehouse.seed({dimension.name: data.table(dimension)})
@@ -134,12 +134,14 @@ def upsert_catalog_titles(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge the new export into the title dimension, and say what happened to each title."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
-    records, stored = data.records, warehouse.read_or(TITLES.name, data.titles)
-    untitled = records.where(~revisions.has_identity()).withColumn("reason", F.lit("no_title"))
-    changes = warehouse.replace_all(
-        {"title_changes": revisions.title_changes(records, stored), "untitled_records": untitled}
-    )["title_changes"]
+    warehouse = Warehouse(spark, target)
+    data = DataFolder(spark, data_dir, warehouse)
+    records, stored = data.records, data.titles
+    tables = {
+        "title_changes": revisions.title_changes(records, stored),
+        "untitled_records": records.where(~revisions.has_identity()).withColumn("reason", F.lit("no_title")),
+    }
+    changes = warehouse.replace_all(tables)["title_changes"]
     warehouse.merge(TITLES.name, changes.drop("outcome"), TITLES.key, initial=stored)
     merged = warehouse.read(TITLES.name).join(changes.select("show_id", "outcome"), "show_id", "left")
     return merged.fillna({"outcome": "unchanged"})
@@ -149,17 +151,18 @@ def append_catalog_to_star(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load the new export into a copy of the stored star, and return the facts that it added."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
+    warehouse = Warehouse(spark, target)
+    data = DataFolder(spark, data_dir, warehouse)
     warehouse.seed({table.name: rows for table, rows in data.star.items()})
-    export = Export(data.records)
-    label = export.fingerprint()
-    load_export(export, warehouse, label, first_id=1)
+    label = fingerprint(data.records)
+    load_export(Export(data.records), warehouse, label, first_id=1)
     return warehouse.read(FACTS.name, label)
 
 
 def append_batches_once(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the waiting fact batches to a copy of the stored facts; replays add nothing."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
+    warehouse = Warehouse(spark, target)
+    data = DataFolder(spark, data_dir, warehouse)
     warehouse.seed({FACTS.name: data.facts})
     return batches.append_batches(data.fact_batches, warehouse)
 
@@ -170,16 +173,14 @@ def build_title_bridges(spark: SparkSession, data_dir: str, target: str | None =
     tables = {f"bridge_{dimension.kind}": rows for dimension, rows in links.items()}
     written = Warehouse(spark, target).replace_all(tables)
     return stack(
-        rows.select(F.lit(dimension.kind).alias("bridge"), "*").withColumnRenamed(
-            dimension.key, "member_id"
-        )
+        rows.withColumnRenamed(dimension.key, "member_id").select(F.lit(dimension.kind).alias("bridge"), "*")
         for dimension, rows in zip(links, written.values(), strict=True)
     )
 
 
 def export_flat_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the stored star as a CSV export in a new subfolder, and return its lists as read back."""
-    folder = target_folder(spark, target) / f"flat_catalog_{uuid.uuid4().hex[:8]}"
+    folder = target_folder(spark, target) / f"flat_catalog_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
     written = write_csv(flatten.flat_catalog(DataFolder(spark, data_dir).star), folder)
     _log.info("wrote the catalog to %s", folder.path)
     return written.select("show_id", "title", F.col("cast").alias("cast_names"), "country", "listed_in")

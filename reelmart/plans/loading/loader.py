@@ -12,7 +12,7 @@ from reelmart.plans.loading.export import Export
 from reelmart.plans.quality.constraints import overlong_text, require_sound_keys
 from reelmart.session import in_parallel
 from reelmart.sources import csv_exports
-from reelmart.sources.warehouse import Draft, Warehouse
+from reelmart.sources.warehouse import Draft, Warehouse, fingerprint
 
 LOADED, SKIPPED = "loaded", "skipped"
 
@@ -40,7 +40,7 @@ def load_export(
         first_id: The first key of titles and of facts, if their table is empty.
         check_keys: Whether to verify primary and foreign keys before each table is published.
     """
-    label = label or export.fingerprint()
+    label = label or fingerprint(export.records)
     pending = [table for table in STAR_TABLES if not warehouse.has(table.name, label)]
 
     def write(table: Table) -> Draft:
@@ -72,14 +72,16 @@ def load_export(
 def load_csv(source: DataFrame | str, warehouse: Warehouse) -> Star:
     """Load CSV exports, given as a table of files or as a folder, and return the written star.
 
-    Unreadable files and records are quarantined, and keys are verified before publishing. Text
-    that a relational database would refuse is kept, and listed in the table ``overlong_text``.
+    All files together are one export. Unreadable files and records are quarantined, and keys are
+    verified before publishing. Text that a relational database would refuse is kept, and listed in
+    the table ``overlong_text``.
     """
     records = csv_exports.read_records(source, warehouse)
-    load_export(Export(records, csv_exports.RECORD_ORDER), warehouse, check_keys=True)
-    star = read_star(warehouse)
-    warehouse.replace("overlong_text", stack(overlong_text(star[table], table) for table in DIMENSIONS))
-    return star
+    label = fingerprint(records)
+    load_export(Export(records, csv_exports.RECORD_ORDER), warehouse, label, check_keys=True)
+    overlong = stack(overlong_text(warehouse.read(table.name, label), table) for table in DIMENSIONS)
+    warehouse.append("overlong_text", overlong, label)
+    return read_star(warehouse)
 
 
 def read_star(warehouse: Warehouse, tables: tuple[Table, ...] = STAR_TABLES) -> Star:

@@ -116,7 +116,7 @@ def scorecard(star: Star) -> DataFrame:
     orphaned = (
         dangling_counts(star[FACTS], star)
         .select(F.col("foreign_key").alias("check_name"), F.col("fact_rows").alias("offenders"))
-        .replace({to.key: name for to, name in _ORPHAN_CHECKS.items()}, subset="check_name")
+        .replace({dimension.key: name for dimension, name in _ORPHAN_CHECKS.items()}, subset="check_name")
     )
     return (
         stack(map(row_checks, star))

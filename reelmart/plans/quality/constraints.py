@@ -50,7 +50,10 @@ def dangling_counts(facts: DataFrame, dimensions: Star) -> DataFrame:
     """
     pointer = ["foreign_key", "member_id"]
     used = facts.unpivot([], list(FOREIGN_KEYS), *pointer).where(F.isnotnull("member_id"))
-    known = stack(dimensions[to].select(F.lit(to.key), to.key).toDF(*pointer) for to in DIMENSIONS)
+    known = stack(
+        dimensions[dimension].select(F.lit(dimension.key), dimension.key).toDF(*pointer)
+        for dimension in DIMENSIONS
+    )
     dangling = used.groupBy(*pointer).count().join(known, pointer, "left_anti")
     return dangling.groupBy("foreign_key").agg(F.sum("count").alias("fact_rows"))
 

@@ -16,7 +16,7 @@ from reelmart.functions.text import matches_whole
 from reelmart.operators.joins import lookup
 from reelmart.sources.csv_lines import join_lines
 from reelmart.sources.scratch import materialize
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import Warehouse, fingerprint
 
 # The header names that an export must have, each with the column that it is read into.
 HEADER = {
@@ -52,7 +52,7 @@ def read_records(
     Args:
         source: Rows of ``(file_id, file_name, content)``, or a folder of UTF-8 files, which are
             numbered from 1 by path.
-        quarantine: Gets the table ``quarantined_files``, with the reasons ``empty``, ``cut_off``
+        quarantine: Collects ``quarantined_files``, with the reasons ``empty``, ``cut_off``
             and ``lacks_column``, and ``quarantined_records``, with the reason ``surplus_cells``.
         null_tokens: Texts that stand for a missing value, as an empty cell does.
         whole_file_bytes: A larger file in a folder is read line by line in many tasks, and its
@@ -65,12 +65,11 @@ def read_records(
     parsed = materialize(_cut_records(records, null_tokens))
     is_file, is_sound = F.col("record_no") == _WHOLE_FILE, F.isnull("reason")
     faulty = parsed.where(~is_sound).select(*RECORD_ORDER, "file_name", "reason", "text")
-    quarantine.replace_all(
-        {
-            "quarantined_files": faulty.where(is_file).drop("record_no"),
-            "quarantined_records": faulty.where(~is_file),
-        }
-    )
+    quarantined = {
+        "quarantined_files": faulty.where(is_file).drop("record_no"),
+        "quarantined_records": faulty.where(~is_file),
+    }
+    quarantine.append_all(quarantined, fingerprint(faulty))
     return parsed.where(is_sound & ~is_file).select(*RECORD_ORDER, *HEADER.values())
 
 

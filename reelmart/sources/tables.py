@@ -22,16 +22,20 @@ UPDATE_SCHEMA = "update_id bigint, actor_id bigint, gender string, issued_at tim
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, read with a declared schema.
 
-    The folder may also be the target of an earlier job, whose tables are then read instead.
-    Only the tables that a job asks for need to exist.
+    The folder may also be the target of an earlier job, whose tables are then read instead. Only the
+    tables that a job asks for need to exist. A job that changes the star passes its ``target``: once
+    a star table is there, it takes the place of the one in the folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, target: Warehouse | None = None) -> None:
         self._folder = Folder(spark, path)
         self._warehouse = Warehouse(spark, path)
+        self._target = target
 
     def table(self, table: Table) -> DataFrame:
         """One table of the stored star."""
+        if self._target and self._target.has(table.name):
+            return self._target.read(table.name)
         return self._read(table.source, table.schema, written_as=table.name)
 
     def tables(self, *tables: Table) -> Star:

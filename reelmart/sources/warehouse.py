@@ -104,6 +104,10 @@ class Warehouse:
         """Add the rows by column name, once per label. Returns them as written."""
         return self._write_once(table, self._conform(table, rows), _APPEND, label)
 
+    def append_all(self, tables: Mapping[str, DataFrame], label: str) -> None:
+        """Append to several tables at the same time."""
+        list(in_parallel(self.spark, lambda table: self.append(table, tables[table], label), tables))
+
     def draft(self, table: str, rows: DataFrame, label: str) -> Draft:
         """Write rows to append to the table, leaving it to the caller to publish them."""
         return self._draft(table, self._conform(table, rows), _APPEND, label)
@@ -175,6 +179,15 @@ class Warehouse:
         return self.spark.read.schema(self._schema(table, like)).parquet(*paths)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A label that depends only on the given distinct rows, by which a rerun recognises them."""
+    columns = sorted(rows.columns)
+    # Hashing skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    size, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
+    return f"rows-{size}-{digest or 0}"
+
+
 def _merge_key(write: _Write) -> str | None:
     return write.mode.removeprefix(_MERGE_BY) if write.mode.startswith(_MERGE_BY) else None
 

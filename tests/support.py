@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from reelmart.model import STAR_TABLES
 from reelmart.sources import tables
@@ -27,6 +28,15 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+# Makes a few thousand rows behave like a table that is too large to broadcast.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def arrow_table(name, rows):
@@ -77,6 +87,12 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows):
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change SQL settings inside a ``with`` block."""

@@ -1,6 +1,7 @@
 """What the loading jobs write, and that stops, restarts and reruns do no harm."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from reelmart.plans.loading.loader import load_export, read_star
 from reelmart.plans.quality.constraints import BrokenKeys, require_sound_keys
 from reelmart.sources.csv_exports import HEADER
 from reelmart.sources.tables import DataFolder
-from reelmart.sources.warehouse import Draft, Warehouse
-from tests.support import bag, by_key, frame, write_tables
+from reelmart.sources.warehouse import Draft, Warehouse, fingerprint
+from tests.support import bag, by_key, frame, largest_task_share, session_settings, write_tables
 
 
 def contents(warehouse):
@@ -62,11 +63,34 @@ def test_facts_with_broken_keys_are_not_published(export, warehouse, monkeypatch
     assert not warehouse.has(FACTS.name)
 
 
+def test_the_facts_of_a_giant_record_are_spread_over_tasks(spark, tmp_path):
+    giant = {"row_ord": 0, "cast_names": ", ".join(["Al"] * 100_000), "listed_in": "Kids, Dramas"}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        facts = jobs.build_fact_title(spark, write_tables(tmp_path, catalog_titles=[giant]))
+        assert largest_task_share(facts) < 0.25
+    assert tuple(facts.agg(F.count_distinct("id"), F.max("id")).first()) == (200_000, 199_999)
+
+
 def test_the_fingerprint_tells_where_a_null_is(spark):
-    def fingerprint(**cells):
-        return Export(frame(spark, "catalog_titles", [{"row_ord": 1, **cells}])).fingerprint()
+    def label(**cells):
+        return fingerprint(frame(spark, "catalog_titles", [{"row_ord": 1, **cells}]))
+
+    assert label(title="Eta") == label(title="Eta") != label(title_type="Eta")
+
 
-    assert fingerprint(title="Eta") == fingerprint(title="Eta") != fingerprint(title_type="Eta")
+def test_a_later_export_needs_no_copy_of_the_star_beside_it(spark, tmp_path, warehouse, target):
+    def delivery(name, **cells):
+        records = frame(spark, "catalog_titles", [{"row_ord": 0, **cells}])
+        records.write.parquet(str(tmp_path / name / "catalog_titles.parquet"))
+        return str(tmp_path / name)
+
+    jobs.load_star_from_records(spark, delivery("first", title="Eta", cast_names="Al"), target)
+    jobs.upsert_catalog_titles(spark, delivery("revised", title="Eta", rating="R"), target)
+    jobs.append_catalog_to_star(spark, delivery("second", title="Theta", cast_names="Bea, Al"), target)
+
+    titles, facts = warehouse.read(TITLES.name), warehouse.read(FACTS.name)
+    assert bag(titles.select("show_id", "title", "rating")) == bag([(0, "Eta", "R"), (1, "Theta", None)])
+    assert bag(facts.select("id", "show_id", "actor_id")) == bag([(0, 0, 1), (1, 1, 2), (2, 1, 1)])
 
 
 def test_over_long_text_is_loaded_and_reported(spark, tmp_path, warehouse, target):
@@ -78,6 +102,13 @@ def test_over_long_text_is_loaded_and_reported(spark, tmp_path, warehouse, targe
     assert bag(warehouse.read("overlong_text")) == bag(expected)
 
 
+def test_loading_the_same_files_again_writes_nothing(spark, awkward_dir, target):
+    jobs.load_star_from_files(spark, awkward_dir, target)
+    written = set(Path(target).rglob("*"))
+    jobs.load_star_from_files(spark, awkward_dir, target)
+    assert set(Path(target).rglob("*")) == written
+
+
 def test_appending_an_export_keeps_stored_rows_and_happens_once(spark, awkward_dir, warehouse, target):
     added = jobs.append_catalog_to_star(spark, awkward_dir, target)
     once = contents(warehouse)

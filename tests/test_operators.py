@@ -11,18 +11,9 @@ from pyspark.sql import functions as F
 from reelmart.operators import groups, joins
 from reelmart.operators.graph import Links, connected_components
 from reelmart.operators.numbering import RowOrder
-from tests.support import bag, by_key, plan_of, session_settings
+from tests.support import AS_IF_LARGE, bag, by_key, largest_task_share, plan_of, session_settings
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
-# Makes a few thousand rows behave like a table that is too large to broadcast.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
 
 
 @pytest.fixture
@@ -33,11 +24,6 @@ def skewed(spark):
         yield spark.range(60_000, numPartitions=16).withColumns({"key": key, "load": F.xxhash64("id")})
 
 
-def largest_task_share(rows):
-    tasks = bag((row.task,) for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(tasks.values()) / tasks.total()
-
-
 @settings(max_examples=8, deadline=None, database=None)
 @given(sizes=st.dictionaries(LONGS, st.integers(0, 9), max_size=200), tasks=st.integers(1, 5))
 def test_running_sums_hold_for_any_keys_and_partitioning(spark, sizes, tasks):
