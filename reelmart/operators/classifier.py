@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 1 << 16
+_FEATURES = 1 << 16
 # Well below 1, because most features of a hashed vocabulary are never seen.
 _SMOOTHING = 0.1
 
@@ -36,11 +36,13 @@ class TokenClassifier:
         labels = StringIndexer(inputCol="label", outputCol="label_index").fit(examples)
         variant = "complement" if uneven_labels else "multinomial"
         stages = [
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES),
             NaiveBayes(labelCol="label_index", modelType=variant, smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
-        return cls(Pipeline(stages=stages).fit(labels.transform(examples)))
+        # Every task sends a dense vector per label to be merged, so there is only one task per core.
+        indexed = labels.transform(examples).coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+        return cls(Pipeline(stages=stages).fit(indexed))
 
     @classmethod
     def load(cls, path: str) -> Self:

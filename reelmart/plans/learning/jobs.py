@@ -1,19 +1,26 @@
-"""Jobs that suggest missing values. They save their model and change no stored row."""
+"""Jobs that suggest missing values, changing no stored row.
+
+Each saves its model in the target. With ``train=False`` it uses the model that is already there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.model import FEMALE, MALE
 from reelmart.plans.learning import features
-from reelmart.plans.learning.training import learn
+from reelmart.plans.learning.training import Learner
 from reelmart.sources.tables import DataFolder
 from reelmart.sources.warehouse import Warehouse
 
 
-def learn_name_gender(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def learn_name_gender(
+    spark: SparkSession, data_dir: str, target: str | None = None, train: bool = True
+) -> DataFrame:
     """Learn to guess the gender label from a name, to spare calls to the name service."""
     examples = features.name_examples(DataFolder(spark, data_dir).actors)
-    guesses = learn(examples, "actor_id", Warehouse(spark, target), "gender")
+    learner = Learner(Warehouse(spark, target), "gender", key="actor_id")
+    guesses = learner.learn(examples) if train else learner.score(examples)
+
     confidence = F.coalesce("confidence", F.lit(0.5))
     p_female = F.when(F.col("predicted") == FEMALE, confidence).otherwise(1 - confidence)
     return guesses.select(
@@ -24,17 +31,23 @@ def learn_name_gender(spark: SparkSession, data_dir: str, target: str | None = N
     )
 
 
-def learn_missing_genre(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def learn_missing_genre(
+    spark: SparkSession, data_dir: str, target: str | None = None, train: bool = True
+) -> DataFrame:
     """Suggest a genre from the description, for titles that have none."""
     data = DataFolder(spark, data_dir)
     examples = features.genre_examples(data.titles, data.facts, data.genres)
-    guesses = learn(examples, "show_id", Warehouse(spark, target), "genre", uneven_labels=True)
+    learner = Learner(Warehouse(spark, target), "genre", key="show_id", uneven_labels=True)
+    guesses = learner.learn(examples) if train else learner.score(examples)
     return guesses.select("show_id", "data_role", F.col("predicted").alias("predicted_genre"))
 
 
-def learn_missing_rating(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def learn_missing_rating(
+    spark: SparkSession, data_dir: str, target: str | None = None, train: bool = True
+) -> DataFrame:
     """Suggest a valid rating for titles whose rating is missing or invalid."""
     data = DataFolder(spark, data_dir)
     examples = features.rating_examples(data.titles, data.facts)
-    guesses = learn(examples, "show_id", Warehouse(spark, target), "rating")
+    learner = Learner(Warehouse(spark, target), "rating", key="show_id")
+    guesses = learner.learn(examples) if train else learner.score(examples)
     return guesses.select("show_id", "data_role", F.col("predicted").alias("predicted_rating"))

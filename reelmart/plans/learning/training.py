@@ -1,9 +1,10 @@
-"""Training on most labelled rows, scoring on the rest, and keeping the model."""
+"""Training on most labelled rows, testing on the rest, and keeping the model for later loads."""
 
 import logging
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.classifier import TokenClassifier
@@ -18,49 +19,60 @@ _HELD_OUT_EVERY = 5
 _log = logging.getLogger(__name__)
 
 
-def learn(
-    examples: DataFrame, key: str, warehouse: Warehouse, name: str, *, uneven_labels: bool = False
-) -> DataFrame:
-    """Train a classifier on rows of ``key``, ``tokens`` and ``labels``, and predict for all of them.
+@dataclass(frozen=True)
+class Learner:
+    """The models of one ``name`` in a warehouse.
 
-    A row teaches each of its labels; ``labels`` is null for a row that has none. The table
-    ``<name>_models`` gains a row with the saved model's folder, its accuracy on the held-out rows
-    and that of always guessing the commonest label.
-
-    Returns:
-        The written table ``<name>_predictions``: the key, ``data_role``, ``labels``, the
-        ``predicted`` label and its ``confidence``. The last two are null if nothing could be learnt.
+    Examples are rows of ``key``, ``tokens`` and ``labels``. A row teaches each of its labels, and has
+    null if it has none. Predictions have the key, ``labels``, the row's ``data_role``, the
+    ``predicted`` label and its ``confidence``.
     """
-    role = (
-        F.when(F.isnull("labels"), UNLABELLED)
-        .when(F.col(key) % _HELD_OUT_EVERY == 0, TEST)
-        .otherwise(TRAIN)
-    )
-    table = f"{name}_predictions"
-    with ScratchTable(examples.withColumn("data_role", role)) as split:
-        lessons = split.rows.where(F.col("data_role") == TRAIN)
-        if lessons.isEmpty():
-            unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            return warehouse.replace(table, split.rows.drop("tokens").withColumns(unknown))
-
-        lessons = lessons.select("tokens", F.explode("labels").alias("label"))
-        classifier = TokenClassifier.train(lessons, uneven_labels=uneven_labels)
-        folder = f"{name}_model_{uuid.uuid4().hex[:8]}"
-        steps = [
-            lambda: warehouse.replace(table, classifier.predict(split.rows).drop("tokens")),
-            lambda: classifier.save((warehouse.root / folder).path),
-        ]
-        predictions, _ = in_parallel(warehouse.spark, lambda step: step(), steps)
-
-    report = warehouse.append(f"{name}_models", _evaluate(predictions, classifier.labels[0], folder))
-    _log.info("%s model: %s", name, report.first().asDict())
-    return predictions
-
-
-def latest_model(warehouse: Warehouse, name: str) -> TokenClassifier:
-    """The model that :func:`learn` saved last, for scoring later loads without training."""
-    newest = warehouse.read(f"{name}_models").orderBy(F.desc("trained_at")).first()
-    return TokenClassifier.load((warehouse.root / newest.folder).path)
+
+    warehouse: Warehouse
+    name: str
+    key: str
+    uneven_labels: bool = False
+
+    def learn(self, examples: DataFrame) -> DataFrame:
+        """Train a model, and write its predictions for all examples as ``<name>_predictions``.
+
+        The table ``<name>_models`` gains a row with the model's folder, its accuracy on the held-out
+        rows and that of always guessing the commonest label. If there is nothing to learn from, no
+        model is saved and all predictions are null.
+        """
+        is_held_out = F.col(self.key) % _HELD_OUT_EVERY == 0
+        with ScratchTable(_with_data_role(examples, is_held_out)) as split:
+            lessons = split.rows.where(F.col("data_role") == TRAIN)
+            if lessons.isEmpty():
+                unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+                return self._write_predictions(split.rows.withColumns(unknown))
+
+            lessons = lessons.select("tokens", F.explode("labels").alias("label"))
+            classifier = TokenClassifier.train(lessons, uneven_labels=self.uneven_labels)
+            folder = f"{self.name}_model_{uuid.uuid4().hex[:8]}"
+            steps = [
+                lambda: self._write_predictions(classifier.predict(split.rows)),
+                lambda: classifier.save((self.warehouse.root / folder).path),
+            ]
+            predictions, _ = in_parallel(self.warehouse.spark, lambda step: step(), steps)
+
+        report = _evaluate(predictions, classifier.labels[0], folder)
+        _log.info("trained %s", self.warehouse.append(f"{self.name}_models", report).first().asDict())
+        return predictions
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Predict with the model that was saved last. Every labelled row counts as held out."""
+        newest = self.warehouse.read(f"{self.name}_models").orderBy(F.desc("trained_at")).first()
+        classifier = TokenClassifier.load((self.warehouse.root / newest.folder).path)
+        return classifier.predict(_with_data_role(examples, F.lit(True))).drop("tokens")
+
+    def _write_predictions(self, predictions: DataFrame) -> DataFrame:
+        return self.warehouse.replace(f"{self.name}_predictions", predictions.drop("tokens"))
+
+
+def _with_data_role(examples: DataFrame, is_held_out: Column) -> DataFrame:
+    role = F.when(F.isnull("labels"), UNLABELLED).when(is_held_out, TEST).otherwise(TRAIN)
+    return examples.withColumn("data_role", role)
 
 
 def _evaluate(predictions: DataFrame, commonest: str, folder: str) -> DataFrame:

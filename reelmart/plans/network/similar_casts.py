@@ -14,28 +14,62 @@ from reelmart.sources.scratch import materialize
 def similar_casts(credits: DataFrame, similarity: float = 0.8, least_shared: int = 3) -> DataFrame:
     """All pairs ``show_a < show_b`` whose casts reach a Jaccard similarity and a shared size.
 
-    The search is exact, and no cast is ever gathered into one row.
+    The search is exact, and no cast is ever gathered into one row. Titles with equal casts are
+    searched for once, so however many there are, they cost no more than their rows in the result.
     """
+    titles = materialize(_titles_by_cast(credits, least_shared))
+    casts = titles.where(F.col("show_id") == F.col("cast_id"))
+    cast_credits = materialize(lookup(credits, casts.select("show_id", "size"), "show_id", "inner"))
+
     threshold = Fraction(similarity).limit_denominator(10_000)
-    sized = with_group_totals(credits, ["show_id"], F.count("*").alias("size"))
-    credits = materialize(sized.where(F.col("size") >= least_shared))
+    near = _near_casts(cast_credits, threshold).where(F.col("shared_actors") >= least_shared)
+    equal = casts.where(F.col("copies") > 1).select("cast_id", "cast_id", "size", F.lit(1.0))
+    return _title_pairs(near.union(equal), titles.select("cast_id", "show_id"))
+
+
+def _titles_by_cast(credits: DataFrame, least_size: int) -> DataFrame:
+    """Each title with its cast's ``size``, ``copies`` and ``cast_id``, the first title that has it.
+
+    Casts are told apart by 128 bits of hashes that do not depend on the order of their actors.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "actor_id")) for seed in range(2)))
+    casts = credits.groupBy("show_id").agg(F.count("*").alias("size"), digest.alias("digest"))
+    return with_group_totals(
+        casts.where(F.col("size") >= least_size),
+        ["size", "digest"],
+        F.min("show_id").alias("cast_id"),
+        F.count("*").alias("copies"),
+    ).drop("digest")
+
+
+def _title_pairs(cast_pairs: DataFrame, titles: DataFrame) -> DataFrame:
+    """Spell out each pair of casts as the pairs of the titles that have them."""
+    halves = materialize(lookup(titles.toDF("small_id", "one"), cast_pairs, "small_id", "inner"))
+    return (
+        tiled_join(halves, titles.toDF("large_id", "other"), "large_id")
+        .where((F.col("small_id") != F.col("large_id")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("show_a"),
+            F.greatest("one", "other").alias("show_b"),
+            "shared_actors",
+            "similarity",
+        )
+    )
 
+
+def _near_casts(credits: DataFrame, threshold: Fraction) -> DataFrame:
+    """Count the ``shared_actors`` of each candidate pair, and keep those that reach the threshold."""
     small_casts = credits.select(F.col("show_id").alias("small_id"), "actor_id")
     large_casts = credits.select(F.col("show_id").alias("large_id"), "actor_id")
     to_check = lookup(_candidates(credits, threshold), small_casts, "small_id", "inner")
-    shared = F.col("count")
+    shared = F.col("shared_actors")
     either = F.col("small_size") + F.col("large_size") - shared
     return (
         lookup(to_check, large_casts, ["large_id", "actor_id"], "left_semi")
         .groupBy("small_id", "large_id", "small_size", "large_size")
-        .count()
-        .where((shared >= least_shared) & (shared * threshold.denominator >= either * threshold.numerator))
-        .select(
-            F.least("small_id", "large_id").alias("show_a"),
-            F.greatest("small_id", "large_id").alias("show_b"),
-            shared.alias("shared_actors"),
-            (shared / either).alias("similarity"),
-        )
+        .agg(F.count("*").alias("shared_actors"))
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("small_id", "large_id", shared, (shared / either).alias("similarity"))
     )
 
 

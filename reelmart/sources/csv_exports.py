@@ -75,29 +75,26 @@ def read_records(
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Per file: its verdict, its numbers of all, short and wide records, and an earlier copy."""
-    is_file = F.col("record_no") == _WHOLE_FILE
-    fault = F.max(F.when(is_file, F.col("reason")))
-    counted = {
-        "records": ~is_file,
-        "short_records": F.col("surplus") < 0,
-        "wide_records": F.col("surplus") > 0,
-    }
-    verdicts = (
-        _cut_records(_split_files(files), null_tokens=())
-        .groupBy("file_id")
-        .agg(
-            F.coalesce(fault, F.lit("ok")).alias("verdict"),
-            *(F.when(fault.isNull(), F.count_if(test)).alias(name) for name, test in counted.items()),
+    # Files are compared by digest, so that content is read once and never shuffled.
+    records = _split_files(files.withColumn("digest", F.sha2("content", 256)), "digest")
+    records = records.withColumn("surplus", F.array_size(_cells()) - F.col("width"))
+    surplus = F.col("surplus")
+    counted = {"records": F.col("index") > 0, "short_records": surplus < 0, "wide_records": surplus > 0}
+    verdicts = materialize(
+        records.groupBy("file_id", "digest", "fault").agg(
+            *(F.when(F.isnull("fault"), F.count_if(test)).alias(name) for name, test in counted.items())
         )
     )
-    # Files are compared by digest, so that no content is shuffled.
-    digests = files.select("file_id", F.sha2("content", 256).alias("digest"))
-    originals = digests.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
-    copies = lookup(digests, originals, "digest").where(F.col("copy_of") != F.col("file_id"))
-    return verdicts.join(copies.drop("digest"), "file_id", "left")
+    originals = verdicts.groupBy("digest").agg(F.min("file_id").alias("first_id"))
+    return lookup(verdicts, originals, "digest").select(
+        "file_id",
+        F.coalesce("fault", F.lit("ok")).alias("verdict"),
+        *counted,
+        F.nullif("first_id", "file_id").alias("copy_of"),
+    )
 
 
-def _split_files(files: DataFrame) -> DataFrame:
+def _split_files(files: DataFrame, *kept: str) -> DataFrame:
     """One row per record of a readable file, or one for all of a faulty file. Nothing is shuffled."""
     split = files.withColumn("records", split_records("content"))
     last_record = F.try_element_at("records", F.lit(-1))
@@ -106,7 +103,7 @@ def _split_files(files: DataFrame) -> DataFrame:
     records = checked.withColumn("content", F.when(~is_readable, F.col("content"))).select(
         "*", F.posexplode_outer(F.when(is_readable, F.col("records"))).alias("index", "text")
     )
-    return records.withColumn("text", F.coalesce("text", "content")).select(*_RAW_RECORD)
+    return records.withColumn("text", F.coalesce("text", "content")).select(*_RAW_RECORD, *kept)
 
 
 def _split_folder(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
@@ -162,10 +159,14 @@ def _check_files(files: DataFrame, header: Column, is_cut_off: Column) -> DataFr
     )
 
 
+def _cells() -> Column:
+    """The cells in the ``text`` of a record, or null for a faulty file."""
+    return split_cells(F.when(F.isnull("fault"), F.col("text")))
+
+
 def _cut_records(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
-    """Pick the needed cells from the ``text`` of each record. The header has ``index`` 0."""
-    surplus = F.array_size("cells") - F.col("width")
-    reason = F.coalesce("fault", F.when(surplus > 0, "surplus_cells"))
+    """Pick the needed cells from each record, or give the ``reason`` not to. A header has ``index`` 0."""
+    reason = F.coalesce("fault", F.when(F.array_size("cells") > F.col("width"), "surplus_cells"))
 
     def value(at: int, column: str) -> Column:
         cell = F.get("cells", F.col("places")[at])
@@ -173,11 +174,10 @@ def _cut_records(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
             return F.when(matches_whole(cell, "[0-9]{1,4}"), cell.cast("int"))
         return F.when(~cell.isin("", *null_tokens), cell)
 
-    return records.withColumn("cells", split_cells(F.when(F.isnull("fault"), F.col("text")))).select(
+    return records.withColumn("cells", _cells()).select(
         "file_id",
         "file_name",
         (F.zeroifnull("index").cast("bigint") + _WHOLE_FILE).alias("record_no"),
-        surplus.alias("surplus"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("text")).alias("text"),
         *(value(at, column).alias(column) for at, column in enumerate(HEADER.values())),

@@ -3,9 +3,8 @@
 import pytest
 
 from reelmart.functions.rules import RATINGS
-from reelmart.plans.learning import features, jobs
-from reelmart.plans.learning.training import latest_model
-from tests.support import bag, by_key, frame, write_tables
+from reelmart.plans.learning import jobs
+from tests.support import bag, by_key, write_tables
 
 
 @pytest.mark.parametrize(
@@ -40,10 +39,10 @@ def test_held_out_labels_change_no_prediction(spark, tmp_path):
     assert by_key(first, "actor_id", "predicted")[11] == "female"
 
 
-def test_a_saved_model_scores_later_rows(spark, tmp_path, warehouse, target):
+def test_a_saved_model_scores_a_later_load(spark, tmp_path, target):
     jobs.learn_name_gender(spark, write_tables(tmp_path, star_actors=labelled_actors("female")), target)
-    later = features.name_examples(frame(spark, "star_actors", [(1, "LÉRA Ek"), (2, "Fedor Ek")]))
-    scored = latest_model(warehouse, "gender").predict(later)
+    later = write_tables(tmp_path / "later", star_actors=[(1, "LÉRA Ek"), (2, "Fedor Ek")])
+    scored = jobs.learn_name_gender(spark, later, target, train=False)
     assert by_key(scored, "actor_id", "predicted") == {1: "female", 2: "male"}
 
 

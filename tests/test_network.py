@@ -73,6 +73,13 @@ def test_similar_casts_are_all_found(spark, similarity, least_shared):
     assert bag(similar_casts(credit_frame(spark, casts), similarity, least_shared)) == bag(expected)
 
 
+def test_copies_of_a_cast_cost_only_their_result(spark):
+    # Counting the shared actors of each of these pairs would take a billion rows.
+    copies = spark.range(2000).selectExpr("id AS show_id", "explode(sequence(id % 2, 500)) AS actor_id")
+    pairs = similar_casts(copies).groupBy("shared_actors").count()
+    assert bag(pairs) == bag([(501, 499_500), (500, 1_499_500)])
+
+
 def test_series_regulars_do_not_pair_up_their_episodes(spark):
     # Four regulars and one guest per episode: five billion pairs share four actors, none qualifies.
     cast = "explode(array(-1, -2, -3, -4, id)) AS actor_id"
