@@ -12,6 +12,7 @@ from reelmart.plans.loading.export import Export
 from reelmart.plans.quality.constraints import overlong_text, require_sound_keys
 from reelmart.session import in_parallel
 from reelmart.sources import csv_exports
+from reelmart.sources.tables import snapshot
 from reelmart.sources.warehouse import Draft, Warehouse, fingerprint
 
 LOADED, SKIPPED = "loaded", "skipped"
@@ -86,4 +87,4 @@ def load_csv(source: DataFrame | str, warehouse: Warehouse) -> Star:
 
 def read_star(warehouse: Warehouse, tables: tuple[Table, ...] = STAR_TABLES) -> Star:
     """The published tables of a warehouse's star."""
-    return {table: warehouse.read(table.name) for table in tables}
+    return snapshot(tables, lambda table: warehouse.read(table.name))

@@ -1,5 +1,7 @@
 """The folder of input tables that jobs read."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,12 @@ REPLY_SCHEMA = "reply_id bigint, lookup_key string, status int, body string, fet
 UPDATE_SCHEMA = "update_id bigint, actor_id bigint, gender string, issued_at timestamp_ntz"
 
 
+def snapshot(tables: Sequence[Table], read: Callable[[Table], DataFrame]) -> Star:
+    """Open tables against their load order, so that a running load cannot leave a key dangling."""
+    opened = {table: read(table) for table in reversed(STAR_TABLES) if table in tables}
+    return {table: opened[table] for table in tables}
+
+
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, read with a declared schema.
 
@@ -40,7 +48,7 @@ class DataFolder:
 
     def tables(self, *tables: Table) -> Star:
         """Some tables of the stored star."""
-        return {table: self.table(table) for table in tables}
+        return snapshot(tables, self.table)
 
     @property
     def star(self) -> Star:
