@@ -32,6 +32,12 @@ class RowOrder:
             splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_range"
         )
 
+    def with_ranges(self, rows: DataFrame) -> DataFrame:
+        """Tag each row with its range. Successive running totals of tagged rows share one shuffle."""
+        if "_range" in rows.columns:
+            return rows
+        return self._ranges.transform(rows.withColumn("_position", self._position)).drop("_position")
+
     def number(
         self,
         rows: DataFrame,
@@ -78,7 +84,7 @@ class RowOrder:
         within: Sequence[str],
         then_by: Sequence[str],
     ) -> DataFrame:
-        ranged = self._ranges.transform(rows.withColumns({**values, "_position": self._position}))
+        ranged = self.with_ranges(rows).withColumns(values)
         part = [*within, "_range"]
         before = Window.rowsBetween(Window.unboundedPreceding, -1)
         earlier_ranges = before.partitionBy(*within).orderBy("_range")

@@ -30,15 +30,15 @@ def read_catalog_csv(
     spark: SparkSession, data_dir: str, target: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Read the delivered CSV files, or those in ``csv_folder``, into typed records in file order."""
-    source = csv_folder or DataFolder(spark, data_dir).files
-    return csv_exports.read_records(source, Warehouse(spark, target))
+    delivery = DataFolder(spark, data_dir).delivery(csv_folder)
+    return csv_exports.read_records(delivery, Warehouse(spark, target))
 
 
 def load_star_from_files(
     spark: SparkSession, data_dir: str, target: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
-    """Load CSV exports into a star, and return its facts with the names behind their keys."""
-    star = load_csv(csv_folder or DataFolder(spark, data_dir).files, Warehouse(spark, target))
+    """Load the delivered CSV files, or those in ``csv_folder``, and return the facts with their names."""
+    star = load_csv(DataFolder(spark, data_dir).delivery(csv_folder), Warehouse(spark, target))
     return matching.with_member_names(star[FACTS], star)
 
 

@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.model import DIMENSIONS, FACTS, STAR_TABLES, TITLES, Star, Table
@@ -12,6 +11,7 @@ from reelmart.plans.loading.export import Export
 from reelmart.plans.quality.constraints import overlong_text, require_sound_keys
 from reelmart.session import in_parallel
 from reelmart.sources import csv_exports
+from reelmart.sources.deliveries import Delivery
 from reelmart.sources.tables import snapshot
 from reelmart.sources.warehouse import Draft, Warehouse, fingerprint
 
@@ -70,14 +70,14 @@ def load_export(
     return outcomes
 
 
-def load_csv(source: DataFrame | str, warehouse: Warehouse) -> Star:
-    """Load CSV exports, given as a table of files or as a folder, and return the written star.
+def load_csv(delivery: Delivery, warehouse: Warehouse) -> Star:
+    """Load CSV exports and return the written star.
 
     All files together are one export. Unreadable files and records are quarantined, and keys are
     verified before publishing. Text that a relational database would refuse is kept, and listed in
     the table ``overlong_text``.
     """
-    records = csv_exports.read_records(source, warehouse)
+    records = csv_exports.read_records(delivery, warehouse)
     label = fingerprint(records)
     load_export(Export(records, csv_exports.RECORD_ORDER), warehouse, label, check_keys=True)
     overlong = stack(overlong_text(warehouse.read(table.name, label), table) for table in DIMENSIONS)

@@ -16,6 +16,9 @@ SETTINGS = {
     # Joins on hot keys depend on adaptive execution to split their largest partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of a hot key compress so well that the usual 256 MB would hide too many of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state has a row per name, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,15 +6,17 @@ columns, files arrive cut off, and keys follow the record order. So files are re
 up with column expressions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.csv import ends_in_quotes, split_cells, split_records
 from reelmart.functions.text import matches_whole
 from reelmart.operators.joins import lookup
 from reelmart.sources.csv_lines import join_lines
+from reelmart.sources.deliveries import WHOLE_FILE_BYTES, Delivery
 from reelmart.sources.scratch import materialize
 from reelmart.sources.warehouse import Warehouse, fingerprint
 
@@ -36,35 +38,25 @@ RECORD_ORDER = ("file_id", "record_no")
 
 # The ``record_no`` of the row that stands for a file as a whole.
 _WHOLE_FILE = -1
-_RAW_RECORD = ("file_id", "file_name", "fault", "width", "places", "index", "text")
+# The ``fault`` of a large file until its lines have been read.
+_DEFERRED = "deferred"
 
 
-def read_records(
-    source: DataFrame | str,
-    quarantine: Warehouse,
-    null_tokens: Sequence[str] = (),
-    whole_file_bytes: int = 32 << 20,
-) -> DataFrame:
+def read_records(delivery: Delivery, quarantine: Warehouse, null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read exports into typed records, and quarantine what cannot be read.
 
     ``record_no`` counts a file's data records from 0, quarantined ones included.
 
     Args:
-        source: Rows of ``(file_id, file_name, content)``, or a folder of UTF-8 files, which are
-            numbered from 1 by path.
-        quarantine: Collects ``quarantined_files``, with the reasons ``empty``, ``cut_off``
-            and ``lacks_column``, and ``quarantined_records``, with the reason ``surplus_cells``.
+        delivery: The CSV files.
+        quarantine: Collects ``quarantined_files``, with the reasons ``empty``, ``cut_off`` and
+            ``lacks_column``, and ``quarantined_records``, with the reason ``surplus_cells``.
         null_tokens: Texts that stand for a missing value, as an empty cell does.
-        whole_file_bytes: A larger file in a folder is read line by line in many tasks, and its
-            records are put together again afterwards.
     """
-    if isinstance(source, str):
-        records = _split_folder(quarantine.spark, source, whole_file_bytes)
-    else:
-        records = _split_files(source)
-    parsed = materialize(_cut_records(records, null_tokens))
-    is_file, is_sound = F.col("record_no") == _WHOLE_FILE, F.isnull("reason")
-    faulty = parsed.where(~is_sound).select(*RECORD_ORDER, "file_name", "reason", "text")
+    parsed = _process_records(delivery, partial(_pick_columns, null_tokens=null_tokens))
+    is_file, is_sound = F.col("record_no") == _WHOLE_FILE, F.isnull("fault")
+    reason = F.col("fault").alias("reason")
+    faulty = parsed.where(~is_sound).select(*RECORD_ORDER, "file_name", reason, "text")
     quarantined = {
         "quarantined_files": faulty.where(is_file).drop("record_no"),
         "quarantined_records": faulty.where(~is_file),
@@ -73,18 +65,18 @@ def read_records(
     return parsed.where(is_sound & ~is_file).select(*RECORD_ORDER, *HEADER.values())
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Per file: its verdict, its numbers of all, short and wide records, and an earlier copy."""
-    # Files are compared by digest, so that content is read once and never shuffled.
-    records = _split_files(files.withColumn("digest", F.sha2("content", 256)), "digest")
-    records = records.withColumn("surplus", F.array_size(_cells()) - F.col("width"))
-    surplus = F.col("surplus")
+def inspect_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Per row of a table of files: a verdict, the numbers of records, and an earlier copy if any."""
+    surplus = F.array_size("cells") - F.col("width")
     counted = {"records": F.col("index") > 0, "short_records": surplus < 0, "wide_records": surplus > 0}
-    verdicts = materialize(
-        records.groupBy("file_id", "digest", "fault").agg(
-            *(F.when(F.isnull("fault"), F.count_if(test)).alias(name) for name, test in counted.items())
-        )
-    )
+
+    def count(records: DataFrame) -> DataFrame:
+        counts = [F.when(F.isnull("fault"), F.count_if(test)).alias(name) for name, test in counted.items()]
+        return records.groupBy("file_id", "digest", "fault").agg(*counts)
+
+    # Files are compared by digest, so that no content is shuffled for it.
+    delivery = Delivery.from_table(files.withColumn("digest", F.sha2("content", 256)), whole_file_bytes)
+    verdicts = _process_records(delivery, count)
     originals = verdicts.groupBy("digest").agg(F.min("file_id").alias("first_id"))
     return lookup(verdicts, originals, "digest").select(
         "file_id",
@@ -94,58 +86,50 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_files(files: DataFrame, *kept: str) -> DataFrame:
-    """One row per record of a readable file, or one for all of a faulty file. Nothing is shuffled."""
-    split = files.withColumn("records", split_records("content"))
-    last_record = F.try_element_at("records", F.lit(-1))
-    checked = _check_files(split, F.get("records", 0), ends_in_quotes(last_record))
-    is_readable = F.isnull("fault")
-    records = checked.withColumn("content", F.when(~is_readable, F.col("content"))).select(
-        "*", F.posexplode_outer(F.when(is_readable, F.col("records"))).alias("index", "text")
-    )
-    return records.withColumn("text", F.coalesce("text", "content")).select(*_RAW_RECORD, *kept)
-
+def _process_records(delivery: Delivery, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``process``, which must keep ``fault``, to the records of all files, and store its rows.
 
-def _split_folder(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
-    """The rows of :func:`_split_files` for the files under a folder."""
+    A record has its file's columns, its ``index`` (0 for the header), ``text`` and ``cells``. A file
+    with a ``fault`` has one row instead, whose text is its content. Small files take one pass without
+    a shuffle, which also tells whether a second one is needed for large files.
+    """
 
-    def scan(file_format: str, **options: str | bool) -> DataFrame:
-        rows = spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
-        return rows.select("*", "_metadata", F.col("_metadata.file_path").alias("file_name"))
+    def run(records: DataFrame) -> DataFrame:
+        cells = split_cells(F.when(F.isnull("fault"), F.col("text")))
+        return materialize(process(records.withColumn("cells", cells)))
 
-    listing = scan("binaryFile")
-    # The listing includes empty files, which no scan returns, but spells a missing host differently.
-    paths = sorted(path.replace(":///", ":/", 1) for path in listing.inputFiles())
-    names = spark.createDataFrame(list(enumerate(paths, 1)), "file_id bigint, file_name string")
-    size = F.col("_metadata.file_size")
+    first = run(_split_small_files(delivery.files))
+    is_deferred = F.col("fault").eqNullSafe(_DEFERRED)
+    if first.where(is_deferred).isEmpty():
+        return first
+    return first.where(~is_deferred).unionByName(run(_split_large_files(delivery)))
 
-    small = scan("text", wholetext=True).where(size.between(1, whole_file_bytes))
-    small = lookup(small.select("file_name", F.col("value").alias("content")), names, "file_name")
-    empty = names.join(listing.where(size > 0), "file_name", "left_anti")
-    records = _split_files(small.unionByName(empty, allowMissingColumns=True))
 
-    large = scan("text", lineSep="\n").where(size > whole_file_bytes)
-    return records if large.isEmpty() else records.unionByName(_split_large_files(large, names))
+def _split_small_files(files: DataFrame) -> DataFrame:
+    small = files.withColumn("content", F.when(~F.col("is_large"), F.col("content")))
+    split = small.withColumn("records", split_records("content"))
+    checked = _check_files(split, F.get("records", 0), ends_in_quotes(F.try_element_at("records", F.lit(-1))))
+    is_readable = F.isnull("fault")
+    return (
+        checked.withColumn("fault", F.when(F.col("is_large"), _DEFERRED).otherwise(F.col("fault")))
+        .withColumn("content", F.when(~is_readable, F.col("content")))
+        .select("*", F.posexplode_outer(F.when(is_readable, F.col("records"))).alias("index", "text"))
+        .withColumn("text", F.coalesce("text", "content"))
+        .drop("records", "content")
+    )
 
 
-def _split_large_files(scanned: DataFrame, names: DataFrame) -> DataFrame:
-    """The rows of :func:`_split_files` for files that were scanned line by line."""
-    lines = scanned.select(
-        "file_name",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-    files, records = join_lines(lookup(lines, names, "file_name").drop("file_name"))
-    headers = files.join(names, "file_id").join(records.where(F.col("index") == 0), "file_id", "left")
-    files = materialize(_check_files(headers, F.col("text"), F.col("is_cut_off")).drop("index", "text"))
+def _split_large_files(delivery: Delivery) -> DataFrame:
+    endings, records = join_lines(delivery.lines)
+    headers = endings.join(records.where(F.col("index") == 0), "file_id", "left")
+    files = delivery.files.where("is_large").drop("content").join(headers, "file_id", "left")
+    files = materialize(_check_files(files, F.col("text"), F.col("is_cut_off")).drop("index", "text"))
     readable = lookup(records, files.where(F.isnull("fault")), "file_id", "inner")
-    faulty = files.where(F.isnotnull("fault"))
-    return readable.unionByName(faulty, allowMissingColumns=True).select(*_RAW_RECORD)
+    return readable.unionByName(files.where(F.isnotnull("fault")), allowMissingColumns=True)
 
 
 def _check_files(files: DataFrame, header: Column, is_cut_off: Column) -> DataFrame:
-    """Add each file's ``fault``, its header's ``width`` and the ``places`` of needed columns."""
+    """Add each file's ``fault``, its header's ``width`` and the ``places`` of the needed columns."""
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in HEADER))
     fault = (
         F.when(is_cut_off, "cut_off")
@@ -159,14 +143,9 @@ def _check_files(files: DataFrame, header: Column, is_cut_off: Column) -> DataFr
     )
 
 
-def _cells() -> Column:
-    """The cells in the ``text`` of a record, or null for a faulty file."""
-    return split_cells(F.when(F.isnull("fault"), F.col("text")))
-
-
-def _cut_records(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
-    """Pick the needed cells from each record, or give the ``reason`` not to. A header has ``index`` 0."""
-    reason = F.coalesce("fault", F.when(F.array_size("cells") > F.col("width"), "surplus_cells"))
+def _pick_columns(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
+    """Type the needed cells of each record. Only a faulty one keeps its ``text``."""
+    fault = F.coalesce("fault", F.when(F.array_size("cells") > F.col("width"), "surplus_cells"))
 
     def value(at: int, column: str) -> Column:
         cell = F.get("cells", F.col("places")[at])
@@ -174,11 +153,11 @@ def _cut_records(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
             return F.when(matches_whole(cell, "[0-9]{1,4}"), cell.cast("int"))
         return F.when(~cell.isin("", *null_tokens), cell)
 
-    return records.withColumn("cells", _cells()).select(
+    return records.select(
         "file_id",
         "file_name",
         (F.zeroifnull("index").cast("bigint") + _WHOLE_FILE).alias("record_no"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("text")).alias("text"),
+        fault.alias("fault"),
+        F.when(fault.isNotNull(), F.col("text")).alias("text"),
         *(value(at, column).alias(column) for at, column in enumerate(HEADER.values())),
     )

@@ -25,21 +25,31 @@ def join_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         quotes as ``(file_id, index, text)``, counted from 0.
     """
     lines = materialize(_with_record_index(lines))
-    files = lines.groupBy(*_FILE).agg(F.max_by("ends_inside", F.struct(*_LINE_ORDER)).alias("is_cut_off"))
+    is_cut_off = F.max_by("ends_inside", F.struct(*_LINE_ORDER))
+    files = materialize(lines.groupBy(*_FILE).agg(is_cut_off.alias("is_cut_off")))
 
     # A quote that is never closed would make one record of the rest of its file.
     complete = lookup(lines, files.where(~F.col("is_cut_off")), _FILE, "left_semi")
+    complete = complete.where(F.isnotnull("index"))
+
+    # Most records are a single line and stay where they are. Only the others are shuffled.
+    is_fragment = F.col("starts_inside") | F.col("ends_inside")
     in_order = F.array_sort(F.collect_list(F.struct(*_LINE_ORDER, "text")))["text"]
-    text = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
-    return files, complete.where(F.isnotnull("index")).groupBy(*_FILE, "index").agg(text.alias("text"))
+    joined = complete.where(is_fragment).groupBy(*_FILE, "index").agg(F.array_join(in_order, "\n"))
+    records = complete.where(~is_fragment).select(*_FILE, "index", "text").union(joined)
+
+    text = F.col("text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return files, records.withColumn("text", without_return)
 
 
 def _with_record_index(lines: DataFrame) -> DataFrame:
-    """Add the ``index`` of each line's record, null for an empty line, and ``ends_inside`` quotes."""
+    """Add the ``index`` of each line's record, null for an empty line, and its state of quoting."""
     text = F.col("text")
     endings = {"opens": ends_in_quotes(text), "stays_open": ends_in_quotes(F.concat(F.lit('"'), text))}
     marked = materialize(lines.withColumns(endings))
     order = RowOrder(marked, *_LINE_ORDER)
+    marked = order.with_ranges(marked)
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
 
     marked = order.sums_before(marked, {"flips": (opens & ~stays_open).cast("int")}, within=_FILE)
@@ -52,5 +62,6 @@ def _with_record_index(lines: DataFrame) -> DataFrame:
     return marked.select(
         *lines.columns,
         F.when(starts_record, F.col("started")).when(starts_inside, F.col("started") - 1).alias("index"),
+        starts_inside.alias("starts_inside"),
         F.when(starts_inside, stays_open).otherwise(opens).alias("ends_inside"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmart.model import ACTORS, COUNTRIES, FACTS, GENRES, STAR_TABLES, TITLES, Star, Table
+from reelmart.sources.deliveries import Delivery
 from reelmart.sources.folders import Folder
 from reelmart.sources.warehouse import Warehouse
 
@@ -85,6 +86,12 @@ class DataFolder:
         """Delivered CSV exports, one whole file per row, in the order of ``file_id``."""
         return self._read("catalog_files", FILE_SCHEMA)
 
+    def delivery(self, csv_folder: str | None = None) -> Delivery:
+        """The CSV exports in ``csv_folder`` if one is given, else those in :attr:`files`."""
+        if csv_folder:
+            return Delivery.from_folder(self._folder.spark, csv_folder)
+        return Delivery.from_table(self.files)
+
     @property
     def records(self) -> DataFrame:
         """A new export that is already cut into cells, in the order of ``row_ord``."""

@@ -6,8 +6,9 @@ import re
 import pytest
 
 from reelmart.plans.loading import jobs
-from reelmart.sources.csv_exports import HEADER, read_records
+from reelmart.sources.csv_exports import HEADER, inspect_files, read_records
 from reelmart.sources.csv_output import write_csv
+from reelmart.sources.deliveries import Delivery
 from tests.support import BOM, bag, by_key, frame, session_settings
 
 HEAD = ",".join(HEADER)
@@ -57,13 +58,25 @@ def random_contents(files, pieces):
     ] + ["", BOM, "\n" * 300, HEAD, '"' + HEAD * 5, "title\n" + "Eta\n" * 99]
 
 
-def as_files(spark, contents):
+def as_table(spark, contents):
     return frame(spark, "catalog_files", [(at, "a.csv", None, text) for at, text in enumerate(contents, 1)])
 
 
+def delivered(spark, contents):
+    return Delivery.from_table(as_table(spark, contents))
+
+
 def test_cells_parse_like_a_character_scanner(spark, warehouse):
     contents = random_contents(files=400, pieces=60)
-    assert bag(read_records(as_files(spark, contents), warehouse)) == bag(expected_records(contents))
+    assert bag(read_records(delivered(spark, contents), warehouse)) == bag(expected_records(contents))
+
+
+def test_large_cells_of_a_table_give_the_same_results_line_by_line(spark, warehouse):
+    contents = random_contents(files=5, pieces=20_000) * 2
+    files = as_table(spark, [*contents, None])
+    records = read_records(Delivery.from_table(files, whole_file_bytes=200), warehouse)
+    assert bag(records) == bag(expected_records(contents)) != {}
+    assert bag(inspect_files(files, whole_file_bytes=200)) == bag(inspect_files(files))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [200, 1 << 20])
@@ -75,7 +88,7 @@ def test_a_folder_parses_the_same_whole_or_split_over_tasks(spark, warehouse, tm
         (folder / f"part {at:02}.csv").write_bytes(content.encode())
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        records = read_records(str(folder), warehouse, whole_file_bytes=whole_file_bytes)
+        records = read_records(Delivery.from_folder(spark, str(folder), whole_file_bytes), warehouse)
     assert bag(records) == bag(expected_records(contents))
     reasons = by_key(warehouse.read("quarantined_files"), "file_id", "reason")
     assert [reasons.get(at) for at in range(13, 19)] == [*["empty"] * 3, None, "cut_off", "lacks_column"]
@@ -84,7 +97,7 @@ def test_a_folder_parses_the_same_whole_or_split_over_tasks(spark, warehouse, tm
 def test_skipped_files_and_records_are_quarantined_whole(spark, warehouse):
     wide = "Movie," * 11
     contents = [None, f'{HEAD}\nMovie,"Et', "title\nEta", f"{HEAD}\n{wide}\nMovie,Eta"]
-    records = read_records(as_files(spark, contents), warehouse)
+    records = read_records(delivered(spark, contents), warehouse)
 
     assert bag(records.select("file_id", "record_no", "title")) == bag([(4, 1, "Eta")])
     assert bag(warehouse.read("quarantined_files").select("reason", "text")) == bag(
@@ -94,7 +107,7 @@ def test_skipped_files_and_records_are_quarantined_whole(spark, warehouse):
 
 
 def test_na_is_a_title_unless_it_is_declared_missing(spark, warehouse):
-    files = as_files(spark, [f"{HEAD}\nMovie,NA"])
+    files = delivered(spark, [f"{HEAD}\nMovie,NA"])
     assert read_records(files, warehouse).first().title == "NA"
     assert read_records(files, warehouse, null_tokens=["NA"]).first().title is None
 
@@ -102,12 +115,12 @@ def test_na_is_a_title_unless_it_is_declared_missing(spark, warehouse):
 def test_a_huge_cell_is_read_whole(spark, warehouse):
     title = 'word, "quote"\n' * 100_000
     content = HEAD + '\nMovie,"' + title.replace('"', '""') + '"'
-    assert read_records(as_files(spark, [content]), warehouse).first().title == title
+    assert read_records(delivered(spark, [content]), warehouse).first().title == title
 
 
 def test_a_file_with_very_many_records_is_read_in_linear_time(spark, warehouse):
     content = HEAD + "".join(f'\r\nMovie,"No. {number}"' for number in range(300_000)) + "\n" * 300_000
-    records = read_records(as_files(spark, [content]), warehouse)
+    records = read_records(delivered(spark, [content]), warehouse)
     assert records.where("title = concat('No. ', record_no)").count() == 300_000
 
 
