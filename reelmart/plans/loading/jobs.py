@@ -223,12 +223,12 @@ def publish_star_to_database(
 ) -> DataFrame:
     """Copy the stored star into a relational database, quarantining the rows it would refuse.
 
-    ``connection`` holds Spark's JDBC options. Without it, a local session rehearses the job on a
-    database in its own memory.
+    ``connection`` holds Spark's JDBC options. Without it, a local session rehearses the job on an
+    embedded database in the target.
     """
-    database = Database(spark, connection) if connection else Database.embedded(spark)
-    star = DataFolder(spark, data_dir).star
-    return publishing.publish_star(star, database, Warehouse(spark, target))
+    warehouse = Warehouse(spark, target)
+    database = Database(spark, connection) if connection else Database.embedded(warehouse.root / "database")
+    return publishing.publish_star(DataFolder(spark, data_dir).star, database, warehouse)
 
 
 def _sql_database(spark: SparkSession, target: str | None, name: str | None) -> SqlDatabase:

@@ -13,6 +13,11 @@ from reelmart.sources.tables import DataFolder
 from tests.support import bag, frame
 
 
+@pytest.fixture
+def database(warehouse):
+    return Database.embedded(warehouse.root / "database")
+
+
 def test_a_second_registration_skips_every_table(spark, awkward_dir, target):
     for outcome in ("loaded", "skipped"):
         assert bag(jobs.register_star_tables(spark, awkward_dir, target).select("outcome")) == {(outcome,): 5}
@@ -32,8 +37,8 @@ def test_only_a_key_collision_skips_a_batch(spark, warehouse):
         database.load_once(GENRES, batch(9).withColumn("extra", F.lit(1)))
 
 
-def test_accepted_rows_arrive_unchanged_and_only_once(spark, awkward_dir, warehouse):
-    star, database = DataFolder(spark, awkward_dir).star, Database.embedded(spark)
+def test_accepted_rows_arrive_unchanged_and_only_once(spark, awkward_dir, warehouse, database):
+    star = DataFolder(spark, awkward_dir).star
     first = bag(publish_star(star, database, warehouse))
     assert bag(publish_star(star, database, warehouse)) == first
     for table, rows in star.items():
@@ -43,15 +48,13 @@ def test_accepted_rows_arrive_unchanged_and_only_once(spark, awkward_dir, wareho
     assert ("too_long_rating",) in bag(reasons)
 
 
-def test_the_database_enforces_foreign_keys(spark):
-    database = Database.embedded(spark)
+def test_the_database_enforces_foreign_keys(spark, database):
     database.create(*STAR_TABLES)
     with pytest.raises(Exception, match="foreign key"):
         database.insert_missing(FACTS, frame(spark, "star_facts", [(1, 99)]))
 
 
-def test_a_write_that_fails_after_some_commits_is_resumed(spark, monkeypatch):
-    database = Database.embedded(spark)
+def test_a_write_that_fails_after_some_commits_is_resumed(spark, database, monkeypatch):
     database.create(GENRES)
     rows, insert = frame(spark, "star_genres", [(key, "Kids") for key in range(40)]), database._insert
 
