@@ -55,19 +55,20 @@ def gender_share(facts: DataFrame, titles: DataFrame, actors: DataFrame) -> Data
 
 def careers(facts: DataFrame, titles: DataFrame, actors: DataFrame) -> DataFrame:
     """Every actor's stored titles, first and last year, longest break and main genre."""
-    credits = _genre_credits(facts, titles)
+    credits = lookup(distinct_links(facts, "show_id", "actor_id"), titles, "show_id", "inner")
     # The window sees one row per actor and year, however prolific the actor.
     year_before = F.lag("release_year").over(Window.partitionBy("actor_id").orderBy("release_year"))
     spans = (
         credits.groupBy("actor_id", "release_year")
-        .agg(F.count_distinct("show_id").alias("titles"))
+        .agg(F.count("*").alias("titles"))
         .withColumn("pause", F.col("release_year") - year_before)
         .groupBy("actor_id")
         .agg(F.sum("titles").alias("titles"), *_year_span(), F.max("pause").alias("longest_break"))
     )
     main_genre = F.min_by("listed_in_id", F.struct(-F.col("count"), "listed_in_id"))
     genres = (
-        credits.groupBy("actor_id", "listed_in_id")
+        _genre_credits(facts, titles)
+        .groupBy("actor_id", "listed_in_id")
         .count()
         .where(F.isnotnull("listed_in_id"))
         .groupBy("actor_id")
