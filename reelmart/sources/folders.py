@@ -1,6 +1,7 @@
 """Folders on any file system that the Spark session can reach."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,6 +19,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         system, path = self._resolve()
@@ -33,6 +40,12 @@ class Folder:
         system, path = (self / marker)._resolve()
         system.create(path, False).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new small file."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as file:
+            file.write(content)
+
     def marked_children(self, marker: str) -> list[str]:
         """The sorted names of the subfolders that hold the file ``marker``."""
         system, pattern = (self / "*" / marker)._resolve()

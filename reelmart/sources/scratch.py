@@ -34,13 +34,16 @@ def target_folder(spark: SparkSession, target: str | None) -> Folder:
 class ScratchTable:
     """Rows written once and read back as ``rows``. As a context manager it drops itself.
 
-    ``spark`` is the session that reads the table, by default the one that computes it.
+    ``spark`` is the session that reads the table, by default the one that computes it. A table as
+    large as the input is worth a denser ``compression`` than the session's, such as ``zstd``.
     """
 
-    def __init__(self, rows: DataFrame, spark: SparkSession | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, spark: SparkSession | None = None, *, compression: str | None = None
+    ) -> None:
         spark = spark or rows.sparkSession
         self._folder = TemporaryFolder(shared_folder(spark), "scratch")
-        rows.write.parquet(self._folder.path)
+        rows.write.parquet(self._folder.path, compression=compression)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def drop(self) -> None:
