@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm import packing, token_counts, token_files, warc
-from reelmart.llm.corpus import read_table, spread
+from reelmart.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    secret_scan,
+    token_counts,
+    token_files,
+    toxicity,
+    warc,
+)
+from reelmart.llm.corpus import in_fold, read_table, spread
 from reelmart.llm.tokenizing import tokenize, vocabulary_file
 from reelmart.sources.scratch import materialize, target_folder
 
@@ -52,3 +62,50 @@ def archive_pages(
         "record_type",
         F.col("original.page_id").alias("refers_to"),
     )
+
+
+def score_toxic_documents(spark: SparkSession, data_dir: str, folds: int = 5, held_out_fold: int = 0) -> DataFrame:
+    """Score every document for toxicity and mark its offending spans, holding one fold out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(folds, held_out_fold)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(spread(docs), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_tokens", "spans")
+
+
+def scan_for_secrets(
+    spark: SparkSession, data_dir: str, findings: str | None = None, vocabulary: str = BYTE_VOCABULARY, threshold: float = 0.5
+) -> DataFrame:
+    """Locate the credentials in every document, without quoting them.
+
+    ``findings`` is a Parquet table of labelled findings to learn from, besides the made-up ones.
+    """
+    scanner = secret_scan.default_scanner(spark, vocabulary_file(vocabulary), findings and spark.read.parquet(findings))
+    found = secret_scan.find_secrets(spread(read_table(spark, data_dir, "documents")), scanner)
+    secrets = F.filter("findings", lambda one: one["score"] >= threshold)
+    return found.select(
+        "doc_id",
+        F.size("findings").alias("n_candidates"),
+        F.size(secrets).alias("n_secrets"),
+        F.transform(secrets, lambda one: one.dropFields("before", "value", "after")).alias("secrets"),
+    )
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str, folds: int = 4, held_out_fold: int = 2) -> DataFrame:
+    """Predict every document's language, holding one fold out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(folds, held_out_fold)
+    identified = language.identify_languages(spread(docs), language.fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def flag_benchmark_leaks(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
+    """Say of every document whether it contains a benchmark item, and where its best match lies."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(spread(docs), read_table(spark, data_dir, "benchmark"), share=share)
+    return decontamination.flag_leaks(docs, leaks)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str, width: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Give every document its group of near duplicates and its number of links."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return near_duplicates.jaccard_join(docs, width=width, threshold=threshold)

@@ -39,19 +39,22 @@ def blocks(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
-def per_block(work: Callable[[pa.Array], Columns], schema: str, values: Column | str) -> Column:
-    """A struct per value, whose fields ``work`` computes for a whole block of values at once."""
+def per_block(work: Callable[..., Columns], schema: str, *columns: Column | str) -> Column:
+    """A struct per row, whose fields ``work`` computes for a block of rows at once.
+
+    ``work`` takes an array per column. The first column's size decides where blocks end.
+    """
     _ship_library(SparkSession.active())
     fields = StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def blockwise(batch: pa.Array) -> pa.Array:
-        parts = [_batch(work(batch[block]), arrow).to_struct_array() for block in blocks(batch)]
-        return pa.concat_arrays(parts)
+    def blockwise(*batch: pa.Array) -> pa.Array:
+        results = (work(*(values[block] for values in batch)) for block in blocks(batch[0]))
+        return pa.concat_arrays([_batch(result, arrow).to_struct_array() for result in results])
 
     # Otherwise Spark would evaluate it again for a filter on its result.
-    return blockwise.asNondeterministic()(values)
+    return blockwise.asNondeterministic()(*columns)
 
 
 def per_task(
