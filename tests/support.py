@@ -93,6 +93,14 @@ def largest_task_share(rows):
     return max(tasks.values()) / tasks.total()
 
 
+def lose_shuffles_and_caches(spark):
+    """Forget all that executors hold, as if each had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change SQL settings inside a ``with`` block."""

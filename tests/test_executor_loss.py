@@ -5,14 +5,7 @@ import pytest
 from reelmart.plans.network import jobs
 from reelmart.registry import equivalent_sql
 from reelmart.sources.scratch import ScratchTable
-from tests.support import bag, run_sql
-
-
-def lose_shuffles_and_caches(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import bag, lose_shuffles_and_caches, run_sql
 
 
 @pytest.mark.parametrize("job", [jobs.anchor_separation, jobs.costar_components, jobs.costar_pairs])
