@@ -102,7 +102,7 @@ def _seeded(surprisal: np.ndarray, rare_bits: int, known: SeedFilter | None = No
         lengths = np.diff(tokens.bounds) * (hits > 0)
         needed = ranges(tokens.bounds[:-1], lengths)
         packed = np.empty(len(needed), _WORD)
-        packed["hash"], (packed["start"], packed["end"]) = tokens.hashes()[needed] >> 32, tokens.offsets(needed)
+        packed["hash"], (packed["start"], packed["end"]) = tokens.hashes[needed] >> 32, tokens.offsets(needed)
         places = starts[kept] - np.repeat(tokens.bounds[:-1], hits)
         entries = pa.StructArray.from_arrays([seeds[kept], places], ["seed", "place"])
         return binaries(packed, bounds_of(lengths)), lists(entries, bounds_of(hits))

@@ -15,12 +15,9 @@ from reelmart.llm import (
     warc,
 )
 from reelmart.llm.corpus import in_fold, read_table, spread
-from reelmart.llm.tokenizing import tokenize, vocabulary_file
+from reelmart.llm.tokenizing import BYTE_VOCABULARY, PIECE_VOCABULARY, tokenize, vocabulary_file
 from reelmart.sources.scratch import materialize, target_folder
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
-PIECE_VOCABULARY = "piece_bpe_32k.model"
-
 
 def pack_documents(
     spark: SparkSession, data_dir: str, capacity: int = 1024, vocabulary: str = BYTE_VOCABULARY, end_id: int = 2

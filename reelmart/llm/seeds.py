@@ -32,7 +32,7 @@ def word_surprisal(docs: DataFrame, items: DataFrame) -> np.ndarray:
 
 def seeds_of(tokens: Tokens, surprisal: np.ndarray, rare_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the tokens at which a seed starts, and the seeds' hashes."""
-    hashes = tokens.hashes()
+    hashes = tokens.hashes
     bits = surprisal[hashes % _WORD_CELLS]
     # Whether a seed may go on to this token: it must be in the same text, and in some item.
     may_follow = np.append(bits > 0, False)
@@ -75,7 +75,7 @@ def _count_cells(rows: DataFrame, wanted: np.ndarray) -> np.ndarray:
         counts = np.zeros(_WORD_CELLS + 1, np.int64)
         for batch in batches:
             for block in blocks(batch["text"]):
-                np.add.at(counts, (words(batch["text"][block]).hashes() % _WORD_CELLS).astype(np.intp), 1)
+                np.add.at(counts, (words(batch["text"][block]).hashes % _WORD_CELLS).astype(np.intp), 1)
         counts[-1] = counts.sum()
         cells = np.flatnonzero(counts * np.unpackbits(shared.value, count=len(counts)))
         yield cells, counts[cells]

@@ -30,9 +30,10 @@ from reelmart.sources.scratch import ScratchTable, materialize
 log = logging.getLogger(__name__)
 
 # A subset is a shuffled row, which costs about as much as scanning this many list entries in memory.
-_SUBSET_COST = 1000
+_SUBSET_COST = 200
 # No set with a longer prefix enumerates subsets, which bounds both a row and the table of costs.
 _LONGEST_SMALL_PREFIX = 256
+_ELEMENTS_PER_SET = 1000
 
 
 def least_overlap(size: Column, threshold: Fraction) -> Column:
@@ -106,31 +107,43 @@ def _leaders(postings: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("prefix", "node"))["node"].alias("leader"), F.count("*").alias("n"), F.max("scans").alias("scanned"))
         .where(F.col("scanned") & (F.col("n") > 1))
     )
-    led = lookup(postings.select("list", "node", "load"), leaders.select("list", "leader"), "list", "inner")
-    return led.groupBy("node", "load").agg(F.collect_list(F.struct("leader", "list")).alias("lists"))
+    led = lookup(postings.drop("prefix"), leaders.select("list", "leader"), "list", "inner")
+    return led.groupBy("node", "load").agg(F.collect_list(F.struct("leader", "list", "scans")).alias("lists"))
 
 
 def _tiles(followers: DataFrame, ordered: DataFrame, tile_sets: int) -> DataFrame:
-    """Deal each leader's followers into parts of bounded size, and copy them to each pair of parts."""
-    leader = F.explode(F.array_distinct("lists.leader")).alias("leader")
-    # A long set counts as several, so that a tile's elements are bounded too.
-    parts = F.ceil(F.sum(1 + F.floor(F.col("load") / 1000)) / tile_sets).alias("parts")
-    crowded = followers.select("load", leader).groupBy("leader").agg(parts).where(F.col("parts") > 1)
-
-    led = lookup(followers.select("node", "lists", leader), crowded, "leader").fillna({"parts": 1})
-    dealt = led.select(
+    """Deal each leader's followers into parts of bounded size, and copy them to each pair of parts.
+
+    Followers that scan none of the leader's lists have parts of their own, which never meet each other.
+    """
+    own = F.filter("lists", lambda one: one["leader"] == F.col("leader"))
+    led = followers.withColumn("leader", F.explode(F.array_distinct("lists.leader"))).select(
         "node",
+        "load",
         "leader",
-        "parts",
-        F.pmod(F.xxhash64("node"), "parts").alias("part"),
-        F.filter("lists", lambda one: one["leader"] == F.col("leader"))["list"].alias("own"),
-        F.filter("lists", lambda one: one["leader"] < F.col("leader"))["list"].alias("earlier"),
-    ).join(ordered.select("node", "weight", "size", "shingles"), "node")
+        own.alias("own"),
+        F.filter("lists", lambda one: one["leader"] < F.col("leader")).alias("earlier"),
+        F.array_contains(own["scans"], True).alias("scans"),
+    )
+
+    def parts(of: Column) -> Column:
+        # A long set counts as several, so that a tile's elements are bounded too.
+        return F.ceil(F.sum(F.when(of, 1 + F.floor(F.col("load") / _ELEMENTS_PER_SET)).otherwise(0)) / tile_sets)
+
+    scans, scanning, waiting = F.col("scans"), F.col("scanning"), F.col("waiting")
+    counts = led.groupBy("leader").agg(parts(scans).alias("scanning"), parts(~scans).alias("waiting"))
+    # A leader with few followers has them all in part 0.
+    crowded = counts.where(F.greatest(scanning, waiting) > 1)
+    part = F.when(scans, F.pmod(F.xxhash64("node"), scanning)).otherwise(scanning + F.pmod(F.xxhash64("node"), waiting))
+    partners = F.sequence(F.lit(0), F.zeroifnull(F.when(scans, scanning + waiting).otherwise(scanning) - 1))
     return (
-        dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        lookup(led, crowded, "leader")
+        .select("node", "leader", "own", "earlier", F.zeroifnull(part).alias("part"), partners.alias("partners"))
+        .join(ordered.select("node", "weight", "size", "shingles"), "node")
+        .withColumn("partner", F.explode("partners"))
         .withColumns({"left": F.least("part", "partner"), "right": F.greatest("part", "partner")})
         .withColumns({"is_left": F.col("part") == F.col("left"), "is_right": F.col("part") == F.col("right")})
-        .drop("parts", "part", "partner")
+        .drop("part", "partners", "partner")
         # A fixed number of partitions keeps Spark from merging tiles because their input is small.
         .repartition(shuffle_partitions(followers.sparkSession), "leader", "left", "right")
     )

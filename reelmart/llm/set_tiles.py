@@ -4,13 +4,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from reelmart.llm.tasks import Columns
 
 TILE_LINKS = "node long, other long, links long"
 
-_COLUMNS_AT_ONCE = 4096
+_COLUMNS_AT_ONCE = 2048
 
 
 def check_tile(threshold: Fraction, tile: pa.Table) -> Columns:
@@ -21,13 +20,14 @@ def check_tile(threshold: Fraction, tile: pa.Table) -> Columns:
     """
     left, right = (np.flatnonzero(tile[side]) for side in ("is_left", "is_right"))
     nodes, sizes, weights = (tile[name].to_numpy() for name in ("node", "size", "weight"))
-    pairs = (_overlaps(tile["own"], left, right) > 0) & (_overlaps(tile["earlier"], left, right) == 0)
+    pairs = _meet(tile["own"], left, right) & ~_meet(tile["earlier"], left, right)
     if np.array_equal(left, right):
         pairs = np.triu(pairs, 1)
     rows, columns = pairs.any(1), pairs.any(0)
     left, right, pairs = left[rows], right[columns], pairs[rows][:, columns]
 
-    shared = _overlaps(tile["shingles"], left, right)
+    shingles = tile["shingles"].combine_chunks()
+    shared = _overlaps(shingles.value_parent_indices().to_numpy(), shingles.flatten(), left, right)
     either = sizes[left, None] + sizes[right] - shared
     rows, columns = np.nonzero(pairs & (shared * threshold.denominator >= either * threshold.numerator))
     ends, others = np.concatenate([left[rows], right[columns]]), np.concatenate([right[columns], left[rows]])
@@ -36,23 +36,29 @@ def check_tile(threshold: Fraction, tile: pa.Table) -> Columns:
     return nodes[linked], _least_reachable(nodes, ends, others)[linked], links[linked]
 
 
-def _overlaps(sets: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many values each left set shares with each right one, by scanning their inverted lists.
+def _meet(lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each left and each right set stand in one list that at least one of them scans."""
+    lists = lists.combine_chunks()
+    rows, entries = lists.value_parent_indices().to_numpy(), lists.flatten()
+    names, waits = entries.field("list"), ~np.asarray(entries.field("scans"))
+    return _overlaps(rows, names, left, right) > _overlaps(rows[waits], names.filter(waits), left, right)
 
-    The lists are the columns of a 0/1 matrix, so that a matrix product scans thousands at once.
+
+def _overlaps(rows: np.ndarray, values: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many ``values`` each left row shares with each right one, by scanning their inverted lists.
+
+    The lists are the columns of a 0/1 matrix, so that one matrix product scans thousands of them.
     """
-    sides = [sets.take(rows).combine_chunks() for rows in (left, right)]
-    ours, theirs = (side.flatten() for side in sides)
-    common = ours.filter(pc.is_in(ours, theirs)).unique()
-    postings = [
-        (side.value_parent_indices().to_numpy(), pc.index_in(values, common).fill_null(-1).to_numpy(), len(side))
-        for side, values in zip(sides, (ours, theirs))
-    ]
     counts = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(common), _COLUMNS_AT_ONCE):
-        width = min(_COLUMNS_AT_ONCE, len(common) - first)
-        a, b = (_incidence(rows, lists - first, (height, width)) for rows, lists, height in postings)
-        counts += (a @ b.T).astype(np.int64)
+    if not (len(values) and counts.size):
+        return counts
+    codes = values.dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(codes) > 1
+    rows, lists = rows[is_shared[codes]], (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
+    height, total = max(left[-1], right[-1], rows.max(initial=0)) + 1, is_shared.sum()
+    for first in range(0, total, _COLUMNS_AT_ONCE):
+        matrix = _incidence(rows, lists - first, (height, min(_COLUMNS_AT_ONCE, total - first)))
+        counts += (matrix[left] @ matrix[right].T).astype(np.int64)
     return counts
 
 

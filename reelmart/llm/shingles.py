@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     tokens = spaced_words(texts)
     text_of, places = owners(tokens.bounds), np.arange(len(tokens.codes))
     words_left = tokens.bounds[text_of + 1] - places
-    hashes = np.pad(tokens.hashes(), (0, width))
+    hashes = np.pad(tokens.hashes, (0, width))
     shingles = np.zeros(len(places), np.uint64)
     for ahead in range(width):
         shingles = shingles * GRAM_MULTIPLIER + hashes[ahead : ahead + len(places)] * (ahead < words_left)

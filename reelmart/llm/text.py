@@ -3,7 +3,7 @@
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ class Tokens:
     ends: np.ndarray
     text_starts: np.ndarray
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each token."""
         return np.fromiter(map(xxh3_64_intdigest, self.distinct), np.uint64, len(self.distinct))[self.codes]

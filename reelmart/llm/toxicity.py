@@ -19,8 +19,8 @@ from reelmart.llm.text import Tokens, spelling, words
 from reelmart.llm.toxic_cues import cued_words
 from reelmart.operators.groups import stack
 
-# Stems of these lengths carry a word's evidence over to its other forms.
-_STEM_LENGTHS = (7, 6, 5, 4, 3)
+# The features of a word are itself (0) and its stems, which carry its evidence over to its other forms.
+_STEM_LENGTHS = (0, 7, 6, 5, 4, 3)
 # The field is fitted on this many passages of the sample: those with toxic tokens, and random others.
 _PASSAGES, _PASSAGE_TOKENS = 24_000, 8
 _ASSESSMENT = "score double, toxic_tokens double, spans array<struct<start: long, end: long>>"
@@ -37,7 +37,8 @@ class ToxicityModel:
 
     def emission(self, word: bytes) -> float:
         """How much a word by itself speaks for the toxic tag."""
-        return self.bias + sum(self.weights.get(name, 0.0) for name in _word_features(word))
+        text = spelling(word)
+        return self.bias + sum(self.weights.get(_feature(text, length), 0.0) for length in _STEM_LENGTHS)
 
 
 def fit_toxicity(
@@ -45,8 +46,8 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     spans: str | None = None,
-    sample_docs: int = 3000,
-    sample_chars: int = 8_000_000,
+    sample_docs: int = 2000,
+    sample_chars: int = 6_000_000,
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
@@ -146,17 +147,18 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, spans: Sequence[list[dict] |
     return replace(model, calibration=_fit_logistic(np.concatenate(evidence), toxic))
 
 
-def _word_features(word: bytes) -> list[str]:
-    """The word and its stems, most specific first, with '' where it is too short for one."""
-    text = spelling(word)
-    return [text, *(f"{text[:length]}*" if len(text) > length else "" for length in _STEM_LENGTHS)]
+def _feature(word: str, stem_length: int) -> str:
+    """The word or one of its stems; '' if it is too short for that stem."""
+    if not stem_length:
+        return word
+    return f"{word[:stem_length]}*" if len(word) > stem_length else ""
 
 
 def _numbered_features(distinct: list[bytes]) -> tuple[list[str], np.ndarray]:
     """All feature names, more specific ones first, and the numbers of each word's features."""
-    numbers = defaultdict(count(1).__next__, {"": 0})
-    slots = [[numbers[name] for name in slot] for slot in zip(*map(_word_features, distinct))]
-    return list(numbers), np.array(slots, np.int32).reshape(1 + len(_STEM_LENGTHS), -1).T
+    numbers, spelled = defaultdict(count(1).__next__, {"": 0}), list(map(spelling, distinct))
+    slots = [np.fromiter((numbers[_feature(word, length)] for word in spelled), np.int32) for length in _STEM_LENGTHS]
+    return list(numbers), np.column_stack(slots)
 
 
 def _shared_tokens(texts: pa.Array, keep_offsets: bool) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
