@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import read_table, spread
 from reelmart.llm.decontamination import drop_leaks, find_leaks
-from reelmart.llm.jobs import BYTE_VOCABULARY
 from reelmart.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from reelmart.llm.packing import cut_documents, pack_pieces
 from reelmart.llm.secret_scan import default_scanner, redact_secrets
-from reelmart.llm.tokenizing import tokenize, vocabulary_file
+from reelmart.llm.tokenizing import BYTE_VOCABULARY, tokenize, vocabulary_file
 from reelmart.llm.toxicity import drop_toxic, fit_toxicity
 from reelmart.sources.scratch import ScratchTable
 
