@@ -59,7 +59,8 @@ def find_leaks(
             leaks = aligned.where(F.col("matched") >= F.least(wanted, "item_words"))
             found = F.struct((F.col("matched") / F.col("item_words")).alias("score"), "matched", "start", "end")
             best = F.max_by(found, F.struct(found["score"], "matched", -F.col("start"))).alias("best")
-            return materialize(leaks.groupBy("doc_id", "text_hash", "item_id").agg(best).select("*", "best.*").drop("best"))
+            pair = ["doc_id", "text_hash", "item_id"]
+            return materialize(leaks.groupBy(*pair).agg(best).select(*pair, "best.*"))
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

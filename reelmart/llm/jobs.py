@@ -71,13 +71,18 @@ def score_toxic_documents(spark: SparkSession, data_dir: str, folds: int = 5, he
 
 
 def scan_for_secrets(
-    spark: SparkSession, data_dir: str, findings: str | None = None, vocabulary: str = BYTE_VOCABULARY, threshold: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    findings: str | None = None,
+    vocabulary: str = BYTE_VOCABULARY,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Locate the credentials in every document, without quoting them.
 
     ``findings`` is a Parquet table of labelled findings to learn from, besides the made-up ones.
     """
-    scanner = secret_scan.default_scanner(spark, vocabulary_file(vocabulary), findings and spark.read.parquet(findings))
+    own_findings = spark.read.parquet(findings) if findings else None
+    scanner = secret_scan.default_scanner(spark, vocabulary_file(vocabulary), own_findings)
     found = secret_scan.find_secrets(spread(read_table(spark, data_dir, "documents")), scanner)
     secrets = F.filter("findings", lambda one: one["score"] >= threshold)
     return found.select(
@@ -88,7 +93,9 @@ def scan_for_secrets(
     )
 
 
-def identify_document_languages(spark: SparkSession, data_dir: str, folds: int = 4, held_out_fold: int = 2) -> DataFrame:
+def identify_document_languages(
+    spark: SparkSession, data_dir: str, folds: int = 4, held_out_fold: int = 2
+) -> DataFrame:
     """Predict every document's language, holding one fold out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(folds, held_out_fold)
     identified = language.identify_languages(spread(docs), language.fit_languages(docs.where(~held_out)))

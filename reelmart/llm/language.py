@@ -53,7 +53,8 @@ def fit_languages(
         "lang", turn.alias("turn"), F.substring("text", start, _EXCERPT_CHARS).alias("text")
     )
     drawn = top_per_group(excerpts, ["lang"], [F.col("turn")], sample_docs)
-    sample = drawn.limit(sample_docs * max_languages + 1).toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    sample = drawn.limit(sample_docs * max_languages + 1).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
     labels = sample["lang"].combine_chunks().dictionary_encode()
     if len(labels.dictionary) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")

@@ -20,10 +20,8 @@ def cut_documents(tokenized: DataFrame, capacity: int) -> DataFrame:
     length = (F.col("piece").cast("long") + 1) * capacity - shortfall - start
     numbers = F.sequence(F.lit(0), F.ceil(total / capacity).cast("int") - 1)
     ids = F.substring("ids", (start * ID.itemsize + 1).cast("int"), (length * ID.itemsize).cast("int"))
-    return (
-        tokenized.select("doc_id", "ids", F.explode(F.when(total > 0, numbers)).alias("piece"))
-        .select("doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("ids"))
-    )
+    numbered = tokenized.select("doc_id", "ids", F.explode(F.when(total > 0, numbers)).alias("piece"))
+    return numbered.select("doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("ids"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, *, range_rows: int = 1_000_000) -> DataFrame:
@@ -36,10 +34,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, range_rows: int = 1_000_000
     ``sequence_id`` or ``offset`` is replaced. Pieces of equal length are placed in input order. No rows
     give no rows. A length that is null, below 1 or above ``capacity`` raises an error.
     """
-    columns = pieces.drop("sequence_id", "offset")
     invalid = F.raise_error(F.lit(f"every piece needs a length from 1 to {capacity}"))
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(invalid)
-    numbered = columns.select(F.monotonically_increasing_id().alias("id"), size.alias("size"), F.struct("*").alias("row"))
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.monotonically_increasing_id().alias("id"), size.alias("size"), F.struct("*").alias("row")
+    )
     items = ScratchTable(numbered, compression="zstd").keep()
 
     short = items.where(F.col("size") < capacity)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 SHAPES = {
     "private_key": r"(-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:[^-]|-[^-])*-----END [A-Z ]*-----)",
     "url_password": r"://[^\s/:@]*:([^\s/@]{3,})@",
-    "assignment": r"""(?:=>?|:=?)[ \t]*["'`]?([^\s"'`=/][^\s"'`,;]{4,}[^\s"'`,;.:)])""",
+    "assignment": r"""(?:=>?|:=?)[ \t]*["'`]?([^\s"'`=/][^\s"'`,;]{5,})""",
     "token": r"([A-Za-z0-9_+/-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
 }
 # Neighbouring words that announce a credential, and those that announce a harmless identifier.
@@ -59,11 +59,14 @@ def find_candidates(text: str) -> list[Candidate]:
     found = {}
     for kind, shape in SHAPES.items():
         for match in re.finditer(shape, text, re.ASCII):
-            start, end = match.span(1)
+            value = match[1].rstrip(".:)") or match[1]
+            start, end = match.start(1), match.start(1) + len(value)
             before = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
             after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
-            found.setdefault((start, end), Candidate(kind, start, end, before, match[1], after))
-    return [found[span] for span in sorted(found)]
+            found.setdefault((start, end), Candidate(kind, start, end, before, value, after))
+    # The colon before a URL's password does not assign the rest of the URL.
+    in_urls = {one.start for one in found.values() if one.kind == "url_password"}
+    return [one for _, one in sorted(found.items()) if not (one.kind == "assignment" and one.start in in_urls)]
 
 
 def dictionary_of(vocabulary: Path | str) -> frozenset[str]:

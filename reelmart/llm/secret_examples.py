@@ -1,4 +1,4 @@
-"""Labelled findings to start from, until a team has reviewed findings of its own.
+"""Labelled findings to start from, until a team has labelled findings of its own.
 
 Every value here is made up by a seeded random generator, and none opens anything.
 """
@@ -79,10 +79,9 @@ class _Maker(random.Random):
         identified = self.choice([self._assigned(_IDENTIFIER_NAMES), "commit {}", "request id {}"])
         phrase = [self.choice(self._words) for _ in range(self.randint(1, 5))]
         name = self.choice(["_", "-", "/", ".", ""]).join(self.choice([phrase, list(map(str.title, phrase))]))
-        stand_in = self.choice(
-            [f"your_{phrase[0]}_here", f"<{name}>", f"${{{name.upper()}}}", "changeme", "[REDACTED]", "1234567890"]
-            + [self.choice("x*0") * self.randint(6, 32), self.choice(_ISSUED)[0] + self.choice(["EXAMPLE", "XXXXXX"]) * 3]
-        )
+        blanked = [self.choice("x*0") * self.randint(6, 32), self.choice(_ISSUED)[0] + "EXAMPLE" * 3, "[REDACTED]"]
+        to_fill = [f"your_{phrase[0]}_here", f"<{name}>", f"${{{name.upper()}}}", "changeme", "1234567890"]
+        stand_in = self.choice(blanked + to_fill)
         foreign = "".join(self._foreign_word() for _ in range(self.randint(1, 6)))
         number = self._string(digits * 3 + self.choice(["", "-", "."]), self.randint(6, 28))
         address = f"{self._word()}.{self.randint(1, 99)}@{self._word()}{self.randint(1, 9)}.org"

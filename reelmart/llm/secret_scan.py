@@ -115,11 +115,11 @@ def fit_scanner(findings: DataFrame, dictionary: frozenset[str], *, trees: int =
         return SecretScanner(Forest.load(folder), dictionary)
 
 
-def default_scanner(spark: SparkSession, vocabulary: Path | str, reviewed: DataFrame | None = None) -> SecretScanner:
-    """Train on the made-up starter findings and on any ``reviewed`` ones, with a vocabulary as dictionary."""
+def default_scanner(spark: SparkSession, vocabulary: Path | str, own: DataFrame | None = None) -> SecretScanner:
+    """Train on the made-up starter findings and on any ``own`` ones, with a vocabulary as dictionary."""
     dictionary = dictionary_of(vocabulary)
     findings = starter_findings(spark, dictionary)
-    return fit_scanner(findings if reviewed is None else findings.union(reviewed.select(*findings.columns)), dictionary)
+    return fit_scanner(findings if own is None else findings.union(own.select(*findings.columns)), dictionary)
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, path: Column | str = "source") -> DataFrame:
@@ -134,7 +134,8 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, path: Column | str = "
         return [[[(*candidate, score) for candidate, score in own] for own in shared.value.scan(texts, paths)]]
 
     path = F.col(path) if isinstance(path, str) else path
-    return docs.select("doc_id", path.alias("path"), per_block(work, _FINDINGS, "text", path)["findings"].alias("findings"))
+    findings = per_block(work, _FINDINGS, "text", path)["findings"]
+    return docs.select("doc_id", path.alias("path"), findings.alias("findings"))
 
 
 def redact_secrets(

@@ -102,11 +102,9 @@ def _postings(ordered: DataFrame, is_small: Column) -> DataFrame:
 
 def _leaders(postings: DataFrame) -> DataFrame:
     """Each set's ``lists`` that can yield a candidate, each with its member of the longest prefix."""
-    leaders = (
-        postings.groupBy("list")
-        .agg(F.max(F.struct("prefix", "node"))["node"].alias("leader"), F.count("*").alias("n"), F.max("scans").alias("scanned"))
-        .where(F.col("scanned") & (F.col("n") > 1))
-    )
+    leader = F.max(F.struct("prefix", "node"))["node"].alias("leader")
+    is_useful = (F.some("scans") & (F.count("*") > 1)).alias("is_useful")
+    leaders = postings.groupBy("list").agg(leader, is_useful).where("is_useful")
     led = lookup(postings.drop("prefix"), leaders.select("list", "leader"), "list", "inner")
     return led.groupBy("node", "load").agg(F.collect_list(F.struct("leader", "list", "scans")).alias("lists"))
 

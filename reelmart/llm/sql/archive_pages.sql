@@ -6,7 +6,8 @@ WITH payloads AS (
 SELECT page_id, payload_bytes,
     -- Five hexadecimal digits are four digits of base 32.
     array_to_string(list_transform(range(32), lambda digit: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-        1 + (('0x' || substr(hex_digest, 1 + digit // 4 * 5, 5))::BIGINT >> (15 - digit % 4 * 5)) % 32]), '') AS payload_digest,
+        1 + (('0x' || substr(hex_digest, 1 + digit // 4 * 5, 5))::BIGINT >> (15 - digit % 4 * 5)) % 32
+    ]), '') AS payload_digest,
     CASE WHEN page_id = response THEN 'response' ELSE 'revisit' END AS record_type,
     nullif(response, page_id) AS refers_to
 FROM payloads

@@ -175,9 +175,12 @@ def _shared_tokens(texts: pa.Array, keep_offsets: bool) -> tuple[list[bytes], np
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """What the calibration sees of each text. A long text may have more stray hits than a short one."""
-    expected, lengths = row_sums(marginals, bounds), np.diff(bounds)
-    return np.column_stack([np.ones(len(lengths)), np.log(expected + 0.25), np.log1p(lengths / 500)])
+    """What the calibration sees of each text: its hits, and its length, since a long text may have stray ones.
+
+    Squaring the marginals keeps the faint suspicion of very many harmless words from adding up to a hit.
+    """
+    hits, lengths = row_sums(marginals**2, bounds), np.diff(bounds)
+    return np.column_stack([np.ones(len(lengths)), np.log(hits + 0.1), np.log1p(lengths / 500)])
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, steps: int = 25) -> np.ndarray:
@@ -205,4 +208,4 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _remembered_emission(model: Broadcast) -> Callable[[bytes], float]:
-    return lru_cache(maxsize=1 << 18)(model.value.emission)
+    return lru_cache(maxsize=1 << 17)(model.value.emission)

@@ -34,7 +34,8 @@ def test_each_stage_changes_only_what_it_should_while_executors_are_lost(spark,
     monkeypatch.setattr(ScratchTable, "__init__", write_and_lose)
     rows = [*ODD_ROWS, *CLEAN, *TOXIC, *COPIES, LEAK, SECRET]
     repeats = [(3, "word"), (4, "!!! ... ???"), (2**63 - 1, "z")]
-    changes = [(TOXIC, []), (COPIES + repeats, []), ([LEAK], []), ([SECRET], [(500, SECRET[1].replace(CREDENTIAL, MASK))])]
+    masked = (SECRET[0], SECRET[1].replace(CREDENTIAL, MASK))
+    changes = [(TOXIC, []), (COPIES + repeats, []), ([LEAK], []), ([SECRET], [masked])]
     docs, expected = documents(spark, rows), bag(rows)
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (name, stage), (removed, added) in zip(filters, changes, strict=True):

@@ -57,7 +57,8 @@ def test_exact_edited_and_paraphrased_copies_are_found_and_scraps_are_not(spark)
 
 def test_an_item_is_found_however_often_it_leaked_and_however_common_its_words(spark):
     common = "to be or not to be or to be not"
-    texts = [embedded(ITEMS[0], at) for at in range(100)] + [f"{'be to not or ' * 500} x {common}", "or not be to " * 500]
+    texts = [embedded(ITEMS[0], at) for at in range(100)]
+    texts += [f"{'be to not or ' * 500} x {common}", "or not be to " * 500]
     leaks = find_leaks(documents(spark, texts), frame(spark, "benchmark", [(0, ITEMS[0]), (1, common)]))
     assert by_key(leaks, "doc_id", "item_id") == dict.fromkeys(range(100), 0) | {100: 1}
 

@@ -73,5 +73,6 @@ def test_too_many_languages_are_refused(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     predicted = by_key(jobs.identify_document_languages(spark, sample_dir).where("held_out"), "doc_id", "lang_pred")
-    right = [predicted[doc["doc_id"]] == doc["lang"] for doc in sample_rows(sample_dir, "documents") if doc["doc_id"] in predicted]
+    truth = {doc["doc_id"]: doc["lang"] for doc in sample_rows(sample_dir, "documents")}
+    right = [truth[doc_id] == lang for doc_id, lang in predicted.items()]
     assert len(right) > 200 and np.mean(right) >= 0.98

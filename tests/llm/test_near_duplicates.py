@@ -7,7 +7,6 @@ from itertools import combinations
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from reelmart.llm import jobs
 from reelmart.llm.near_duplicates import drop_near_duplicates, jaccard_join
@@ -40,7 +39,8 @@ def families():
             words = list(chance.choice(versions))
             place = chance.randrange(len(words))
             changed = [*words[:place], f"new{step % 4}", *words[place + 1 :]]
-            versions.append(chance.choice([words, changed, changed, words[:-1] or words, [*words, "end"], words + boilerplate]))
+            resized = [words[:-1] or words, [*words, "end"], words + boilerplate]
+            versions.append(chance.choice([words, changed, changed, *resized]))
         texts += map(" ".join, versions)
     return dict(enumerate(chance.sample(texts, len(texts))))
 
@@ -83,10 +83,8 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark):
-    missing_two = F.filter(F.sequence(F.lit(0), F.lit(119)), lambda x: (x != F.col("id") % 60) & (x != 60 + F.floor(F.col("id") / 60)))
-    sets = spark.range(3000).select(
-        F.col("id").alias("node"), F.lit(1).alias("weight"), F.lit(118).alias("size"), missing_two.cast("array<long>").alias("shared")
-    )
+    all_but_two = "array_except(sequence(0L, 119L), array(id % 60, 60 + id div 60)) AS shared"
+    sets = spark.range(3000).selectExpr("id AS node", "1 AS weight", "118 AS size", all_but_two)
     links = link_sets(sets, Fraction(3, 4))
     assert bag(links.groupBy("node").sum("links").drop("node")) == {(2999,): 3000}
     assert links.count() < 20 * 3000

@@ -29,7 +29,8 @@ def per_text(values, bounds):
 def test_words_and_their_offsets_match_a_pattern():
     texts = jumbled_texts(2000)
     tokens = words(pa.array(texts))
-    found = zip((spelling(tokens.distinct[code]) for code in tokens.codes), *tokens.offsets(np.arange(len(tokens.codes))))
+    spelled = [spelling(tokens.distinct[code]) for code in tokens.codes]
+    found = zip(spelled, *tokens.offsets(np.arange(len(spelled))))
     pattern = regex.compile(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+")
     assert per_text(list(found), tokens.bounds) == [
         [("".join(one.lower()[0] for one in word[0]), *word.span()) for word in pattern.finditer(text or "")]

@@ -42,9 +42,8 @@ def test_marginals_and_expected_steps_match_enumeration():
     marginals, steps = np.zeros(13), np.zeros((2, 2))
     for start, stop in pairwise(bounds):
         taggings = list(product((0, 1), repeat=stop - start))
-        weights = np.exp(
-            [emissions[start:stop] @ tags + sum(transitions[step] for step in pairwise((0, *tags))) for tags in taggings]
-        )
+        moves = [sum(transitions[step] for step in pairwise((0, *tags))) for tags in taggings]
+        weights = np.exp(np.array(taggings) @ emissions[start:stop] + moves)
         for tags, weight in zip(taggings, weights / weights.sum()):
             marginals[start:stop] += weight * np.array(tags)
             for step in pairwise((0, *tags)):
@@ -106,6 +105,6 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     predicted = by_key(jobs.score_toxic_documents(spark, folder).where("held_out"), "doc_id", "predicted")
-    outcomes = bag((row["toxic"], predicted[row["doc_id"]]) for row in sample_rows(folder, "labels") if row["doc_id"] in predicted)
+    outcomes = bag((row["toxic"], predicted.get(row["doc_id"])) for row in sample_rows(folder, "labels"))
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) > 50
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])

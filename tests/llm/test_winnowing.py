@@ -42,7 +42,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
 
 def test_likeness_ignores_case_and_punctuation_and_follows_the_overlap(spark):
     text = prose(1, 600)
-    pairs = [(text, text.upper().replace(" ", ",\n")), (text, f"{prose(1, 400)} {prose(2, 200)}"), (text, prose(2, 600))]
+    others = [text.upper().replace(" ", ",\n"), f"{prose(1, 400)} {prose(2, 200)}", prose(2, 600)]
+    pairs = [(text, other) for other in others]
     rows = spark.createDataFrame([*pairs, (None, "?!"), ("", "word")], "a string, b string")
     found = [value for (value,) in rows.select(likeness(winnow("a"), winnow("b"))).collect()]
     assert found == [1, pytest.approx(0.5, abs=0.07), 0, 1, 0]
