@@ -4,22 +4,22 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from reelmart.registry import JOBS, Job
 from reelmart.session import start_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command in ``arguments``, by default those of the process."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run the command in ``arguments``, by default those of the process, on one of ``jobs``."""
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
     if options.command == "list":
-        print("\n".join(_describe(name, job) for name, job in JOBS.items()))
+        print("\n".join(_describe(name, job) for name, job in jobs.items()))
         return
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         settings = _settings(job, options)
     except ValueError as error:
@@ -34,13 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelmart", description="Run catalog jobs on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="reelmart", description="Run jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe all jobs and their settings")
 
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'list' shows")
+    run.add_argument("job", choices=jobs, metavar="job", help="a name that 'list' shows")
     run.add_argument("--data", default=".", help="folder of input tables, or an earlier target")
     run.add_argument("--target", help="folder for the tables that the job maintains")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting")
@@ -61,14 +61,14 @@ def _describe(name: str, job: Job) -> str:
 
 
 def _settings(job: Job, options: argparse.Namespace) -> dict[str, object]:
-    """The job's keyword arguments. A value is read as JSON if its default is a number or a flag."""
+    """The job's keyword arguments. A value is read as JSON if its default is a number, a flag or a list."""
     defaults = _defaults(job)
     settings = json.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
     for assignment in options.set:
         name, equals, text = assignment.partition("=")
         if not equals:
             raise ValueError(f"--set takes NAME=VALUE, not {assignment!r}")
-        settings[name] = json.loads(text) if isinstance(defaults.get(name), int | float) else text
+        settings[name] = json.loads(text) if isinstance(defaults.get(name), int | float | tuple) else text
     if options.target:
         settings["target"] = options.target
     if unknown := sorted(settings.keys() - defaults.keys()):

@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,12 +26,18 @@ from reelmart.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in (etl, loading, labelling, quality, reports, network, learning, streaming, drilldown)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(etl, loading, labelling, quality, reports, network, learning, streaming, drilldown)
 
 
 def equivalent_sql(job: Job) -> str | None:
