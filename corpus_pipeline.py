@@ -2,11 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given.
+
+    python corpus_pipeline.py --data /data/corpus --output /data/packed
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.cli import main
 from reelmart.llm.corpus import read_table, spread
 from reelmart.llm.decontamination import drop_leaks, find_leaks
 from reelmart.llm.near_duplicates import drop_near_duplicates, jaccard_join
@@ -66,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if previous:
             previous.drop()
     return written.keep()
+
+
+if __name__ == "__main__":
+    main(["run", "pipeline", *sys.argv[1:]], {"pipeline": run})
