@@ -1,7 +1,9 @@
 """Turning texts into token ids with a vocabulary of the ``tokenizers`` library."""
 
 import os
+import re
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 from struct import pack
 
@@ -19,8 +21,12 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 # A column of ids is binary: these little-endian integers, end to end.
 ID = np.dtype("<u4")
 
-_REMEMBERED_CHUNKS = 500_000
-_CHUNKS_PER_CALL = 4096
+_REMEMBERED_CHUNKS = 680_000
+# One whole pre-token: Latin-1 letters in UTF-8, perhaps after a space.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# A byte-level vocabulary spells the bytes that Latin-1 cannot print with the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_ALPHABET = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def vocabulary_file(name: str) -> Path:
@@ -55,6 +61,7 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self._model = tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self._may_cut = (
             isinstance(tokenizer.pre_tokenizer, ByteLevel)
@@ -67,7 +74,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if not self._may_cut:
-            return flat(pa.array(self._ask(strings(texts)), pa.large_binary()), ID)
+            return flat(pa.array(map(self._ask, strings(texts)), pa.large_binary()), ID)
         content, bounds = flat(texts)
         parts = chunks(content, bounds, _certain_borders(content))
         ids, part_bounds = flat(pa.array(self._recall(parts.distinct), pa.large_binary()).take(parts.codes), ID)
@@ -75,22 +82,26 @@ class Encoder:
 
     def _recall(self, wanted: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        found = list(map(self._known.get, wanted))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        answers = self._ask([wanted[place].decode(errors="replace") for place in missing])
-        for place, ids in zip(missing, answers, strict=True):
-            found[place] = self._known[wanted[place]] = ids
-        return found
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        return [
-            pack(f"<{len(encoding)}I", *encoding.ids)
-            for first in range(0, len(texts), _CHUNKS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _CHUNKS_PER_CALL], add_special_tokens=False
-            )
-        ]
+            # Frequent chunks come up early, so the older half is the one to keep.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
+        return [ids or self._learn(chunk) for chunk, ids in zip(wanted, map(self._known.get, wanted))]
+
+    def _learn(self, chunk: bytes) -> bytes:
+        if _PLAIN_WORD.fullmatch(chunk):
+            # Nothing is left to split, and the merges alone take less than half the time.
+            tokens = self._model.tokenize(chunk.decode("latin-1").translate(_BYTE_ALPHABET))
+            ids = _packed([token.id for token in tokens])
+        else:
+            ids = self._ask(chunk.decode(errors="replace"))
+        self._known[chunk] = ids
+        return ids
+
+    def _ask(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
@@ -103,7 +114,8 @@ def _encoder(definition: str) -> Encoder:
 def _certain_borders(content: np.ndarray) -> np.ndarray:
     """The bytes at which a pre-token starts whatever the context.
 
-    Those are white space after visible ASCII, and any other ASCII than a letter after a Latin letter.
+    Those are any other ASCII than a letter after a Latin letter, white space after visible ASCII, and
+    the start of a line that follows visible ASCII.
     """
     lowered = content | 0x20
     ascii_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
@@ -114,4 +126,5 @@ def _certain_borders(content: np.ndarray) -> np.ndarray:
     borders = np.zeros(len(content), bool)
     borders[1:] = ends_letter[:-1] & (content[1:] < 0x80) & ~ascii_letter[1:]
     borders[1:] |= visible[:-1] & is_space(content[1:])
+    borders[2:] |= visible[:-2] & (content[1:-1] == ord("\n")) & (visible[2:] | (content[2:] == 0xC3))
     return borders
