@@ -106,7 +106,13 @@ def _sweep(state: DataFrame, ranges: list[Range], capacity: int, opened: int) ->
     opens = ~F.col("is_gap") & (level <= F.col("low")) & (-level < opening.bins * opening.items)
     # No more levels than this have a free gap at once. Folding the others onto them breaks no match.
     lanes = max(1, *(depth - low for depth, low in zip(depths, lows)))
-    lane = F.when(opens, -1 - F.floor(-level / opening.items)).otherwise(F.pmod(level, F.lit(lanes)))
+    # A lane needs no more claims of one size than a bin could take. The other items wait in lanes of their own.
+    waits = ~F.col("is_gap") & (F.col("low") - level >= F.floor(capacity / F.col("size")) * lanes)
+    lane = (
+        F.when(opens, -1 - F.floor(-level / opening.items))
+        .when(waits, lanes - level)
+        .otherwise(F.pmod(level, F.lit(lanes)))
+    )
     place = F.col("first") + F.col("rank")
     return located.select("id", "size", "is_gap", lane.alias("lane"), place.alias("place")), opening
 
