@@ -16,7 +16,7 @@ from reelmart.functions.csv import ends_in_quotes, split_cells, split_records
 from reelmart.functions.text import matches_whole
 from reelmart.operators.joins import lookup
 from reelmart.sources.csv_lines import join_lines
-from reelmart.sources.deliveries import WHOLE_FILE_BYTES, Delivery
+from reelmart.sources.deliveries import WHOLE_FILE_BYTES, Delivery, split_lines
 from reelmart.sources.scratch import materialize
 from reelmart.sources.warehouse import Warehouse, fingerprint
 
@@ -36,33 +36,45 @@ HEADER = {
 }
 RECORD_ORDER = ("file_id", "record_no")
 
-# The ``record_no`` of the row that stands for a file as a whole.
+# The ``record_no`` of the rows that stand for a file as a whole.
 _WHOLE_FILE = -1
 # The ``fault`` of a large file until its lines have been read.
 _DEFERRED = "deferred"
 
 
-def read_records(delivery: Delivery, quarantine: Warehouse, null_tokens: Sequence[str] = ()) -> DataFrame:
+def read_records(
+    delivery: Delivery, quarantine: Warehouse, null_tokens: Sequence[str] = (), *, with_names: bool = False
+) -> DataFrame:
     """Read exports into typed records, and quarantine what cannot be read.
 
     ``record_no`` counts a file's data records from 0, quarantined ones included.
 
     Args:
         delivery: The CSV files.
-        quarantine: Collects ``quarantined_files``, with the reasons ``empty``, ``cut_off`` and
-            ``lacks_column``, and ``quarantined_records``, with the reason ``surplus_cells``.
+        quarantine: Collects ``quarantined_files``, with the reasons ``hidden_name``, ``empty``,
+            ``cut_off`` and ``lacks_column``; their content as ``quarantined_lines``; and
+            ``quarantined_records``, with the reason ``surplus_cells``. What it has is not added again.
         null_tokens: Texts that stand for a missing value, as an empty cell does.
+        with_names: Whether each record also has its ``file_name``.
     """
     parsed = _process_records(delivery, partial(_pick_columns, null_tokens=null_tokens))
     is_file, is_sound = F.col("record_no") == _WHOLE_FILE, F.isnull("fault")
     reason = F.col("fault").alias("reason")
-    faulty = parsed.where(~is_sound).select(*RECORD_ORDER, "file_name", reason, "text")
+    faulty = parsed.where(~is_sound).select(*RECORD_ORDER, "file_name", reason, "line_no", "text")
+    skipped = faulty.where(is_file).drop("record_no")
     quarantined = {
-        "quarantined_files": faulty.where(is_file).drop("record_no"),
-        "quarantined_records": faulty.where(~is_file),
+        "quarantined_files": skipped.where(F.zeroifnull("line_no") == 0).drop("line_no", "text"),
+        "quarantined_lines": skipped.where(F.isnotnull("line_no")),
+        "quarantined_records": faulty.where(~is_file).drop("line_no"),
     }
+    for table, rows in quarantined.items():
+        if quarantine.has(table):
+            # A file's id changes when others land in its folder.
+            known = quarantine.read(table).drop("file_id").distinct()
+            quarantined[table] = lookup(rows, known, known.columns, "left_anti", match_nulls=True)
     quarantine.append_all(quarantined, fingerprint(faulty))
-    return parsed.where(is_sound & ~is_file).select(*RECORD_ORDER, *HEADER.values())
+    records = parsed.where(is_sound & ~is_file).select(*RECORD_ORDER, *HEADER.values(), "file_name")
+    return records if with_names else records.drop("file_name")
 
 
 def inspect_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -90,8 +102,9 @@ def _process_records(delivery: Delivery, process: Callable[[DataFrame], DataFram
     """Apply ``process``, which must keep ``fault``, to the records of all files, and store its rows.
 
     A record has its file's columns, its ``index`` (0 for the header), ``text`` and ``cells``. A file
-    with a ``fault`` has one row instead, whose text is its content. Small files take one pass without
-    a shuffle, which also tells whether a second one is needed for large files.
+    with a ``fault`` has a row per ``line_no`` instead, or one if it has no content. Small files take one
+    pass without a shuffle, which also tells whether a second one is needed for large files. The rows are
+    the same either way.
     """
 
     def run(records: DataFrame) -> DataFrame:
@@ -109,23 +122,27 @@ def _split_small_files(files: DataFrame) -> DataFrame:
     small = files.withColumn("content", F.when(~F.col("is_large"), F.col("content")))
     split = small.withColumn("records", split_records("content"))
     checked = _check_files(split, F.get("records", 0), ends_in_quotes(F.try_element_at("records", F.lit(-1))))
-    is_readable = F.isnull("fault")
+    fault = F.when(F.col("is_hidden"), "hidden_name").when(F.col("is_large"), _DEFERRED).otherwise(F.col("fault"))
+    is_readable, place = F.isnull("fault"), F.col("place").cast("bigint")
+    parts = F.when(is_readable, F.col("records")).otherwise(split_lines("content"))
     return (
-        checked.withColumn("fault", F.when(F.col("is_large"), _DEFERRED).otherwise(F.col("fault")))
-        .withColumn("content", F.when(~is_readable, F.col("content")))
-        .select("*", F.posexplode_outer(F.when(is_readable, F.col("records"))).alias("index", "text"))
-        .withColumn("text", F.coalesce("text", "content"))
-        .drop("records", "content")
+        checked.withColumn("fault", fault)
+        .select("*", F.posexplode_outer(parts).alias("place", "text"))
+        .withColumns({"index": F.when(is_readable, place), "line_no": F.when(~is_readable, place)})
+        .drop("records", "content", "place")
     )
 
 
 def _split_large_files(delivery: Delivery) -> DataFrame:
-    endings, records = join_lines(delivery.lines)
+    endings, records, lines = join_lines(delivery.lines)
     headers = endings.join(records.where(F.col("index") == 0), "file_id", "left")
     files = delivery.files.where("is_large").drop("content").join(headers, "file_id", "left")
     files = materialize(_check_files(files, F.col("text"), F.col("is_cut_off")).drop("index", "text"))
     readable = lookup(records, files.where(F.isnull("fault")), "file_id", "inner")
-    return readable.unionByName(files.where(F.isnotnull("fault")), allowMissingColumns=True)
+    skipped = lookup(lines, files.where(F.isnotnull("fault")), "file_id", "inner")
+    # A reader of lines finds none at all in a file that is only a byte-order mark.
+    blank = files.where(F.isnull("is_cut_off")).withColumns({"line_no": F.lit(0), "text": F.lit("")})
+    return readable.unionByName(skipped.unionByName(blank), allowMissingColumns=True)
 
 
 def _check_files(files: DataFrame, header: Column, is_cut_off: Column) -> DataFrame:
@@ -158,6 +175,7 @@ def _pick_columns(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
         "file_name",
         (F.zeroifnull("index").cast("bigint") + _WHOLE_FILE).alias("record_no"),
         fault.alias("fault"),
+        "line_no",
         F.when(fault.isNotNull(), F.col("text")).alias("text"),
         *(value(at, column).alias(column) for at, column in enumerate(HEADER.values())),
     )

@@ -17,12 +17,12 @@ _FILE = ("file_id",)
 _LINE_ORDER = ("block", "line")
 
 
-def join_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Join rows of ``(file_id, block, line, text)``, which ``block`` and ``line`` put in order.
+def join_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Join the ``lines`` of a :class:`~reelmart.sources.deliveries.Delivery`.
 
     Returns:
-        The files as ``(file_id, is_cut_off)``, and the records of those that do not end inside
-        quotes as ``(file_id, index, text)``, counted from 0.
+        The files as ``(file_id, is_cut_off)``, the records of those that do not end inside quotes as
+        ``(file_id, index, text)``, and all lines as ``(file_id, line_no, text)``. Both count from 0.
     """
     lines = materialize(_with_record_index(lines))
     is_cut_off = F.max_by("ends_inside", F.struct(*_LINE_ORDER))
@@ -34,20 +34,38 @@ def join_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     # Most records are a single line and stay where they are. Only the others are shuffled.
     is_fragment = F.col("starts_inside") | F.col("ends_inside")
+    text = F.col("text")
+    ends_in_break = text.endswith("\r") & ~F.col("ends_inside") & ~F.col("is_last")
+    complete = complete.withColumn("text", F.when(ends_in_break, F.left(text, F.length(text) - 1)).otherwise(text))
     in_order = F.array_sort(F.collect_list(F.struct(*_LINE_ORDER, "text")))["text"]
     joined = complete.where(is_fragment).groupBy(*_FILE, "index").agg(F.array_join(in_order, "\n"))
     records = complete.where(~is_fragment).select(*_FILE, "index", "text").union(joined)
+    return files, records, lines.select(*_FILE, "line_no", "text")
+
+
+def _with_last_line(lines: DataFrame) -> DataFrame:
+    """Mark as ``is_last`` the one line of each file that no line feed follows, adding it if it is empty."""
+    unread = F.max("file_bytes") - F.sum(F.octet_length("text") + 1)
+    # Only a byte-order mark is left over if every line that was read had its line feed.
+    is_closed = F.coalesce(unread.isin(0, 3), F.lit(False)).alias("is_closed")
+    ends = materialize(lines.groupBy(*_FILE).agg(F.max(F.struct(*_LINE_ORDER)).alias("end"), is_closed))
+    is_last = (F.struct(*_LINE_ORDER) == F.col("end")) & ~F.col("is_closed")
+    empty = {"line": F.col("line") + 1, "text": F.lit(""), "is_last": F.lit(True)}
+    added = ends.where("is_closed").select(*_FILE, "end.*").withColumns(empty)
+    marked = lookup(lines, ends, _FILE).select(*lines.columns, is_last.alias("is_last"))
+    return marked.drop("file_bytes").unionByName(_with_endings(added))
+
 
+def _with_endings(lines: DataFrame) -> DataFrame:
+    """Whether each line ends inside quotes if it starts outside them, and if it starts inside."""
     text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return files, records.withColumn("text", without_return)
+    return lines.withColumns({"opens": ends_in_quotes(text), "stays_open": ends_in_quotes(F.concat(F.lit('"'), text))})
 
 
 def _with_record_index(lines: DataFrame) -> DataFrame:
-    """Add the ``index`` of each line's record, null for an empty line, and its state of quoting."""
+    """Add each line's ``line_no``, its state of quoting, and the ``index`` of its record, if it has one."""
     text = F.col("text")
-    endings = {"opens": ends_in_quotes(text), "stays_open": ends_in_quotes(F.concat(F.lit('"'), text))}
-    marked = materialize(lines.withColumns(endings))
+    marked = _with_last_line(materialize(_with_endings(lines)))
     order = RowOrder(marked, *_LINE_ORDER)
     marked = order.with_ranges(marked)
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
@@ -57,10 +75,15 @@ def _with_record_index(lines: DataFrame) -> DataFrame:
     marked = order.maxima_before(marked, {"settled": settles}, within=_FILE)
     starts_inside = (flips + F.zeroifnull("settled.parity")) % 2 == 1
 
-    starts_record = ~starts_inside & ~text.isin("", "\r")
-    marked = order.sums_before(marked, {"started": starts_record.cast("int")}, within=_FILE)
-    return marked.select(
-        *lines.columns,
+    is_blank = (text == "") | ((text == "\r") & ~F.col("is_last"))
+    starts_record = ~starts_inside & ~is_blank
+    counts = {"started": starts_record.cast("int"), "line_no": F.lit(1)}
+    return order.sums_before(marked, counts, within=_FILE).select(
+        *_FILE,
+        *_LINE_ORDER,
+        "line_no",
+        "text",
+        "is_last",
         F.when(starts_record, F.col("started")).when(starts_inside, F.col("started") - 1).alias("index"),
         starts_inside.alias("starts_inside"),
         F.when(starts_inside, stays_open).otherwise(opens).alias("ends_inside"),

@@ -1,17 +1,23 @@
 """Delivered text files, from a table or a folder: small ones whole, large ones line by line."""
 
+import re
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
+from reelmart.operators.numbering import RowOrder
 from reelmart.session import shuffle_partitions
+from reelmart.sources.folders import Folder
+from reelmart.sources.scratch import materialize
 
 # The size up to which a file is left to one task.
 WHOLE_FILE_BYTES = 32 << 20
 _LINES_PER_BLOCK = 1000
+# Names that hide no export: what writers and file managers leave behind, and partitions, which Spark reads.
+_NOT_HIDDEN_DATA = re.compile(r"_SUCCESS|_temporary|\..*\.crc|\.DS_Store|_.*=.*")
 
 
 @dataclass(frozen=True)
@@ -19,10 +25,11 @@ class Delivery:
     """A set of UTF-8 files, in the order of ``file_id``.
 
     Attributes:
-        files: Every file as ``(file_id, file_name, is_large, content)``. Only a file that is not
-            large is sure to have its content here.
-        lines: The lines of the large files as ``(file_id, block, line, text)``, spread over tasks.
-            ``block`` and ``line`` give their order. A leading byte-order mark is dropped.
+        files: Every file as ``(file_id, file_name, is_large, is_hidden, content)``. A large file need
+            not have its content here. A hidden one, which Spark cannot open, has neither content nor id.
+        lines: The lines of the large files as ``(file_id, block, line, text, file_bytes)``, spread over
+            tasks. ``block`` and ``line`` give their order, and a leading byte-order mark is dropped.
+            Where ``file_bytes`` is given, no empty line stands for the end after a final line break.
     """
 
     files: DataFrame
@@ -32,15 +39,14 @@ class Delivery:
     def from_table(cls, files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Self:
         """The files in rows of ``(file_id, file_name, content)``. Further columns are kept."""
         is_large = F.zeroifnull(F.octet_length("content")) > whole_file_bytes
-        without_mark = F.when(F.col("line") == 0, F.regexp_replace("text", r"\A\x{FEFF}", ""))
         lines = (
             files.where(is_large)
-            .select("file_id", F.posexplode(F.split("content", "\n")).alias("line", "text"))
-            .withColumn("text", F.coalesce(without_mark, "text"))
+            .select("file_id", F.posexplode(split_lines("content")).alias("line", "text"))
             .withColumn("block", F.floor(F.col("line") / _LINES_PER_BLOCK))
+            .withColumn("file_bytes", F.lit(None).cast("bigint"))
             .repartition(shuffle_partitions(files.sparkSession), "file_id", "block")
         )
-        return cls(files.withColumn("is_large", is_large), lines)
+        return cls(files.withColumns({"is_large": is_large, "is_hidden": F.lit(False)}), lines)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Self:
@@ -51,16 +57,17 @@ class Delivery:
             return rows.select("*", "_metadata", F.col("_metadata.file_path").alias("file_name"))
 
         listing, size = scan("binaryFile"), F.col("_metadata.file_size")
-        # Only the listing has the empty files too, but it spells a missing host differently.
-        paths = sorted(path.replace(":///", ":/", 1) for path in listing.inputFiles())
-        names = spark.createDataFrame(list(enumerate(paths, 1)), "file_id bigint, file_name string")
+        names = _numbered_paths(listing)
         is_small, is_large = size.between(1, whole_file_bytes), size > whole_file_bytes
 
         small = scan("text", wholetext=True).where(is_small)
         small = lookup(small.select("file_name", F.col("value").alias("content")), names, "file_name")
         others = names.join(listing, "file_name", "left").where(~is_small.eqNullSafe(True))
-        others = others.select(*names.columns, is_large.alias("is_large"))
-        files = small.unionByName(others, allowMissingColumns=True).fillna({"is_large": False})
+        files = (
+            small.unionByName(others.select(*names.columns, is_large.alias("is_large")), True)
+            .unionByName(_hidden_paths(Folder(spark, folder)).withColumn("is_hidden", F.lit(True)), True)
+            .fillna({"is_large": False, "is_hidden": False})
+        )
 
         large = scan("text", lineSep="\n").where(is_large)
         lines = large.select(
@@ -68,5 +75,29 @@ class Delivery:
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
             F.col("value").alias("text"),
+            size.alias("file_bytes"),
         )
         return cls(files, lookup(lines, names, "file_name").drop("file_name"))
+
+
+def split_lines(content: Column | str) -> Column:
+    """The text between a file's line feeds, without a leading byte-order mark."""
+    return F.split(F.regexp_replace(content, r"\A\x{FEFF}", ""), "\n")
+
+
+def _numbered_paths(listing: DataFrame) -> DataFrame:
+    """Number the paths in Spark's own index of the files, which unlike a scan has the empty ones too."""
+    spark = listing.sparkSession
+    indexed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(indexed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    # The index spells a missing host differently than a scan does.
+    names = DataFrame(paths.toDF(), spark).select(F.regexp_replace("value", ":///", ":/").alias("file_name"))
+    placed = materialize(names.sort("file_name").withColumn("place", F.monotonically_increasing_id()))
+    return materialize(RowOrder(placed, "place").number(placed, "file_id", 1).select("file_id", "file_name"))
+
+
+def _hidden_paths(folder: Folder) -> DataFrame:
+    """The files and folders that Spark passes over because their name starts with ``_`` or ``.``."""
+    paths = [path for path in folder.find("[_.]*") if not _NOT_HIDDEN_DATA.fullmatch(path.rpartition("/")[2])]
+    names = F.explode(F.lit(paths).cast("array<string>")).alias("file_name")
+    return folder.spark.range(1, numPartitions=1).select(names)

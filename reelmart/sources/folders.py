@@ -1,6 +1,7 @@
 """Folders on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Self
@@ -38,7 +39,7 @@ class Folder:
     def mark(self, marker: str) -> None:
         """Put an empty file into the folder. It appears in one step on every file system."""
         system, path = (self / marker)._resolve()
-        system.create(path, False).close()
+        system.create(path, True).close()
 
     def write_bytes(self, content: bytes) -> None:
         """Make this path a new small file."""
@@ -48,9 +49,15 @@ class Folder:
 
     def marked_children(self, marker: str) -> list[str]:
         """The sorted names of the subfolders that hold the file ``marker``."""
-        system, pattern = (self / "*" / marker)._resolve()
-        found = system.globStatus(pattern) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+        return sorted(status.getPath().getParent().getName() for status in (self / "*" / marker)._glob())
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths, at any depth, whose last part matches a glob pattern."""
+        found, level = [], self
+        while (level / "*")._glob():
+            found += [status.getPath().toString() for status in (level / pattern)._glob()]
+            level /= "*"
+        return found
 
     def move_to(self, destination: "Folder") -> None:
         """Rename the folder within its file system."""
@@ -58,6 +65,10 @@ class Folder:
         if not system.rename(path, destination._resolve()[1]):
             raise OSError(f"cannot move {self.path} to {destination.path}")
 
+    def _glob(self) -> Sequence[JavaObject]:
+        system, pattern = self._resolve()
+        return system.globStatus(pattern) or []
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

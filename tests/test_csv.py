@@ -9,9 +9,16 @@ from reelmart.plans.loading import jobs
 from reelmart.sources.csv_exports import HEADER, inspect_files, read_records
 from reelmart.sources.csv_output import write_csv
 from reelmart.sources.deliveries import Delivery
+from reelmart.sources.warehouse import Warehouse
 from tests.support import BOM, bag, by_key, frame, session_settings
 
 HEAD = ",".join(HEADER)
+ENDINGS = [
+    f"{mark}{HEAD}\nMovie,{ending}"
+    for mark in ("", BOM)
+    for ending in ("Eta\r", "Eta\r\n", "Eta\r\n\r", '"Eta\r\n"\r', '"Eta\r\n', '"Eta\n\n\r')
+]
+QUARANTINES = ("quarantined_files", "quarantined_lines", "quarantined_records")
 
 
 def scan_characters(text):
@@ -53,9 +60,9 @@ def random_contents(files, pieces):
         chance.choice(["", BOM, "\r\n"])
         + ",".join(chance.sample([*HEADER, '"ex\ntra"'], len(HEADER) + 1))
         + chance.choice(["\n", "\r\n"])
-        + "".join(chance.choices(alphabet, k=pieces)).rstrip("\r")
+        + "".join(chance.choices(alphabet, k=pieces))
         for _ in range(files)
-    ] + ["", BOM, "\n" * 300, HEAD, '"' + HEAD * 5, "title\n" + "Eta\n" * 99]
+    ] + ["", BOM, "\n" * 300, HEAD, '"' + HEAD * 5, "title\n" + "Eta\n" * 99, *ENDINGS]
 
 
 def as_table(spark, contents):
@@ -71,16 +78,21 @@ def test_cells_parse_like_a_character_scanner(spark, warehouse):
     assert bag(read_records(delivered(spark, contents), warehouse)) == bag(expected_records(contents))
 
 
-def test_large_cells_of_a_table_give_the_same_results_line_by_line(spark, warehouse):
+def read_all(spark, delivery):
+    warehouse = Warehouse(spark)
+    records = read_records(delivery, warehouse)
+    return {"records": bag(records)} | {name: bag(warehouse.read(name)) for name in QUARANTINES}
+
+
+def test_large_cells_of_a_table_give_the_same_results_line_by_line(spark):
     contents = random_contents(files=5, pieces=20_000) * 2
     files = as_table(spark, [*contents, None])
-    records = read_records(Delivery.from_table(files, whole_file_bytes=200), warehouse)
-    assert bag(records) == bag(expected_records(contents)) != {}
-    assert bag(inspect_files(files, whole_file_bytes=200)) == bag(inspect_files(files))
+    whole, split = read_all(spark, Delivery.from_table(files)), read_all(spark, Delivery.from_table(files, 0))
+    assert whole == split and whole["records"] == bag(expected_records(contents)) and all(whole.values())
+    assert bag(inspect_files(files, whole_file_bytes=0)) == bag(inspect_files(files))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [200, 1 << 20])
-def test_a_folder_parses_the_same_whole_or_split_over_tasks(spark, warehouse, tmp_path, whole_file_bytes):
+def test_a_folder_parses_the_same_whole_or_split_over_tasks(spark, tmp_path):
     contents = random_contents(files=12, pieces=2000)
     folder = tmp_path / "new exports"
     folder.mkdir()
@@ -88,21 +100,33 @@ def test_a_folder_parses_the_same_whole_or_split_over_tasks(spark, warehouse, tm
         (folder / f"part {at:02}.csv").write_bytes(content.encode())
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        records = read_records(Delivery.from_folder(spark, str(folder), whole_file_bytes), warehouse)
-    assert bag(records) == bag(expected_records(contents))
-    reasons = by_key(warehouse.read("quarantined_files"), "file_id", "reason")
+        deliveries = (Delivery.from_folder(spark, str(folder), size) for size in (1 << 20, 200, 0))
+        whole, mixed, split = (read_all(spark, delivery) for delivery in deliveries)
+    assert whole == mixed == split and whole["records"] == bag(expected_records(contents))
+    reasons = {file_id: reason for file_id, _, reason in whole["quarantined_files"]}
     assert [reasons.get(at) for at in range(13, 19)] == [*["empty"] * 3, None, "cut_off", "lacks_column"]
 
 
+def test_files_that_spark_hides_are_quarantined_but_markers_are_not(spark, warehouse, tmp_path):
+    folder = tmp_path / "exports"
+    for name in ("a.csv", "_b.csv", "deep/.c.csv", "_SUCCESS", "deep/.gone.crc"):
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(f"{HEAD}\nMovie,Eta")
+    assert read_records(Delivery.from_folder(spark, str(folder)), warehouse).count() == 1
+    expected = {f"file:{folder}/{name}": "hidden_name" for name in ("_b.csv", "deep/.c.csv")}
+    assert by_key(warehouse.read("quarantined_files"), "file_name", "reason") == expected
+
+
 def test_skipped_files_and_records_are_quarantined_whole(spark, warehouse):
     wide = "Movie," * 11
     contents = [None, f'{HEAD}\nMovie,"Et', "title\nEta", f"{HEAD}\n{wide}\nMovie,Eta"]
     records = read_records(delivered(spark, contents), warehouse)
 
     assert bag(records.select("file_id", "record_no", "title")) == bag([(4, 1, "Eta")])
-    assert bag(warehouse.read("quarantined_files").select("reason", "text")) == bag(
-        zip(["empty", "cut_off", "lacks_column"], contents)
-    )
+    reasons = by_key(warehouse.read("quarantined_files"), "file_id", "reason")
+    assert reasons == {1: "empty", 2: "cut_off", 3: "lacks_column"}
+    lines = warehouse.read("quarantined_lines").select("file_id", "line_no", "text")
+    assert bag(lines) == bag([(2, 0, HEAD), (2, 1, 'Movie,"Et'), (3, 0, "title"), (3, 1, "Eta")])
     assert bag(warehouse.read("quarantined_records")) == bag([(4, 0, "a.csv", "surplus_cells", wide)])
 
 
