@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import fold_latin
 from reelmart.model import LOOKUP_FAILED
 
-_ENVELOPE = "bodies array<struct<data struct<FGNL struct<gender variant>>>>, closed boolean"
+_ENVELOPE = "bodies array<struct<data struct<FGNL struct<gender variant>>>>, seal string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -33,12 +33,14 @@ def guessed_gender(body: Column | str) -> Column:
 
     Spark's JSON functions stop at the end of the first value and turn numbers into text. Parsing
     the body inside an envelope exposes what trails it, and a variant keeps the type of the leaf.
+    The envelope is sealed with the body's own hash, which the body cannot contain.
     """
-    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
+    seal = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit('],"seal":"'), seal, F.lit('"}'))
 
     def string_leaf(envelope: Column) -> Column:
         gender = F.get(envelope["bodies"], 0)["data"]["FGNL"]["gender"]
-        is_one_value = envelope["closed"] & (F.size(envelope["bodies"]) == 1)
+        is_one_value = (envelope["seal"] == seal) & (F.size(envelope["bodies"]) == 1)
         is_string = F.schema_of_variant(gender) == "STRING"
         return F.when(is_one_value & is_string, gender.cast("string"))
 

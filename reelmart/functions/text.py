@@ -23,18 +23,56 @@ _OWN_LETTERS = {
     "æ": "ae",
     "Ð": "D",
     "ð": "d",
+    "Ɖ": "D",
+    "ȸ": "db",
     "Ə": "E",
     "ə": "e",
+    "Ǝ": "E",
+    "ǝ": "e",
+    "Ɛ": "E",
+    "ɛ": "e",
+    "Ɣ": "G",
+    "ɣ": "g",
+    "Ƕ": "Hv",
+    "ƕ": "hv",
     "ı": "i",
+    "Ɩ": "I",
+    "ɩ": "i",
+    "ȷ": "j",
     "ĸ": "k",
     "Ŋ": "NG",
     "ŋ": "ng",
+    "Ɔ": "O",
+    "ɔ": "o",
+    "ɵ": "o",
     "Œ": "OE",
     "œ": "oe",
+    "Ƣ": "Oi",
+    "ƣ": "oi",
+    "Ȣ": "Ou",
+    "ȣ": "ou",
+    "Ɋ": "Q",
+    "ȹ": "qp",
+    "Ʀ": "R",
+    "ʀ": "r",
+    "Ʃ": "Sh",
+    "ʃ": "sh",
     "ẞ": "SS",
     "ß": "ss",
     "Þ": "Th",
     "þ": "th",
+    "Ʉ": "U",
+    "ʉ": "u",
+    "Ʊ": "U",
+    "ʊ": "u",
+    "Ʌ": "V",
+    "ʌ": "v",
+    "Ƿ": "W",
+    "ƿ": "w",
+    "Ȝ": "Y",
+    "ȝ": "y",
+    "Ʒ": "Zh",
+    "ʒ": "zh",
 }
 _MARKED_LETTER = re.compile(r"LATIN (?:CAPITAL|SMALL) LETTER ([A-Z]) WITH ")
 # The blocks of combining accents. Vowel signs and voicing marks of other scripts lie outside them.

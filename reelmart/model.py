@@ -29,6 +29,7 @@ class Table:
         columns: The SQL type of each column. The first column is the primary key.
         required: The columns that the audits expect to be filled.
         widths: The most characters that a relational database accepts per text column.
+        parents: The tables that a relational database checks its foreign keys against.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Table:
     columns: Mapping[str, str]
     required: tuple[str, ...]
     widths: Mapping[str, int] = field(default_factory=dict)
+    parents: tuple["Table", ...] = ()
 
     @property
     def key(self) -> str:
@@ -118,6 +120,9 @@ ACTORS = Dimension(
     list_column="cast_names",
 )
 
+LIST_DIMENSIONS = (GENRES, COUNTRIES, ACTORS)
+DIMENSIONS = (TITLES, *LIST_DIMENSIONS)
+
 FOREIGN_KEYS = (TITLES.key, ACTORS.key, GENRES.key, COUNTRIES.key)
 FACTS = Table(
     kind="fact",
@@ -125,10 +130,9 @@ FACTS = Table(
     source="star_facts",
     columns=dict.fromkeys(("id", *FOREIGN_KEYS), "bigint"),
     required=FOREIGN_KEYS,
+    parents=DIMENSIONS,
 )
 
-LIST_DIMENSIONS = (GENRES, COUNTRIES, ACTORS)
-DIMENSIONS = (TITLES, *LIST_DIMENSIONS)
 # In load order: a fact may only be published after the rows it points to.
 STAR_TABLES = (*DIMENSIONS, FACTS)
 

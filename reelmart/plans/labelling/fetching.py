@@ -1,5 +1,6 @@
 """Asking the name service once per distinct name, and keeping what it says."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from reelmart.functions.replies import call_succeeded, request_url
 from reelmart.model import ACTORS
 from reelmart.plans.labelling.labels import label_actors, with_lookup_key
+from reelmart.sources.folders import TemporaryFolder
 from reelmart.sources.name_service import NameService
-from reelmart.sources.scratch import ScratchTable
+from reelmart.sources.scratch import shared_folder
 from reelmart.sources.warehouse import Warehouse
 
 REPLY_LOG = "name_replies"
 
+_log = logging.getLogger(__name__)
+
 
 def distinct_keys(actors: DataFrame) -> DataFrame:
     """The keys that the service must answer for, each with its number of ``actors``."""
@@ -38,6 +42,7 @@ def fetch_replies(
 
     Replies are appended to the log about ``keys_per_write`` at a time, which bounds what a
     restart has to ask again. With ``retry_failed``, keys whose calls all failed are asked too.
+    A key that could not be asked, because the service hangs, is not logged and so waits for a restart.
     """
     if warehouse.has(REPLY_LOG):
         logged = warehouse.read(REPLY_LOG)
@@ -46,19 +51,28 @@ def fetch_replies(
     request = request_url(key, service.url_template) if service.url_template else key
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
 
-    with ScratchTable(keys.select(key, request.alias("request"))) as requests:
-        writes = max(1, math.ceil(requests.rows.count() / keys_per_write))
-        for write in range(writes):
-            replies = service.ask(requests.rows.where(F.pmod(F.xxhash64(key), writes) == write))
+    requests, wanted, stored = keys.select(key, request.alias("request")), keys.count(), 0
+    chunks = max(1, math.ceil(wanted / keys_per_write))
+    with TemporaryFolder(shared_folder(warehouse.spark), "requests") as folder:
+        requests.withColumn("chunk", F.pmod(F.xxhash64(key), chunks)).write.partitionBy("chunk").parquet(folder.path)
+        for chunk in (folder / f"chunk={number}" for number in range(chunks)):
+            chunk.create()
+            replies = service.ask(warehouse.spark.read.schema(requests.schema).parquet(chunk.path))
             stamped = replies.select(F.xxhash64(key, now).alias("reply_id"), "*", now.alias("fetched_at"))
-            warehouse.append(REPLY_LOG, stamped)
+            stored += warehouse.append(REPLY_LOG, stamped).count()
+    if stored < wanted:
+        _log.warning("the service hangs: %d of %d keys are left for a later run", wanted - stored, wanted)
     return warehouse.read(REPLY_LOG)
 
 
 def write_labelled_actors(
     actors: DataFrame, replies: DataFrame | NameService, warehouse: Warehouse
 ) -> DataFrame:
-    """Label all actors from a reply log or a live service, and publish them as the actor table."""
-    if isinstance(replies, NameService):
+    """Label all actors from a reply log or a live service, and publish them as the actor table.
+
+    Actors whom a live service could not be asked about keep their label.
+    """
+    is_live = isinstance(replies, NameService)
+    if is_live:
         replies = fetch_replies(distinct_keys(actors), replies, warehouse)
-    return warehouse.replace(ACTORS.name, label_actors(actors, replies))
+    return warehouse.replace(ACTORS.name, label_actors(actors, replies, keep_unasked=is_live))

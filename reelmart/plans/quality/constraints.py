@@ -23,6 +23,12 @@ def overlong_columns(rows: DataFrame, table: Table) -> dict[str, Column]:
     return {column: F.length(column) > table.widths[column] for column in limited}
 
 
+def with_overlong_reasons(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the array ``reasons``, which holds ``too_long_<column>`` for each over-long value."""
+    rules = {f"too_long_{column}": test for column, test in overlong_columns(rows, table).items()}
+    return rows.withColumn("reasons", names_that_apply(rules))
+
+
 def overlong_text(rows: DataFrame, table: Table) -> DataFrame:
     """One row per over-long value in a dimension."""
     tests = overlong_columns(rows, table)
@@ -44,7 +50,12 @@ def with_dangling_keys(facts: DataFrame, dimensions: Star, name: str) -> DataFra
 
 
 def dangling_counts(facts: DataFrame, dimensions: Star) -> DataFrame:
-    """The number of ``fact_rows`` per ``foreign_key`` column that has dangling values.
+    """The number of ``fact_rows`` per ``foreign_key`` column that has dangling values."""
+    return dangling_keys(facts, dimensions).groupBy("foreign_key").agg(F.sum("count").alias("fact_rows"))
+
+
+def dangling_keys(facts: DataFrame, dimensions: Star) -> DataFrame:
+    """Each ``foreign_key`` and ``member_id`` without a dimension row, with the ``count`` of its facts.
 
     The facts are scanned once and reduced to their distinct keys before anything is joined.
     """
@@ -54,8 +65,7 @@ def dangling_counts(facts: DataFrame, dimensions: Star) -> DataFrame:
         dimensions[dimension].select(F.lit(dimension.key), dimension.key).toDF(*pointer)
         for dimension in DIMENSIONS
     )
-    dangling = used.groupBy(*pointer).count().join(known, pointer, "left_anti")
-    return dangling.groupBy("foreign_key").agg(F.sum("count").alias("fact_rows"))
+    return used.groupBy(*pointer).count().join(known, pointer, "left_anti")
 
 
 def violations(rows: DataFrame, table: Table, dimensions: Star, widths: bool = True) -> DataFrame:

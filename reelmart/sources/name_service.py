@@ -20,6 +20,25 @@ _NO_REPLY: Reply = (None, None)
 _TOO_MANY_REQUESTS = 429
 
 
+class _Slots:
+    """The calls that a task may have open. After one wait in vain, callers no longer wait."""
+
+    def __init__(self, count: int, timeout: float) -> None:
+        self._free = threading.Semaphore(count)
+        self._timeout = self._patience = timeout
+
+    def acquire(self) -> bool:
+        acquired = self._free.acquire(timeout=self._patience)
+        self._patience = self._timeout if acquired else 0
+        return acquired
+
+    def release(self) -> None:
+        self._free.release()
+
+    def wait_again(self) -> None:
+        self._patience = self._timeout
+
+
 @dataclass(frozen=True)
 class NameService:
     """A service that the caller supplies, and how hard it may be pressed.
@@ -61,40 +80,51 @@ class NameService:
     def ask(self, requests: DataFrame) -> DataFrame:
         """Turn rows of ``(lookup_key, request)`` into ``(lookup_key, status, body)``.
 
-        Every action on the result calls the service again, so write it before using it.
+        Every action on the result calls the service again, so write it before using it. A key gets a row
+        only if it was really asked for. While hung calls hold all of a task's slots, its other keys go to
+        the back of the queue, and are left out if still no slot frees.
         """
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slots = threading.Semaphore(self.calls_per_task)
-            with ThreadPoolExecutor(self.calls_per_task) as pool:
-                for batch in batches:
-                    asked = batch["request"].to_pylist()
-                    replies = list(pool.map(lambda request: self._insist(request, slots), asked))
-                    yield pa.record_batch(
-                        {
-                            "lookup_key": batch["lookup_key"],
-                            "status": pa.array([status for status, _ in replies], pa.int32()),
-                            "body": pa.array([body for _, body in replies], pa.string()),
-                        }
-                    )
+            slots = _Slots(self.calls_per_task, self.timeout)
+            for batch in batches:
+                replies = self._ask_batch(batch["request"].to_pylist(), slots)
+                yield pa.record_batch(
+                    {
+                        "lookup_key": batch["lookup_key"].take(pa.array(list(replies), pa.int64())),
+                        "status": pa.array([status for status, _ in replies.values()], pa.int32()),
+                        "body": pa.array([body for _, body in replies.values()], pa.string()),
+                    }
+                )
 
         # The module travels with the task, so executors need no copy of this package.
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
         spread = requests.select("lookup_key", "request").repartition(self.tasks, "lookup_key")
         return spread.mapInArrow(ask_all, "lookup_key string, status int, body string")
 
-    def _insist(self, request: str, slots: threading.Semaphore) -> Reply:
-        """The first reply that trying again would not change, or else the last one."""
-        status, body = self._attempt(request, slots)
+    def _ask_batch(self, requests: list[str], slots: _Slots) -> dict[int, Reply]:
+        """The reply to each request, by its place, that got a slot in one of ``attempts`` passes."""
+        replies = {}
+        with ThreadPoolExecutor(self.calls_per_task) as pool:
+            for _ in range(self.attempts):
+                slots.wait_again()
+                waiting = [place for place in range(len(requests)) if place not in replies]
+                outcomes = pool.map(lambda place: self._insist(requests[place], slots), waiting)
+                replies |= {place: reply for place, reply in zip(waiting, outcomes) if reply}
+        return replies
+
+    def _insist(self, request: str, slots: _Slots) -> Reply | None:
+        """The first reply that trying again would not change, or else the last one. None without any call."""
+        reply = self._attempt(request, slots)
         for retry in range(self.attempts - 1):
-            if status is not None and status < 500 and status != _TOO_MANY_REQUESTS:
+            if reply is None or (reply[0] is not None and reply[0] < 500 and reply[0] != _TOO_MANY_REQUESTS):
                 break
             time.sleep(self.pause * 2**retry)
-            status, body = self._attempt(request, slots)
-        return status, body
+            reply = self._attempt(request, slots) or reply
+        return reply
 
-    def _attempt(self, request: str, slots: threading.Semaphore) -> Reply:
-        """Call once, in a thread that can be left behind. It keeps its slot until it ends."""
+    def _attempt(self, request: str, slots: _Slots) -> Reply | None:
+        """Call once if a slot frees, in a thread that can be left behind. It keeps its slot until it ends."""
         outcome: SimpleQueue[Reply] = SimpleQueue()
 
         def call() -> None:
@@ -106,8 +136,8 @@ class NameService:
                 slots.release()
             outcome.put(reply)
 
-        if not slots.acquire(timeout=self.timeout):
-            return _NO_REPLY
+        if not slots.acquire():
+            return None
         threading.Thread(target=call, daemon=True).start()
         try:
             return outcome.get(timeout=self.timeout)

@@ -34,6 +34,7 @@ def test_folding_touches_only_latin_letters(spark):
         "Zoë Núñez": "Zoe Nunez",
         "Zoe\N{COMBINING DIAERESIS}": "Zoe",
         "Łø ß Đễ Æœ Þı ǅ": "Lo ss De AEoe Thi Dz",
+        "Kɔfi Ɛsi Mǝmmǝd": "Kofi Esi Memmed",
         "Майя Ёлкина": "Майя Ёлкина",
         "Ελένη ガブ हिंदी 한글": "Ελένη ガブ हिंदी 한글",
         "O'Hara–2×² 🎬": "O'Hara–2×² 🎬",
@@ -80,6 +81,7 @@ def test_replies_parse_like_a_strict_json_parser(spark):
     chance = random.Random(7)
     bodies = {good, good * 2, f"{good},{good}", f"[{good}]", good.replace("true", "NaN")}
     bodies |= {good.replace('"f\\u00e9 m"', leaf) for leaf in ("1", "true", "null", "{}", '["f"]')}
+    bodies |= {good + closing for closing in ('],"seal":"0"}junk', '],"seal":true}', "]}")}
     for at in range(len(good) + 1):
         bodies |= {good[:at], good[:at] + good[at + 1 :]}
         bodies |= {good[:at] + extra + good[at:] for extra in chance.sample("{}[]\",:'\\ \nx0", 8)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.model import ACTORS
 from reelmart.plans.labelling import jobs
-from reelmart.plans.labelling.fetching import fetch_replies
+from reelmart.plans.labelling.fetching import fetch_replies, write_labelled_actors
 from reelmart.plans.labelling.labels import label_actors
 from reelmart.sources.name_service import NameService
 from tests.support import bag, by_key, frame, write_tables
@@ -139,3 +139,45 @@ def test_a_live_service_is_asked_again_only_where_it_failed(spark, tmp_path, tar
 def test_applying_updates_twice_equals_applying_them_once(spark, awkward_dir, target):
     once, twice = (bag(jobs.apply_label_updates(spark, awkward_dir, target)) for _ in range(2))
     assert once == twice
+
+
+def test_two_logs_in_either_order_equal_their_union(spark, tmp_path):
+    actors = [(key, "Al", None, None, "stored") for key in range(1, 5)]
+    first = [(5, 1, "newer", TUESDAY), (6, 2, None, MONDAY), (7, 3, "tied", MONDAY)]
+    second = [(8, 1, "older", MONDAY), (9, 3, "wins the tie", MONDAY), first[1]]
+    for name, logs in {"forward": [first, second], "backward": [second, first]}.items():
+        for at, log in enumerate(logs):
+            data = write_tables(tmp_path / f"{name}{at}", star_actors=actors, label_updates=log)
+            result = jobs.apply_label_updates(spark, data, str(tmp_path / name))
+        assert bag(result.select("actor_id", "gender", "update_id")) == bag(
+            [(1, "newer", 5), (2, None, 6), (3, "wins the tie", 9), (4, "stored", None)]
+        )
+
+
+def test_keys_behind_hung_calls_are_not_logged_and_a_restart_asks_them(spark, warehouse, tmp_path):
+    log, names = tmp_path / "calls", [f"Name{number}" for number in range(40)]
+    actors = frame(spark, "star_actors", [(at, name, None, None, "stored") for at, name in enumerate(names)])
+
+    def run(hanging):
+        turns = iter([False] * 6 + [hanging] * 4 + [False] * 99)
+
+        def call(key):
+            with open(log, "a") as file:
+                file.write(key + "\n")
+            time.sleep(600 * next(turns))
+            return 200, says("male")
+
+        service = NameService(call, tasks=1, calls_per_task=4, timeout=0.5, pause=0)
+        return bag(write_labelled_actors(actors, service, warehouse).select("gender"))
+
+    assert run(hanging=True) == {("male",): 6, (" ",): 4, ("stored",): 30}
+    assert {key for (key,) in warehouse.read("name_replies").select("lookup_key").collect()} == set(calls_in(log))
+    assert run(hanging=False) == {("male",): 36, (" ",): 4}
+    assert calls_in(log) == Counter(names)
+
+
+def test_the_limits_of_the_service_are_settings_of_the_job(spark, tmp_path, monkeypatch):
+    given = {}
+    monkeypatch.setattr(NameService, "over_http", lambda url, **limits: given.update(limits) or NameService(str))
+    jobs.label_actor_gender(spark, write_tables(tmp_path), url_template="{}", limits={"tasks": 64})
+    assert given == {"tasks": 64}
