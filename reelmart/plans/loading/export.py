@@ -13,10 +13,11 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.lists import explode_list
 from reelmart.operators.numbering import RowOrder, next_key
 from reelmart.plans.loading.matching import ids_by_name
+from reelmart.session import shuffle_partitions
 
-# Credits are dealt to tasks in blocks of this many fact ids. That keeps an ordinary title in one
-# file, where later aggregations shrink it before they shuffle, and spreads a giant one.
-_IDS_PER_BLOCK = 1024
+# Credits are dealt to tasks in blocks that will become about this many facts. That keeps an ordinary
+# title in one file, where later aggregations shrink it before they shuffle, and spreads a giant one.
+_FACTS_PER_BLOCK = 1024
 
 
 class Export:
@@ -39,17 +40,20 @@ class Export:
         numbered = self._order.number(self.records, TITLES.key, first_id)
         return with_typed_date(numbered).select(*TITLES.columns)
 
-    def new_members(self, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
+    def new_members(
+        self, dimension: Dimension, stored: DataFrame | None = None, first_id: int | None = None
+    ) -> DataFrame:
         """The dimension rows for list entries that ``stored`` lacks, in first-seen order.
 
-        Their keys continue those stored, or start at 1.
+        Their keys count from ``first_id``. By default they continue those stored, or start at 1.
         """
         name = dimension.name_column
         members = first_appearances(self.records, dimension, self._order.columns)
         if stored is not None:
             known = stored.select(name).distinct()
             members = lookup(members, known, name, "left_anti", match_nulls=True)
-        first_id = next_key(stored, dimension.key, 1)
+        if first_id is None:
+            first_id = next_key(stored, dimension.key, 1)
         members = self._order.number(members, dimension.key, first_id, then_by=["entry_pos"])
         members = members.select(dimension.key, name)
         return with_name_parts(members) if dimension is ACTORS else members
@@ -57,7 +61,7 @@ class Export:
     def facts(
         self,
         dimensions: Star,
-        first_show_id: int = 0,
+        first_show_id: int | None = 0,
         first_id: int = 0,
         *,
         match_on_title: bool = False,
@@ -65,35 +69,56 @@ class Export:
         """One fact per record, genre, country and cast entry, numbered in that order.
 
         ``dimensions`` supplies the keys; a null entry gets a null key. A fact belongs to its own
-        record's title or, with ``match_on_title``, to the last title with the same text.
+        record's title or, with ``match_on_title``, to the last title with the same text. Titles count
+        from ``first_show_id``; without that, the records bring their own ``show_id``.
 
         Ids are computed from list positions, so no sort is needed to number the facts. The cast is
         resolved first: its large join then happens before genres and countries multiply the rows.
         """
+        show_id = F.col("show_id") if first_show_id is None else F.col("titles_before") + first_show_id
         records = self.offsets().select(
             (F.col("facts_before") + first_id).alias("id"),
-            (F.col("titles_before") + first_show_id).alias("show_id"),
+            show_id.alias("show_id"),
             F.lit(1).cast("bigint").alias("stride"),
+            "facts_before",
             "title",
             *(dimension.list_column for dimension in LIST_DIMENSIONS),
         )
         if match_on_title:
             records = lookup(records.drop("show_id"), ids_by_name(dimensions[TITLES], TITLES), "title")
-        credits = _expand(records, ACTORS, dimensions).repartition(F.floor(F.col("id") / _IDS_PER_BLOCK))
-        return _expand(_expand(credits, COUNTRIES, dimensions), GENRES, dimensions).select(*FACTS.columns)
+        credits = _deal(_expand(records, ACTORS, dimensions))
+        located = _expand(credits, COUNTRIES, dimensions).where(F.col("entry_pos") % F.col("shares") == F.col("share"))
+        return _expand(located, GENRES, dimensions).select(*FACTS.columns)
+
+
+def _deal(credits: DataFrame) -> DataFrame:
+    """Spread credits over all tasks by the facts that they will become.
+
+    A credit that alone exceeds a block is repeated, each copy taking one ``share`` of the countries.
+    """
+    fan_out = list_length(GENRES).cast("bigint") * list_length(COUNTRIES)
+    shares = F.least(F.ceil(F.col("fan_out") / _FACTS_PER_BLOCK), list_length(COUNTRIES))
+    earlier = F.col("facts_before") + (F.col("entry_pos") + F.col("share") / F.col("shares")) * F.col("fan_out")
+    return (
+        credits.withColumn("fan_out", fan_out)
+        .withColumn("shares", shares)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        # A fixed number of partitions keeps Spark from merging blocks by their size before they fan out.
+        .repartition(shuffle_partitions(credits.sparkSession), F.floor(earlier / _FACTS_PER_BLOCK))
+    )
 
 
 def _expand(rows: DataFrame, dimension: Dimension, dimensions: Star) -> DataFrame:
     """Repeat each row for the keys in one of its lists, with ids that lie ``stride`` apart."""
     name = dimension.name_column
-    sized = rows.withColumn("length", list_length(dimension))
+    sized = rows.withColumn("length", list_length(dimension)).drop("entry_pos")
     entries = explode_list(sized, dimension.list_column, "entry_pos", name).withColumns(
         {
             "id": F.col("id") + F.col("entry_pos") * F.col("stride"),
             "stride": F.col("stride") * F.col("length"),
         }
     )
-    return lookup(entries.drop("entry_pos"), ids_by_name(dimensions[dimension], dimension), name)
+    return lookup(entries, ids_by_name(dimensions[dimension], dimension), name)
 
 
 def list_length(dimension: Dimension) -> Column:

@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.model import ACTORS, COUNTRIES, FACTS, GENRES, LIST_DIMENSIONS, TITLES, Dimension
 from reelmart.operators.groups import stack
 from reelmart.operators.joins import flag_matches
-from reelmart.plans.loading import batches, flatten, matching, publishing, revisions
+from reelmart.plans.loading import batches, flatten, history, legacy, matching, publishing, refresh, revisions
 from reelmart.plans.loading.export import Export
 from reelmart.plans.loading.loader import load_csv, load_export
 from reelmart.session import in_parallel
@@ -19,7 +19,7 @@ from reelmart.sources import csv_exports
 from reelmart.sources.csv_output import write_csv
 from reelmart.sources.jdbc import Database
 from reelmart.sources.metastore import SqlDatabase
-from reelmart.sources.scratch import target_folder
+from reelmart.sources.scratch import materialize, target_folder
 from reelmart.sources.tables import DataFolder
 from reelmart.sources.warehouse import Warehouse, fingerprint
 
@@ -27,25 +27,46 @@ _log = logging.getLogger(__name__)
 
 
 def read_catalog_csv(
-    spark: SparkSession, data_dir: str, target: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    csv_folder: str | None = None,
+    null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Read the delivered CSV files, or those in ``csv_folder``, into typed records in file order."""
     delivery = DataFolder(spark, data_dir).delivery(csv_folder)
-    return csv_exports.read_records(delivery, Warehouse(spark, target))
+    return csv_exports.read_records(delivery, Warehouse(spark, target), null_tokens)
 
 
 def load_star_from_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    csv_folder: str | None = None,
+    null_tokens: Sequence[str] = (),
+    match_on_title: bool = False,
 ) -> DataFrame:
-    """Load the delivered CSV files, or those in ``csv_folder``, and return the facts with their names."""
-    star = load_csv(DataFolder(spark, data_dir).delivery(csv_folder), Warehouse(spark, target))
+    """Load the delivered CSV files, or those in ``csv_folder``, and return the facts with their names.
+
+    Cells that equal one of ``null_tokens`` are missing. With ``match_on_title``, facts go to the last
+    title with their record's text.
+    """
+    delivery = DataFolder(spark, data_dir).delivery(csv_folder)
+    star = load_csv(delivery, Warehouse(spark, target), null_tokens=null_tokens, match_on_title=match_on_title)
     return matching.with_member_names(star[FACTS], star)
 
 
-def load_star_from_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_star_from_records(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    null_tokens: Sequence[str] = (),
+    match_on_title: bool = False,
+) -> DataFrame:
     """Load the new export into a star, or finish a load that stopped, and report on each table."""
     warehouse = Warehouse(spark, target)
-    outcomes = load_export(Export(DataFolder(spark, data_dir).records), warehouse)
+    records = legacy.null_cells(DataFolder(spark, data_dir).records, null_tokens)
+    outcomes = load_export(Export(records), warehouse, match_on_title=match_on_title)
     return stack(
         warehouse.read(table).select(
             F.lit(table).alias("table_name"), F.lit(outcome).alias("outcome"), F.count("*").alias("row_count")
@@ -77,7 +98,8 @@ def build_dim_actor(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_title(spark: SparkSession, data_dir: str, match_on_title: bool = False) -> DataFrame:
     """Build the facts of the new export: each record's genres by its countries by its cast."""
     export = Export(DataFolder(spark, data_dir).records)
-    dimensions = {dimension: export.new_members(dimension) for dimension in LIST_DIMENSIONS}
+    members = in_parallel(spark, lambda dimension: materialize(export.new_members(dimension)), LIST_DIMENSIONS)
+    dimensions = dict(zip(LIST_DIMENSIONS, members, strict=True))
     if match_on_title:
         dimensions[TITLES] = export.titles()
     return export.facts(dimensions, match_on_title=match_on_title)
@@ -102,6 +124,17 @@ def latest_catalog_rows(spark: SparkSession, data_dir: str, target: str | None =
     return written.select("row_ord", "source_id", "title", "rating", "date_added", "versions")
 
 
+def build_title_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep every version of each title of the new export with its period, written as ``title_history``."""
+    versions = history.title_versions(DataFolder(spark, data_dir).records)
+    return Warehouse(spark, target).replace("title_history", versions).drop(*history.ATTRIBUTES)
+
+
+def reconcile_legacy_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the new export as usual and as the old loader did, and list the titles that differ."""
+    return legacy.compare_loads(DataFolder(spark, data_dir).records, target_folder(spark, target))
+
+
 def reconcile_catalog_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credits that the new export adds to or removes from stored titles."""
     data = DataFolder(spark, data_dir)
@@ -139,7 +172,7 @@ def upsert_catalog_titles(
     records, stored = data.records, data.titles
     tables = {
         "title_changes": revisions.title_changes(records, stored),
-        "untitled_records": records.where(~revisions.has_identity()).withColumn("reason", F.lit("no_title")),
+        "untitled_records": revisions.untitled(records),
     }
     changes = warehouse.replace_all(tables)["title_changes"]
     warehouse.merge(TITLES.name, changes.drop("outcome"), TITLES.key, initial=stored)
@@ -155,10 +188,19 @@ def append_catalog_to_star(
     data = DataFolder(spark, data_dir, warehouse)
     warehouse.seed({table.name: rows for table, rows in data.star.items()})
     label = fingerprint(data.records)
-    load_export(Export(data.records), warehouse, label, first_id=1)
+    load_export(Export(data.records), warehouse, label)
     return warehouse.read(FACTS.name, label)
 
 
+def refresh_star_from_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring a copy of the stored star up to date with the new export, and return its facts by name."""
+    warehouse = Warehouse(spark, target)
+    data = DataFolder(spark, data_dir, warehouse)
+    star = refresh.refresh_star(data.records, data.star, warehouse)
+    named = matching.with_member_names(star[FACTS].withColumnRenamed("show_id", "title_key"), star)
+    return named.select(F.col("title_key").alias("show_id"), "full_name", "listed_in", "country")
+
+
 def append_batches_once(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the waiting fact batches to a copy of the stored facts; replays add nothing."""
     warehouse = Warehouse(spark, target)
@@ -187,10 +229,15 @@ def export_flat_catalog(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def copy_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Append the stored star to a warehouse once, and return each table's size and key range."""
+    """Append the stored star to a warehouse, and return each table's size, key range and outcome.
+
+    A table is skipped whole if the warehouse holds any of its keys.
+    """
     star, warehouse = DataFolder(spark, data_dir).star, Warehouse(spark, target)
-    copies = in_parallel(spark, lambda table: warehouse.append(table.name, star[table], "copy"), star)
-    return publishing.key_ranges(dict(zip(star, copies, strict=True)))
+    return stack(
+        publishing.key_ranges({table: warehouse.read(table.name)}).withColumn("outcome", F.lit(outcome))
+        for table, outcome in publishing.append_star(star, warehouse).items()
+    )
 
 
 def register_star_tables(
@@ -220,14 +267,15 @@ def publish_star_to_database(
     data_dir: str,
     target: str | None = None,
     connection: Mapping[str, str] | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Copy the stored star into a relational database, quarantining the rows it would refuse.
 
-    ``connection`` holds Spark's JDBC options. Without it, a local session rehearses the job on an
-    embedded database in the target.
+    A later run adds new rows and carries changed labels over. ``connection`` holds Spark's JDBC options.
+    Without it, a local session rehearses the job on an embedded database in the target.
     """
     warehouse = Warehouse(spark, target)
-    database = Database(spark, connection) if connection else Database.embedded(warehouse.root / "database")
+    database = Database.named_or_embedded(connection, warehouse.root / "database", connections)
     return publishing.publish_star(DataFolder(spark, data_dir).star, database, warehouse)
 
 

@@ -1,11 +1,14 @@
 """Loading an export into the star of a warehouse, so that reruns and restarts add nothing twice."""
 
 import logging
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.model import DIMENSIONS, FACTS, STAR_TABLES, TITLES, Star, Table
 from reelmart.operators.groups import stack
+from reelmart.operators.joins import lookup
 from reelmart.operators.numbering import next_key
 from reelmart.plans.loading.export import Export
 from reelmart.plans.quality.constraints import overlong_text, require_sound_keys
@@ -13,9 +16,12 @@ from reelmart.session import in_parallel
 from reelmart.sources import csv_exports
 from reelmart.sources.deliveries import Delivery
 from reelmart.sources.tables import snapshot
-from reelmart.sources.warehouse import Draft, Warehouse, fingerprint
+from reelmart.sources.warehouse import Draft, Warehouse, checksum, fingerprint
 
 LOADED, SKIPPED = "loaded", "skipped"
+LOADED_FILES = "loaded_files"
+_OVERLONG_TEXT = "overlong_text"
+_FILE_IDENTITY = ["file_name", "digest", "copy_no"]
 
 _log = logging.getLogger(__name__)
 
@@ -25,8 +31,9 @@ def load_export(
     warehouse: Warehouse,
     label: str | None = None,
     *,
-    first_id: int = 0,
     check_keys: bool = False,
+    match_on_title: bool = False,
+    series: str | None = None,
 ) -> dict[str, str]:
     """Add an export to the star, and say for each table whether it was loaded or skipped.
 
@@ -38,23 +45,25 @@ def load_export(
         export: The records to load. Each becomes a new title; known members are reused.
         warehouse: Where the star is, or is to be.
         label: What identifies the export. Defaults to a fingerprint of its records.
-        first_id: The first key of titles and of facts, if their table is empty.
         check_keys: Whether to verify primary and foreign keys before each table is published.
+        match_on_title: Whether facts go to the last title with their record's text, not to its own.
+        series: How the labels of earlier loads of this kind start. After one of them, only its own
+            rows are read to find the next key.
     """
     label = label or fingerprint(export.records)
     pending = [table for table in STAR_TABLES if not warehouse.has(table.name, label)]
 
     def write(table: Table) -> Draft:
-        stored = warehouse.read_or(table.name, None)
         parents = read_star(warehouse, DIMENSIONS) if table is FACTS else {}
         if table is TITLES:
-            rows = export.titles(next_key(stored, table.key, first_id))
+            rows = export.titles(_next_key(warehouse, table, series))
         elif table is FACTS:
             own_titles = warehouse.read(TITLES.name, label)
             first_show_id = own_titles.agg(F.zeroifnull(F.min(TITLES.key))).first()[0]
-            rows = export.facts(parents, first_show_id, next_key(stored, table.key, first_id))
+            first_id = _next_key(warehouse, table, series)
+            rows = export.facts(parents, first_show_id, first_id, match_on_title=match_on_title)
         else:
-            rows = export.new_members(table, stored)
+            rows = export.new_members(table, warehouse.read_or(table.name, None))
         draft = warehouse.draft(table.name, rows, label)
         if check_keys:
             require_sound_keys(draft.rows, table, parents)
@@ -70,21 +79,63 @@ def load_export(
     return outcomes
 
 
-def load_csv(delivery: Delivery, warehouse: Warehouse) -> Star:
-    """Load CSV exports and return the written star.
+def load_csv(
+    delivery: Delivery, warehouse: Warehouse, *, null_tokens: Sequence[str] = (), match_on_title: bool = False
+) -> Star:
+    """Load the CSV exports that the warehouse has not seen, and return the written star.
 
-    All files together are one export. Unreadable files and records are quarantined, and keys are
-    verified before publishing. Text that a relational database would refuse is kept, and listed in
-    the table ``overlong_text``.
+    A file is recognised by its name and its records, so a landing folder may grow between runs. The new
+    files together are one export. They are entered in ``loaded_files`` first, from which a restart learns
+    what to finish before it turns to newer ones.
+
+    Unreadable files and records are quarantined, and keys are verified before publishing. Text that a
+    relational database would refuse is kept, and listed in the table ``overlong_text``.
     """
-    records = csv_exports.read_records(delivery, warehouse)
-    label = fingerprint(records)
-    load_export(Export(records, csv_exports.RECORD_ORDER), warehouse, label, check_keys=True)
-    overlong = stack(overlong_text(warehouse.read(table.name, label), table) for table in DIMENSIONS)
-    warehouse.append("overlong_text", overlong, label)
+    records = csv_exports.read_records(delivery, warehouse, null_tokens, with_names=True)
+    files = _identify_files(records)
+
+    def load(label: str, own: DataFrame) -> None:
+        export = Export(own.drop("file_name"), csv_exports.RECORD_ORDER)
+        load_export(export, warehouse, label, check_keys=True, match_on_title=match_on_title)
+        overlong = stack(overlong_text(warehouse.read(table.name, label), table) for table in DIMENSIONS)
+        warehouse.append(_OVERLONG_TEXT, overlong, label)
+
+    def records_of(entered: DataFrame) -> DataFrame:
+        if not entered.join(files, _FILE_IDENTITY, "left_anti").isEmpty():
+            raise FileNotFoundError("a stopped load cannot be finished without the files that it began with")
+        return lookup(records, files.join(entered, _FILE_IDENTITY, "left_semi"), "file_id", "left_semi")
+
+    labels = warehouse.labels(LOADED_FILES)
+    label = f"files-{len(labels)}"
+    if not labels:
+        warehouse.append(LOADED_FILES, files, label)
+        load(label, records)
+        return read_star(warehouse)
+    if not warehouse.has(_OVERLONG_TEXT, labels[-1]):
+        load(labels[-1], records_of(warehouse.read(LOADED_FILES, labels[-1])))
+    new = files.join(warehouse.read(LOADED_FILES), _FILE_IDENTITY, "left_anti")
+    if not new.isEmpty():
+        load(label, records_of(warehouse.append(LOADED_FILES, new, label)))
     return read_star(warehouse)
 
 
 def read_star(warehouse: Warehouse, tables: tuple[Table, ...] = STAR_TABLES) -> Star:
     """The published tables of a warehouse's star."""
     return snapshot(tables, lambda table: warehouse.read(table.name))
+
+
+def _identify_files(records: DataFrame) -> DataFrame:
+    """Each file that has records, with their ``digest`` and its ``copy_no`` among equal files of its name."""
+    digests = records.groupBy("file_id", "file_name").agg(checksum(records.drop("file_id").columns).alias("digest"))
+    copies = Window.partitionBy("file_name", "digest").orderBy("file_id")
+    return digests.withColumn("copy_no", F.row_number().over(copies))
+
+
+def _next_key(warehouse: Warehouse, table: Table, series: str | None) -> int:
+    """A load continues the keys, so the rows of the latest one hold the greatest."""
+    for label in reversed(warehouse.labels(table.name)):
+        if not (series and label.startswith(series)):
+            break
+        if key := next_key(warehouse.read(table.name, label), table.key, 0):
+            return key
+    return next_key(warehouse.read_or(table.name, None), table.key, 0)

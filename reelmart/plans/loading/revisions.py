@@ -31,10 +31,15 @@ def current_records(records: DataFrame) -> DataFrame:
     return anonymous.unionByName(identified)
 
 
+def matched_winners(records: DataFrame, titles: DataFrame, *columns: str) -> DataFrame:
+    """The last record of each identity, with further ``columns`` and its stored ``show_id``, if any."""
+    winners = _last_records(records, *_REVISABLE, *columns)
+    return materialize(lookup(winners, _last_ids(titles), IDENTITY, match_nulls=True))
+
+
 def title_changes(records: DataFrame, titles: DataFrame) -> DataFrame:
     """The title rows that an export changes or adds, with ``outcome`` updated or inserted."""
-    winners = with_typed_date(_last_records(records, *_REVISABLE))
-    matched = materialize(lookup(winners, _last_ids(titles), IDENTITY, match_nulls=True))
+    matched = with_typed_date(matched_winners(records, titles))
 
     stored = titles.select("show_id", F.struct(*_REVISABLE).alias("stored"))
     updated = stored.join(matched, "show_id").where(~F.struct(*_REVISABLE).eqNullSafe(F.col("stored")))
@@ -78,6 +83,11 @@ def has_identity() -> Column:
     return F.isnotnull("title")
 
 
+def untitled(records: DataFrame) -> DataFrame:
+    """The records that cannot be matched, with that ``reason``."""
+    return records.where(~has_identity()).withColumn("reason", F.lit("no_title"))
+
+
 def _last_records(records: DataFrame, *columns: str) -> DataFrame:
     identified = records.where(has_identity()).select("row_ord", *IDENTITY, *columns)
     return latest_per_key(identified, IDENTITY, ["row_ord"])

@@ -1,2 +1,2 @@
 -- A copy has the sizes of the stored star, wherever it is written.
-SELECT * FROM (${create_star_tables})
+SELECT *, 'loaded' AS outcome FROM (${create_star_tables})

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from reelmart.model import Table
 from reelmart.operators.joins import touched_rows
 from reelmart.sources.folders import Folder
+from reelmart.sources.warehouse import fingerprint
+
+_STARTED, _FINISHED = "_STARTED", "_FINISHED"
 
 
 class SqlDatabase:
@@ -37,12 +40,22 @@ class SqlDatabase:
     def load_once(self, table: Table, batch: DataFrame) -> bool:
         """Append a batch by column name and return true, unless any of its keys is stored.
 
-        Only such a collision skips the batch. Every other error is raised.
+        Only such a collision skips the batch. Every other error is raised. A load leaves a marker when
+        it starts and when it ends, so a batch that was stopped halfway is completed, not skipped.
         """
-        stored = self.read(table)
-        if not stored.isEmpty() and not touched_rows(stored, batch, table.key).isEmpty():
+        stored, loads = self.read(table), self._folder / "_loads" / table.name
+        stopped = set(loads.marked_children(_STARTED)) - set(loads.marked_children(_FINISHED))
+        collides = not stored.isEmpty() and not touched_rows(stored, batch, table.key).isEmpty()
+        if collides and not stopped:
+            return False
+        label = fingerprint(batch)
+        if label in stopped:
+            batch = batch.join(stored, table.key, "left_anti")
+        elif collides:
             return False
+        (loads / label).mark(_STARTED)
         batch.write.saveAsTable(self._qualified(table), format="parquet", mode="append")
+        (loads / label).mark(_FINISHED)
         return True
 
     def _qualified(self, table: Table) -> str:

@@ -8,11 +8,11 @@ restarted job learns what is done. Nothing is ever deleted, and a table has one
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,10 @@ class Warehouse:
         """Whether the table exists or, given a label, whether that write to it was published."""
         return any(label in (None, write.label) for write in self._writes(table))
 
+    def labels(self, table: str) -> list[str]:
+        """The labels of a table's published writes, oldest first."""
+        return [write.label for write in self._writes(table)]
+
     def read(self, table: str, label: str | None = None) -> DataFrame:
         """The table as it is now or, given a label, the rows of that write alone.
 
@@ -181,13 +185,17 @@ class Warehouse:
 
 def fingerprint(rows: DataFrame) -> str:
     """A label that depends only on the given distinct rows, by which a rerun recognises them."""
-    columns = sorted(rows.columns)
-    # Hashing skips nulls, so their places are hashed too.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    size, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
+    size, digest = rows.agg(F.count("*"), F.hex(checksum(rows.columns))).first()
     return f"rows-{size}-{digest or 0}"
 
 
+def checksum(columns: Iterable[str]) -> Column:
+    """An aggregate of distinct rows that depends neither on their order nor on that of the columns."""
+    columns = sorted(columns)
+    # Hashing skips nulls, so their places are hashed too.
+    return F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns)))
+
+
 def _merge_key(write: _Write) -> str | None:
     return write.mode.removeprefix(_MERGE_BY) if write.mode.startswith(_MERGE_BY) else None
 

@@ -1,16 +1,21 @@
 """Publishing the star to the Spark catalog and to a relational database in this process."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelmart.model import FACTS, GENRES, STAR_TABLES, TITLES
+from reelmart.model import ACTORS, FACTS, GENRES, STAR_TABLES, TITLES
+from reelmart.plans.etl.jobs import report_from_database
+from reelmart.plans.labelling.jobs import update_database_labels
 from reelmart.plans.loading import jobs
 from reelmart.plans.loading.publishing import publish_star
 from reelmart.sources.jdbc import Database
 from reelmart.sources.metastore import SqlDatabase
 from reelmart.sources.tables import DataFolder
-from tests.support import bag, frame
+from tests.support import bag, by_key, frame, write_tables
 
 
 @pytest.fixture
@@ -72,3 +77,38 @@ def test_other_databases_get_the_declared_widths(spark):
     # The address is made up; no connection is opened.
     definition = Database(spark, {"url": "jdbc:postgresql://db.example/catalog"}).definition(TITLES)
     assert "rating VARCHAR(10)" in definition and "description TEXT" in definition
+
+
+def test_a_half_committed_batch_is_completed(spark, warehouse, monkeypatch):
+    database, save = SqlDatabase(warehouse.root, "half_committed"), DataFrameWriter.saveAsTable
+    database.create(GENRES)
+    batch = frame(spark, "star_genres", [(key, "Kids") for key in range(4)])
+
+    def save_some_and_stop(_, *arguments, **settings):
+        save(batch.limit(2).write, *arguments, **settings)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "saveAsTable", save_some_and_stop)
+        database.load_once(GENRES, batch)
+    assert [database.load_once(GENRES, batch) for _ in range(2)] == [True, False]
+    assert bag(database.read(GENRES)) == bag(batch)
+
+
+def test_a_published_star_takes_new_labels_and_can_be_reported_on(spark, tmp_path, warehouse, target, database):
+    def folder(name, genders, updates=()):
+        actors = [(key, "Al", "Al", None, gender) for key, gender in enumerate(genders)]
+        return write_tables(tmp_path / name, star_actors=actors, star_facts=[(1, None, 0)], label_updates=updates)
+
+    for name, genders in {"first": ["male", "male", ""], "relabelled": ["female", None, " ", "male"]}.items():
+        jobs.publish_star_to_database(spark, folder(name, genders), target)
+        assert by_key(database.read(ACTORS), "actor_id", "gender") == dict(enumerate(genders))
+
+    day = datetime(2025, 1, 6)
+    updates = [(1, 0, "male", day), (2, 0, None, day), (2, 0, None, day), (3, 1, "x" * 256, day), (4, 4, "male", day)]
+    labelled = update_database_labels(spark, folder("logged", "abcde", updates), target, publish=False)
+    assert bag(labelled.drop("full_name")) == bag([(0, "a", None), (1, "b", "b"), (2, "c", "c"), (3, "d", "d")])
+    assert warehouse.read("rejected_updated_labels").first().reasons == ["too_long_gender"]
+
+    totals = by_key(report_from_database(spark, "no folder", target, copy=False), "measure", "total")
+    assert [totals[name] for name in ("missing_actors", "missing_facts", "first_name", "month")] == [4, 1, 4, None]

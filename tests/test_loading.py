@@ -1,6 +1,6 @@
 """What the loading jobs write, and that stops, restarts and reruns do no harm."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,7 +14,7 @@ from reelmart.plans.quality.constraints import BrokenKeys, require_sound_keys
 from reelmart.sources.csv_exports import HEADER
 from reelmart.sources.tables import DataFolder
 from reelmart.sources.warehouse import Draft, Warehouse, fingerprint
-from tests.support import bag, by_key, frame, largest_task_share, session_settings, write_tables
+from tests.support import bag, by_key, frame, plan_of, session_settings, write_tables
 
 
 def contents(warehouse):
@@ -57,18 +57,25 @@ def test_a_restart_completes_a_stopped_load(spark, export, uninterrupted, target
 
 def test_facts_with_broken_keys_are_not_published(export, warehouse, monkeypatch):
     broken = frame(warehouse.spark, "star_facts", [(1, 0), (1, 0), (None, 0), (2, 12345)])
-    monkeypatch.setattr(Export, "facts", lambda *arguments: broken)
+    monkeypatch.setattr(Export, "facts", lambda *arguments, **settings: broken)
     with pytest.raises(BrokenKeys, match="1 null_ids, 1 repeated_ids, 1 dangling_show_id"):
         load_export(export, warehouse, check_keys=True)
     assert not warehouse.has(FACTS.name)
 
 
-def test_the_facts_of_a_giant_record_are_spread_over_tasks(spark, tmp_path):
-    giant = {"row_ord": 0, "cast_names": ", ".join(["Al"] * 100_000), "listed_in": "Kids, Dramas"}
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        facts = jobs.build_fact_title(spark, write_tables(tmp_path, catalog_titles=[giant]))
-        assert largest_task_share(facts) < 0.25
-    assert tuple(facts.agg(F.count_distinct("id"), F.max("id")).first()) == (200_000, 199_999)
+@pytest.mark.parametrize("lengths", [(100_000, 2, 1), (20_000, 30, 30), (1000, 36, 94), (1, 1500, 1500)])
+def test_the_facts_of_a_giant_record_are_spread_over_tasks(spark, tmp_path, lengths):
+    cells = (", ".join(map(str, range(length))) for length in lengths)
+    giant = {"row_ord": 0, **dict(zip(["cast_names", "listed_in", "country"], cells))}
+    facts = jobs.build_fact_title(spark, write_tables(tmp_path, catalog_titles=[giant]))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert 0 < plan_of(facts).count("catalog_titles.parquet") <= 2
+
+    actors, genres, countries = lengths
+    position = ((F.col("listed_in_id") - 1) * countries + F.col("country_id") - 1) * actors + F.col("actor_id") - 1
+    tasks = facts.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("id") == position))
+    _, sizes, in_place = zip(*tasks.collect())
+    assert sum(sizes) == sum(in_place) == actors * genres * countries > 4 * max(sizes)
 
 
 def test_the_fingerprint_tells_where_a_null_is(spark):
@@ -165,3 +172,117 @@ def test_current_records_are_written_with_all_columns(spark, awkward_dir, wareho
     current, records = warehouse.read("current_records"), DataFolder(spark, awkward_dir).records
     assert bag(current.drop("versions")) < bag(records)
     assert current.agg(F.sum("versions")).first()[0] == records.count()
+
+
+@pytest.fixture
+def land(spark, tmp_path, target):
+    """Put files of one title each into a landing folder, load it, and return the titles of all facts."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def run(titles, **settings):
+        for name, title in titles.items():
+            (folder / name).write_text(f"{','.join(HEADER)}\nMovie,{title}")
+        facts = jobs.load_star_from_files(spark, str(tmp_path), target, str(folder), **settings)
+        return [(row.show_id, row.title) for row in facts.sort("id").collect()]
+
+    return run
+
+
+def test_a_growing_folder_loads_each_file_once(land, warehouse):
+    assert land({"b.csv": "B", "c.csv": "B", "cut.csv": '"'}) == land({}) == [(0, "B"), (1, "B")]
+    assert land({"a.csv": "A"}) == [(0, "B"), (1, "B"), (2, "A")]
+    assert warehouse.read("quarantined_files").count() == 1
+
+
+def test_a_stopped_load_is_finished_before_newer_files(land, monkeypatch):
+    def stop(*arguments, **settings):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Export, "facts", stop)
+        land({"b.csv": "B"})
+    assert land({"a.csv": "A"}) == [(0, "B"), (1, "A")]
+
+
+def test_a_rerun_needs_no_files_of_replaced_writes(land, warehouse, target):
+    land({"a.csv": "A"})
+    replaced = list(Path(target, ACTORS.name).rglob("*.parquet"))
+    warehouse.replace(ACTORS.name, warehouse.read(ACTORS.name))
+    for file in replaced:
+        file.unlink()
+    assert land({}) == [(0, "A")]
+
+
+def test_files_can_be_loaded_as_the_old_loader_did(land):
+    titles = {"a.csv": "Eta", "b.csv": "NA", "c.csv": "Eta"}
+    assert land(titles, null_tokens=["NA"], match_on_title=True) == [(2, "Eta"), (None, None), (2, "Eta")]
+
+
+def test_copying_skips_colliding_tables_and_appends_others(spark, tmp_path, target):
+    def copy(name, *keys):
+        data = write_tables(tmp_path / name, star_actors=[(key,) for key in keys])
+        return jobs.copy_star(spark, data, target).where("table_name = 'dim_actor'").first()[1:]
+
+    assert copy("first", 1, 2) == (2, 1, 2, "loaded")
+    assert copy("first", 1, 2) == copy("overlapping", 2, 3) == (2, 1, 2, "skipped")
+    assert copy("new", 7) == (3, 1, 7, "loaded")
+
+
+def test_a_refresh_replaces_revised_facts_even_after_a_stop(spark, tmp_path, warehouse, target, monkeypatch):
+    data = write_tables(
+        tmp_path,
+        star_titles=[(1, "Eta"), (2, "Eta")],
+        star_actors=[(5, "Al", "Al", "", "male")],
+        star_facts=[(0, 1, 5), (1, 2, 5), (2, 8, 6), (3, None, 5)],
+        catalog_titles=[
+            {"row_ord": 1, "title": "Eta", "cast_names": "Outdated"},
+            {"row_ord": 2, "title": "Theta", "listed_in": "Kids, Kids"},
+            {"row_ord": 3, "title": "Eta", "cast_names": "Bea Ek, Al", "date_added": "May 2, 2021"},
+            {"row_ord": 4, "cast_names": "Untitled"},
+        ],
+    )
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Export, "facts", stop)
+        jobs.refresh_star_from_export(spark, data, target)
+    kept = [(1, "Al", None, None), (8, None, None, None), (None, "Al", None, None)]
+    fresh = [(2, "Bea Ek", None, None), (2, "Al", None, None), *[(9, None, "Kids", None)] * 2]
+    for _ in range(2):
+        assert bag(jobs.refresh_star_from_export(spark, data, target)) == bag(kept + fresh)
+    star = read_star(warehouse)
+    assert bag(star[TITLES].select("show_id", "date_added")) == bag([(1, None), (2, date(2021, 5, 2)), (9, None)])
+    actors = [(5, "Al", "Al", "", "male"), (7, "", "", "", None), (8, "Bea Ek", "Bea", "Ek", None)]
+    assert bag(star[ACTORS]) == bag(actors)
+    assert len(bag(star[FACTS].select("id"))) == 7 and warehouse.read("untitled_records").count() == 1
+
+
+def test_the_old_loader_differs_where_text_is_missing_or_titles_repeat(spark, tmp_path):
+    records = [
+        {"row_ord": 10, "title": "Eta", "cast_names": "Al, Bea"},
+        {"row_ord": 20, "title": "NA", "country": "", "source_id": "NA"},
+        {"row_ord": 30, "title": "Eta"},
+        {"row_ord": 40, "title": "Theta", "cast_names": "NA, None", "rating": "na"},
+    ]
+    differing = jobs.reconcile_legacy_load(spark, write_tables(tmp_path, catalog_titles=records))
+    assert bag(differing) == bag([(0, "Eta", 0, 2, 0), (1, "NA", 2, 1, 0), (2, "Eta", 0, 1, 3)])
+
+
+def test_a_late_record_takes_its_place_in_the_history(spark, tmp_path):
+    monday, tuesday = datetime(2025, 1, 6), datetime(2025, 1, 7)
+    sent = [("s", "R", "A", monday), ("s", "G", None, tuesday), ("s", "R", None, tuesday), ("s", "R", "A", None)]
+    records = [
+        dict(zip(["row_ord", "source_id", "rating", "title", "exported_at"], (at, *cells)))
+        for at, cells in enumerate([*sent, *[(None, "R", "A", monday)] * 2])
+    ]
+    assert bag(jobs.build_title_history(spark, write_tables(tmp_path, catalog_titles=records))) == bag(
+        [
+            (3, "s", 1, None, tuesday, False, None),
+            (1, "s", 2, tuesday, tuesday, False, "title,rating"),
+            (2, "s", 3, tuesday, None, True, "rating"),
+            *((at, None, 1, monday, None, True, None) for at in (4, 5)),
+        ]
+    )
