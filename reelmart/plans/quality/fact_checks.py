@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from reelmart.model import DIMENSIONS, FACTS, FOREIGN_KEYS, LIST_DIMENSIONS, Star
 from reelmart.operators.groups import stack
-from reelmart.operators.joins import lookup
-from reelmart.plans.quality.constraints import with_dangling_keys
+from reelmart.operators.joins import flag_matches, lookup
+from reelmart.plans.quality.constraints import dangling_keys
+from reelmart.sources.scratch import materialize
 
 
-def faulty_facts(star: Star) -> DataFrame:
-    """The facts that are unfit for reports, with the first ``verdict`` that applies.
+def fact_verdicts(star: Star) -> DataFrame:
+    """Every fact with the first ``verdict`` that applies: ``no_title``, ``orphan``, ``repeat`` or ``clean``.
 
-    That is ``no_title``, ``orphan`` or ``repeat``. A repeat names the first fact with the same
-    four keys as ``kept_id``.
+    A repeat names the first fact with the same four keys as ``kept_id``. Facts are joined only to the
+    keys that dangle, which are written first so that Spark can broadcast them if they are few.
     """
     repeated = (
         star[FACTS]
@@ -23,17 +24,20 @@ def faulty_facts(star: Star) -> DataFrame:
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    facts = with_dangling_keys(star[FACTS], star, "dangling")
+    facts, dangling = star[FACTS], materialize(dangling_keys(star[FACTS], star))
+    for key in FOREIGN_KEYS:
+        absent = dangling.where(F.col("foreign_key") == key).select(F.col("member_id").alias(key))
+        facts = flag_matches(facts, absent, key, f"dangling_{key}")
     verdict = (
-        F.when(F.isnull("show_id") | F.array_contains("dangling", "dangling_show_id"), "no_title")
-        .when(F.size("dangling") > 0, "orphan")
+        F.when(F.isnull("show_id") | F.col("dangling_show_id"), "no_title")
+        .when(F.greatest(*(f"dangling_{key}" for key in FOREIGN_KEYS)), "orphan")
         .when(F.col("first_id") < F.col("id"), "repeat")
+        .otherwise("clean")
     )
     kept_id = F.when(F.col("verdict") == "repeat", F.col("first_id"))
     return (
         lookup(facts, repeated, FOREIGN_KEYS, match_nulls=True)
         .withColumn("verdict", verdict)
-        .where(F.isnotnull("verdict"))
         .select(*FACTS.columns, "verdict", kept_id.alias("kept_id"))
     )
 

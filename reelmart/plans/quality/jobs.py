@@ -9,6 +9,7 @@ from reelmart.operators.groups import stack
 from reelmart.operators.joins import lookup
 from reelmart.plans.quality import audits, cleaning, constraints, fact_checks, profile
 from reelmart.sources import csv_exports
+from reelmart.sources.scratch import ScratchTable
 from reelmart.sources.tables import DataFolder
 from reelmart.sources.warehouse import Warehouse
 
@@ -143,8 +144,13 @@ def missing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_clean_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the facts into a clean table and a quarantine, and return each fact's verdict."""
     star, warehouse = DataFolder(spark, data_dir).star, Warehouse(spark, target)
-    faulty = warehouse.replace("quarantined_facts", fact_checks.faulty_facts(star))
-    clean = warehouse.replace("clean_facts", star[FACTS].join(faulty, "id", "left_anti"))
+    with ScratchTable(fact_checks.fact_verdicts(star)) as verdicts:
+        is_clean = F.col("verdict") == "clean"
+        tables = {
+            "quarantined_facts": verdicts.rows.where(~is_clean),
+            "clean_facts": verdicts.rows.where(is_clean).select(*FACTS.columns),
+        }
+        faulty, clean = warehouse.replace_all(tables).values()
     return faulty.select("id", "verdict", "kept_id").unionByName(
         clean.select("id", F.lit("clean").alias("verdict")), allowMissingColumns=True
     )

@@ -2,12 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import release_gap
 from reelmart.functions.text import first_name
+from reelmart.model import FACTS
 from reelmart.operators.lists import explode_list
+from reelmart.sources.warehouse import Warehouse, checksum
+
+ACTOR_SKETCHES = "actor_sketches"
 
 # 2^12 registers take at most 4 KB per sketch and give a standard error of about 1.6%.
 _SKETCH_BITS = 12
@@ -16,13 +20,24 @@ _PERCENTILES = (50, 90, 99)
 _MERGE_GROUPS = 256
 
 
-def actor_sketches(facts: DataFrame) -> DataFrame:
-    """Per genre and country: a HyperLogLog sketch of its actors, and its exact ``fact_rows``."""
-    return (
-        facts.dropna(subset=["actor_id", "listed_in_id", "country_id"])
-        .groupBy("listed_in_id", "country_id")
-        .agg(F.hll_sketch_agg("actor_id", _SKETCH_BITS).alias("sketch"), F.count("*").alias("fact_rows"))
+def sketch_new_facts(facts: DataFrame, warehouse: Warehouse, source: str) -> DataFrame:
+    """Sketch the facts whose ``id`` is beyond all that were sketched from ``source``, and return all sketches.
+
+    Per genre and country, a load keeps a HyperLogLog sketch of the actors and the exact ``fact_rows``. A
+    sketch cannot forget, so an error is raised if the facts of an earlier load come again, but changed.
+    """
+    facts = facts.dropna(subset=["actor_id", "listed_in_id", "country_id"])
+    summary = [F.count("*").alias("fact_rows"), checksum(FACTS.columns).alias("checksum")]
+    if loads := _sketched_loads(warehouse, source):
+        seen = facts.where(F.col("id") <= max(loads)).groupBy(_first_not_below(list(loads))).agg(*summary)
+        if any(loads[last_id] != (rows, digest) for last_id, rows, digest in seen.collect()):
+            raise ValueError(f"facts sketched as {source!r} have changed: name another load or use a new target")
+        facts = facts.where(F.col("id") > max(loads))
+    sketches = facts.groupBy("listed_in_id", "country_id").agg(
+        F.hll_sketch_agg("actor_id", _SKETCH_BITS).alias("sketch"), *summary, F.max("id").alias("last_id")
     )
+    warehouse.append(ACTOR_SKETCHES, sketches.withColumns({"source": F.lit(source), "load_no": F.lit(len(loads))}))
+    return warehouse.read(ACTOR_SKETCHES)
 
 
 def estimate_actors(sketches: DataFrame) -> DataFrame:
@@ -85,3 +100,16 @@ def frequent_first_names(records: DataFrame, share: float = 0.002) -> DataFrame:
         .where(F.col("count") >= 0.75 * share * F.col("entries"))
         .select(F.col("item").alias("first_name"), F.col("count").alias("credits"))
     )
+
+
+def _sketched_loads(warehouse: Warehouse, source: str) -> dict[int, tuple[int, int]]:
+    """The number and checksum of the facts of each earlier load, by its greatest id."""
+    if not warehouse.has(ACTOR_SKETCHES):
+        return {}
+    loads = warehouse.read(ACTOR_SKETCHES).where(F.col("source") == source).groupBy("load_no")
+    totals = loads.agg(F.max("last_id"), F.sum("fact_rows"), F.bit_xor("checksum"))
+    return {last_id: (rows, digest) for _, last_id, rows, digest in totals.collect()}
+
+
+def _first_not_below(last_ids: list[int]) -> Column:
+    return F.array_min(F.filter(F.lit(last_ids), lambda last_id: last_id >= F.col("id")))

@@ -136,12 +136,11 @@ def approx_distinct_actors(
 ) -> DataFrame:
     """Estimate the different actors per genre and country, over all loads sketched so far.
 
-    The facts are sketched into the target once under the name ``load``. Running the job on later
-    facts under another name extends the estimates without reading the earlier facts again.
+    Only facts with higher ids than those already in the target are sketched, so the table may grow
+    between runs or hold just the new facts. Facts that are numbered on their own need another ``load``.
     """
-    warehouse = Warehouse(spark, target)
-    warehouse.append("actor_sketches", estimates.actor_sketches(DataFolder(spark, data_dir).facts), load)
-    return estimates.estimate_actors(warehouse.read("actor_sketches"))
+    sketches = estimates.sketch_new_facts(DataFolder(spark, data_dir).facts, Warehouse(spark, target), load)
+    return estimates.estimate_actors(sketches)
 
 
 def approx_release_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,14 @@ def test_frequent_names_survive_a_flood_of_rare_ones(spark, tmp_path):
     credits = by_key(found, "first_name", "credits")
     assert {"Alex", "Bea"} <= credits.keys() <= {"Alex", "Bea", "bea"}
     assert all(abs(credits[name] - counts[name]) <= 50 for name in credits)
+
+
+def test_a_growing_table_is_sketched_once_and_a_changed_one_is_refused(spark, tmp_path, target):
+    def load(name, ids):
+        data = write_tables(tmp_path / name, star_facts=[(key, 1, key, 1, 1) for key in ids])
+        return jobs.approx_distinct_actors(spark, data, target).first()[2:]
+
+    assert load("first", range(6)) == load("first", range(6)) == (6, 6)
+    assert load("grown", range(12)) == load("latest again", range(6, 12)) == (12, 12)
+    with pytest.raises(ValueError, match="have changed"):
+        load("changed", range(1, 20))

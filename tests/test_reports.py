@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from reelmart.plans.reports import growth, jobs, names, timing
+from reelmart.plans.reports import costars, growth, jobs, names, timing
+from reelmart.sources.tables import DataFolder
 from tests.support import bag, by_key, frame, plan_of, session_settings, write_tables
 
 
@@ -49,4 +50,11 @@ def test_the_monthly_series_fills_gaps_for_both_types(spark):
 def test_filters_reach_the_scan(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(title_type,Movie)" in plan_of(jobs.longest_release_gap(spark, sample_dir))
-        assert "In(actor_id, [" in plan_of(jobs.repeat_costars(spark, sample_dir))
+        data = DataFolder(spark, sample_dir)
+        anchors = data.actors.where(costars.CostarQuestion().is_anchor())
+        assert "In(actor_id, [" in plan_of(costars.titles_of(data.facts, anchors))
+
+
+def test_only_the_facts_of_the_anchors_titles_are_shuffled(spark, sample_dir):
+    steps = plan_of(jobs.repeat_costars(spark, sample_dir))
+    assert "Exchange hashpartitioning" not in steps[steps.index("LeftSemi") :]
