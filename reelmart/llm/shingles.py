@@ -13,19 +13,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.ragged import bounds_of, owners, run_bounds
+from reelmart.llm.ragged import bounds_of, owners, ranges, row_sums, run_bounds
 from reelmart.llm.tasks import Columns, blocks, lists, per_group, per_task
 from reelmart.llm.text import GRAM_MULTIPLIER, spaced_words
 from reelmart.session import shuffle_partitions
 
 # The text whose shingles fill one bucket, which a task sorts in memory.
-_BUCKET_TEXT_BYTES = 12 << 20
-# A row is either a document with its size and the shingles that it shares within its block, or a packet
-# of a block's other shingles for one bucket: ``runs[i]`` successive ones belong to ``holders[i]``.
-_PARCELS = (
-    "bucket long, doc_id long, size long, shared array<long>, "
-    "lone array<long>, holders array<long>, runs array<int>, repeated array<long>"
-)
+_BUCKET_TEXT_BYTES = 8 << 20
+# Shingles travel in packets, in which ``runs[i]`` successive ones belong to the document ``holders[i]``.
+_PACKET = "bucket long, holders array<long>, runs array<int>, shingles array<long>"
+# A block sends each bucket its lone shingles and, once each, those that are ``repeated`` within the block.
+# A packet with ``sizes`` lists documents instead, with the shingles that are known to be shared.
+_REPORT = f"{_PACKET}, sizes array<int>, repeated array<long>"
 
 
 def shared_shingles(docs: DataFrame, width: int) -> DataFrame:
@@ -36,11 +35,9 @@ def shared_shingles(docs: DataFrame, width: int) -> DataFrame:
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), -(-text_bytes // _BUCKET_TEXT_BYTES))
-    parcels = per_task(partial(_parcels, width, buckets), _PARCELS, docs.select("doc_id", "text"))
-    parts = per_group(_shared_parts, "doc_id long, size long, shared array<long>", parcels, "bucket")
-    return parts.groupBy("doc_id").agg(
-        F.max("size").alias("size"), F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared")
-    )
+    reports = per_task(partial(_report_blocks, width, buckets), _REPORT, docs.select("doc_id", "text"))
+    answers = per_group(partial(_answer_holders, buckets), f"{_PACKET}, sizes array<int>", reports, "bucket")
+    return per_group(_assemble_sets, "doc_id long, size long, shared array<long>", answers, "bucket")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,50 +60,64 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new].view(np.int64), text_of[is_new]
 
 
-def _parcels(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _report_blocks(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for docs in (batch[block] for batch in batches for block in blocks(batch["text"])):
         doc_ids = docs["doc_id"].to_numpy().astype(np.int64)
         shingles, texts = shingle_sets(docs["text"], width)
         copies = np.diff(run_bounds(shingles))
         is_lone = np.repeat(copies == 1, copies)
+
+        runs, sizes = (np.bincount(some, minlength=len(docs)) for some in (texts[~is_lone], texts))
+        shared = shingles[~is_lone][np.argsort(texts[~is_lone])]
+        packets = _packets(_home(doc_ids, buckets), doc_ids, runs, shared, sizes)
+        yield *packets, pa.nulls(len(packets[0]))
+
+        keys = _bucket(shingles[is_lone], buckets) * len(docs) + texts[is_lone]
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        targets, holders = np.divmod(keys[order[bounds[:-1]]], len(docs))
+        packets = _packets(targets, doc_ids[holders], np.diff(bounds), shingles[is_lone][order])
+        yield *packets, *[pa.nulls(len(packets[0]))] * 2
+
         repeated = shingles[bounds_of(copies)[:-1][copies > 1]]
+        targets = _bucket(repeated, buckets)
+        bounds = run_bounds(targets)
+        yield targets[bounds[:-1]], *[pa.nulls(len(bounds) - 1)] * 4, lists(repeated, bounds)
 
-        sizes = np.bincount(texts, minlength=len(docs))
-        shared = _grouped(shingles[~is_lone], texts[~is_lone], len(docs))
-        homes = _bucket(doc_ids.view(np.uint64) * GRAM_MULTIPLIER, buckets)
-        yield homes, doc_ids, sizes, shared, *[pa.nulls(len(docs))] * 4
 
-        used = _bucket(shingles, buckets)
-        used = used[run_bounds(used)[:-1]]
-        lone = _packets(shingles[is_lone], texts[is_lone], doc_ids, used, buckets)
-        known = lists(repeated, np.append(np.searchsorted(_bucket(repeated, buckets), used), len(repeated)))
-        yield used, *[pa.nulls(len(used))] * 3, *lone, known
+def _answer_holders(buckets: int, reports: pa.Table) -> Columns:
+    """Send each lone shingle that another block has too to its holder, and pass the documents on."""
+    lists_documents = reports["sizes"].is_valid()
+    holders, runs, lone, repeated = _flattened(reports.filter(pc.invert(lists_documents)), "repeated")
+    reported = np.sort(np.concatenate([lone, repeated]))
+    is_shared = np.asarray(pc.is_in(lone, pa.array(reported[1:][reported[1:] == reported[:-1]])))
+    found = row_sums(is_shared.astype(np.int32), bounds_of(runs))
+    answers = holders[found > 0], found[found > 0], lone[is_shared], np.zeros(np.count_nonzero(found), np.int32)
+    holders, *rest = map(np.concatenate, zip(answers, _flattened(reports.filter(lists_documents), "sizes")))
+    return _packets(_home(holders, buckets), holders, *rest)
+
+
+def _assemble_sets(answers: pa.Table) -> Columns:
+    holders, runs, shingles, sizes = _flattened(answers, "sizes")
+    doc_ids, rows = np.unique(holders, return_inverse=True)
+    order = np.lexsort([shingles, np.repeat(rows, runs)])
+    sizes, counts = (np.bincount(rows, values).astype(np.int64) for values in (sizes, runs))
+    return doc_ids, sizes, lists(shingles[order], bounds_of(counts))
 
 
 def _packets(
-    shingles: np.ndarray, texts: np.ndarray, doc_ids: np.ndarray, used: np.ndarray, buckets: int
+    targets: np.ndarray, holders: np.ndarray, runs: np.ndarray, shingles: np.ndarray, *per_run: np.ndarray
 ) -> Columns:
-    """The columns ``lone``, ``holders`` and ``runs``, with a row for each used bucket."""
-    keys = _bucket(shingles, buckets) * len(doc_ids) + texts
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
-    run_buckets, run_texts = np.divmod(keys[order[runs[:-1]]], len(doc_ids))
-    runs_of = np.append(np.searchsorted(run_buckets, used), len(run_buckets))
-    return lists(shingles[order], runs[runs_of]), lists(doc_ids[run_texts], runs_of), lists(np.diff(runs), runs_of)
-
-
-def _shared_parts(bucket: pa.Table) -> Columns:
-    """Pass the bucket's documents on, and add a row for each holder of shingles that another block has too."""
-    lone, holders, runs, repeated = (
-        pc.list_flatten(bucket[name]).to_numpy() for name in ("lone", "holders", "runs", "repeated")
-    )
-    reported = np.sort(np.concatenate([lone, repeated]))
-    twice = reported[1:][reported[1:] == reported[:-1]]
-    found = pc.indices_nonzero(pc.is_in(lone, pa.array(twice))).to_numpy().astype(np.intp)
-    doc_ids, holder = np.unique(holders[np.searchsorted(np.cumsum(runs), found, "right")], return_inverse=True)
-    docs = bucket.select(["doc_id", "size", "shared"]).drop_null()
-    added = pa.array(doc_ids), pa.nulls(len(doc_ids)), _grouped(lone[found], holder, len(doc_ids))
-    return [pa.concat_arrays([*old.chunks, new.cast(old.type)]) for old, new in zip(docs.columns, added)]
+    """Gather runs of shingles into one packet per target."""
+    order = np.argsort(targets, kind="stable")
+    runs_of = run_bounds(targets[order])
+    moved = lists(shingles[ranges(bounds_of(runs)[order], runs[order])], bounds_of(runs[order])[runs_of])
+    holders, runs, *others = (lists(values[order], runs_of) for values in (holders, runs, *per_run))
+    return targets[order[runs_of[:-1]]], holders, runs, moved, *others
+
+
+def _flattened(packets: pa.Table, extra: str) -> list[np.ndarray]:
+    return [pc.list_flatten(packets[name]).to_numpy() for name in ("holders", "runs", "shingles", extra)]
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -114,5 +125,5 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes.view(np.uint64) >> 32) * buckets >> 32).astype(np.int64)
 
 
-def _grouped(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
-    return lists(values[np.argsort(rows, kind="stable")], bounds_of(np.bincount(rows, minlength=n_rows)))
+def _home(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return _bucket(doc_ids.view(np.uint64) * GRAM_MULTIPLIER, buckets)
