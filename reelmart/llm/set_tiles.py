@@ -30,7 +30,8 @@ def check_tile(threshold: Fraction, tile: pa.Table) -> Columns:
     shared = _overlaps(shingles.value_parent_indices().to_numpy(), shingles.flatten(), left, right)
     either = sizes[left, None] + sizes[right] - shared
     rows, columns = np.nonzero(pairs & (shared * threshold.denominator >= either * threshold.numerator))
-    ends, others = np.concatenate([left[rows], right[columns]]), np.concatenate([right[columns], left[rows]])
+    one_way = left.astype(np.int32)[rows], right.astype(np.int32)[columns]
+    ends, others = np.concatenate(one_way), np.concatenate(one_way[::-1])
     links = np.bincount(ends, weights[others], len(nodes)).astype(np.int64)
     linked = np.flatnonzero(links)
     return nodes[linked], _least_reachable(nodes, ends, others)[linked], links[linked]

@@ -28,6 +28,7 @@ BLOCK_BYTES = 2 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -44,7 +45,7 @@ def per_block(work: Callable[..., Columns], schema: str, *columns: Column | str)
 
     ``work`` takes an array per column. The first column's size decides where blocks end.
     """
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     fields = StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
@@ -61,14 +62,14 @@ def per_task(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str, rows: DataFrame
 ) -> DataFrame:
     """The rows that ``work`` makes of each partition's batches."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow) for columns in work(batches)), schema)
 
 
 def per_group(work: Callable[[pa.Table], Columns], schema: str, rows: DataFrame, *keys: str) -> DataFrame:
     """The rows that ``work`` makes of each group. The caller must have bounded the groups."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(_batch(work(group), arrow)), schema)
 
@@ -127,6 +128,13 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for these tasks. Unless it says otherwise, batches arrive at the size of a block."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted as an archive."""
     root = Path(reelmart.__file__).parent
