@@ -1,5 +1,7 @@
 """Building blocks for iterating over a graph that is stored as a table of links."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +17,16 @@ class Links:
     """Links from ``source`` to ``target``, shuffled once so that no later step has to move them.
 
     A hub, which is a source with more than half a task's fair share of the ``size`` links, is salted
-    over all tasks. There are therefore fewer than two hubs per task. ``links`` should be a written
-    table, from which the cached partitions of a lost executor are rebuilt.
+    into shards of that size. All hubs together have fewer than four shards per task.
+    ``links`` should be a written table, from which the cached partitions of a lost executor are rebuilt.
     """
 
     def __init__(self, links: DataFrame, source: str, target: str, size: int) -> None:
         tasks = min(shuffle_partitions(links.sparkSession), 2 + size // _LEAST_LINKS_PER_TASK)
-        degrees = links.groupBy(source).count()
-        hubs = [row[source] for row in degrees.where(F.col("count") > size / tasks / 2).collect()]
-        self._shards = F.when(F.col(source).isin(hubs), tasks).otherwise(1)
+        shard_size = size / tasks / 2
+        hubs = dict(links.groupBy(source).count().where(F.col("count") > shard_size).collect())
+        shards = [math.ceil(degree / shard_size) for degree in hubs.values()]
+        self._shards = F.coalesce(F.map_from_arrays(F.lit(list(hubs)), F.lit(shards))[F.col(source)], F.lit(1))
         self._keys = [source, "_shard"] if hubs else [source]
         if hubs:
             links = links.withColumn("_shard", F.pmod(F.hash(target), self._shards))

@@ -117,3 +117,23 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 256
 
     joined = spread(left, "_left", "_right").join(spread(right, "_right", "_left"), tile)
     return joined.drop("_left_part", "_right_part")
+
+
+def tiled_pairs(rows: DataFrame, key: str, member: str, tile_rows: int = 256) -> DataFrame:
+    """Each pair of the distinct members of a key once, as ``low`` and ``high``.
+
+    This is :func:`tiled_join` of a table with itself, but forms only one triangle of the tiles.
+    """
+    large_keys = rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("_parts")).where("_parts > 1")
+    part = F.pmod(F.xxhash64(member), "_parts")
+    dealt = lookup(rows, large_keys, key).fillna({"_parts": 1}).withColumn("_part", part)
+    tile = [key, "_first", "_second"]
+
+    def spread(side: str, own: str, other: str, other_parts: Column) -> DataFrame:
+        tiled = dealt.select(key, member, "_part", F.explode(other_parts)).toDF(key, side, own, other)
+        return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile).hint("merge")
+
+    left = spread("_left", "_first", "_second", F.sequence("_part", F.col("_parts") - 1))
+    right = spread("_right", "_second", "_first", F.sequence(F.lit(0), "_part"))
+    pairs = left.join(right, tile).where((F.col("_first") < F.col("_second")) | (F.col("_left") < F.col("_right")))
+    return pairs.select(key, F.least("_left", "_right").alias("low"), F.greatest("_left", "_right").alias("high"))

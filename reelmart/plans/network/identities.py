@@ -17,8 +17,8 @@ from reelmart.plans.network.troupes import title_troupes, troupe_labels
 from reelmart.plans.quality.cleaning import labels_conflict
 from reelmart.sources.scratch import ScratchTable, materialize
 
-# In a shorter name, one changed letter more likely makes another name than a typo.
-_SHORTEST_WITH_TYPO = 8
+# In a name this short, one changed letter often makes another name. It takes more titles to call it a typo.
+_SHORT_NAME, _TITLES_FOR_SHORT_NAME = 7, 3
 # Titles this many years apart always share an era, and those twice as far apart never do.
 _ERA_YEARS = 15
 
@@ -58,10 +58,9 @@ def _signatures(named: DataFrame) -> DataFrame:
     Two names share one if a letter was dropped, added, changed or swapped with its neighbour.
     """
     name, gap = F.col("name_key"), F.col("gap")
-    first_gap = F.when(F.length(name) >= _SHORTEST_WITH_TYPO, 0).otherwise(F.length(name))
     without_letter = F.concat(F.left(name, gap), F.substr(name, gap + 2))
     return (
-        named.withColumn("gap", F.explode(F.sequence(first_gap, F.length(name))))
+        named.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name))))
         # Dropping either letter of a doubled pair gives the same text.
         .where((gap == 0) | (name.substr(gap, F.lit(1)) != name.substr(gap + 1, F.lit(1))))
         .select("actor_id", F.xxhash64(without_letter).alias("signature"))
@@ -69,22 +68,24 @@ def _signatures(named: DataFrame) -> DataFrame:
 
 
 def _circles(credits: DataFrame, troupes: DataFrame, titles: DataFrame) -> DataFrame:
-    """The troupes that each actor worked with, and in which eras. An unknown year is an era too."""
+    """Each actor's ``titles`` with each troupe in each era. An unknown year is an era too."""
     dated = lookup(credits, troupes.join(titles, "show_id", "left"), "show_id")
     period = F.floor(F.col("release_year") / _ERA_YEARS)
-    eras = F.explode(F.array(period, period + 1))
-    return dated.select("actor_id", "troupe", eras.alias("era")).distinct()
+    eras = F.explode(F.array_distinct(F.array(period, period + 1)))
+    return dated.withColumn("era", eras).groupBy("actor_id", "troupe", "era").agg(F.count("*").alias("titles"))
 
 
 def _shared_circles(suspects: DataFrame, circles: DataFrame) -> DataFrame:
-    """A clue for each signature in each circle, unless it looks like a brother and a sister."""
+    """A clue for each signature in each circle, unless it looks like siblings or like two short names."""
     clues = lookup(suspects, circles, "actor_id", "inner").withColumn(
         "clue", F.array("signature", "troupe", "era")
     )
     given_name = first_name("name_key")
     are_relatives = (F.min(given_name) != F.max(given_name)) & labels_conflict()
-    shared = repeated_rows(clues, ["clue"], are_relatives.alias("are_relatives"))
-    return shared.where(~F.col("are_relatives")).select("actor_id", "clue")
+    is_short_typo = (F.min("name_key") != F.max("name_key")) & (F.max(F.length("name_key")) <= _SHORT_NAME)
+    is_doubtful = are_relatives | (is_short_typo & (F.sum("titles") < _TITLES_FOR_SHORT_NAME))
+    shared = repeated_rows(clues, ["clue"], is_doubtful.alias("is_doubtful"))
+    return shared.where(~F.col("is_doubtful")).select("actor_id", "clue")
 
 
 def _uncredited_spellings(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.model import FEMALE
 from reelmart.operators.groups import distinct_links, top_per_group, with_group_totals
-from reelmart.operators.joins import lookup, tiled_join
+from reelmart.operators.joins import flag_matches, lookup, tiled_join, tiled_pairs
 from reelmart.sources.scratch import materialize
 
 
@@ -19,24 +19,10 @@ def repeat_partners(credits: DataFrame) -> DataFrame:
     out of the pairing, which empties the large casts, and is looked up afterwards for the pairs
     found. Only the smaller of a pair's two largest titles can be a shared one.
     """
-    credits = materialize(with_group_totals(credits, ["show_id"], F.count("*").alias("cast_size")))
-    careers = with_group_totals(
-        credits,
-        ["actor_id"],
-        F.count("*").alias("titles"),
-        F.max(F.struct("cast_size", "show_id")).alias("largest"),
-    )
-    pairable = materialize(
-        careers.where(F.col("show_id") != F.col("largest.show_id")).select(
-            "show_id", F.struct("largest", "actor_id", "titles").alias("actor")
-        )
-    )
-
+    credits, pairable = _without_largest_titles(credits)
     # Actors compare by their largest title first, so the title still to check is that of ``low``.
-    low, high = (pairable.withColumnRenamed("actor", side) for side in ("low", "high"))
     candidates = (
-        tiled_join(low, high, "show_id")
-        .where(F.col("low") < F.col("high"))
+        tiled_pairs(pairable, "show_id", "actor")
         .groupBy(
             F.col("low.actor_id").alias("partner_id"),
             F.col("low.largest.show_id").alias("show_id"),
@@ -61,17 +47,26 @@ def repeat_partners(credits: DataFrame) -> DataFrame:
 def favourite_costars(
     credits: DataFrame, actors: DataFrame, gender: str = FEMALE, k: int = 3
 ) -> DataFrame:
-    """Each credited actor's ``k`` most frequent repeat partners among those labelled ``gender``."""
-    both_ways = F.array(
-        F.struct(F.col("actor_a").alias("actor_id"), F.col("actor_b").alias("costar_id")),
-        F.struct(F.col("actor_b").alias("actor_id"), F.col("actor_a").alias("costar_id")),
-    )
-    partners = repeat_partners(credits).select(F.inline(both_ways), "shared_titles")
-    costars = actors.where(F.col("gender") == gender).select(
-        F.col("actor_id").alias("costar_id"), F.col("full_name").alias("costar_name")
-    )
-    named = lookup(partners, costars, "costar_id", "inner")
-    top = top_per_group(named, ["actor_id"], [F.desc("shared_titles"), F.asc("costar_id")], k)
+    """Each credited actor's ``k`` most frequent repeat partners among those labelled ``gender``.
+
+    Actors with the same titles have the same partners, so one of them stands in for all. Of such a
+    group, only the ``k + 1`` lowest labelled ids can be anybody's favourites. A huge cast that recurs
+    therefore costs as much as its result, not as its pairs.
+    """
+    labelled = actors.where(F.col("gender") == gender).select("actor_id", "full_name")
+    credits = materialize(_credits_with_company(credits, labelled))
+    title_set = [F.bit_xor(F.xxhash64(F.lit(seed), "show_id")) for seed in range(2)]
+    careers = credits.groupBy("actor_id").agg(F.array(F.count("*"), *title_set).alias("career")).where("career[0] > 1")
+    peers = materialize(with_group_totals(careers, ["career"], F.min("actor_id").alias("stand_in")).drop("career"))
+    offered = materialize(top_per_group(peers.join(labelled, "actor_id"), ["stand_in"], [F.asc("actor_id")], k + 1))
+    costars = offered.select("stand_in", "actor_id", "full_name").toDF("partner", "costar_id", "costar_name")
+
+    stand_ins = peers.where(F.col("actor_id") == F.col("stand_in"))
+    shared = _shared_titles(lookup(credits, stand_ins, "actor_id", "left_semi"), costars.select("partner"))
+    ranking = [F.desc("shared_titles"), F.asc("costar_id")]
+    best = top_per_group(lookup(shared, costars, "partner", "inner"), ["stand_in"], ranking, k + 1).drop("place")
+    others = lookup(peers, best, "stand_in", "inner").where(F.col("actor_id") != F.col("costar_id"))
+    top = top_per_group(others, ["actor_id"], ranking, k)
     return top.select("actor_id", "place", "costar_id", "costar_name", "shared_titles")
 
 
@@ -85,11 +80,9 @@ def coproductions(facts: DataFrame, countries: DataFrame) -> DataFrame:
     links = materialize(links)
     totals = links.groupBy("country_id").agg(F.count("*").alias("titles")).join(countries, "country_id")
 
-    a, b = (links.withColumnRenamed("country_id", f"country_{side}") for side in "ab")
     pairs = (
-        tiled_join(a, b, "show_id")
-        .where(F.col("country_a") < F.col("country_b"))
-        .groupBy("country_a", "country_b")
+        tiled_pairs(links, "show_id", "country_id")
+        .groupBy(F.col("low").alias("country_a"), F.col("high").alias("country_b"))
         .agg(F.count("*").alias("shared_titles"))
     )
     for side in "ab":
@@ -99,3 +92,43 @@ def coproductions(facts: DataFrame, countries: DataFrame) -> DataFrame:
     return pairs.select(
         "country_a", "country_b", "name_a", "name_b", "shared_titles", "share_of_a", "share_of_b"
     )
+
+
+def _without_largest_titles(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All credits with their ``cast_size``, and those but each ``actor``'s ``largest`` title."""
+    credits = materialize(with_group_totals(credits, ["show_id"], F.count("*").alias("cast_size")))
+    careers = with_group_totals(
+        credits,
+        ["actor_id"],
+        F.count("*").alias("titles"),
+        F.max(F.struct("cast_size", "show_id")).alias("largest"),
+    )
+    pairable = careers.where(F.col("show_id") != F.col("largest.show_id"))
+    return credits, materialize(pairable.select("show_id", F.struct("largest", "actor_id", "titles").alias("actor")))
+
+
+def _credits_with_company(credits: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The credits of titles in which somebody can meet a labelled actor."""
+    casts = flag_matches(credits, labelled, "actor_id", "is_labelled").groupBy("show_id")
+    useful = casts.agg((F.some("is_labelled") & (F.count("*") > 1)).alias("is_useful")).where("is_useful")
+    return lookup(credits, useful, "show_id", "left_semi")
+
+
+def _shared_titles(credits: DataFrame, partners: DataFrame) -> DataFrame:
+    """The ``shared_titles``, if several, of each actor (``stand_in``) with each ``partner``, even themselves."""
+    credits, pairable = _without_largest_titles(credits)
+    theirs = pairable.select("show_id", F.col("actor").alias("other"), F.col("actor.actor_id").alias("partner"))
+    low, high = F.least("actor", "other"), F.greatest("actor", "other")
+    candidates = (
+        tiled_join(pairable, lookup(theirs, partners, "partner", "left_semi"), "show_id")
+        .groupBy(
+            F.col("actor.actor_id").alias("stand_in"),
+            "partner",
+            low["largest"]["show_id"].alias("show_id"),
+            high["actor_id"].alias("actor_id"),
+        )
+        .count()
+    )
+    shared = F.col("count") + F.isnotnull("cast_size").cast("int")
+    counted = lookup(candidates, credits, ["show_id", "actor_id"]).where(shared > 1)
+    return counted.select("stand_in", "partner", shared.alias("shared_titles"))

@@ -4,19 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.groups import with_group_totals
+from reelmart.operators.joins import lookup
 from reelmart.plans.network.cast_graph import CastGraph
 from reelmart.sources.scratch import ScratchTable
 
 # An actor with this many times the titles of a busy one, at the 90th percentile, is a hub.
 _HUB_FACTOR = 5
+# Sums of whole numbers do not depend on the order of the rows. Every cast of up to 16 divides this one.
+_FULL_AGREEMENT = 720_720
 
 
-def troupe_labels(graph: CastGraph, most_passes: int = 10, settled: float = 0.02) -> DataFrame:
+def troupe_labels(graph: CastGraph) -> DataFrame:
     """Give each credited actor a ``troupe`` label, and count their ``home_titles`` in it.
 
     In each pass a title takes the label that most of its cast has, and an actor the label that
-    most of their titles have, a title weighing as much as its cast agrees. Passes stop once at
-    most the share ``settled`` of the actors moves.
+    most of their titles have, a title weighing as much as its cast agrees. Passes go on until
+    nobody moves. An actor moves only for strictly more votes, which raises the sum over all titles of
+    ballots times agreement. That sum is bounded, so labels cannot go round in circles.
 
     Everyone starts alone, so at first all votes are tied. Ties go to the most experienced actor,
     which gathers a troupe around its lead at once. Hubs come last instead: they are outvoted in
@@ -27,25 +31,22 @@ def troupe_labels(graph: CastGraph, most_passes: int = 10, settled: float = 0.02
     standing = F.when(titles <= _HUB_FACTOR * busy, titles).otherwise(-titles)
     state = ScratchTable(graph.actors().withColumns({"standing": standing, "troupe": F.col("actor_id")}))
 
-    for _ in range(most_passes):
+    while True:
         with state as before:
-            ballots = graph.to_casts(title_troupes(graph, before.rows))
-            chosen = _elect(ballots, "actor_id", F.sum("agreement"), F.max("lead")).select(
-                "actor_id", "troupe", F.col("ballots").alias("home_titles")
-            )
             actors = before.rows.select("actor_id", "titles", "standing", F.col("troupe").alias("left"))
-            state = ScratchTable(chosen.join(actors, "actor_id"))
-        moved = state.rows.agg(F.avg((F.col("troupe") != F.col("left")).cast("int"))).first()[0]
-        if (moved or 0) <= settled:
-            break
-    return state.keep().drop("left")
+            ballots = graph.to_casts(title_troupes(graph, before.rows))
+            tallies = _tally(ballots, "actor_id", F.sum("agreement"), F.max("lead"))
+            options = lookup(tallies, actors, "actor_id").withColumn("stays", F.col("troupe") == F.col("left"))
+            chosen = _elect(options, actors.columns, "stays")
+            state = ScratchTable(chosen.select(*actors.columns, "troupe", F.col("ballots").alias("home_titles")))
+        if state.rows.where(F.col("troupe") != F.col("left")).isEmpty():
+            return state.keep().drop("left")
 
 
 def title_troupes(graph: CastGraph, labels: DataFrame) -> DataFrame:
     """Each title's ``troupe``, the ``agreement`` of its cast, and the standing of its ``lead``."""
-    elected = _elect(graph.to_titles(labels), "show_id", F.count("*"), F.max("standing"))
-    # In thousandths, because sums of whole numbers do not depend on the order of the rows.
-    agreement = F.ceil(1000 * F.col("ballots") / F.col("turnout"))
+    elected = _elect(_tally(graph.to_titles(labels), "show_id", F.count("*"), F.max("standing")), ["show_id"])
+    agreement = F.col("ballots") * F.ceil(_FULL_AGREEMENT / F.col("turnout"))
     return elected.select("show_id", "troupe", agreement.alias("agreement"), "lead")
 
 
@@ -68,12 +69,11 @@ def describe_troupes(labels: DataFrame, actors: DataFrame) -> DataFrame:
     )
 
 
-def _elect(ballots: DataFrame, seat: str, votes: Column, lead: Column) -> DataFrame:
+def _tally(ballots: DataFrame, seat: str, votes: Column, lead: Column) -> DataFrame:
+    return ballots.groupBy(seat, "troupe").agg(votes.alias("votes"), lead.alias("lead"), F.count("*").alias("ballots"))
+
+
+def _elect(tallies: DataFrame, seat: list[str], *tie_breakers: str) -> DataFrame:
     """The winning ``troupe`` per seat, with its ``lead``, its ``ballots`` and the ``turnout``."""
-    tallies = ballots.groupBy(seat, "troupe").agg(
-        votes.alias("votes"), lead.alias("lead"), F.count("*").alias("ballots")
-    )
-    winner = F.max(F.struct("votes", "lead", "troupe", "ballots")).alias("winner")
-    return tallies.groupBy(seat).agg(winner, F.sum("ballots").alias("turnout")).select(
-        seat, "winner.*", "turnout"
-    )
+    winner = F.max(F.struct("votes", *tie_breakers, "lead", "troupe", "ballots")).alias("winner")
+    return tallies.groupBy(*seat).agg(winner, F.sum("ballots").alias("turnout")).select(*seat, "winner.*", "turnout")

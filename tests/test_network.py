@@ -9,10 +9,10 @@ import pytest
 
 from reelmart.plans.network import jobs
 from reelmart.plans.network.influence import influence
-from reelmart.plans.network.partners import repeat_partners
+from reelmart.plans.network.partners import favourite_costars, repeat_partners
 from reelmart.plans.network.similar_casts import similar_casts
 from reelmart.registry import named_sql
-from tests.support import bag, by_key, run_sql, write_tables
+from tests.support import bag, by_key, frame, run_sql, write_tables
 
 
 def credits_of(casts):
@@ -146,6 +146,8 @@ def test_identities_need_a_similar_name_and_a_shared_circle(spark, tmp_path, war
         12: ("Al Lu", None, [(north, 2010)], 12),
         13: (None, None, [(north, 2010)], 13),
         14: (None, None, [(north, 2010)], 14),
+        15: ("Ann Lee", "female", [(south, 2010), (south, 2012)], 15),
+        16: ("Ann Lea", None, [(south, 2011)], 15),
     }
     work = [([*troupe, key], year) for key, (_, _, titles, _) in people.items() for troupe, year in titles]
     actors = [(key, name, None, None, gender) for key, (name, gender, _, _) in people.items()]
@@ -159,3 +161,32 @@ def test_identities_need_a_similar_name_and_a_shared_circle(spark, tmp_path, war
     assert bag(warehouse.read("resolved_facts").select("show_id", "actor_id")) == bag(
         (title, expected[actor]) for title, actor in credits_of(casts)
     )
+
+
+def test_a_label_travels_for_as_many_passes_as_it_needs(spark, tmp_path):
+    # Each actor works a little more with the one before than with the next, so a label moves one step per pass.
+    casts = [[actor, actor + 1] for actor in range(14) for _ in range(15 - actor)]
+    troupes = jobs.costar_communities(spark, data_of(tmp_path, casts, [(actor,) for actor in range(15)]))
+    assert bag(troupes.select("troupe_id", "troupe_size", "loyalty")) == bag([(0, 15, 1.0)] * 15)
+
+
+def test_favourite_costars_match_brute_force(spark):
+    chance = random.Random(6)
+    casts = [chance.sample(range(120), size) for size in [90, 90, 60, *[4] * 30, 1, 1]] + [range(200, 209)] * 2
+    genders = {actor: chance.choice(["female", "male", None]) for actor in range(209)}
+    shared = Counter((a, b) for cast in casts for a in cast for b in cast if a != b and genders[b] == "female")
+    expected = []
+    for actor in genders:
+        ranked = sorted((-titles, costar) for (one, costar), titles in shared.items() if one == actor and titles > 1)
+        expected += [(actor, place, costar, None, -titles) for place, (titles, costar) in enumerate(ranked[:3], 1)]
+    actors = frame(spark, "star_actors", [(actor, None, None, None, gender) for actor, gender in genders.items()])
+    assert bag(favourite_costars(credit_frame(spark, casts), actors)) == bag(expected)
+
+
+def test_favourites_of_a_giant_recurring_cast_cost_only_their_result(spark):
+    # Pairing this cast would take five billion rows.
+    credits = spark.range(100_000).selectExpr("explode(array(1L, 2L)) AS show_id", "id AS actor_id")
+    gender = "if(id % 2 = 0, 'female', 'male') AS gender"
+    actors = spark.range(100_000).selectExpr("id AS actor_id", "'' AS full_name", gender)
+    favourites = favourite_costars(credits, actors).groupBy("costar_id").count()
+    assert by_key(favourites, "costar_id", "count") == {0: 99_999, 2: 99_999, 4: 99_999, 6: 3}
