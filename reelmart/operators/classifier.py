@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.session import shuffle_partitions
+
 _FEATURES = 1 << 16
 # Well below 1, because most features of a hashed vocabulary are never seen.
 _SMOOTHING = 0.1
@@ -40,8 +42,8 @@ class TokenClassifier:
             NaiveBayes(labelCol="label_index", modelType=variant, smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
-        # Every task sends a dense vector per label to be merged, so there is only one task per core.
-        indexed = labels.transform(examples).coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+        # Every task sends a dense vector per label to be merged, so there are no more than a shuffle has.
+        indexed = labels.transform(examples).coalesce(shuffle_partitions(examples.sparkSession))
         return cls(Pipeline(stages=stages).fit(indexed))
 
     @classmethod

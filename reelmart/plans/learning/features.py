@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.rules import valid_rating
-from reelmart.functions.text import first_name, name_key
+from reelmart.functions.text import matches_whole, name_key
 from reelmart.model import FEMALE, MALE
 from reelmart.operators.groups import distinct_links
 from reelmart.operators.joins import lookup
@@ -17,12 +17,23 @@ _MINUTES_PER_BAND = 30
 
 
 def name_examples(actors: DataFrame) -> DataFrame:
-    """Named actors: their first name and its endings, with the label if it is female or male."""
-    named = actors.where(F.col("full_name") != "").withColumn("given", first_name(name_key("full_name")))
-    endings = [_token("ending", F.right("given", F.lit(n))) for n in range(1, _LONGEST_ENDING + 1)]
-    return named.select(
+    """Named actors: each word of the name and its endings, with the label if it is female or male.
+
+    A token carries its word's position, since an ending means one thing in a first name and another in a last.
+    """
+
+    def of_word(word: Column, position: Column) -> Column:
+        endings = [_token("ending", position, F.right(word, F.lit(n))) for n in range(1, _LONGEST_ENDING + 1)]
+        return F.array(_token("name", position, word), *endings)
+
+    # Initials take no position, so that the first name is the first that is spelled out.
+    words = F.split(F.coalesce(name_key("full_name"), F.lit("")), " ")
+    initials = F.filter(words, lambda word: matches_whole(word, r"\p{L}\.?"))
+    spelled = F.filter(words, lambda word: ~matches_whole(word, r"\p{L}\.?"))
+    tokens = F.concat(F.flatten(F.transform(spelled, of_word)), initials)
+    return actors.where(F.col("full_name") != "").select(
         "actor_id",
-        F.array(_token("name", F.col("given")), *endings).alias("tokens"),
+        tokens.alias("tokens"),
         F.when(F.col("gender").isin(FEMALE, MALE), F.array("gender")).alias("labels"),
     )
 

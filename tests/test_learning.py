@@ -61,3 +61,12 @@ def test_every_awkward_title_gets_a_known_label(spark, awkward_dir):
     genres = by_key(jobs.learn_missing_genre(spark, awkward_dir), "show_id", "predicted_genre")
     assert len(ratings) == 31 and set(ratings.values()) <= set(RATINGS)
     assert genres and None not in genres.values()
+
+
+def test_later_words_of_a_name_count(spark, tmp_path):
+    names = [("Kim Jonsdottir", "female"), ("Kim Jonsson", "male"), ("Mira Ek", "female"), ("Igor Ek", "male")]
+    asked = {11: "Kim Olafsdottir", 12: "Kim Olafsson", 13: "J. Maria Ek", 14: "J. Tibor Ek"}
+    actors = [(key, name, None, None, gender) for key, (name, gender) in enumerate(names, 1)] + list(asked.items())
+    data = write_tables(tmp_path, star_actors=actors)
+    predicted = by_key(jobs.learn_name_gender(spark, data), "actor_id", "predicted")
+    assert [predicted[key] for key in asked] == ["female", "male"] * 2
