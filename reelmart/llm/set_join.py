@@ -29,8 +29,9 @@ from reelmart.sources.scratch import ScratchTable, materialize
 
 log = logging.getLogger(__name__)
 
-# A subset is a shuffled row, which costs about as much as scanning this many list entries in memory.
-_SUBSET_COST = 200
+# Costs in list entries scanned. A subset is a shuffled row. A set that scans is also copied to a tile as
+# soon as it shares one element, which subsets often spare it.
+_SUBSET_COST, _COPIED_ELEMENT_COST = 200, 10
 # No set with a longer prefix enumerates subsets, which bounds both a row and the table of costs.
 _LONGEST_SMALL_PREFIX = 256
 _ELEMENTS_PER_SET = 1000
@@ -51,7 +52,8 @@ def link_sets(sets: DataFrame, threshold: Fraction, boundary: int | None = None,
     with ScratchTable(_rare_first(sets, threshold)) as ordered:
         if boundary is None:
             short = ordered.rows.where(F.col("prefix") <= _LONGEST_SMALL_PREFIX).groupBy("prefix")
-            boundary = cheapest_boundary(short.agg(F.count("*"), F.sum("list_entries")).collect())
+            scanning = F.sum(F.col("list_entries") + _COPIED_ELEMENT_COST * F.size("shingles"))
+            boundary = cheapest_boundary(short.agg(F.count("*"), scanning).collect())
             log.info("sets with a prefix of up to %d elements enumerate subsets", boundary)
         # A set that one shared element can make similar has no pair to be found by.
         is_small = (F.col("prefix") <= boundary) & (least_overlap(F.col("size"), threshold) >= 2)
@@ -61,9 +63,9 @@ def link_sets(sets: DataFrame, threshold: Fraction, boundary: int | None = None,
 
 
 def cheapest_boundary(costs: Iterable[tuple[int, int, int]]) -> int:
-    """The longest small prefix, given each prefix length's sets and the list entries that they would scan."""
+    """The longest small prefix, given each prefix length's number of sets and their cost of scanning."""
     ordered = [(0, 0, 0), *sorted(costs)]
-    changes = (sets * prefix * (prefix + 1) // 2 * _SUBSET_COST - entries for prefix, sets, entries in ordered)
+    changes = (sets * prefix * (prefix + 1) // 2 * _SUBSET_COST - scanning for prefix, sets, scanning in ordered)
     return min(zip(accumulate(changes), (prefix for prefix, _, _ in ordered)))[1]
 
 
