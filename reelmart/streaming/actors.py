@@ -1,35 +1,41 @@
 """Tables about actors that follow a stream of service replies or of facts."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from reelmart.model import ACTORS
-from reelmart.operators.groups import distinct_links
-from reelmart.operators.joins import lookup, touched_rows
+from reelmart.operators.joins import lookup, restrict
 from reelmart.plans.labelling.labels import latest_labels, with_gender_column, with_lookup_key
 from reelmart.plans.reports.costars import CostarQuestion
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import Warehouse, fingerprint
 from reelmart.streaming.feeds import for_each_batch
 
 LABELLED_ACTORS = "labelled_actors"
 REPEAT_COSTARS = "repeat_costars"
-_CREDIT = ["show_id", "actor_id"]
-_CREDIT_LOG = "costar_credits"
-_MEETING_LOG = "costar_meetings"
+_KEYED_ACTORS = "keyed_actors"
+# A stream cannot split a hot key adaptively, so each title's co-stars are salted over this many keys.
+_SALTS = 8
 
 
 def keep_actors_labelled(replies: DataFrame, warehouse: Warehouse, actors: DataFrame) -> DataStreamWriter:
     """Give each actor the label of the newest reply for their name, and its ``reply_id``.
 
-    The stream's state holds the newest reply per key, so a late one changes nothing. After the
+    The stream's state holds the newest reply per key, so a late one changes nothing. The actors are
+    stored once, sorted by key, so that a small micro-batch reads only the pages of its own keys. After the
     first micro-batch only the actors whose key had a reply are written.
     """
     unlabelled = with_gender_column(actors).withColumn("reply_id", F.lit(None).cast("bigint"))
-    keyed = with_lookup_key(actors.drop("gender", "reply_id"))
+    named = actors.drop("gender", "reply_id")
+    keyed = warehouse.replace(_KEYED_ACTORS, with_lookup_key(named).sort("lookup_key", ACTORS.key), fingerprint(named))
 
     def relabel(labels: DataFrame, label: str) -> None:
-        changed = lookup(keyed, labels, "lookup_key", "inner").select(*unlabelled.columns)
+        concerned = restrict(keyed, labels, "lookup_key")
+        changed = lookup(concerned, labels, "lookup_key", "inner").select(*unlabelled.columns)
         warehouse.merge(LABELLED_ACTORS, changed, ACTORS.key, label, initial=unlabelled)
 
     return for_each_batch(latest_labels(replies), warehouse, "labels", relabel).outputMode("update")
@@ -41,41 +47,30 @@ def keep_repeat_costars(
     """List the actors who answer the co-star question, each under their own key.
 
     A co-star meets the anchor in the micro-batch that brings the later of their two credits. Either
-    may come first, by any length of time, so credits are logged in a table instead of the stream's
-    state. Only new meetings are counted, and only the co-stars concerned are written again.
+    may come first, by any length of time, so the stream's state keeps the credits of anchors and of
+    possible co-stars, and each co-star's count. A micro-batch touches only its own titles and actors.
     """
     followed = actors.where(question.is_anchor() | question.has_gender()).select(
         "actor_id", "full_name", question.is_anchor().alias("is_anchor")
     )
-
-    def update(batch: DataFrame, label: str) -> None:
-        credits = lookup(distinct_links(batch, *_CREDIT), followed, "actor_id", "inner")
-        if warehouse.has(_CREDIT_LOG):
-            logged = touched_rows(warehouse.read(_CREDIT_LOG), batch, "show_id")
-            credits = credits.join(logged, _CREDIT, "left_anti")
-        credits = warehouse.append(_CREDIT_LOG, credits.withColumn("batch", F.lit(label)), label)
-
-        casts = touched_rows(warehouse.read(_CREDIT_LOG), credits, "show_id")
-        meetings = warehouse.append(_MEETING_LOG, _new_meetings(casts, label), label)
-
-        repeaters = (
-            touched_rows(warehouse.read(_MEETING_LOG), meetings, "actor_id")
-            .groupBy("actor_id", "full_name")
-            .agg(F.sum("shared_titles").alias("shared_titles"))
-            .where(F.col("shared_titles") > question.more_than)
-        )
+    credits = facts.select("show_id", "actor_id").dropna().join(followed, "actor_id")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
+    anchored = credits.where("is_anchor").select("show_id").distinct().select("show_id", every_salt)
+    costars = credits.where("NOT is_anchor").withColumn("salt", F.pmod(F.hash("actor_id"), _SALTS))
+    meetings = costars.dropDuplicates(["show_id", "actor_id"]).join(anchored, ["show_id", "salt"])
+    more_than = question.more_than
+
+    # Nested, so that it travels with the tasks, which then need no copy of this package.
+    def count(costar: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        shared = sum(map(len, batches), state.get[0] if state.exists else 0)
+        state.update((shared,))
+        if shared > more_than:
+            yield pd.DataFrame([(*costar, shared)], columns=["actor_id", "full_name", "shared_titles"])
+
+    def update(repeaters: DataFrame, label: str) -> None:
         warehouse.merge(REPEAT_COSTARS, repeaters, ACTORS.key, label)
 
-    return for_each_batch(facts.select(*_CREDIT), warehouse, "costars", update)
-
-
-def _new_meetings(casts: DataFrame, batch: str) -> DataFrame:
-    """Per co-star, the number of titles that this batch made them share with an anchor."""
-    is_new = F.col("batch") == batch
-    anchored = casts.where("is_anchor").groupBy("show_id").agg(F.every(is_new).alias("anchor_is_new"))
-    return (
-        lookup(casts.where(~F.col("is_anchor")), anchored, "show_id", "inner")
-        .where(is_new | F.col("anchor_is_new"))
-        .groupBy("actor_id", "full_name")
-        .agg(F.count("*").alias("shared_titles"))
+    counts = meetings.select("actor_id", "full_name").groupBy("actor_id", "full_name").applyInPandasWithState(
+        count, "actor_id bigint, full_name string, shared_titles bigint", "shared bigint", "append", "NoTimeout"
     )
+    return for_each_batch(counts, warehouse, "costars", update)

@@ -1,17 +1,18 @@
 """Tables that follow a stream of catalog records."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from reelmart.functions.dates import parse_date
 from reelmart.functions.rules import any_null, any_of, names_that_apply
 from reelmart.model import TITLES
-from reelmart.operators.groups import latest_per_key
-from reelmart.operators.joins import lookup, touched_rows
 from reelmart.plans.loading.export import Export
 from reelmart.plans.loading.loader import load_export
-from reelmart.plans.loading.revisions import VERSION_ORDER, current_records
 from reelmart.plans.quality.audits import is_invalid
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming.feeds import for_each_batch
@@ -19,14 +20,16 @@ from reelmart.streaming.feeds import for_each_batch
 QUALITY_COUNTS = "daily_quality_counts"
 OFFENDING_RECORDS = "offending_records"
 MONTHLY_ADDITIONS = "monthly_additions"
-_VERSION_LOG = "title_versions"
+
+# In the state of a stream, this number stands for a missing time or month. It sorts before all others.
+_MISSING = -(2**62)
 
 
 def keep_star_loaded(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load each micro-batch as an export of its own. A key never changes once it is given."""
 
     def load(batch: DataFrame, label: str) -> None:
-        load_export(Export(batch), warehouse, label)
+        load_export(Export(batch), warehouse, label, series="star-")
 
     return for_each_batch(records, warehouse, "star", load)
 
@@ -55,29 +58,43 @@ def keep_quality_counts(records: DataFrame, warehouse: Warehouse) -> DataStreamW
 def keep_monthly_additions(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count titles by the month in which their current version says they were added.
 
-    A revision must take its title out of another month, which a streaming aggregate cannot do. So
-    each version that takes over is logged with the month it leaves, and the counts are adjusted.
+    A revision must take its title out of another month, which a streaming aggregate cannot do. So the
+    stream's state holds each title's current version, and one that takes over reports both months. A
+    micro-batch touches only its own titles.
     """
-    month = F.trunc(parse_date("date_added"), "month").alias("month_start")
-
-    def recount(batch: DataFrame, label: str) -> None:
-        logged = warehouse.read_or(_VERSION_LOG, batch.limit(0)).select(*batch.columns)
-        takeovers = warehouse.append(_VERSION_LOG, _takeovers(batch, logged), label)
-        arrivals = takeovers.select("month_start", F.lit(1).alias("titles"))
-        departures = takeovers.where(F.isnotnull("replaced")).select("replaced.month_start", F.lit(-1))
-        counts = _add_counts(warehouse, MONTHLY_ADDITIONS, arrivals.union(departures))
+    exported = F.timestamp_diff("microsecond", F.lit("1970-01-01").cast("timestamp_ntz"), "exported_at")
+    month = F.unix_date(F.trunc(parse_date("date_added"), "month")).cast("bigint")
+    versions = records.select("source_id", exported.alias("exported"), "row_ord", month.alias("month")).fillna(_MISSING)
+
+    def recount(moves: DataFrame, label: str) -> None:
+        start = F.date_from_unix_date(F.nullif("month", F.lit(_MISSING)).cast("int")).alias("month_start")
+        counts = _add_counts(warehouse, MONTHLY_ADDITIONS, moves.select(start, "titles"))
         warehouse.replace(MONTHLY_ADDITIONS, counts.where(F.col("titles") > 0), label)
 
-    return for_each_batch(records.select("source_id", *VERSION_ORDER, month), warehouse, "months", recount)
+    anonymous = versions.where(F.isnull("source_id")).select("month", F.lit(1))
+    moves = _month_moves(versions.where(F.isnotnull("source_id"))).union(anonymous)
+    return for_each_batch(moves, warehouse, "months", recount)
+
+
+def _month_moves(versions: DataFrame) -> DataFrame:
+    """For each version that takes over, one more of ``titles`` in its ``month`` and one fewer in the old one."""
+
+    # The functions are nested so that they travel with the tasks, which then need no copy of this package.
+    def newest_per_title(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(["exported", "row_ord"]).drop_duplicates("source_id", keep="last")
 
+    def take_over(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
+        if not state.exists or newest > state.get:
+            moves = [(newest[-1], 1), (state.get[-1], -1)] if state.exists else [(newest[-1], 1)]
+            state.update(newest)
+            yield pd.DataFrame(moves, columns=["month", "titles"])
 
-def _takeovers(batch: DataFrame, logged: DataFrame) -> DataFrame:
-    """The batch's versions that are newer than any logged one, with the version ``replaced``."""
-    replaced = F.struct(F.struct(*VERSION_ORDER).alias("version"), "month_start").alias("replaced")
-    touched = touched_rows(logged, batch, "source_id")
-    standing = latest_per_key(touched, ["source_id"], VERSION_ORDER).select("source_id", replaced)
-    is_newer = F.isnull("replaced") | (F.struct(*VERSION_ORDER) > F.col("replaced.version"))
-    return lookup(current_records(batch).drop("versions"), standing, "source_id").where(is_newer)
+    # Thinning first keeps a much-resent title from sending all its records to one task.
+    titles = versions.mapInPandas(newest_per_title, versions.schema).groupBy("source_id")
+    state = "exported bigint, row_ord bigint, month bigint"
+    return titles.applyInPandasWithState(take_over, "month bigint, titles bigint", state, "append", "NoTimeout")
 
 
 def _add_counts(warehouse: Warehouse, table: str, changes: DataFrame) -> DataFrame:

@@ -45,19 +45,29 @@ def replay(
     """Backfill a streaming job from a stored table, which is dealt into deliveries by hash.
 
     The job is started for each delivery and stops when it has caught up, as it would under a
-    scheduler. A second replay under the same ``name`` hands over only the deliveries that are due.
+    scheduler. A later replay under the same ``name`` hands over only the rows that have not landed
+    yet, whether the first one was stopped or the table has grown since.
     """
     landing = warehouse.root / "feeds" / name
     landing.create()
+    landed = len(landing.find("delivery-*"))
+    if landed:
+        rows = rows.exceptAll(warehouse.spark.read.schema(rows.schema).parquet(landing.path, recursiveFileLookup=True))
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(rows.columns[0]), deliveries))
+
+    def catch_up() -> None:
+        stream = read_feed(warehouse.spark, landing.path, rows.schema)
+        job(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
+
     with TemporaryFolder(warehouse.root, "dealing") as staging:
         dealt.write.partitionBy("delivery").parquet(staging.path)
-        for number in range(deliveries):
-            staged, landed = staging / f"delivery={number}", landing / f"delivery-{number}"
-            if not landed.exists():
-                if not staged.exists():
-                    # Even an empty delivery must reach the job, so that its tables get created.
-                    rows.limit(0).write.parquet(staged.path)
-                staged.move_to(landed)
-            stream = read_feed(warehouse.spark, landing.path, rows.schema)
-            job(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
+        due = [staged for number in range(deliveries) if (staged := staging / f"delivery={number}").exists()]
+        if not (due or landed):
+            # Even an empty table must reach the job, so that its tables get created.
+            due = [staging / "empty"]
+            rows.limit(0).write.parquet(due[0].path)
+        for number, staged in enumerate(due, landed):
+            staged.move_to(landing / f"delivery-{number}")
+            catch_up()
+    if not due:
+        catch_up()

@@ -1,6 +1,7 @@
 """Streams give the batch result despite crashes, restarts and late rows."""
 
 from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +15,9 @@ from reelmart.plans.reports.costars import CostarQuestion
 from reelmart.registry import equivalent_sql, named_sql
 from reelmart.sources.warehouse import Draft
 from reelmart.streaming import actors, catalog, jobs
-from reelmart.streaming.feeds import read_feed
-from tests.support import SCHEMAS, arrow_table, bag, by_key, frame, run_sql
+from reelmart.streaming.feeds import read_feed, replay
+from tests.awkward_catalog import awkward_tables
+from tests.support import SCHEMAS, arrow_table, bag, by_key, frame, run_sql, write_tables
 
 MONDAY, TUESDAY = datetime(2025, 1, 6), datetime(2025, 1, 7)
 
@@ -115,3 +117,22 @@ def test_a_costar_may_arrive_before_the_anchor(spark, warehouse, deliver):
     assert costars_after((10, 3), (11, 1), (12, 3)) == {}
     assert costars_after((10, 1), (11, 3), (11, 3)) == {"Bea": 2}
     assert costars_after((10, 2), (10, 3), (12, 2)) == {"Bea": 3}
+
+
+@pytest.mark.parametrize(
+    ("job", "source"),
+    [
+        (jobs.stream_star_load, "catalog_titles"),
+        (jobs.stream_quality_counts, "catalog_titles"),
+        (jobs.stream_monthly_additions, "catalog_titles"),
+        (jobs.stream_actor_labels, "name_replies"),
+        (jobs.stream_repeat_costars, "star_facts"),
+    ],
+)
+def test_rows_added_to_the_source_count_once(spark, awkward_dir, tmp_path, target, monkeypatch, job, source):
+    monkeypatch.setattr(jobs, "replay", partial(replay, deliveries=1))
+    tables = awkward_tables()
+    earlier = write_tables(tmp_path, **tables | {source: tables[source][::2]})
+    assert bag(job(spark, earlier, target)) == bag(job(spark, earlier, target))
+    columns, expected = run_sql(equivalent_sql(job) or named_sql("facts_per_cast_name"), awkward_dir)
+    assert bag(job(spark, awkward_dir, target).select(*columns)) == bag(expected)
