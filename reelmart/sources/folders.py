@@ -22,9 +22,9 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The path with its scheme and host, which means the same on every machine."""
+        """The path with its scheme and host, spelled as Spark spells the path of a file."""
         system, path = self._resolve()
-        return system.makeQualified(path).toUri().toASCIIString()
+        return system.makeQualified(path).toUri().toASCIIString().replace(":///", ":/", 1)
 
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
