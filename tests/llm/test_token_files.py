@@ -92,4 +92,7 @@ def test_the_job_stores_the_whole_sample_compactly(spark, sample_dir, target, en
     *starts, total = accumulate((len(ids) for _, ids in docs), initial=0)
     expected = [(key, start, len(ids), zlib.crc32(np.array(ids, ID))) for (key, ids), start in zip(docs, starts)]
     assert bag(jobs.store_token_ids(spark, sample_dir, target)) == bag(expected)
-    assert sum(file.stat().st_size for file in Path(target, "files").iterdir()) < 1.25 * total
+
+    _, counts = np.unique(np.concatenate([ids for _, ids in docs]), return_counts=True)
+    entropy_bytes = -(counts * np.log2(counts / total)).sum() / 8
+    assert spark.read.parquet(f"{target}/manifest").groupBy().sum("length").first()[0] < 1.06 * entropy_bytes
