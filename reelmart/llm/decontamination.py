@@ -16,12 +16,15 @@ from reelmart.llm.ragged import bounds_of, ranges
 from reelmart.llm.seeds import SeedFilter, seeds_of, word_surprisal
 from reelmart.llm.tasks import Columns, binaries, lists, per_block, per_task
 from reelmart.llm.text import words
+from reelmart.operators.groups import with_group_totals
 from reelmart.operators.joins import lookup
 from reelmart.sources.scratch import ScratchTable, materialize
 
 _WORD = np.dtype([("hash", "<u4"), ("start", "<i4"), ("end", "<i4")])
 # One shared seed is often chance. A passage is aligned if it has two, or all that its item has.
 _HITS = 2
+# An item drops the seeds that over this many times as many items have as have its rarest one.
+_MOST_SHARERS = 16
 _ALIGNED = "doc_id long, text_hash long, item_id long, item_words long, matched double, start long, end long"
 
 
@@ -48,13 +51,11 @@ def find_leaks(
     """
     surprisal = word_surprisal(docs, benchmark)
     seeded = benchmark.select("item_id", _seeded(surprisal, rare_bits).alias("seeded"))
-    with ScratchTable(_numbered(seeded, "item")) as items:
-        sizes = F.size(F.array_distinct("seeds.seed"))
-        n_seeds, fewest = items.rows.agg(F.sum(sizes), F.min(sizes)).first()
-        known = SeedFilter(items.rows.select(F.inline("seeds")), n_seeds or 0)
-        hits = _seeded(surprisal, rare_bits, known, min(_HITS, fewest or _HITS)).alias("seeded")
+    with ScratchTable(_numbered(seeded, "item")) as items, ScratchTable(_telling_seeds(items.rows)) as seeds:
+        n_seeds, fewest = seeds.rows.agg(F.count("*"), F.min("needed")).first()
+        hits = _seeded(surprisal, rare_bits, SeedFilter(seeds.rows, n_seeds), fewest or _HITS).alias("seeded")
         with ScratchTable(_numbered(docs.select(*_identity(), hits), "doc")) as suspects:
-            aligned = per_task(_align_passages, _ALIGNED, _passages(suspects.rows, items.rows))
+            aligned = per_task(_align_passages, _ALIGNED, _passages(suspects.rows, seeds.rows, items.rows))
             wanted = F.greatest(F.least(F.col("item_words") * share, F.lit(enough_words)), F.lit(least_words))
             leaks = aligned.where(F.col("matched") >= F.least(wanted, "item_words"))
             found = F.struct((F.col("matched") / F.col("item_words")).alias("score"), "matched", "start", "end")
@@ -117,12 +118,28 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return flattened.where(F.size("seeds") > 0).withColumn(name, F.monotonically_increasing_id())
 
 
-def _passages(suspects: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item beside each stretch of a document in which enough of its seeds occur."""
+def _telling_seeds(items: DataFrame) -> DataFrame:
+    """Each item's distinct seeds, and how many hits are ``needed``.
+
+    Wording that many items share, such as an instruction, points to none of them and would join each
+    text that has it to them all. Only an item that has nothing else keeps the rarest of such seeds.
+    """
     item_words = F.floor(F.length("words") / _WORD.itemsize).alias("item_words")
-    needed = F.least(F.size(F.array_distinct("seeds.seed")), F.lit(_HITS)).alias("needed")
-    item_seeds = items.select("item", item_words, needed, F.explode(F.array_distinct("seeds.seed")).alias("seed"))
-    hits = lookup(suspects.select("doc", F.inline("seeds")), item_seeds, "seed", "inner")
+    seeds = items.select("item", item_words, F.explode(F.array_distinct("seeds.seed")).alias("seed"))
+    of_item = Window.partitionBy("item")
+    return (
+        with_group_totals(seeds, ["seed"], F.count("*").alias("sharers"))
+        .withColumn("fewest", F.min("sharers").over(of_item))
+        .where(F.col("sharers") <= _MOST_SHARERS * F.col("fewest"))
+        .select(*seeds.columns, F.least(F.count("*").over(of_item), F.lit(_HITS)).alias("needed"))
+    )
+
+
+def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item beside each stretch of a document in which enough of its seeds occur."""
+    # Copies compress too well for the size of their table to justify a broadcast.
+    suspects = suspects.hint("merge")
+    hits = lookup(suspects.select("doc", F.inline("seeds")), seeds, "seed", "inner")
 
     # With more added words than twice the item's own, an alignment could not score at all.
     reach = 3 * F.col("item_words")

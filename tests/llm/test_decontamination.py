@@ -70,6 +70,14 @@ def test_a_long_item_leaks_in_part_and_a_short_one_only_whole(spark):
     assert by_key(leaks, "doc_id", "item_id") == {0: 0, 1: 1}
 
 
+def test_an_instruction_that_all_items_share_is_no_leak(spark):
+    instruction = prose(77, 25)
+    items = [(at, f"{instruction} {prose(2000 + at, 20)}") for at in range(40)]
+    texts = [embedded(instruction, 1), embedded(items[7][1], 2)]
+    leaks = find_leaks(documents(spark, texts), frame(spark, "benchmark", items))
+    assert bag(leaks.select("doc_id", "item_id", "score")) == bag([(1, 7, 1.0)])
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, ITEMS[1]), (1, ITEMS[1]), (2, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, ""), (5, "word")]
     leaking = [(3, ITEMS[1]), (3, ITEMS[1]), (None, ITEMS[2]), (30, f"{ITEMS[1]} {prose(3, 40_000)} {ITEMS[2]}")]
