@@ -4,14 +4,17 @@ Everything here is a Spark SQL expression: nothing is shuffled, and no Python ru
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A run of letters, marks and digits. Each Chinese or Japanese character is a word by itself.
-_WORD = r"[\p{L}\p{M}\p{N}&&[^⺀-鿿]]+|[\p{L}\p{M}\p{N}]"
+_WORD = r"[\p{L}\p{M}\p{N}&&[^\x{2E80}-\x{9FFF}]]+|[\p{L}\p{M}\p{N}]"
 # Appending to an SQL array copies it, so the hash rolls through runs of this many positions.
 _RUN = 16
+# Hashes are ranked by their bits above these, which leaves room for a position in the same number.
+_POSITION_BITS = 2**31 - 1
 
 
 def winnow(text: Column | str, k: int = 5, window: int = 8) -> Column:
@@ -59,36 +62,40 @@ def rolling_hashes(hashes: Column, k: int) -> Column:
     """The cyclic-polynomial hash of every ``k`` successive values, each derived from the one before."""
     last = F.greatest(F.size(hashes) - k, F.lit(0))
 
-    def push(gram: Column, entering: Column) -> Column:
-        return _rotate(gram, 1).bitwiseXOR(entering)
+    def push(gram: Column, change: Column) -> Column:
+        return _rotate(gram, 1).bitwiseXOR(change)
 
-    def roll(grams: Column, position: Column) -> Column:
-        longer = push(F.element_at(grams, -1), F.get(hashes, position + (k - 1)))
-        return F.concat(grams, F.array(longer.bitwiseXOR(_rotate(F.get(hashes, position - 1), k))))
+    def roll(grams: Column, change: Column) -> Column:
+        return F.array_append(grams, push(F.element_at(grams, -1), change))
+
+    def change(leaving: Column, entering: Column) -> Column:
+        return _rotate(leaving, k).bitwiseXOR(entering)
 
     def run(start: Column) -> Column:
-        first = F.array(F.aggregate(F.slice(hashes, start + 1, k), F.lit(0).cast("long"), push))
-        rest = F.sequence(start + 1, F.least(start + (_RUN - 1), last))
-        return F.when(start < last, F.aggregate(rest, first, roll)).otherwise(first)
+        steps = F.least(last + 1 - start, F.lit(_RUN - 1))
+        first = F.aggregate(F.slice(hashes, start, k), F.lit(0).cast("long"), push)
+        changes = F.zip_with(F.slice(hashes, start, steps), F.slice(hashes, start + k, steps), change)
+        return F.aggregate(changes, F.array(first), roll)
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_RUN)), run))
+    return F.flatten(F.transform(F.sequence(F.lit(1), last + 1, F.lit(_RUN)), run))
 
 
 def window_minima(grams: Column, window: int) -> Column:
     """The ``hash`` and ``position`` of the rightmost minimum of each window, each position once."""
 
-    def positions(backwards: Column) -> Column:
-        # The first minimum of a window that is read backwards is its rightmost one.
-        def rightmost(skipped: Column) -> Column:
-            view = F.slice(backwards, skipped + 1, window)
-            return F.size(grams) - skipped - F.array_position(view, F.array_min(view)).cast("int")
+    def widen(step: int, least: Column) -> Column:
+        return F.zip_with(least, F.slice(least, step + 1, F.size(least)), lambda near, far: F.least(near, far))
 
-        return F.transform(F.sequence(F.greatest(F.size(grams) - window, F.lit(0)), F.lit(0)), rightmost)
+    def entry(rank: Column) -> Column:
+        position = F.bitwise_not(rank).bitwiseAND(_POSITION_BITS).cast("int")
+        return F.struct(F.get(grams, position).alias("hash"), position.alias("position"))
 
-    return F.transform(
-        F.array_distinct(_let(F.reverse(grams), positions)),
-        lambda position: F.struct(F.get(grams, position).alias("hash"), position.alias("position")),
-    )
+    # Among equal hashes a later position ranks lower. Each pass then doubles the width of the windows.
+    least, width = F.transform(grams, lambda gram, position: gram.bitwiseOR(_POSITION_BITS) - position), 1
+    while step := min(width, window - width):
+        least, width = _let(least, partial(widen, step)), width + step
+    whole_windows = F.slice(least, 1, F.greatest(F.size(grams) - (window - 1), F.lit(1)))
+    return F.transform(F.array_distinct(whole_windows), entry)
 
 
 def _rotate(value: Column, bits: int) -> Column:
