@@ -20,7 +20,7 @@ def troupe_labels(graph: CastGraph) -> DataFrame:
     In each pass a title takes the label that most of its cast has, and an actor the label that
     most of their titles have, a title weighing as much as its cast agrees. Passes go on until
     nobody moves. An actor moves only for strictly more votes, which raises the sum over all titles of
-    ballots times agreement. That sum is bounded, so labels cannot go round in circles.
+    ballots times agreement. That sum is bounded, so labels cannot oscillate.
 
     Everyone starts alone, so at first all votes are tied. Ties go to the most experienced actor,
     which gathers a troupe around its lead at once. Hubs come last instead: they are outvoted in

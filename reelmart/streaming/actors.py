@@ -48,7 +48,7 @@ def keep_repeat_costars(
 
     A co-star meets the anchor in the micro-batch that brings the later of their two credits. Either
     may come first, by any length of time, so the stream's state keeps the credits of anchors and of
-    possible co-stars, and each co-star's count. A micro-batch touches only its own titles and actors.
+    possible co-stars, and each co-star's count. A micro-batch reads none of the earlier facts.
     """
     followed = actors.where(question.is_anchor() | question.has_gender()).select(
         "actor_id", "full_name", question.is_anchor().alias("is_anchor")

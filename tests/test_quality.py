@@ -27,7 +27,7 @@ def test_cleaning_loses_no_fact_and_leaves_nothing_to_clean(spark, awkward_dir,
     star, clean = DataFolder(spark, awkward_dir).star, warehouse.read("clean_facts")
     quarantined = warehouse.read("quarantined_facts").select(*FACTS.columns)
     assert bag(clean) + bag(quarantined) == bag(star[FACTS])
-    assert fact_checks.faulty_facts({**star, FACTS: clean}).isEmpty()
+    assert fact_checks.fact_verdicts({**star, FACTS: clean}).where("verdict <> 'clean'").isEmpty()
 
 
 def test_conforming_repoints_facts_and_keeps_dangling_keys(spark, tmp_path, warehouse, target):
