@@ -1,6 +1,6 @@
-"""Best-fit bin packing in bulk-synchronous rounds.
+"""Best-fit bin packing in bulk-synchronous supersteps.
 
-A round works on one table of waiting items and open gaps:
+A superstep works on one table of waiting items and open gaps:
 
 1. Sort both by falling size, gaps first. The order is cut into ranges, which tasks rank on their own.
 2. Sweep along it, counting a gap as +1 and an item as -1. Like brackets, an item and the last gap
@@ -11,11 +11,10 @@ A round works on one table of waiting items and open gaps:
    already claimed, and claims are granted by rank for as long as they fit.
 4. Shrink the gaps, and repeat with what is left.
 
-The number of rounds depends on the mix of sizes, not on the number of items.
+The number of supersteps depends on the mix of sizes, not on the number of items.
 """
 
 import logging
-from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -25,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.groups import stack
+from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Items of which a bin takes at least this many pack tightly in any order, so they need not take turns.
 _SMALL_ITEMS_PER_BIN = 4
+_FEWEST_ROWS_PER_RANGE = 200
 
 
 class Range(NamedTuple):
@@ -44,48 +45,56 @@ class Range(NamedTuple):
 
 @dataclass(frozen=True)
 class Opening:
-    """The bins that a round adds: ``bins`` of them from number ``first``, with ``items`` items each."""
+    """The bins that a superstep adds: ``bins`` of them from number ``first``, with ``items`` items each."""
 
     first: int
     bins: int
     items: int
 
 
-def best_fit(items: DataFrame, capacity: int, range_rows: int = 1_000_000) -> tuple[DataFrame, int]:
+def best_fit(items: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     """Place items with a unique ``id`` and a ``size`` from 1 to ``capacity``.
 
     Returns ``id``, ``bin`` and ``offset``, and the number of bins, which are numbered from 0. Only
-    the sizes of the ranges leave the executors: two per possible size and one per ``range_rows`` rows.
+    the sizes of the ranges leave the executors: two per possible size and two per task.
     """
     unplaced = {"bin": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")}
-    rounds = [items.select("id", "size", F.lit(False).alias("is_gap")).withColumns(unplaced)]
+    steps = [items.select("id", "size", F.lit(False).alias("is_gap")).withColumns(unplaced)]
     opened = 0
     while True:
-        state, ranges = _cut_into_ranges(rounds[-1].where(F.isnull("bin")), range_rows)
+        state, ranges = _cut_into_ranges(steps[-1].where(F.isnull("bin")))
         if not ranges:
             break
         swept, opening = _sweep(state, ranges, capacity, opened)
-        rounds.append(materialize(_settle(swept, opening, capacity)))
+        steps.append(materialize(_settle(swept, opening, capacity)))
         opened += opening.bins
-        log.info("packing round %d: %d bins so far", len(rounds) - 1, opened)
-    return stack(rounds).where(F.isnotnull("bin")).select("id", "bin", "offset"), opened
+        log.info("superstep %d: %d bins so far", len(steps) - 1, opened)
+    return stack(steps).where(F.isnotnull("bin")).select("id", "bin", "offset"), opened
 
 
-def _cut_into_ranges(state: DataFrame, range_rows: int) -> tuple[DataFrame, list[Range]]:
-    """The items and usable gaps with their ``shard``, and the sorted ranges. A hot size has many shards."""
-    runs = [Range(size, is_gap, 0, rows) for size, is_gap, rows in state.groupBy("size", "is_gap").count().collect()]
-    smallest = min((run.size for run in runs if not run.is_gap), default=None)
+def _cut_into_ranges(state: DataFrame) -> tuple[DataFrame, list[Range]]:
+    """The items and usable gaps with their ``shard``, and the sorted ranges.
+
+    A size that has more than a task's share of the rows is dealt into several shards.
+    """
+
+    def count(sharded: DataFrame) -> list[Range]:
+        return [Range(*row) for row in sharded.groupBy("size", "is_gap", "shard").count().collect()]
+
+    state = state.withColumn("shard", F.lit(0))
+    ranges = count(state)
+    smallest = min((one.size for one in ranges if not one.is_gap), default=None)
     if smallest is None:
         return state, []
-    ranges = [run for run in runs if run.size >= smallest]
-    shards = Counter()
-    for run in ranges:
-        shards[run.size] += run.rows // range_rows
-    state = state.where(F.col("size") >= smallest).withColumn("shard", F.lit(0))
-    if shards.total():
-        by_size = F.lit([1 + shards[size] for size in range(max(shards) + 1)])
+    state, ranges = state.where(F.col("size") >= smallest), [one for one in ranges if one.size >= smallest]
+    share = max(sum(one.rows for one in ranges) // shuffle_partitions(state.sparkSession), _FEWEST_ROWS_PER_RANGE)
+    shards = [1] * (max(one.size for one in ranges) + 1)
+    for one in ranges:
+        shards[one.size] += one.rows // share
+    if max(shards) > 1:
+        by_size = F.from_json(F.lit(str(shards)), "array<int>")
         state = state.withColumn("shard", F.pmod(F.hash("id"), by_size[F.col("size").cast("int")]))
-        ranges = [Range(*row) for row in state.groupBy("size", "is_gap", "shard").count().collect()]
+        ranges = count(state)
     return state, sorted(ranges, key=lambda one: (-one.size, not one.is_gap, one.shard))
 
 
@@ -93,14 +102,19 @@ def _sweep(state: DataFrame, ranges: list[Range], capacity: int, opened: int) ->
     """Give each row its ``lane`` and its ``place`` in the order. A negative lane is a new bin."""
     depths = [0, *accumulate(one.rows if one.is_gap else -one.rows for one in ranges)]
     lows = list(accumulate(depths, min))
-    places = [0, *accumulate(one.rows for one in ranges)]
-    starts = {**dict(zip(Range._fields, zip(*ranges))), "depth": depths[:-1], "low": lows[:-1], "first": places[:-1]}
+    places = accumulate((one.rows for one in ranges), initial=0)
+    # All shards of a size go by the lowest count before the first of them.
+    run_lows = {one[:2]: low for one, low in reversed(list(zip(ranges, lows)))}
+    starts = [
+        {**one._asdict(), "depth": depth, "low": run_lows[one[:2]], "first": place}
+        for one, depth, place in zip(ranges, depths, places)
+    ]
     homeless = next((one.size for one, depth in zip(ranges, depths[1:]) if depth < 0), None)
     opening = _opening(ranges, homeless, capacity, opened) if homeless else Opening(opened, 0, 1)
 
     keys = ["size", "is_gap", "shard"]
     ranked = state.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("id")) - 1)
-    located = ranked.join(F.broadcast(state.sparkSession.createDataFrame(pa.table(starts))), keys)
+    located = ranked.join(F.broadcast(state.sparkSession.createDataFrame(pa.Table.from_pylist(starts))), keys)
     level = F.col("depth") + F.when(F.col("is_gap"), F.col("rank") + 1).otherwise(-F.col("rank"))
     # Items without a gap take the count to new lows, so they have the levels 0, -1, -2, ... by size.
     opens = ~F.col("is_gap") & (level <= F.col("low")) & (-level < opening.bins * opening.items)
@@ -162,5 +176,6 @@ def _settle(swept: DataFrame, opening: Opening, capacity: int) -> DataFrame:
     item = F.struct("id", "size", F.lit(False), F.when(granted, F.col("gap")), F.when(granted, offset))
     gap = F.struct("gap", "left", F.lit(True), F.lit(None), F.lit(None))
     row = "struct<id: long, size: long, is_gap: boolean, bin: long, offset: long>"
-    rows = F.array(F.when(~is_gap, item.cast(row)), F.when(F.col("speaks_for_gap") & (F.col("left") > 0), gap.cast(row)))
+    stays_open = F.col("speaks_for_gap") & (F.col("left") > 0)
+    rows = F.array(F.when(~is_gap, item.cast(row)), F.when(stays_open, gap.cast(row)))
     return claims.select(F.inline(rows)).where(F.isnotnull("id"))

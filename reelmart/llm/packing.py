@@ -24,15 +24,16 @@ def cut_documents(tokenized: DataFrame, capacity: int) -> DataFrame:
     return numbered.select("doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("ids"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, *, range_rows: int = 1_000_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, by :mod:`~reelmart.llm.best_fit`.
 
     The pieces of a sequence follow each other without gaps from offset 0. Sequence ids are not
     consecutive. A full piece is a sequence by itself and is never shuffled.
 
     Every row is placed, repeated ones separately, and keeps its other columns; an earlier
-    ``sequence_id`` or ``offset`` is replaced. Pieces of equal length are placed in input order. No rows
-    give no rows. A length that is null, below 1 or above ``capacity`` raises an error.
+    ``sequence_id`` or ``offset`` is replaced. Which of two equally long pieces goes where is arbitrary,
+    but the number of sequences is not. No rows give no rows. A length that is null, below 1 or above
+    ``capacity`` raises an error.
     """
     invalid = F.raise_error(F.lit(f"every piece needs a length from 1 to {capacity}"))
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(invalid)
@@ -42,9 +43,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, range_rows: int = 1_000_000
     items = ScratchTable(numbered, compression="zstd").keep()
 
     short = items.where(F.col("size") < capacity)
-    places, shared_sequences = best_fit(short, capacity, range_rows)
+    places, shared_sequences = best_fit(short, capacity)
     alone = {"bin": F.col("id") + shared_sequences, "offset": F.lit(0).cast("long")}
-    placed = short.join(places, "id").unionByName(items.where(F.col("size") == capacity).withColumns(alone))
+    # Copies compress too well for the size of their table to justify a broadcast.
+    placed = short.hint("merge").join(places, "id")
+    placed = placed.unionByName(items.where(F.col("size") == capacity).withColumns(alone))
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 

@@ -9,10 +9,16 @@ prefix is short, and the boundary is where the estimated cost is least.
   sets of all sizes stand.
 
 Similar sets meet in many lists. Each list is therefore assigned to its leading member, and a set travels
-once per leader instead of once per list. A leader with many followers is split into tiles.
+once per leader instead of once per list. A leader with many followers is split into tiles. Sets that are
+so close to one leader that they must all be similar to each other form a core, whose pairs are never
+formed. A huge group of close copies therefore takes linear time.
+
+Similar sets compress so well that the size of their table says nothing about their size in memory. So
+the joins that carry them are hinted, lest Spark broadcast them.
 """
 
 import logging
+import math
 from collections.abc import Iterable
 from fractions import Fraction
 from functools import partial
@@ -23,6 +29,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.set_tiles import TILE_LINKS, check_tile
 from reelmart.llm.tasks import per_group
+from reelmart.operators.groups import repeated_rows
 from reelmart.operators.joins import lookup
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import ScratchTable, materialize
@@ -32,9 +39,13 @@ log = logging.getLogger(__name__)
 # Costs in list entries scanned. A subset is a shuffled row. A set that scans is also copied to a tile as
 # soon as it shares one element, which subsets often spare it.
 _SUBSET_COST, _COPIED_ELEMENT_COST = 200, 10
-# No set with a longer prefix enumerates subsets, which bounds both a row and the table of costs.
-_LONGEST_SMALL_PREFIX = 256
+# Beyond this prefix a set would have several times more subsets than elements, which no estimate is trusted with.
+_LONGEST_SMALL_PREFIX = 16
 _ELEMENTS_PER_SET = 1000
+_FEWEST_SETS_PER_PART = 64
+# The roles of a leader's followers.
+_ROLES = 3
+_SCANNER, _IN_CORE, _WAITING = range(_ROLES)
 
 
 def least_overlap(size: Column, threshold: Fraction) -> Column:
@@ -57,9 +68,12 @@ def link_sets(sets: DataFrame, threshold: Fraction, boundary: int | None = None,
             log.info("sets with a prefix of up to %d elements enumerate subsets", boundary)
         # A set that one shared element can make similar has no pair to be found by.
         is_small = (F.col("prefix") <= boundary) & (least_overlap(F.col("size"), threshold) >= 2)
-        with ScratchTable(_leaders(_postings(ordered.rows, is_small))) as followers:
-            tiles = _tiles(followers.rows, ordered.rows, tile_sets)
-            return materialize(per_group(partial(check_tile, threshold), TILE_LINKS, tiles, "leader", "left", "right"))
+        led = _leaders(_postings(ordered.rows, is_small))
+        followers = ScratchTable(_with_cores(led, ordered.rows, threshold))
+    with followers:
+        tiles = _tiles(followers.rows, tile_sets)
+        checked = per_group(partial(check_tile, threshold), TILE_LINKS, tiles, "leader", "left", "right")
+        return materialize(checked.union(_core_links(followers.rows)))
 
 
 def cheapest_boundary(costs: Iterable[tuple[int, int, int]]) -> int:
@@ -77,10 +91,10 @@ def _rare_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     elements = sets.select("node", F.explode("shared").alias("shingle"))
     counts = elements.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     ranked = (
-        lookup(elements, counts, "shingle", "inner")
+        lookup(elements, counts.hint("merge"), "shingle", "inner")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
-        .join(sets.drop("shared"), "node")
+        .join(sets.drop("shared").hint("merge"), "node")
         .withColumn("prefix", (F.size("ranked") - least_overlap(F.col("size"), threshold) + 1).cast("int"))
         .where(F.col("prefix") > 0)
     )
@@ -97,53 +111,87 @@ def _postings(ordered: DataFrame, is_small: Column) -> DataFrame:
         return F.transform(F.slice("shingles", 1, place), lambda first: F.xxhash64(first, last))
 
     subsets = F.flatten(F.transform(F.slice("shingles", 1, F.col("prefix") + 1), pairs_ending_in))
-    member = ["node", "prefix", F.size("shingles").alias("load")]
+    member = ["node", "prefix"]
     by_subset = ordered.where(is_small).select(*member, F.lit(True).alias("scans"), F.explode(subsets).alias("list"))
     return by_subset.union(ordered.select(*member, ~is_small, F.explode(F.slice("shingles", 1, "prefix"))))
 
 
 def _leaders(postings: DataFrame) -> DataFrame:
-    """Each set's ``lists`` that can yield a candidate, each with its member of the longest prefix."""
-    leader = F.max(F.struct("prefix", "node"))["node"].alias("leader")
+    """Each set's ``lists`` that can yield a candidate, with their leaders, and its ``chief`` leader.
+
+    The longer a set's prefix, the higher it stands.
+    """
     is_useful = (F.some("scans") & (F.count("*") > 1)).alias("is_useful")
-    leaders = postings.groupBy("list").agg(leader, is_useful).where("is_useful")
-    led = lookup(postings.drop("prefix"), leaders.select("list", "leader"), "list", "inner")
-    return led.groupBy("node", "load").agg(F.collect_list(F.struct("leader", "list", "scans")).alias("lists"))
+    tops = postings.groupBy("list").agg(F.max(F.struct("prefix", "node")).alias("top"), is_useful).where("is_useful")
+    entry = F.struct(F.col("top.node").alias("leader"), "list", "scans")
+    led = lookup(postings.drop("prefix"), tops.select("list", "top").hint("merge"), "list", "inner")
+    return led.groupBy("node").agg(F.collect_list(entry).alias("lists"), F.max("top")["node"].alias("chief"))
 
 
-def _tiles(followers: DataFrame, ordered: DataFrame, tile_sets: int) -> DataFrame:
-    """Deal each leader's followers into parts of bounded size, and copy them to each pair of parts.
+def _with_cores(led: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add the sets themselves, and the chief as ``core`` of those that are close enough to it.
 
-    Followers that scan none of the leader's lists have parts of their own, which never meet each other.
+    Two sets that have ``a`` and ``b`` of the chief's ``c`` elements share at least ``a + b - c``. The test
+    asks of each set its half of what makes that overlap sufficient.
     """
+    chiefs = ordered.select(F.col("node").alias("chief"), F.col("shingles").alias("pivot"))
+    assured = 2 * F.size(F.array_intersect("shingles", "pivot")).cast("long") - F.size("pivot")
+    is_close = assured * sum(threshold.as_integer_ratio()) >= 2 * threshold.numerator * F.col("size")
+    return lookup(led.join(ordered.hint("merge"), "node"), chiefs.hint("merge"), "chief").select(
+        "node", "lists", "weight", "size", "shingles", F.when(is_close, F.col("chief")).alias("core")
+    )
+
+
+def _core_links(followers: DataFrame) -> DataFrame:
+    members = followers.where(F.isnotnull("core")).select("node", "weight", "core")
+    cores = repeated_rows(members, ["core"], F.min("node").alias("other"), F.sum("weight").alias("total"))
+    return cores.select("node", "other", F.col("total") - F.col("weight"))
+
+
+def _roles(followers: DataFrame) -> DataFrame:
+    """One row per set and leader: its ``role``, that leader's ``own`` lists, and those of ``earlier`` leaders."""
     own = F.filter("lists", lambda one: one["leader"] == F.col("leader"))
-    led = followers.withColumn("leader", F.explode(F.array_distinct("lists.leader"))).select(
-        "node",
-        "load",
-        "leader",
-        own.alias("own"),
-        F.filter("lists", lambda one: one["leader"] < F.col("leader")).alias("earlier"),
-        F.array_contains(own["scans"], True).alias("scans"),
+    earlier = F.filter("lists", lambda one: one["leader"] < F.col("leader"))
+    role = (
+        F.when(F.col("core") == F.col("leading_core"), _IN_CORE)
+        .when(F.array_contains("own.scans", True), _SCANNER)
+        .otherwise(_WAITING)
     )
+    leading_cores = followers.select("node", "core").toDF("leader", "leading_core")
+    led = followers.withColumn("leader", F.explode(F.array_distinct("lists.leader")))
+    led = led.withColumns({"own": own, "earlier": earlier, "load": F.size("shingles")}).drop("lists", "shingles")
+    return lookup(led, leading_cores, "leader").withColumn("role", role)
+
 
-    def parts(of: Column) -> Column:
+def _tiles(followers: DataFrame, tile_sets: int) -> DataFrame:
+    """Deal each leader's followers into parts of bounded size, and copy them to the pairs of parts that meet.
+
+    Those in the leader's own core need not meet each other, nor need those that scan none of its lists.
+    So each role has parts of its own, and a part's number leaves its role as remainder.
+    """
+    led, tasks = _roles(followers), shuffle_partitions(followers.sparkSession)
+
+    def count_parts(of_role: int) -> Column:
         # A long set counts as several, so that a tile's elements are bounded too.
-        return F.ceil(F.sum(F.when(of, 1 + F.floor(F.col("load") / _ELEMENTS_PER_SET)).otherwise(0)) / tile_sets)
-
-    scans, scanning, waiting = F.col("scans"), F.col("scanning"), F.col("waiting")
-    counts = led.groupBy("leader").agg(parts(scans).alias("scanning"), parts(~scans).alias("waiting"))
-    # A leader with few followers has them all in part 0.
-    crowded = counts.where(F.greatest(scanning, waiting) > 1)
-    part = F.when(scans, F.pmod(F.xxhash64("node"), scanning)).otherwise(scanning + F.pmod(F.xxhash64("node"), waiting))
-    partners = F.sequence(F.lit(0), F.zeroifnull(F.when(scans, scanning + waiting).otherwise(scanning) - 1))
+        sets = F.sum(F.when(F.col("role") == of_role, 1 + F.floor(F.col("load") / _ELEMENTS_PER_SET)).otherwise(0))
+        # Parts are smaller than they may be if that gives every task a tile or two.
+        for_all_tasks = F.least(F.ceil(sets / _FEWEST_SETS_PER_PART), F.lit(math.isqrt(4 * tasks)))
+        return F.greatest(F.ceil(sets / tile_sets), for_all_tasks)
+
+    def parts_to_meet(parts: Column, of_role: Column) -> Column:
+        meets = (parts > 0) & ((of_role != F.col("role")) | (of_role == _SCANNER))
+        return F.when(meets, F.sequence(of_role, _ROLES * parts - 1, F.lit(_ROLES))).otherwise(F.array())
+
+    counts = led.groupBy("leader").agg(F.array(*map(count_parts, range(_ROLES))).alias("parts"))
+    part = F.col("role") + _ROLES * F.pmod(F.xxhash64("node"), F.get("parts", F.col("role")))
     return (
-        lookup(led, crowded, "leader")
-        .select("node", "leader", "own", "earlier", F.zeroifnull(part).alias("part"), partners.alias("partners"))
-        .join(ordered.select("node", "weight", "size", "shingles"), "node")
+        lookup(led, counts, "leader")
+        .withColumns({"part": part, "partners": F.flatten(F.transform("parts", parts_to_meet))})
+        .where(F.size("partners") > 0)
+        .join(followers.select("node", "shingles").hint("merge"), "node")
         .withColumn("partner", F.explode("partners"))
         .withColumns({"left": F.least("part", "partner"), "right": F.greatest("part", "partner")})
-        .withColumns({"is_left": F.col("part") == F.col("left"), "is_right": F.col("part") == F.col("right")})
-        .drop("part", "partners", "partner")
+        .select("leader", "left", "right", "part", "node", "weight", "size", "core", "own", "earlier", "shingles")
         # A fixed number of partitions keeps Spark from merging tiles because their input is small.
-        .repartition(shuffle_partitions(followers.sparkSession), "leader", "left", "right")
+        .repartition(tasks, "leader", "left", "right")
     )

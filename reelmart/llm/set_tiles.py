@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelmart.llm.tasks import Columns
 
@@ -15,12 +16,14 @@ _COLUMNS_AT_ONCE = 2048
 def check_tile(threshold: Fraction, tile: pa.Table) -> Columns:
     """For each linked set: its ``node``, an ``other`` that it is connected to, and its partners' weight.
 
-    A tile pairs its ``is_left`` sets with its ``is_right`` ones. A pair is a candidate if it meets in one of
-    the tile's ``own`` lists and in no ``earlier`` one, so that exactly one tile counts it.
+    A tile pairs the sets of its ``left`` part with those of its ``right`` one. A pair is a candidate if it
+    meets in one of the tile's ``own`` lists, but in no ``earlier`` one and in no core. So it counts once.
     """
-    left, right = (np.flatnonzero(tile[side]) for side in ("is_left", "is_right"))
+    left, right = (np.flatnonzero(pc.equal(tile["part"], tile[side])) for side in ("left", "right"))
     nodes, sizes, weights = (tile[name].to_numpy() for name in ("node", "size", "weight"))
+    cores = tile["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     pairs = _meet(tile["own"], left, right) & ~_meet(tile["earlier"], left, right)
+    pairs &= (cores[left, None] != cores[right]) | (cores[right] < 0)
     if np.array_equal(left, right):
         pairs = np.triu(pairs, 1)
     rows, columns = pairs.any(1), pairs.any(0)

@@ -4,7 +4,7 @@ Nearly all shingles of a corpus occur once. They count towards the size of their
 intersection, so a similarity join needs only their number. A shingle is a 64-bit hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +21,7 @@ from reelmart.session import shuffle_partitions
 # The text whose shingles fill one bucket, which a task sorts in memory.
 _BUCKET_TEXT_BYTES = 8 << 20
 # Shingles travel in packets, in which ``runs[i]`` successive ones belong to the document ``holders[i]``.
-_PACKET = "bucket long, holders array<long>, runs array<int>, shingles array<long>"
+_PACKET = "bucket int, holders array<long>, runs array<int>, shingles array<long>"
 # A block sends each bucket its lone shingles and, once each, those that are ``repeated`` within the block.
 # A packet with ``sizes`` lists documents instead, with the shingles that are known to be shared.
 _REPORT = f"{_PACKET}, sizes array<int>, repeated array<long>"
@@ -35,9 +35,15 @@ def shared_shingles(docs: DataFrame, width: int) -> DataFrame:
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), -(-text_bytes // _BUCKET_TEXT_BYTES))
-    reports = per_task(partial(_report_blocks, width, buckets), _REPORT, docs.select("doc_id", "text"))
-    answers = per_group(partial(_answer_holders, buckets), f"{_PACKET}, sizes array<int>", reports, "bucket")
-    return per_group(_assemble_sets, "doc_id long, size long, shared array<long>", answers, "bucket")
+    # What a block reports depends on who is in it, so a task that runs again must form the same blocks.
+    in_order = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
+    reports = per_task(partial(_report_blocks, width, buckets), _REPORT, in_order)
+
+    def per_bucket(work: Callable[[pa.Table], Columns], schema: str, packets: DataFrame) -> DataFrame:
+        return per_group(work, schema, packets.repartitionById(buckets, "bucket"), "bucket")
+
+    answers = per_bucket(partial(_answer_holders, buckets), f"{_PACKET}, sizes array<int>", reports)
+    return per_bucket(_assemble_sets, "doc_id long, size long, shared array<long>", answers)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import reelmart
+from reelmart.llm import worker
 from reelmart.sources.folders import TemporaryFolder
 from reelmart.sources.scratch import shared_folder
 
@@ -45,12 +46,13 @@ def per_block(work: Callable[..., Columns], schema: str, *columns: Column | str)
 
     ``work`` takes an array per column. The first column's size decides where blocks end.
     """
-    _prepare(SparkSession.active())
+    step = _new_step(SparkSession.active())
     fields = StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
     def blockwise(*batch: pa.Array) -> pa.Array:
+        worker.begin(step)
         results = (work(*(values[block] for values in batch)) for block in blocks(batch[0]))
         return pa.concat_arrays([_batch(result, arrow).to_struct_array() for result in results])
 
@@ -62,16 +64,24 @@ def per_task(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str, rows: DataFrame
 ) -> DataFrame:
     """The rows that ``work`` makes of each partition's batches."""
-    _prepare(rows.sparkSession)
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(columns, arrow) for columns in work(batches)), schema)
+    step, arrow = _new_step(rows.sparkSession), to_arrow_schema(StructType.fromDDL(schema))
+
+    def taskwise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker.begin(step)
+        return (_batch(columns, arrow) for columns in work(batches))
+
+    return rows.mapInArrow(taskwise, schema)
 
 
 def per_group(work: Callable[[pa.Table], Columns], schema: str, rows: DataFrame, *keys: str) -> DataFrame:
     """The rows that ``work`` makes of each group. The caller must have bounded the groups."""
-    _prepare(rows.sparkSession)
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(_batch(work(group), arrow)), schema)
+    step, arrow = _new_step(rows.sparkSession), to_arrow_schema(StructType.fromDDL(schema))
+
+    def groupwise(group: pa.Table) -> pa.Table:
+        worker.begin(step)
+        return pa.table(_batch(work(group), arrow))
+
+    return rows.groupBy(*keys).applyInArrow(groupwise, schema)
 
 
 def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
@@ -128,11 +138,12 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
-def _prepare(spark: SparkSession) -> None:
-    """Ready a session for these tasks. Unless it says otherwise, batches arrive at the size of a block."""
+def _new_step(spark: SparkSession) -> str:
+    """Ready the session for a step, and name it. Unless told otherwise, batches arrive at the size of a block."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
     _ship_library(spark)
+    return uuid.uuid4().hex
 
 
 def _ship_library(spark: SparkSession) -> None:

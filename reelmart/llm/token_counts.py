@@ -11,7 +11,6 @@ implied space, and a character that no piece covers costs one token per byte.
 import math
 from array import array
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from pathlib import Path
 from typing import Self
 
@@ -25,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from reelmart.llm.ragged import bounds_of, row_sums
 from reelmart.llm.tasks import Columns, blocks, flat, per_block, per_task
 from reelmart.llm.text import Tokens, chunks, is_space
+from reelmart.llm.worker import kept
 
 # A worker starts a new trie beyond this size. That bounds its memory and changes no count.
 _MOST_NODES = 800_000
@@ -156,6 +156,5 @@ def pretokens(texts: pa.Array) -> Tokens:
     return chunks(content, bounds_of(lengths + (lengths > 0)), space & ~np.roll(space, 1))
 
 
-@lru_cache(maxsize=1)
 def _trie(model: Broadcast) -> PrefixTrie:
-    return PrefixTrie(model.value)
+    return kept(lambda: PrefixTrie(model.value))

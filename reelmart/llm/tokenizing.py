@@ -2,7 +2,6 @@
 
 import os
 import re
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 from struct import pack
@@ -15,13 +14,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from reelmart.llm.tasks import binaries, flat, per_block
 from reelmart.llm.text import chunks, is_space, strings
+from reelmart.llm.worker import kept
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # A column of ids is binary: these little-endian integers, end to end.
 ID = np.dtype("<u4")
 
-_REMEMBERED_CHUNKS = 680_000
+_REMEMBERED_CHUNKS = 500_000
 # One whole pre-token: Latin-1 letters in UTF-8, perhaps after a space.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 # A byte-level vocabulary spells the bytes that Latin-1 cannot print with the characters from U+0100 on.
@@ -43,7 +43,7 @@ def tokenize(docs: DataFrame, vocabulary: Path | str, end_id: int) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = _encoder(definition.value).encode(texts)
+        ids, bounds = kept(lambda: Encoder(definition.value)).encode(texts)
         return [binaries(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))]
 
     return docs.select("doc_id", per_block(encode, "ids binary", "text")["ids"].alias("ids"))
@@ -104,13 +104,6 @@ def _packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
-
-
 def _certain_borders(content: np.ndarray) -> np.ndarray:
     """The bytes at which a pre-token starts whatever the context.
 

@@ -1,14 +1,13 @@
 """Finding toxic spans with a conditional random field, and scoring documents from them."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +16,14 @@ from reelmart.llm.ragged import bounds_of, ranges, row_sums, subdivide
 from reelmart.llm.tasks import Columns, blocks, lists, per_block
 from reelmart.llm.text import Tokens, spelling, words
 from reelmart.llm.toxic_cues import cued_words
+from reelmart.llm.worker import kept
 from reelmart.operators.groups import stack
 
 # The features of a word are itself (0) and its stems, which carry its evidence over to its other forms.
 _STEM_LENGTHS = (0, 7, 6, 5, 4, 3)
 # The field is fitted on this many passages of the sample: those with toxic tokens, and random others.
 _PASSAGES, _PASSAGE_TOKENS = 24_000, 8
+_REMEMBERED_WORDS = 1 << 18
 _ASSESSMENT = "score double, toxic_tokens double, spans array<struct<start: long, end: long>>"
 
 
@@ -91,7 +92,8 @@ def assess(text: Column | str, model: ToxicityModel) -> Column:
 
     def work(texts: pa.Array) -> Columns:
         tokens = words(texts)
-        emissions = np.fromiter(map(_remembered_emission(shared), tokens.distinct), float)[tokens.codes]
+        emission = kept(lambda: lru_cache(_REMEMBERED_WORDS)(shared.value.emission))
+        emissions = np.fromiter(map(emission, tokens.distinct), float)[tokens.codes]
         marginals = Posterior(emissions, shared.value.transitions, tokens.bounds).marginals()
         scores = _sigmoid(_evidence(marginals, tokens.bounds) @ shared.value.calibration)
         # Rounding removes the last bits, which depend on where in its block a text lies.
@@ -204,8 +206,3 @@ def _spans(tokens: Tokens, tagged: np.ndarray) -> pa.Array:
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
-
-
-@lru_cache(maxsize=1)
-def _remembered_emission(model: Broadcast) -> Callable[[bytes], float]:
-    return lru_cache(maxsize=1 << 17)(model.value.emission)

@@ -82,12 +82,12 @@ def test_no_documents_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 
 
-def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark):
-    all_but_two = "array_except(sequence(0L, 119L), array(id % 60, 60 + id div 60)) AS shared"
-    sets = spark.range(3000).selectExpr("id AS node", "1 AS weight", "118 AS size", all_but_two)
+def test_a_huge_group_of_close_copies_is_counted_without_forming_its_pairs(spark):
+    # These sets all differ, and have 800 million links.
+    all_but_three = "array_except(sequence(0L, 119L), array(id % 40, 40 + id div 40 % 40, 80 + id div 1600)) AS shared"
+    sets = spark.range(40_000).selectExpr("id AS node", "1 AS weight", "117 AS size", all_but_three)
     links = link_sets(sets, Fraction(3, 4))
-    assert bag(links.groupBy("node").sum("links").drop("node")) == {(2999,): 3000}
-    assert links.count() < 20 * 3000
+    assert bag(links.groupBy("other", "links").count()) == bag([(0, 39_999, 40_000)])
 
 
 def test_the_boundary_is_where_subsets_stop_paying():

@@ -60,7 +60,7 @@ def lengths_frame(spark, sizes):
 def test_packing_is_as_tight_as_sequential_best_fit(spark, draw):
     chance = random.Random(1)
     sizes = [draw(chance) for _ in range(3000)]
-    rows = pack_pieces(lengths_frame(spark, sizes), 1024, range_rows=100).collect()
+    rows = pack_pieces(lengths_frame(spark, sizes), 1024).collect()
     assert Counter(row.length for row in rows) == Counter(sizes)
     assert count_sequences(rows, 1024) <= 1.005 * best_fit_decreasing(sizes, 1024)
 
