@@ -1,17 +1,19 @@
 """Turning texts into token ids with a vocabulary of the ``tokenizers`` library."""
 
 import os
-import re
-from itertools import islice
+from collections.abc import Iterable
+from itertools import chain, compress, islice
+from operator import attrgetter
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from reelmart.llm.ragged import bounds_of
 from reelmart.llm.tasks import binaries, flat, per_block
 from reelmart.llm.text import chunks, is_space, strings
 from reelmart.llm.worker import kept
@@ -23,10 +25,11 @@ ID = np.dtype("<u4")
 
 _REMEMBERED_CHUNKS = 500_000
 # One whole pre-token: Latin-1 letters in UTF-8, perhaps after a space.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
 # A byte-level vocabulary spells the bytes that Latin-1 cannot print with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_ALPHABET = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_BYTE_ALPHABET = np.arange(256, dtype="<u2")
+_BYTE_ALPHABET[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
 
 
 def vocabulary_file(name: str) -> Path:
@@ -74,34 +77,38 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if not self._may_cut:
-            return flat(pa.array(map(self._ask, strings(texts)), pa.large_binary()), ID)
+            return flat(self._ask(texts), ID)
         content, bounds = flat(texts)
         parts = chunks(content, bounds, _certain_borders(content))
-        ids, part_bounds = flat(pa.array(self._recall(parts.distinct), pa.large_binary()).take(parts.codes), ID)
+        ids, part_bounds = flat(self._recall(parts.distinct).take(parts.codes), ID)
         return ids, part_bounds[parts.bounds]
 
-    def _recall(self, wanted: list[bytes]) -> list[bytes]:
+    def _recall(self, wanted: list[bytes]) -> pa.Array:
         if len(self._known) > _REMEMBERED_CHUNKS:
             # Frequent chunks come up early, so the older half is the one to keep.
             self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
-        return [ids or self._learn(chunk) for chunk, ids in zip(wanted, map(self._known.get, wanted))]
-
-    def _learn(self, chunk: bytes) -> bytes:
-        if _PLAIN_WORD.fullmatch(chunk):
-            # Nothing is left to split, and the merges alone take less than half the time.
-            tokens = self._model.tokenize(chunk.decode("latin-1").translate(_BYTE_ALPHABET))
-            ids = _packed([token.id for token in tokens])
-        else:
-            ids = self._ask(chunk.decode(errors="replace"))
-        self._known[chunk] = ids
-        return ids
-
-    def _ask(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+        recalled = pa.array(list(map(self._known.get, wanted)), pa.large_binary())
+        new = list(compress(wanted, np.asarray(recalled.is_null())))
+        learned = self._learn(new)
+        self._known.update(zip(new, np.asarray(learned)))
+        return pc.replace_with_mask(recalled, recalled.is_null(), learned)
+
+    def _learn(self, new: list[bytes]) -> pa.Array:
+        spelled = pa.array(new, pa.large_binary())
+        is_plain = np.asarray(pc.match_substring_regex(spelled, _PLAIN_WORD))
+        ids = pc.replace_with_mask(spelled, is_plain, self._merge(compress(new, is_plain)))
+        return pc.replace_with_mask(ids, ~is_plain, self._ask(spelled.filter(~is_plain)))
+
+    def _merge(self, words: Iterable[bytes]) -> pa.Array:
+        """The ids of plain words. Nothing is left to split, and the merges alone take less than half the time."""
+        lines = _BYTE_ALPHABET.take(np.frombuffer(b"\n".join(words), np.uint8)).tobytes().decode("utf-16-le")
+        tokens = list(map(self._model.tokenize, filter(None, lines.split(chr(_BYTE_ALPHABET[ord("\n")])))))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID)
+        return binaries(ids, bounds_of(list(map(len, tokens))))
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings(texts))
+        return pa.array([np.array(encoding.ids, ID).tobytes() for encoding in encodings], pa.large_binary())
 
 
 def _certain_borders(content: np.ndarray) -> np.ndarray:
