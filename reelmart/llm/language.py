@@ -18,6 +18,8 @@ UNDETERMINED = "und"
 _WINDOW = 64
 _WINDOWS_AT_ONCE = 1024
 _EXCERPT_CHARS = 512
+# Chance alone could leave a very small sample short of excerpts without these.
+_SPARE_EXCERPTS = 50
 
 
 @dataclass(frozen=True)
@@ -45,21 +47,22 @@ def fit_languages(
 
     The network is fitted on a random excerpt of 512 characters from each of ``sample_docs`` documents
     per language. More than ``max_languages`` languages raise an error. Beyond a handful, give it more
-    ``hidden`` units and ``steps``. Rows without a language or without a letter teach nothing.
+    ``hidden`` units and ``steps``. Rows without a language or without a letter teach nothing, and a
+    repeated row counts once.
     """
     turn = F.xxhash64("doc_id", "text")
     start = F.pmod(turn, F.greatest(F.length("text") - (_EXCERPT_CHARS - 1), F.lit(1))).cast("int") + 1
     excerpts = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         "lang", turn.alias("turn"), F.substring("text", start, _EXCERPT_CHARS).alias("text")
     )
-    drawn = top_per_group(excerpts, ["lang"], [F.col("turn")], sample_docs)
-    sample = drawn.limit(sample_docs * max_languages + 1).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
-    labels = sample["lang"].combine_chunks().dictionary_encode()
-    if len(labels.dictionary) > max_languages:
+    sizes = dict(excerpts.groupBy("lang").agg(F.approx_count_distinct("turn")).head(max_languages + 1))
+    if len(sizes) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
-    if not len(sample):
+    if not sizes:
         return LanguageModel([], None)
+    sample = _first_turns(excerpts, sizes, sample_docs).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
+    labels = sample["lang"].combine_chunks().dictionary_encode()
     windows, filled, windows_of = _windows(*flat(sample["text"].combine_chunks()))
     network = fit_gru(windows, filled, labels.indices.to_numpy()[owners(windows_of)], hidden, steps)
     return LanguageModel(labels.dictionary.to_pylist(), network)
@@ -90,6 +93,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _first_turns(excerpts: DataFrame, sizes: dict[str, int], count: int) -> DataFrame:
+    """The ``count`` excerpts of each language with the least ``turn``, given about how many it has.
+
+    Turns are spread evenly over all 64-bit numbers, so a turn tells its rank closely enough for a filter.
+    Only about twice the wanted excerpts are shuffled, however common their language is.
+    """
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    expected_rank = (F.col("turn") / 2.0**64 + 0.5) * size
+    early = excerpts.where(expected_rank < 2 * count + _SPARE_EXCERPTS).distinct()
+    return top_per_group(early, ["lang"], [F.col("turn")], count)
+
+
 def _windows(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' windows padded with spaces, which of their places are text, and each text's windows."""
     window_bounds, windows_of = subdivide(bounds, _WINDOW)

@@ -66,6 +66,13 @@ def test_learning_from_one_language_or_none(spark, rows, expected):
     assert identify_languages(documents(spark, ["abc"]), learned).first()[1:3] == expected
 
 
+def test_a_rare_language_is_learned_beside_a_flood_of_others(spark):
+    common = spark.range(200_000).selectExpr("id AS doc_id", "'abc' AS text", "'common' AS lang")
+    repeated = spark.range(100_000).selectExpr("0L", "'def'", "'repeated'")
+    docs = common.union(repeated).union(spark.sql("SELECT 1L, 'ghi', 'rare'"))
+    assert fit_languages(docs, sample_docs=3, steps=1).languages == ["common", "rare", "repeated"]
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1 values"):
         fit_languages(documents(spark, examples()), sample_docs=5, max_languages=1)
