@@ -23,9 +23,10 @@ from reelmart.sources.scratch import ScratchTable, materialize
 _WORD = np.dtype([("hash", "<u4"), ("start", "<i4"), ("end", "<i4")])
 # One shared seed is often chance. A passage is aligned if it has two, or all that its item has.
 _HITS = 2
-# An item drops the seeds that over this many times as many items have as have its rarest one.
-_MOST_SHARERS = 16
-_ALIGNED = "doc_id long, text_hash long, item_id long, item_words long, matched double, start long, end long"
+_ALIGNED = (
+    "doc_id long, text_hash long, item_id long, item_copies long, "
+    "item_words long, matched double, start long, end long"
+)
 
 
 def find_leaks(
@@ -36,6 +37,7 @@ def find_leaks(
     least_words: int = 8,
     enough_words: int = 20,
     rare_bits: int = 28,
+    boilerplate_ratio: float = 16,
 ) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
@@ -43,23 +45,29 @@ def find_leaks(
     ``score`` is that as a share of the item, and ``start`` and ``end`` locate it in code points. A leak
     matches ``share`` of its item, but at least ``least_words`` or the whole item; ``enough_words`` are
     a leak however long the item. A seed is rare if chance would produce it once in ``2 ** rare_bits``
-    words. Case and punctuation are ignored.
+    words. Wording that over ``boilerplate_ratio`` times as many items have as have an item's rarest seed
+    is not rare for that item; pass infinity to search for it too. Case and punctuation are ignored.
 
-    A document is identified by ``doc_id`` and ``text_hash``, so ids may be null or repeat, and repeated
-    rows on either side give one row. Texts that are null or have fewer than two words match nothing.
-    Other columns are ignored, and an empty table on either side gives no rows.
+    Items with the same text are one item, named by their least ``item_id``; ``item_copies`` counts their
+    ids. A document is identified by ``doc_id`` and ``text_hash``, so ids may be null or repeat, and
+    repeated rows give one row. A text matches nothing if it is null, has one word, or has under five
+    words and no rare seed. Other columns are ignored, and an empty table on either side gives no rows.
     """
     surprisal = word_surprisal(docs, benchmark)
-    seeded = benchmark.select("item_id", _seeded(surprisal, rare_bits).alias("seeded"))
-    with ScratchTable(_numbered(seeded, "item")) as items, ScratchTable(_telling_seeds(items.rows)) as seeds:
+    seeded = _distinct_items(benchmark).select("item_id", "item_copies", _seeded(surprisal, rare_bits).alias("seeded"))
+    with (
+        ScratchTable(_numbered(seeded, "item")) as items,
+        ScratchTable(_telling_seeds(items.rows, boilerplate_ratio)) as seeds,
+    ):
         n_seeds, fewest = seeds.rows.agg(F.count("*"), F.min("needed")).first()
         hits = _seeded(surprisal, rare_bits, SeedFilter(seeds.rows, n_seeds), fewest or _HITS).alias("seeded")
         with ScratchTable(_numbered(docs.select(*_identity(), hits), "doc")) as suspects:
             aligned = per_task(_align_passages, _ALIGNED, _passages(suspects.rows, seeds.rows, items.rows))
             wanted = F.greatest(F.least(F.col("item_words") * share, F.lit(enough_words)), F.lit(least_words))
             leaks = aligned.where(F.col("matched") >= F.least(wanted, "item_words"))
-            found = F.struct((F.col("matched") / F.col("item_words")).alias("score"), "matched", "start", "end")
-            best = F.max_by(found, F.struct(found["score"], "matched", -F.col("start"))).alias("best")
+            score = (F.col("matched") / F.col("item_words")).alias("score")
+            found = F.struct(score, "matched", "start", "end", "item_copies")
+            best = F.max_by(found, F.struct(score, "matched", -F.col("start"), "item_copies")).alias("best")
             pair = ["doc_id", "text_hash", "item_id"]
             return materialize(leaks.groupBy(*pair).agg(best).select(*pair, "best.*"))
 
@@ -67,7 +75,7 @@ def find_leaks(
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and its best leak."""
     best = F.max_by(F.struct("item_id", "score", "start", "end"), F.struct("score", F.bitwise_not("item_id")))
-    per_doc = leaks.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n_items"), best.alias("best"))
+    per_doc = leaks.groupBy("doc_id", "text_hash").agg(F.sum("item_copies").alias("n_items"), best.alias("best"))
     return lookup(docs.select(*_identity()), per_doc, ["doc_id", "text_hash"], match_nulls=True).select(
         "doc_id",
         F.isnotnull("best").alias("contaminated"),
@@ -89,6 +97,12 @@ def _identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each text once. Its copies would each be aligned, and would make its wording look like boilerplate."""
+    named = benchmark.select("item_id", "text").distinct()
+    return named.groupBy("text").agg(F.min("item_id").alias("item_id"), F.count("*").alias("item_copies"))
+
+
 def _seeded(surprisal: np.ndarray, rare_bits: int, known: SeedFilter | None = None, least: int = 1) -> Column:
     """The ``words`` and ``seeds`` of a text that has at least ``least`` of the ``known`` seeds; else none."""
     shared = SparkSession.active().sparkContext.broadcast((surprisal, known))
@@ -118,7 +132,7 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return flattened.where(F.size("seeds") > 0).withColumn(name, F.monotonically_increasing_id())
 
 
-def _telling_seeds(items: DataFrame) -> DataFrame:
+def _telling_seeds(items: DataFrame, boilerplate_ratio: float) -> DataFrame:
     """Each item's distinct seeds, and how many hits are ``needed``.
 
     Wording that many items share, such as an instruction, points to none of them and would join each
@@ -130,7 +144,7 @@ def _telling_seeds(items: DataFrame) -> DataFrame:
     return (
         with_group_totals(seeds, ["seed"], F.count("*").alias("sharers"))
         .withColumn("fewest", F.min("sharers").over(of_item))
-        .where(F.col("sharers") <= _MOST_SHARERS * F.col("fewest"))
+        .where(F.col("sharers") <= boilerplate_ratio * F.col("fewest"))
         .select(*seeds.columns, F.least(F.count("*").over(of_item), F.lit(_HITS)).alias("needed"))
     )
 
@@ -156,7 +170,7 @@ def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFr
     offset, length = (_WORD.itemsize * value for value in (first, F.col("last") + reach - first))
     passage = F.substring("words", offset.cast("int") + 1, F.least(length, F.length("words")).cast("int"))
     passages = stretches.join(suspects, "doc").select("doc_id", "text_hash", "item", passage.alias("passage"))
-    return lookup(passages, items.select("item", "item_id", "words"), "item", "inner")
+    return lookup(passages, items.select("item", "item_id", "item_copies", "words"), "item", "inner")
 
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -166,4 +180,4 @@ def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             item, passage = (np.frombuffer(side.as_py(), _WORD) for side in pair)
             score, start, end = align(item["hash"], passage["hash"].copy())
             results.append((len(item), score, int(passage["start"][start]), int(passage["end"][end - 1])))
-        yield batch["doc_id"], batch["text_hash"], batch["item_id"], *zip(*results)
+        yield batch["doc_id"], batch["text_hash"], batch["item_id"], batch["item_copies"], *zip(*results)

@@ -1,5 +1,6 @@
 """Alignment against the textbook recurrence, and planted leaks. All items and texts are made up."""
 
+import math
 import random
 
 import numpy as np
@@ -78,6 +79,22 @@ def test_an_instruction_that_all_items_share_is_no_leak(spark):
     assert bag(leaks.select("doc_id", "item_id", "score")) == bag([(1, 7, 1.0)])
 
 
+def test_wording_that_many_items_share_can_be_searched_for_too(spark):
+    passage = prose(78, 60)
+    items = frame(spark, "benchmark", [(at, f"{passage} {prose(2000 + at, 8)}") for at in range(20)])
+    leaks = find_leaks(documents(spark, [embedded(passage, 1)]), items, boilerplate_ratio=math.inf)
+    assert by_key(leaks, "item_id", "matched") == dict.fromkeys(range(20), 60)
+
+
+def test_copies_of_an_item_are_aligned_once_and_hide_no_similar_item(spark):
+    copies = [(at, ITEMS[0]) for at in range(5, 20_005)]
+    items = frame(spark, "benchmark", [*copies, (1, f"{ITEMS[0]} {prose(79, 10)}")])
+    docs = documents(spark, [embedded(ITEMS[0], at) for at in range(200)])
+    leaks = find_leaks(docs, items)
+    assert bag(leaks.groupBy("item_id", "item_copies").count()) == bag([(5, 20_000, 200), (1, 1, 200)])
+    assert bag(flag_leaks(docs, leaks).groupBy("item_id", "n_items").count()) == bag([(5, 20_001, 200)])
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, ITEMS[1]), (1, ITEMS[1]), (2, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, ""), (5, "word")]
     leaking = [(3, ITEMS[1]), (3, ITEMS[1]), (None, ITEMS[2]), (30, f"{ITEMS[1]} {prose(3, 40_000)} {ITEMS[2]}")]
