@@ -13,7 +13,11 @@ from tokenizers import Tokenizer
 # The shapes of candidates, strongest first. They are generous, since the classifier does the judging.
 # The group in each is the candidate, and both Python and RE2 understand them.
 SHAPES = {
-    "private_key": r"(-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:[^-]|-[^-])*-----END [A-Z ]*-----)",
+    # Up to its closing line or, if it was cut off, for as long as base 64 follows.
+    "private_key": (
+        r"(-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----"
+        r"(?:[^-]*(?:-[^-]+)*-----END [A-Z ]*-----|(?:(?:\s+|\\n)[A-Za-z0-9+/=]{16,})+))"
+    ),
     "url_password": r"://[^\s/:@]*:([^\s/@]{3,})@",
     "assignment": r"""(?:=>?|:=?)[ \t]*["'`]?([^\s"'`=/][^\s"'`,;]{5,})""",
     "token": r"([A-Za-z0-9_+/-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
