@@ -50,6 +50,30 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def matches(left: Column | str, right: Column | str) -> Column:
+    """Where two texts agree: for each hash in both fingerprints, its first ``left`` and ``right`` position.
+
+    The pairs are in the order of the left text. A hash that repeats gives one pair, not all of them, so
+    the time is that of sorting the fingerprints. An empty fingerprint matches nothing.
+    """
+
+    def places(fingerprint: Column | str, place: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            fingerprint, lambda entry: F.struct(entry["hash"].alias("hash"), place(entry["position"]).alias("place"))
+        )
+
+    def pair(one: Column, following: Column) -> Column:
+        meet = (one["hash"] == following["hash"]) & (one["place"] < 0) & (following["place"] >= 0)
+        return F.when(meet, F.struct(F.bitwise_not(one["place"]).alias("left"), following["place"].alias("right")))
+
+    def pairs(ordered: Column) -> Column:
+        return F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), pair))
+
+    # With the left positions complemented, a hash's first place on each side sorts next to the other's.
+    both = F.concat(places(left, F.bitwise_not), places(right, lambda position: position))
+    return F.sort_array(_let(F.sort_array(both), pairs))
+
+
 def fingerprint_text(fingerprint: Column | str) -> Column:
     """A fingerprint as one string of ``position:hash`` entries, with the hashes in hexadecimal."""
     entries = F.transform(
