@@ -1,4 +1,10 @@
-"""Jobs that prepare a corpus. Each takes a session and a folder of tables, and returns a DataFrame."""
+"""Jobs that prepare a corpus. Each takes a session and a folder of tables, and returns a DataFrame.
+
+A job that trains a model saves it if ``model_file`` names a new file. With ``train`` off it applies the
+model in that file instead, and needs no labels.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +19,12 @@ from reelmart.llm import (
     token_files,
     toxicity,
     warc,
+    winnowing,
 )
 from reelmart.llm.corpus import in_fold, read_table, spread
+from reelmart.llm.model_files import Model, load_model, save_model
 from reelmart.llm.tokenizing import BYTE_VOCABULARY, PIECE_VOCABULARY, tokenize, vocabulary_file
+from reelmart.sources.folders import Folder
 from reelmart.sources.scratch import materialize, target_folder
 
 
@@ -44,6 +53,12 @@ def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary: str =
     return token_counts.count_tokens(spread(read_table(spark, data_dir, "documents")), model)
 
 
+def fingerprint_corpus(spark: SparkSession, data_dir: str, k: int = 5, window: int = 8) -> DataFrame:
+    """Fingerprint every document, so that its passages can be recognised and located in other texts."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return winnowing.fingerprint_documents(docs, k, window).select("doc_id", "fingerprint")
+
+
 def archive_pages(
     spark: SparkSession, data_dir: str, target: str | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
@@ -61,10 +76,21 @@ def archive_pages(
     )
 
 
-def score_toxic_documents(spark: SparkSession, data_dir: str, folds: int = 5, held_out_fold: int = 0) -> DataFrame:
+def score_toxic_documents(
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = 5,
+    held_out_fold: int = 0,
+    model_file: str | None = None,
+    train: bool = True,
+) -> DataFrame:
     """Score every document for toxicity and mark its offending spans, holding one fold out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(folds, held_out_fold)
-    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+
+    def fit() -> toxicity.ToxicityModel:
+        return toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+
+    model = _fit_or_load(spark, toxicity.ToxicityModel, fit, model_file, train)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scored = toxicity.score_toxicity(spread(docs), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "toxic_tokens", "spans")
@@ -76,13 +102,19 @@ def scan_for_secrets(
     findings: str | None = None,
     vocabulary: str = BYTE_VOCABULARY,
     threshold: float = 0.5,
+    model_file: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Locate the credentials in every document, without quoting them.
 
     ``findings`` is a Parquet table of labelled findings to learn from, besides the made-up ones.
     """
-    own_findings = spark.read.parquet(findings) if findings else None
-    scanner = secret_scan.default_scanner(spark, vocabulary_file(vocabulary), own_findings)
+
+    def fit() -> secret_scan.SecretScanner:
+        own_findings = spark.read.parquet(findings) if findings else None
+        return secret_scan.default_scanner(spark, vocabulary_file(vocabulary), own_findings)
+
+    scanner = _fit_or_load(spark, secret_scan.SecretScanner, fit, model_file, train)
     found = secret_scan.find_secrets(spread(read_table(spark, data_dir, "documents")), scanner)
     secrets = F.filter("findings", lambda one: one["score"] >= threshold)
     return found.select(
@@ -94,11 +126,21 @@ def scan_for_secrets(
 
 
 def identify_document_languages(
-    spark: SparkSession, data_dir: str, folds: int = 4, held_out_fold: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = 4,
+    held_out_fold: int = 2,
+    model_file: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Predict every document's language, holding one fold out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(folds, held_out_fold)
-    identified = language.identify_languages(spread(docs), language.fit_languages(docs.where(~held_out)))
+
+    def fit() -> language.LanguageModel:
+        return language.fit_languages(docs.where(~held_out))
+
+    model = _fit_or_load(spark, language.LanguageModel, fit, model_file, train)
+    identified = language.identify_languages(spread(docs), model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -113,3 +155,16 @@ def group_near_duplicates(spark: SparkSession, data_dir: str, width: int = 5, th
     """Give every document its group of near duplicates and its number of links."""
     docs = spread(read_table(spark, data_dir, "documents"))
     return near_duplicates.jaccard_join(docs, width=width, threshold=threshold)
+
+
+def _fit_or_load(
+    spark: SparkSession, kind: type[Model], fit: Callable[[], Model], model_file: str | None, train: bool
+) -> Model:
+    if not train:
+        if not model_file:
+            raise ValueError("without training, model_file must name a saved model")
+        return load_model(kind, Folder(spark, model_file))
+    model = fit()
+    if model_file:
+        save_model(model, Folder(spark, model_file))
+    return model

@@ -1,6 +1,7 @@
 """Identifying the language of texts with a recurrent network over their bytes."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,11 @@ class LanguageModel:
     languages: list[str]
     network: ByteGru | None
 
+    @classmethod
+    def from_fields(cls, languages: list[str], network: list | None) -> Self:
+        """The model whose fields were saved as JSON."""
+        return cls(languages, ByteGru(*(np.array(values, np.float32) for values in network)) if network else None)
+
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the mean of that language's probability over all its bytes."""
         content, bounds = flat(texts)

@@ -73,6 +73,11 @@ class SecretScanner:
     forest: Forest
     dictionary: frozenset[str]
 
+    @classmethod
+    def from_fields(cls, forest: dict[str, list], dictionary: list[str]) -> Self:
+        """The scanner whose fields were saved as JSON."""
+        return cls(Forest(**{name: np.array(values) for name, values in forest.items()}), frozenset(dictionary))
+
     def scan(self, texts: pa.Array, paths: pa.Array) -> list[list[tuple[Candidate, float]]]:
         """Each text's candidates with their scores."""
         # RE2 dismisses most texts many times faster than Python's own matcher could.

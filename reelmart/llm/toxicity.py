@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import count
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,11 @@ class ToxicityModel:
     transitions: np.ndarray
     calibration: np.ndarray
 
+    @classmethod
+    def from_fields(cls, weights: Mapping[str, float], bias: float, transitions: list, calibration: list) -> Self:
+        """The model whose fields were saved as JSON."""
+        return cls(weights, bias, np.array(transitions), np.array(calibration))
+
     def emission(self, word: bytes) -> float:
         """How much a word by itself speaks for the toxic tag."""
         text = spelling(word)

@@ -7,8 +7,9 @@ from operator import xor
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.llm.winnowing import fingerprint_documents, fingerprint_text, likeness, winnow
-from tests.llm.support import ODD_ROWS, documents, prose
+from reelmart.llm import jobs
+from reelmart.llm.winnowing import fingerprint_documents, fingerprint_text, likeness, matches, winnow
+from tests.llm.support import ODD_ROWS, ODD_TEXTS, documents, prose, write_corpus
 from tests.support import bag, by_key, plan_of
 
 
@@ -40,6 +41,24 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
         assert moved & set(prints[first + 1])
 
 
+def test_matches_are_the_first_positions_of_each_shared_hash(spark):
+    moved = (f"{prose(1, 30)} {prose(2, 50)} {prose(1, 30)}", f"{prose(2, 50)} {prose(3, 9)} {prose(1, 30)}")
+    pairs = [moved, ("a " * 50_000, "b " * 20 + "a " * 50_000), (prose(1, 30), None), *zip(ODD_TEXTS, ODD_TEXTS)]
+    prints = spark.createDataFrame(pairs, "a string, b string").select(winnow("a").alias("a"), winnow("b").alias("b"))
+    rows = prints.select("a", "b", matches("a", "b")).collect()
+    for left, right, found in rows:
+        ours, theirs = dict(left[::-1]), dict(right[::-1])
+        assert found == sorted((ours[value], theirs[value]) for value in ours.keys() & theirs.keys())
+    # The left text's three passages start at 0, 30 and 80, and lie at 59, 0 and 59 in the right one.
+    assert {right - left for left, right in rows[0][2]} == {59 - 0, 0 - 30, 59 - 80}
+
+
+def test_the_job_fingerprints_every_row(spark, tmp_path):
+    expected = fingerprint_documents(documents(spark, ODD_ROWS), k=3, window=4).select("doc_id", "fingerprint")
+    found = jobs.fingerprint_corpus(spark, write_corpus(tmp_path, documents=ODD_ROWS), k=3, window=4)
+    assert found.count() == len(ODD_ROWS) and found.exceptAll(expected).isEmpty()
+
+
 def test_likeness_ignores_case_and_punctuation_and_follows_the_overlap(spark):
     text = prose(1, 600)
     others = [text.upper().replace(" ", ",\n"), f"{prose(1, 400)} {prose(2, 200)}", prose(2, 600)]
