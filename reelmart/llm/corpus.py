@@ -1,5 +1,7 @@
 """The folder of corpus tables that the jobs read."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet((Folder(spark, data_dir) / f"{name}.parquet").path)
 
 
+def content_label(*tables: DataFrame) -> str:
+    """A label by which a rerun recognises these tables. Repeated rows count, but the order of rows does not."""
+    totals = []
+    for rows in tables:
+        # Hashing skips nulls, so their places are hashed too.
+        hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        totals += rows.agg(F.count("*"), F.sum(hashed.cast("decimal(28, 0)"))).first()
+    return sha256(" ".join(map(str, totals)).encode()).hexdigest()[:16]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a freshly read table out to all cores if it has fewer partitions than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
