@@ -3,16 +3,17 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given.
 
-    python corpus_pipeline.py --data /data/corpus --output /data/packed
+    python corpus_pipeline.py --data /data/corpus --target /data/stages --output /data/packed
 """
 
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.cli import main
-from reelmart.llm.corpus import read_table, spread
+from reelmart.llm.corpus import content_label, read_table, spread
 from reelmart.llm.decontamination import drop_leaks, find_leaks
 from reelmart.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from reelmart.llm.packing import cut_documents, pack_pieces
@@ -20,10 +21,13 @@ from reelmart.llm.secret_scan import default_scanner, redact_secrets
 from reelmart.llm.tokenizing import BYTE_VOCABULARY, tokenize, vocabulary_file
 from reelmart.llm.toxicity import drop_toxic, fit_toxicity
 from reelmart.sources.scratch import ScratchTable
+from reelmart.sources.warehouse import Warehouse
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
+log = logging.getLogger("reelmart.corpus_pipeline")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` finds toxic. Empty and null texts stay."""
@@ -62,8 +66,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet, and replaces the one before."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet, and replaces the one before.
+
+    With a ``target`` all results stay there, so that a stopped run can continue; see :func:`resume`.
+    """
+    if target:
+        return resume(Warehouse(spark, target), sf_dir)
     docs, written = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         previous, written = written, ScratchTable(stage(spark, docs, sf_dir))
@@ -73,5 +82,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.keep()
 
 
+def resume(warehouse: Warehouse, sf_dir: str) -> DataFrame:
+    """Run the stages whose results the warehouse lacks, publishing each as a table of the stage's name.
+
+    Results are labelled with the content of the input tables, so changed input runs every stage anew.
+    Changed code or vocabularies are not noticed, and need a new warehouse.
+    """
+    spark = warehouse.spark
+    docs = read_table(spark, sf_dir, "documents")
+    label = content_label(docs, read_table(spark, sf_dir, "labels"), read_table(spark, sf_dir, "benchmark"))
+    for name, stage in STAGES:
+        if not warehouse.has(name, label):
+            warehouse.replace(name, stage(spark, docs, sf_dir), label)
+        docs = warehouse.read(name, label)
+        log.info("%s: %d rows", name, docs.count())
+    return docs
+
+
 if __name__ == "__main__":
     main(["run", "pipeline", *sys.argv[1:]], {"pipeline": run})
