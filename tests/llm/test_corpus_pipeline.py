@@ -50,5 +50,30 @@ def test_each_stage_changes_only_what_it_should_while_executors_are_lost(spark,
     assert packed == {doc_id: [*encode(text), 2] for doc_id, text in expected}
 
 
+def test_a_stopped_run_continues_and_changed_input_runs_anew(spark, tmp_path_factory, target, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("text IS NOT NULL")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.select("text")
+
+    def run(text):
+        data = write_corpus(tmp_path_factory.mktemp("corpus"), documents=[(1, text), (1, text), (2, None)])
+        return bag(corpus_pipeline.run(spark, data, target))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        run("old")
+    assert run("old") == run("old") == bag([("old",)] * 2)
+    assert calls == ["first", "second", "second"]
+    assert run("new") == bag([("new",)] * 2)
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
