@@ -1,7 +1,8 @@
 """Finding copies of benchmark items in a corpus, including edited and paraphrased ones.
 
-Rare n-grams join passages to items, and each such pair is then aligned word by word. The benchmark
-is a table like any other: only two summaries of bounded size are broadcast.
+Rare n-grams join passages to items, and each such pair is then aligned word by word. Wording that
+many items share is aligned once for them all. The benchmark is a table like any other: only two
+summaries of bounded size are broadcast.
 """
 
 from collections.abc import Iterator
@@ -16,17 +17,17 @@ from reelmart.llm.ragged import bounds_of, ranges
 from reelmart.llm.seeds import SeedFilter, seeds_of, word_surprisal
 from reelmart.llm.tasks import Columns, binaries, lists, per_block, per_task
 from reelmart.llm.text import words
-from reelmart.operators.groups import with_group_totals
 from reelmart.operators.joins import lookup
 from reelmart.sources.scratch import ScratchTable, materialize
 
 _WORD = np.dtype([("hash", "<u4"), ("start", "<i4"), ("end", "<i4")])
 # One shared seed is often chance. A passage is aligned if it has two, or all that its item has.
 _HITS = 2
-_ALIGNED = (
-    "doc_id long, text_hash long, item_id long, item_copies long, "
-    "item_words long, matched double, start long, end long"
-)
+# Stands for a word that is left out of a wording, and equals no word's hash.
+_BLANK = -1
+_GRAMS = "array<struct<gram: long, place: long, length: long, is_seed: boolean>>"
+_WORDINGS = "item long, words binary, filled long, seeds array<long>, needed long, own_hits long"
+_ALIGNED = "doc_id long, text_hash long, wording long, is_own boolean, matched double, start long, end long"
 
 
 def find_leaks(
@@ -38,6 +39,8 @@ def find_leaks(
     enough_words: int = 20,
     rare_bits: int = 28,
     boilerplate_ratio: float = 16,
+    shared_share: float = 2 / 3,
+    enough_shared_words: int = 40,
 ) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
@@ -45,8 +48,12 @@ def find_leaks(
     ``score`` is that as a share of the item, and ``start`` and ``end`` locate it in code points. A leak
     matches ``share`` of its item, but at least ``least_words`` or the whole item; ``enough_words`` are
     a leak however long the item. A seed is rare if chance would produce it once in ``2 ** rare_bits``
-    words. Wording that over ``boilerplate_ratio`` times as many items have as have an item's rarest seed
-    is not rare for that item; pass infinity to search for it too. Case and punctuation are ignored.
+    words. Case and punctuation are ignored.
+
+    Wording is widely shared if over ``boilerplate_ratio`` times as many items have it as have an item's
+    rarest seed. A match that rests on such wording may be a reading passage or a mere instruction, so it
+    must also reach ``shared_share`` of the item or ``enough_shared_words``; pass 0 for either to judge it
+    like any other. Where a text has none of an item's rarer seeds, only the shared words are scored.
 
     Items with the same text are one item, named by their least ``item_id``; ``item_copies`` counts their
     ids. A document is identified by ``doc_id`` and ``text_hash``, so ids may be null or repeat, and
@@ -54,17 +61,26 @@ def find_leaks(
     words and no rare seed. Other columns are ignored, and an empty table on either side gives no rows.
     """
     surprisal = word_surprisal(docs, benchmark)
-    seeded = _distinct_items(benchmark).select("item_id", "item_copies", _seeded(surprisal, rare_bits).alias("seeded"))
+    item_words = F.col("item_words")
+    wanted = F.least(F.greatest(F.least(item_words * share, F.lit(enough_words)), F.lit(least_words)), item_words)
+    wanted_if_shared = F.greatest(wanted, F.least(item_words * shared_share, F.lit(enough_shared_words)))
+    # No alignment scores more than its wording has words.
+    may_leak = F.isnotnull("own_hits") | (F.col("filled") >= wanted_if_shared)
     with (
-        ScratchTable(_numbered(seeded, "item")) as items,
-        ScratchTable(_telling_seeds(items.rows, boilerplate_ratio)) as seeds,
+        ScratchTable(_seeded_items(benchmark, surprisal, rare_bits)) as items,
+        ScratchTable(_item_wordings(items.rows, boilerplate_ratio).where(may_leak)) as uses,
+        ScratchTable(uses.rows.drop("item_id", "item_copies", "item_words").dropDuplicates(["wording"])) as wordings,
     ):
-        n_seeds, fewest = seeds.rows.agg(F.count("*"), F.min("needed")).first()
-        hits = _seeded(surprisal, rare_bits, SeedFilter(seeds.rows, n_seeds), fewest or _HITS).alias("seeded")
-        with ScratchTable(_numbered(docs.select(*_identity(), hits), "doc")) as suspects:
-            aligned = per_task(_align_passages, _ALIGNED, _passages(suspects.rows, seeds.rows, items.rows))
-            wanted = F.greatest(F.least(F.col("item_words") * share, F.lit(enough_words)), F.lit(least_words))
-            leaks = aligned.where(F.col("matched") >= F.least(wanted, "item_words"))
+        seeds = wordings.rows.select("wording", "length", "needed", F.explode("seeds").alias("seed"))
+        n_seeds, fewest = seeds.agg(F.count("*"), F.min("needed")).first()
+        hits = _seeded(surprisal, rare_bits, SeedFilter(seeds, n_seeds), fewest or _HITS).alias("seeded")
+        with ScratchTable(_numbered(docs.select(*_identity(), hits), "doc", "seeds")) as suspects:
+            aligned = per_task(_align_passages, _ALIGNED, _passages(suspects.rows, seeds, wordings.rows))
+            # Items of one length are judged together, so that only leaks are repeated for each item.
+            alike = ["wording", "item_words"]
+            judged = lookup(aligned, uses.rows.select(*alike).distinct(), "wording", "inner")
+            passed = judged.where(F.col("matched") >= F.when(F.col("is_own"), wanted).otherwise(wanted_if_shared))
+            leaks = lookup(passed, uses.rows.select(*alike, "item_id", "item_copies"), alike, "inner")
             score = (F.col("matched") / F.col("item_words")).alias("score")
             found = F.struct(score, "matched", "start", "end", "item_copies")
             best = F.max_by(found, F.struct(score, "matched", -F.col("start"), "item_copies")).alias("best")
@@ -103,14 +119,37 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     return named.groupBy("text").agg(F.min("item_id").alias("item_id"), F.count("*").alias("item_copies"))
 
 
-def _seeded(surprisal: np.ndarray, rare_bits: int, known: SeedFilter | None = None, least: int = 1) -> Column:
+def _seeded_items(benchmark: DataFrame, surprisal: np.ndarray, rare_bits: int) -> DataFrame:
+    """Each distinct item's word hashes and ``grams``.
+
+    Those are its seeds and its n-grams of the greatest length, which cover shared wording to its last word.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(surprisal)
+
+    def work(texts: pa.Array) -> Columns:
+        tokens = words(texts)
+        seeds, longest = (seeds_of(tokens, shared.value, bits) for bits in (rare_bits, np.inf))
+        starts, grams, lengths = map(np.concatenate, zip(seeds, longest))
+        order = np.argsort(starts)
+        bounds = np.searchsorted(starts[order], tokens.bounds)
+        places = starts[order] - np.repeat(tokens.bounds[:-1], np.diff(bounds))
+        fields = [grams[order], places, lengths[order], order < len(seeds[0])]
+        entries = pa.StructArray.from_arrays(fields, ["gram", "place", "length", "is_seed"])
+        hashes = (tokens.hashes >> 32).astype(np.int64)
+        return binaries(hashes, tokens.bounds), np.diff(tokens.bounds), lists(entries, bounds)
+
+    seeded = per_block(work, f"words binary, item_words long, grams {_GRAMS}", "text").alias("seeded")
+    return _numbered(_distinct_items(benchmark).select("item_id", "item_copies", seeded), "item", "grams")
+
+
+def _seeded(surprisal: np.ndarray, rare_bits: int, known: SeedFilter, least: int) -> Column:
     """The ``words`` and ``seeds`` of a text that has at least ``least`` of the ``known`` seeds; else none."""
     shared = SparkSession.active().sparkContext.broadcast((surprisal, known))
 
     def work(texts: pa.Array) -> Columns:
         tokens, (surprisal, known) = words(texts), shared.value
-        starts, seeds = seeds_of(tokens, surprisal, rare_bits)
-        kept = np.flatnonzero(known.may_hold(seeds)) if known else np.arange(len(seeds))
+        starts, seeds, _ = seeds_of(tokens, surprisal, rare_bits)
+        kept = np.flatnonzero(known.may_hold(seeds))
         kept = kept[np.argsort(starts[kept])]
         hits = np.diff(np.searchsorted(starts[kept], tokens.bounds))
         kept, hits = kept[np.repeat(hits >= least, hits)], hits * (hits >= least)
@@ -126,58 +165,93 @@ def _seeded(surprisal: np.ndarray, rare_bits: int, known: SeedFilter | None = No
     return per_block(work, "words binary, seeds array<struct<seed: long, place: long>>", "text")
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """The rows that have seeds, each with a number of its own, which holds once they are written."""
+def _numbered(rows: DataFrame, name: str, seeds: str) -> DataFrame:
+    """The rows that have ``seeds``, each with a number of its own, which holds once they are written."""
     flattened = rows.select("*", "seeded.*").drop("seeded")
-    return flattened.where(F.size("seeds") > 0).withColumn(name, F.monotonically_increasing_id())
+    return flattened.where(F.size(seeds) > 0).withColumn(name, F.monotonically_increasing_id())
 
 
-def _telling_seeds(items: DataFrame, boilerplate_ratio: float) -> DataFrame:
-    """Each item's distinct seeds, and how many hits are ``needed``.
+def _item_wordings(items: DataFrame, boilerplate_ratio: float) -> DataFrame:
+    """A row for each item and each of its :func:`_wordings`. Equal ones have the same key, ``wording``."""
 
-    Wording that many items share, such as an instruction, points to none of them and would join each
-    text that has it to them all. Only an item that has nothing else keeps the rarest of such seeds.
-    """
-    item_words = F.floor(F.length("words") / _WORD.itemsize).alias("item_words")
-    seeds = items.select("item", item_words, F.explode(F.array_distinct("seeds.seed")).alias("seed"))
-    of_item = Window.partitionBy("item")
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            rows = []
+            for item, hashes, grams in zip(batch["item"].to_pylist(), batch["words"].to_pylist(), batch["grams"]):
+                found = _wordings(np.frombuffer(hashes, np.int64), grams.values, boilerplate_ratio)
+                rows.extend((item, *wording) for wording in found)
+            yield list(zip(*rows))
+
+    sharers = items.select(F.explode(F.array_distinct("grams.gram")).alias("gram")).groupBy("gram").count()
+    counted = (
+        lookup(items.select("item", F.inline("grams")), sharers, "gram", "inner")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("gram", "place", "length", "is_seed", "count")).alias("grams"))
+    )
     return (
-        with_group_totals(seeds, ["seed"], F.count("*").alias("sharers"))
-        .withColumn("fewest", F.min("sharers").over(of_item))
-        .where(F.col("sharers") <= boilerplate_ratio * F.col("fewest"))
-        .select(*seeds.columns, F.least(F.count("*").over(of_item), F.lit(_HITS)).alias("needed"))
+        per_task(split, _WORDINGS, counted.join(items.select("item", "words"), "item"))
+        .join(items.select("item", "item_id", "item_copies", "item_words"), "item")
+        .withColumn("wording", F.xxhash64("words", "seeds", "needed", F.zeroifnull("own_hits")))
+        .withColumn("length", F.floor(F.length("words") / np.dtype(np.int64).itemsize))
+        .drop("item")
     )
 
 
-def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item beside each stretch of a document in which enough of its seeds occur."""
+def _wordings(hashes: np.ndarray, grams: pa.StructArray, boilerplate_ratio: float) -> Iterator[tuple]:
+    """An item whole, and then its ever more widely shared parts, with blanks for the words between them.
+
+    Every seed leads to one of these: those of a question to the whole item, say, those of its passage to
+    the passage and the instruction, and those of the instruction to that alone. A text with ``own_hits``
+    of the whole item's seeds does not rest on shared wording.
+    """
+    gram, place, length, left, sharers = (field.to_numpy(zero_copy_only=False) for field in grams.flatten())
+    wording, is_whole = hashes, True
+    while left.any():
+        wider = sharers > max(boilerplate_ratio, 1) * sharers[left].min()
+        seeds, left = np.unique(gram[left & ~wider]), left & wider
+        hits = min(len(seeds), _HITS)
+        # One hit suffices where a second could be among the more widely shared seeds.
+        needed = 1 if left.any() else hits
+        yield wording.tobytes(), np.count_nonzero(wording != _BLANK), seeds, needed, hits if is_whole else None
+        if left.any():
+            covered = ranges(place[wider], length[wider])
+            blanked = np.full_like(hashes, _BLANK)
+            blanked[covered] = hashes[covered]
+            wording, is_whole = blanked[covered.min() : covered.max() + 1], False
+
+
+def _passages(suspects: DataFrame, seeds: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each wording beside each stretch of a document in which enough of its seeds occur."""
     # Copies compress too well for the size of their table to justify a broadcast.
     suspects = suspects.hint("merge")
     hits = lookup(suspects.select("doc", F.inline("seeds")), seeds, "seed", "inner")
 
-    # With more added words than twice the item's own, an alignment could not score at all.
-    reach = 3 * F.col("item_words")
-    along = Window.partitionBy("doc", "item").orderBy("place")
+    # With more added words than twice the wording's own, an alignment could not score at all.
+    reach = 3 * F.col("length")
+    along = Window.partitionBy("doc", "wording").orderBy("place")
     is_apart = F.coalesce(F.col("place") - F.lag("place").over(along) > reach, F.lit(True))
     stretches = (
         hits.withColumn("is_apart", is_apart)
         .withColumn("stretch", F.count_if("is_apart").over(along))
-        .groupBy("doc", "item", "stretch", "item_words", "needed")
+        .groupBy("doc", "wording", "stretch", "length", "needed")
         .agg(F.count("*").alias("hits"), F.min("place").alias("first"), F.max("place").alias("last"))
         .where(F.col("hits") >= F.col("needed"))
     )
     first = F.greatest(F.col("first") - reach, F.lit(0))
     offset, length = (_WORD.itemsize * value for value in (first, F.col("last") + reach - first))
     passage = F.substring("words", offset.cast("int") + 1, F.least(length, F.length("words")).cast("int"))
-    passages = stretches.join(suspects, "doc").select("doc_id", "text_hash", "item", passage.alias("passage"))
-    return lookup(passages, items.select("item", "item_id", "item_copies", "words"), "item", "inner")
+    passages = stretches.join(suspects, "doc").select(
+        "doc_id", "text_hash", "wording", "hits", passage.alias("passage")
+    )
+    paired = lookup(passages, wordings.select("wording", "own_hits", "words"), "wording", "inner")
+    return paired.withColumn("is_own", F.coalesce(F.col("hits") >= F.col("own_hits"), F.lit(False)))
 
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         results = []
-        for pair in zip(batch["words"], batch["passage"], strict=True):
-            item, passage = (np.frombuffer(side.as_py(), _WORD) for side in pair)
-            score, start, end = align(item["hash"], passage["hash"].copy())
-            results.append((len(item), score, int(passage["start"][start]), int(passage["end"][end - 1])))
-        yield batch["doc_id"], batch["text_hash"], batch["item_id"], batch["item_copies"], *zip(*results)
+        for wording, packed in zip(batch["words"], batch["passage"], strict=True):
+            passage = np.frombuffer(packed.as_py(), _WORD)
+            score, start, end = align(np.frombuffer(wording.as_py(), np.int64), passage["hash"].astype(np.int64))
+            results.append((score, int(passage["start"][start]), int(passage["end"][end - 1])))
+        yield batch["doc_id"], batch["text_hash"], batch["wording"], batch["is_own"], *zip(*results)

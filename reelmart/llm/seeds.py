@@ -30,8 +30,8 @@ def word_surprisal(docs: DataFrame, items: DataFrame) -> np.ndarray:
     return (np.ceil(np.log2((counts[-1] + 2) / (counts[:-1] + 1))) * wanted).astype(np.uint8)
 
 
-def seeds_of(tokens: Tokens, surprisal: np.ndarray, rare_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the tokens at which a seed starts, and the seeds' hashes."""
+def seeds_of(tokens: Tokens, surprisal: np.ndarray, rare_bits: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of the tokens at which a seed starts, the seeds' hashes, and their lengths in words."""
     hashes = tokens.hashes
     bits = surprisal[hashes % _WORD_CELLS]
     # Whether a seed may go on to this token: it must be in the same text, and in some item.
@@ -46,7 +46,7 @@ def seeds_of(tokens: Tokens, surprisal: np.ndarray, rare_bits: int) -> tuple[np.
         grams = (grams[goes_on] * GRAM_MULTIPLIER) + hashes[starts + added]
         totals = totals[goes_on] + bits[starts + added]
         done = (totals >= rare_bits) | (added == _LONGEST_SEED - 1)
-        found.append((starts[done], grams[done].view(np.int64)))
+        found.append((starts[done], grams[done].view(np.int64), np.full(np.count_nonzero(done), added + 1, np.int8)))
         starts, grams, totals = starts[~done], grams[~done], totals[~done]
     return tuple(map(np.concatenate, zip(*found)))
 

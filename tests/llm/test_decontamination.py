@@ -9,7 +9,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmart.llm import jobs
+from reelmart.llm import decontamination, jobs
 from reelmart.llm.alignment import align
 from reelmart.llm.decontamination import drop_leaks, find_leaks, flag_leaks
 from tests.llm.support import ODD_ROWS, documents, frame, prose, sample_rows
@@ -79,13 +79,49 @@ def test_an_instruction_that_all_items_share_is_no_leak(spark):
     assert bag(leaks.select("doc_id", "item_id", "score")) == bag([(1, 7, 1.0)])
 
 
-def test_wording_that_many_items_share_can_be_searched_for_too(spark):
+@pytest.mark.parametrize("options", [{}, {"boilerplate_ratio": math.inf}], ids=["defaults", "item_by_item"])
+def test_wording_that_many_items_share_can_be_searched_for_too(spark, options):
     passage = prose(78, 60)
     items = frame(spark, "benchmark", [(at, f"{passage} {prose(2000 + at, 8)}") for at in range(20)])
-    leaks = find_leaks(documents(spark, [embedded(passage, 1)]), items, boilerplate_ratio=math.inf)
+    leaks = find_leaks(documents(spark, [embedded(passage, 1)]), items, **options)
     assert by_key(leaks, "item_id", "matched") == dict.fromkeys(range(20), 60)
 
 
+def test_shared_passages_score_as_if_each_item_were_aligned(spark):
+    instruction, passages = prose(77, 25), [prose(80, 120), prose(81, 120)]
+    items = [(at, f"{passages[at % 2]} {prose(2000 + at, 6 + at % 3)} {instruction}") for at in range(34)]
+    words = passages[0].split()
+    edited = " ".join("other" if at % 5 == 2 else word for at, word in enumerate(words))
+    copies = [passages[1], edited, " ".join(words[30:75]), items[4][1], f"{passages[1]} {instruction}", instruction]
+    docs = documents(spark, [embedded(copy, at) for at, copy in enumerate(copies)])
+    scores = [
+        (at, item_id, align(np.array(item.split()), np.array(embedded(copy, at).split())).score)
+        for at, copy in enumerate(copies)
+        for item_id, item in items
+    ]
+    for options, least in [({}, 40), ({"shared_share": 0}, 20)]:
+        leaks = find_leaks(docs, frame(spark, "benchmark", items), **options)
+        assert bag(leaks.select("doc_id", "item_id", "matched")) == bag(row for row in scores if row[2] >= least)
+
+
+def test_a_shared_passage_is_aligned_once_for_all_its_items(spark, monkeypatch):
+    pair_up, alignments = decontamination._passages, []
+
+    def counting(*tables):
+        pairs = pair_up(*tables)
+        alignments.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_passages", counting)
+    instruction, passages = prose(77, 6), [prose(100 + at, 36) for at in range(20)]
+    items = [(at, f"{instruction} {passages[at % 20]} q{at} {prose(2000 + at, 7)}") for at in range(1000)]
+    texts = [embedded(passages[3], 1), embedded(instruction, 2)]
+    leaks = find_leaks(documents(spark, texts), frame(spark, "benchmark", items)).collect()
+    found = [(row.doc_id, row.item_id, texts[row.doc_id][row.start : row.end]) for row in leaks]
+    assert sorted(found) == [(0, at, passages[3]) for at in range(3, 1000, 20)]
+    assert alignments == [1]
+
+
 def test_copies_of_an_item_are_aligned_once_and_hide_no_similar_item(spark):
     copies = [(at, ITEMS[0]) for at in range(5, 20_005)]
     items = frame(spark, "benchmark", [*copies, (1, f"{ITEMS[0]} {prose(79, 10)}")])
