@@ -22,8 +22,7 @@ from reelmart.operators.groups import stack
 
 # The features of a word are itself (0) and its stems, which carry its evidence over to its other forms.
 _STEM_LENGTHS = (0, 7, 6, 5, 4, 3)
-# The field is fitted on this many passages of the sample: those with toxic tokens, and random others.
-_PASSAGES, _PASSAGE_TOKENS = 24_000, 8
+_PASSAGE_TOKENS = 8
 _REMEMBERED_WORDS = 1 << 18
 _ASSESSMENT = "score double, toxic_tokens double, spans array<struct<start: long, end: long>>"
 
@@ -55,12 +54,16 @@ def fit_toxicity(
     spans: str | None = None,
     sample_docs: int = 2000,
     sample_chars: int = 6_000_000,
+    sample_passages: int | None = 24_000,
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     The field learns from labelled tokens. If ``spans`` names a column of ``labels`` with arrays of
     ``start`` and ``end``, those mark them; otherwise :mod:`~reelmart.llm.toxic_cues` derives them.
     Of each class, a random ``sample_docs`` documents with ``sample_chars`` characters in all are used.
+    They are cut into passages of eight words, and the field is fitted on a random ``sample_passages`` of
+    those, or on all if it is None. Passages with toxic tokens fill at most half of that number, and a
+    feature gets a weight only if a toxic token of a chosen passage has it.
 
     Rows with a null id, label or text teach nothing, a repeated text counts once, and of conflicting
     labels the toxic one holds. Without examples of both classes, no text scores as toxic.
@@ -85,7 +88,8 @@ def fit_toxicity(
         .sort_by([("turn", "ascending"), ("text", "ascending")])
     )
     toxic = sample["toxic"].to_numpy() == 1
-    return fit_sample(sample["text"].combine_chunks(), toxic, sample["spans"].to_pylist() if spans else None)
+    marks = sample["spans"].to_pylist() if spans else None
+    return fit_sample(sample["text"].combine_chunks(), toxic, marks, sample_passages)
 
 
 def assess(text: Column | str, model: ToxicityModel) -> Column:
@@ -119,7 +123,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(assess("text", model)["score"] < threshold)
 
 
-def fit_sample(texts: pa.Array, toxic: np.ndarray, spans: Sequence[list[dict] | None] | None) -> ToxicityModel:
+def fit_sample(
+    texts: pa.Array, toxic: np.ndarray, spans: Sequence[list[dict] | None] | None, sample_passages: int | None
+) -> ToxicityModel:
     """Fit the field on the sample's tokens, then the calibration on its documents."""
     distinct, codes, bounds, offsets = _shared_tokens(texts, keep_offsets=spans is not None)
     names, features = _numbered_features(distinct)
@@ -133,9 +139,10 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, spans: Sequence[list[dict] |
                 tags[first:last] |= (ends > span["start"]) & (starts < span["end"])
 
     passages, _ = subdivide(bounds, _PASSAGE_TOKENS)
-    shuffled = np.random.default_rng(0).permutation(len(passages) - 1)
-    has_tag = row_sums(tags.astype(np.int8), passages)[shuffled] > 0
-    chosen = np.concatenate([shuffled[has_tag][: _PASSAGES // 2], shuffled[~has_tag]])[:_PASSAGES]
+    chosen = np.random.default_rng(0).permutation(len(passages) - 1)
+    if sample_passages is not None:
+        has_tag = row_sums(tags.astype(np.int8), passages)[chosen] > 0
+        chosen = np.concatenate([chosen[has_tag][: sample_passages // 2], chosen[~has_tag]])[:sample_passages]
     lengths = np.diff(passages)[chosen]
     taken = ranges(passages[chosen], lengths)
     # Only features of toxic tokens get a weight, which keeps the model small.

@@ -76,6 +76,15 @@ def test_marked_spans_teach_the_field_directly(spark):
     assert score_toxicity(documents(spark, ["wob kalo wibbly wob"]), learned).first().spans == [(9, 19)]
 
 
+@pytest.mark.parametrize(("sample_passages", "weighted"), [(20, 10), (60, 30), (None, 30)])
+def test_the_passage_bound_decides_how_many_marked_words_are_learned(spark, sample_passages, weighted):
+    texts = [f"z{at:02} {prose(at, 7)}" for at in range(60)]
+    marks = [(at, at % 2, [(0, 3)] * (at % 2)) for at in range(60)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int, marks array<struct<start: long, end: long>>")
+    learned = fit_toxicity(documents(spark, texts), labels, spans="marks", sample_passages=sample_passages)
+    assert len(learned.weights) == weighted
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, ODD_ROWS)
     scored = score_toxicity(docs, model)
