@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelmart.operators.joins import lookup
 from reelmart.session import shuffle_partitions
@@ -26,7 +27,9 @@ class Links:
         shard_size = size / tasks / 2
         hubs = dict(links.groupBy(source).count().where(F.col("count") > shard_size).collect())
         shards = [math.ceil(degree / shard_size) for degree in hubs.values()]
-        self._shards = F.coalesce(F.map_from_arrays(F.lit(list(hubs)), F.lit(shards))[F.col(source)], F.lit(1))
+        # A lookup casts its key to the type of the map's keys, and small literals would make that 32 bits wide.
+        hub_keys = F.lit(list(hubs)).cast(ArrayType(links.schema[source].dataType))
+        self._shards = F.coalesce(F.map_from_arrays(hub_keys, F.lit(shards))[F.col(source)], F.lit(1))
         self._keys = [source, "_shard"] if hubs else [source]
         if hubs:
             links = links.withColumn("_shard", F.pmod(F.hash(target), self._shards))

@@ -14,6 +14,9 @@ from reelmart.plans.network.similar_casts import similar_casts
 from reelmart.registry import named_sql
 from tests.support import bag, by_key, frame, run_sql, write_tables
 
+WIDE_IDS = [2**31, 2**32 + 7, 2**40, 2**62]
+WIDE_CASTS = [[7, *WIDE_IDS[:2]], [7, *WIDE_IDS[2:]]] * 2
+
 
 def credits_of(casts):
     return [(title, actor) for title, cast in enumerate(casts) for actor in cast]
@@ -190,3 +193,15 @@ def test_favourites_of_a_giant_recurring_cast_cost_only_their_result(spark):
     actors = spark.range(100_000).selectExpr("id AS actor_id", "'' AS full_name", gender)
     favourites = favourite_costars(credits, actors).groupBy("costar_id").count()
     assert by_key(favourites, "costar_id", "count") == {0: 99_999, 2: 99_999, 4: 99_999, 6: 3}
+
+
+def wide_keyed(folder):
+    """A narrator with a small id, who is in all titles of two pairs whose ids need more than 32 bits."""
+    names = ["Marta Lindqvist", "Marta Lindqvsit", "Daniel Okonkwo", "Ines Ferreira"]
+    actors = [(7, "Alex Anchor", "Alex", "Anchor"), *zip(WIDE_IDS, names)]
+    return data_of(folder, WIDE_CASTS, actors)
+
+
+def test_influence_takes_wide_ids_beside_a_hub_with_a_small_one(spark, tmp_path):
+    scores = by_key(jobs.actor_influence(spark, wide_keyed(tmp_path)), "actor_id", "score")
+    assert scores == pytest.approx(solve_influence(credits_of(WIDE_CASTS)), rel=0.01)
