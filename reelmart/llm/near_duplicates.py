@@ -1,10 +1,8 @@
 """Grouping documents by the exact Jaccard similarity of their word shingles."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.set_join import least_overlap, link_sets
@@ -12,7 +10,7 @@ from reelmart.llm.shingles import shared_shingles
 from reelmart.operators.graph import connected_components
 from reelmart.operators.groups import with_group_totals
 from reelmart.operators.joins import lookup
-from reelmart.sources.scratch import ScratchTable, materialize
+from reelmart.sources.scratch import ScratchTable, materialize, shuffles_freed
 
 
 def jaccard_join(
@@ -44,7 +42,7 @@ def jaccard_join(
     digest = F.struct(F.xxhash64("size", "shared").alias("high"), F.xxhash64("shared", "size").alias("low"))
     classified = sets.withColumns({"twins": F.when(may_link, digest), "shared": F.when(may_link, F.col("shared"))})
     with (
-        _shuffles_freed(docs.sparkSession),
+        shuffles_freed(docs.sparkSession),
         ScratchTable(classified) as members,
         ScratchTable(_twin_classes(members.rows)) as classes,
     ):
@@ -61,18 +59,6 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return _one_row_per_id(docs).join(materialize(surplus), "doc_id", "left_anti").select(*docs.columns)
 
 
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each step's shuffle files once its table is written, not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows with the same id, that with the greatest text. Texts are shuffled only if an id repeats."""
     repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id").dropna()

@@ -4,6 +4,7 @@ Co-stars are linked through the title they share, never directly. A cast of n ac
 costs n links, not n squared.
 """
 
+from contextlib import ExitStack
 from itertools import count
 from typing import Self
 
@@ -14,19 +15,24 @@ from reelmart.operators.graph import Links, connected_components
 from reelmart.operators.groups import distinct_links, stack, with_group_totals
 from reelmart.operators.joins import lookup
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, shuffles_freed
 
 
 class CastGraph:
-    """Distinct credits, kept ready inside a ``with`` block for passing values back and forth."""
+    """Distinct credits, kept ready inside a ``with`` block for passing values back and forth.
+
+    Within the block, a pass's shuffle files go once its table is written, so they do not pile up on disk.
+    """
 
     def __init__(self, credits: DataFrame) -> None:
-        self.credits = materialize(credits)
+        with shuffles_freed(credits.sparkSession):
+            self.credits = materialize(credits)
         self.size = self.credits.count()
         directions = [("actor_id", "show_id"), ("show_id", "actor_id")]
         self._by_actor, self._by_title = in_parallel(
             credits.sparkSession, lambda ends: Links(self.credits, *ends, self.size), directions
         )
+        self._settings = ExitStack()
 
     def actors(self) -> DataFrame:
         """Each credited actor with their number of ``titles``."""
@@ -41,9 +47,11 @@ class CastGraph:
         return self._by_title.send(titles)
 
     def __enter__(self) -> Self:
+        self._settings.enter_context(shuffles_freed(self.credits.sparkSession))
         return self
 
     def __exit__(self, *error: object) -> None:
+        self._settings.close()
         self._by_actor.release()
         self._by_title.release()
 

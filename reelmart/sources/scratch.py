@@ -6,6 +6,8 @@ column at a time, and tells the planner its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +67,15 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a plan that reads them several times."""
     return ScratchTable(rows).keep()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files once its table is written, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -1,18 +1,22 @@
 """The network jobs against brute force and planted structure. All people are made up."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from reelmart.plans.network import jobs
+from reelmart.plans.network.cast_graph import CastGraph
 from reelmart.plans.network.influence import influence
 from reelmart.plans.network.partners import favourite_costars, repeat_partners
 from reelmart.plans.network.similar_casts import similar_casts
 from reelmart.registry import named_sql
-from tests.support import bag, by_key, frame, run_sql, write_tables
+from reelmart.sources.scratch import materialize
+from tests.support import bag, by_key, frame, run_sql, session_settings, write_tables
 
 WIDE_IDS = [2**31, 2**32 + 7, 2**40, 2**62]
 WIDE_CASTS = [[7, *WIDE_IDS[:2]], [7, *WIDE_IDS[2:]]] * 2
@@ -205,3 +209,28 @@ def wide_keyed(folder):
 def test_influence_takes_wide_ids_beside_a_hub_with_a_small_one(spark, tmp_path):
     scores = by_key(jobs.actor_influence(spark, wide_keyed(tmp_path)), "actor_id", "score")
     assert scores == pytest.approx(solve_influence(credits_of(WIDE_CASTS)), rel=0.01)
+
+
+def test_separation_takes_wide_ids_beside_a_hub_with_a_small_one(spark, tmp_path):
+    found = jobs.anchor_separation(spark, wide_keyed(tmp_path))
+    assert bag(found) == bag([(7, 0), *((actor, 1) for actor in WIDE_IDS)])
+
+
+def test_passes_over_the_graph_leave_no_shuffle_files_behind(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}):
+        settings = spark.conf.getAll
+        with CastGraph(credit_frame(spark, [[1, 2], [2, 3], [3, 4]])) as graph:
+            materialize(graph.to_titles(graph.actors()))
+            before = shuffle_files()
+            materialize(graph.to_titles(graph.actors()))
+            # Spark removes the files in the background.
+            deadline = time.monotonic() + 5
+            while shuffle_files() - before and time.monotonic() < deadline:
+                time.sleep(0.1)
+            assert shuffle_files() <= before
+        assert spark.conf.getAll == settings
