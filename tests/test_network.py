@@ -234,3 +234,10 @@ def test_passes_over_the_graph_leave_no_shuffle_files_behind(spark):
                 time.sleep(0.1)
             assert shuffle_files() <= before
         assert spark.conf.getAll == settings
+
+
+def test_troupes_take_wide_ids_beside_a_hub_with_a_small_one(spark, tmp_path):
+    first, second = WIDE_IDS[:2], WIDE_IDS[2:]
+    data = data_of(tmp_path, [[7, *first], *[[7]] * 3, second], [(actor,) for actor in [7, *WIDE_IDS]])
+    troupes = by_key(jobs.costar_communities(spark, data), "actor_id", "troupe_id")
+    assert troupes == dict.fromkeys([7, *first], 7) | dict.fromkeys(second, min(second))
