@@ -17,13 +17,15 @@ from reelmart.llm.ragged import bounds_of, ranges, row_sums, subdivide
 from reelmart.llm.tasks import Columns, blocks, lists, per_block
 from reelmart.llm.text import Tokens, spelling, words
 from reelmart.llm.toxic_cues import cued_words
-from reelmart.llm.worker import kept
+from reelmart.llm.worker import kept, release_memory
 from reelmart.operators.groups import stack
 
 # The features of a word are itself (0) and its stems, which carry its evidence over to its other forms.
 _STEM_LENGTHS = (0, 7, 6, 5, 4, 3)
 _PASSAGE_TOKENS = 8
 _REMEMBERED_WORDS = 1 << 18
+# The fit shares its machine with Spark's planner, so it splits its sample in smaller blocks than a task would.
+_SAMPLE_BLOCK_BYTES = 1 << 18
 _ASSESSMENT = "score double, toxic_tokens double, spans array<struct<start: long, end: long>>"
 
 
@@ -129,6 +131,7 @@ def fit_sample(
     """Fit the field on the sample's tokens, then the calibration on its documents."""
     distinct, codes, bounds, offsets = _shared_tokens(texts, keep_offsets=spans is not None)
     names, features = _numbered_features(distinct)
+    release_memory()
     if spans is None:
         tags = cued_words(features, codes, bounds, toxic)[codes] & np.repeat(toxic, np.diff(bounds))
     else:
@@ -149,7 +152,7 @@ def fit_sample(
     supported = np.union1d(features[codes[taken][tags[taken]]], [0])
     renumbered = np.where(np.isin(features, supported), np.searchsorted(supported, features), 0)
     weights, bias, transitions = fit_chain(renumbered[codes[taken]], tags[taken], bounds_of(lengths))
-    named = {names[feature]: float(weight) for feature, weight in zip(supported[1:], weights[1:])}
+    named = dict(zip(names.take(supported[1:]).to_pylist(), weights[1:].tolist()))
     model = ToxicityModel(named, bias, transitions, calibration=np.array([-30.0, 0, 0]))
     if not tags.any() or toxic.all():
         return model
@@ -169,24 +172,29 @@ def _feature(word: str, stem_length: int) -> str:
     return f"{word[:stem_length]}*" if len(word) > stem_length else ""
 
 
-def _numbered_features(distinct: list[bytes]) -> tuple[list[str], np.ndarray]:
+def _numbered_features(distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All feature names, more specific ones first, and the numbers of each word's features."""
-    numbers, spelled = defaultdict(count(1).__next__, {"": 0}), list(map(spelling, distinct))
-    slots = [np.fromiter((numbers[_feature(word, length)] for word in spelled), np.int32) for length in _STEM_LENGTHS]
-    return list(numbers), np.column_stack(slots)
+    spelled, names, slots = distinct.to_pylist(), [pa.array([""])], []
+    next_number = count(1).__next__
+    # No feature stands in two slots, so only one slot's names need be Python objects at a time.
+    for length in _STEM_LENGTHS:
+        numbers = defaultdict(next_number, {"": 0})
+        slots.append(np.fromiter((numbers[_feature(word, length)] for word in spelled), np.int32))
+        names.append(pa.array(list(numbers))[1:])
+    return pa.concat_arrays(names), np.column_stack(slots)
 
 
-def _shared_tokens(texts: pa.Array, keep_offsets: bool) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+def _shared_tokens(texts: pa.Array, keep_offsets: bool) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words of all blocks, the tokens' codes, the texts' bounds and the tokens' offsets."""
     numbers = defaultdict(count().__next__)
     codes, lengths, offsets = [np.zeros(0, np.int32)], [], [np.zeros((2, 0), np.int32)]
-    for block in blocks(texts):
+    for block in blocks(texts, _SAMPLE_BLOCK_BYTES):
         tokens = words(texts[block])
         codes.append(np.array([numbers[word] for word in tokens.distinct], np.int32)[tokens.codes])
         lengths.extend(np.diff(tokens.bounds))
         if keep_offsets:
             offsets.append(np.array(tokens.offsets(np.arange(len(tokens.codes))), np.int32))
-    return list(numbers), np.concatenate(codes), bounds_of(lengths), np.hstack(offsets)
+    return pa.array(map(spelling, numbers), pa.string()), np.concatenate(codes), bounds_of(lengths), np.hstack(offsets)
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -19,6 +19,11 @@ def begin(step: str) -> None:
         return
     _current.clear()
     _current["step"] = step
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand the memory that this process no longer uses back to the operating system."""
     gc.collect()
     pa.default_memory_pool().release_unused()
     # The GNU allocator keeps freed pages until it is asked for them. Others lack this call.

@@ -1,12 +1,15 @@
 """The field against enumeration, and the scores on held-out rows. All insults are made up."""
 
+import gc
 import random
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelmart.llm import jobs
+from reelmart.llm import jobs, toxicity
 from reelmart.llm.crf import Posterior
 from reelmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_ROWS, documents, frame, prose, sample_rows, write_corpus
@@ -117,3 +120,30 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     outcomes = bag((row["toxic"], predicted.get(row["doc_id"])) for row in sample_rows(folder, "labels"))
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) > 50
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
+
+
+def test_the_fit_works_in_a_small_multiple_of_its_sample():
+    texts = pa.array([prose(at, 500, syllables="abcdefgh") + " zorbix" * (at % 2) for at in range(1000)])
+    toxicity.fit_sample(texts[:2], np.array([False, True]), None, 10)
+    tracemalloc.start()
+    try:
+        toxicity.fit_sample(texts, np.zeros(len(texts), bool), None, 100)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+
+
+def test_what_a_fit_left_behind_is_freed_before_texts_are_scored(spark, model):
+    docs = documents(spark, ["kalo"])
+    gc.collect()
+    gc.disable()
+    try:
+        before = pa.total_allocated_bytes()
+        leftover = [pa.allocate_buffer(1 << 24)]
+        leftover.append(leftover)
+        del leftover
+        drop_toxic(docs, model)
+        assert pa.total_allocated_bytes() <= before
+    finally:
+        gc.enable()
