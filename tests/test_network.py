@@ -241,3 +241,12 @@ def test_troupes_take_wide_ids_beside_a_hub_with_a_small_one(spark, tmp_path):
     data = data_of(tmp_path, [[7, *first], *[[7]] * 3, second], [(actor,) for actor in [7, *WIDE_IDS]])
     troupes = by_key(jobs.costar_communities(spark, data), "actor_id", "troupe_id")
     assert troupes == dict.fromkeys([7, *first], 7) | dict.fromkeys(second, min(second))
+
+
+def test_identities_take_wide_ids_beside_a_hub_with_a_small_one(spark, tmp_path, warehouse, target):
+    expected = {actor: actor for actor in [7, *WIDE_IDS]} | {WIDE_IDS[1]: WIDE_IDS[0]}
+    resolved = jobs.resolve_actor_identities(spark, wide_keyed(tmp_path), target)
+    assert by_key(resolved, "actor_id", "person_id") == expected
+    assert bag(warehouse.read("resolved_facts").select("show_id", "actor_id")) == bag(
+        (title, expected[actor]) for title, actor in credits_of(WIDE_CASTS)
+    )
