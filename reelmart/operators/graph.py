@@ -1,6 +1,7 @@
 """Building blocks for iterating over a graph that is stored as a table of links."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class Links:
         # A lookup casts its key to the type of the map's keys, and small literals would make that 32 bits wide.
         hub_keys = F.lit(list(hubs)).cast(ArrayType(links.schema[source].dataType))
         self._shards = F.coalesce(F.map_from_arrays(hub_keys, F.lit(shards))[F.col(source)], F.lit(1))
+        self._source, self._hubs, self._tasks = source, list(hubs), tasks
         self._keys = [source, "_shard"] if hubs else [source]
         if hubs:
             links = links.withColumn("_shard", F.pmod(F.hash(target), self._shards))
@@ -41,6 +43,16 @@ class Links:
             values = values.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
         return self._links.join(values.hint("merge"), self._keys).drop("_shard")
 
+    def gather(self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``summarise``, whose groupings all include the source, to rows that came back along the links.
+
+        One shuffle then serves all of those groupings. Only the rows of hubs stay spread over the tasks,
+        to be aggregated in steps.
+        """
+        is_hub = F.col(self._source).isin(self._hubs)
+        ordinary = summarise(rows.where(~is_hub).repartition(self._tasks, self._source))
+        return ordinary.unionByName(summarise(rows.where(is_hub))) if self._hubs else ordinary
+
     def release(self) -> None:
         """Free the cache."""
         self._links.unpersist()

@@ -4,6 +4,7 @@ Co-stars are linked through the title they share, never directly. A cast of n ac
 costs n links, not n squared.
 """
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from itertools import count
 from typing import Self
@@ -46,6 +47,14 @@ class CastGraph:
         """Repeat each title's row for each ``actor_id`` in its cast."""
         return self._by_title.send(titles)
 
+    def per_title(self, credits: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``summarise``, which groups by ``show_id`` several times, to rows about credits."""
+        return self._by_title.gather(credits, summarise)
+
+    def per_actor(self, credits: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``summarise``, which groups by ``actor_id`` several times, to rows about credits."""
+        return self._by_actor.gather(credits, summarise)
+
     def __enter__(self) -> Self:
         self._settings.enter_context(shuffles_freed(self.credits.sparkSession))
         return self

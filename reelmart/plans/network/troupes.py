@@ -32,22 +32,18 @@ def troupe_labels(graph: CastGraph) -> DataFrame:
     state = ScratchTable(graph.actors().withColumns({"standing": standing, "troupe": F.col("actor_id")}))
 
     while True:
-        with state as before:
-            actors = before.rows.select("actor_id", "titles", "standing", F.col("troupe").alias("left"))
-            ballots = graph.to_casts(title_troupes(graph, before.rows))
-            tallies = _tally(ballots, "actor_id", F.sum("agreement"), F.max("lead"))
-            options = lookup(tallies, actors, "actor_id").withColumn("stays", F.col("troupe") == F.col("left"))
-            chosen = _elect(options, actors.columns, "stays")
-            state = ScratchTable(chosen.select(*actors.columns, "troupe", F.col("ballots").alias("home_titles")))
-        if state.rows.where(F.col("troupe") != F.col("left")).isEmpty():
-            return state.keep().drop("left")
+        # Writing the titles' labels frees the shuffle files of one half of the pass before the other starts.
+        with state as before, ScratchTable(title_troupes(graph, before.rows)) as shows:
+            blanks = before.rows.select("actor_id", "troupe")
+            ballots = graph.to_casts(shows.rows).unionByName(blanks, allowMissingColumns=True)
+            state = ScratchTable(graph.per_actor(ballots, _elect_for_actors).withColumn("standing", standing))
+        if state.rows.where(~F.col("stays")).isEmpty():
+            return state.keep().select("actor_id", "titles", "standing", "troupe", "home_titles")
 
 
 def title_troupes(graph: CastGraph, labels: DataFrame) -> DataFrame:
     """Each title's ``troupe``, the ``agreement`` of its cast, and the standing of its ``lead``."""
-    elected = _elect(_tally(graph.to_titles(labels), "show_id", F.count("*"), F.max("standing")), ["show_id"])
-    agreement = F.col("ballots") * F.ceil(_FULL_AGREEMENT / F.col("turnout"))
-    return elected.select("show_id", "troupe", agreement.alias("agreement"), "lead")
+    return graph.per_title(graph.to_titles(labels), _elect_for_titles)
 
 
 def describe_troupes(labels: DataFrame, actors: DataFrame) -> DataFrame:
@@ -69,11 +65,26 @@ def describe_troupes(labels: DataFrame, actors: DataFrame) -> DataFrame:
     )
 
 
-def _tally(ballots: DataFrame, seat: str, votes: Column, lead: Column) -> DataFrame:
-    return ballots.groupBy(seat, "troupe").agg(votes.alias("votes"), lead.alias("lead"), F.count("*").alias("ballots"))
+def _elect_for_titles(ballots: DataFrame) -> DataFrame:
+    tallies = ballots.groupBy("show_id", "troupe").agg(F.count("*").alias("ballots"), F.max("standing").alias("lead"))
+    elected = _elect(tallies, "show_id", "ballots", "lead", "troupe")
+    agreement = F.col("ballots") * F.ceil(_FULL_AGREEMENT / F.col("turnout"))
+    return elected.select("show_id", "troupe", agreement.alias("agreement"), "lead")
+
+
+def _elect_for_actors(ballots: DataFrame) -> DataFrame:
+    """Each actor's next ``troupe``. One blank ballot, without agreement, marks the troupe that they are in."""
+    tallies = ballots.groupBy("actor_id", "troupe").agg(
+        F.sum("agreement").alias("votes"),
+        F.some(F.isnull("agreement")).alias("stays"),
+        F.max("lead").alias("lead"),
+        F.count("agreement").alias("ballots"),
+    )
+    elected = _elect(tallies, "actor_id", "votes", "stays", "lead", "troupe", "ballots")
+    return elected.withColumnsRenamed({"turnout": "titles", "ballots": "home_titles"}).drop("votes", "lead")
 
 
-def _elect(tallies: DataFrame, seat: list[str], *tie_breakers: str) -> DataFrame:
-    """The winning ``troupe`` per seat, with its ``lead``, its ``ballots`` and the ``turnout``."""
-    winner = F.max(F.struct("votes", *tie_breakers, "lead", "troupe", "ballots")).alias("winner")
-    return tallies.groupBy(*seat).agg(winner, F.sum("ballots").alias("turnout")).select(*seat, "winner.*", "turnout")
+def _elect(tallies: DataFrame, seat: str, *order: str) -> DataFrame:
+    """Per seat, the columns ``order`` of the tally that sorts last by them, and the ``turnout``."""
+    winner = F.max(F.struct(*order)).alias("winner")
+    return tallies.groupBy(seat).agg(winner, F.sum("ballots").alias("turnout")).select(seat, "winner.*", "turnout")

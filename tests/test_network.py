@@ -1,6 +1,7 @@
 """The network jobs against brute force and planted structure. All people are made up."""
 
 import random
+import re
 import time
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -8,15 +9,17 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.plans.network import jobs
 from reelmart.plans.network.cast_graph import CastGraph
 from reelmart.plans.network.influence import influence
 from reelmart.plans.network.partners import favourite_costars, repeat_partners
 from reelmart.plans.network.similar_casts import similar_casts
+from reelmart.plans.network.troupes import troupe_labels
 from reelmart.registry import named_sql
-from reelmart.sources.scratch import materialize
-from tests.support import bag, by_key, frame, run_sql, session_settings, write_tables
+from reelmart.sources.scratch import ScratchTable, materialize
+from tests.support import bag, by_key, frame, plan_of, run_sql, session_settings, write_tables
 
 WIDE_IDS = [2**31, 2**32 + 7, 2**40, 2**62]
 WIDE_CASTS = [[7, *WIDE_IDS[:2]], [7, *WIDE_IDS[2:]]] * 2
@@ -250,3 +253,28 @@ def test_identities_take_wide_ids_beside_a_hub_with_a_small_one(spark, tmp_path,
     assert bag(warehouse.read("resolved_facts").select("show_id", "actor_id")) == bag(
         (title, expected[actor]) for title, actor in credits_of(WIDE_CASTS)
     )
+
+
+def test_a_pass_does_not_shuffle_its_tallies(spark, monkeypatch):
+    write, plans = ScratchTable.__init__, []
+
+    def note_and_write(table, rows):
+        plans.append(plan_of(rows))
+        write(table, rows)
+
+    with CastGraph(credit_frame(spark, [[1, 2, 3], [4, 5, 6], [7, 8, 9]] * 2)) as graph:
+        monkeypatch.setattr(ScratchTable, "__init__", note_and_write)
+        labels = troupe_labels(graph)
+    assert bag(labels.select("troupe", "titles", "home_titles")) == bag([(3, 2, 2), (6, 2, 2), (9, 2, 2)] * 3)
+    last_keys = re.findall(r"Exchange hashpartitioning\(.*?(\w+)#\d+L, \d+\)", "".join(plans))
+    assert set(last_keys) == {"actor_id", "show_id"}
+
+
+def test_only_the_rows_of_a_hub_stay_spread_over_tasks(spark):
+    def count_tasks(rows):
+        placed = rows.withColumn("task", F.spark_partition_id())
+        return placed.groupBy("actor_id").agg(F.count("*"), F.count_distinct("task") > 1)
+
+    with CastGraph(credit_frame(spark, [[7, actor] for actor in WIDE_IDS] * 20)) as graph:
+        counted = graph.per_actor(graph.credits.repartition(4, "show_id"), count_tasks)
+        assert bag(counted) == bag([(7, 80, True), *((actor, 20, False) for actor in WIDE_IDS)])
