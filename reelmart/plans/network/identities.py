@@ -6,21 +6,26 @@ tests is turned into a key that matching rows share, and rows are linked through
 two rows are ever compared, so a very common name costs no more per row than a rare one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import first_name, name_key
-from reelmart.operators.groups import repeated_rows, with_group_totals
+from reelmart.operators.groups import repeated_rows, stack, with_group_totals
 from reelmart.operators.joins import lookup
 from reelmart.plans.network.cast_graph import CastGraph, linked_groups, stored_credits
 from reelmart.plans.network.troupes import title_troupes, troupe_labels
-from reelmart.plans.quality.cleaning import labels_conflict
+from reelmart.plans.quality.cleaning import labels_conflict, repoint
+from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import ScratchTable, materialize
 
 # In a name this short, one changed letter often makes another name. It takes more titles to call it a typo.
 _SHORT_NAME, _TITLES_FOR_SHORT_NAME = 7, 3
 # Titles this many years apart always share an era, and those twice as far apart never do.
 _ERA_YEARS = 15
+# The names of a troupe with more members than this are spread over all tasks instead of meeting in one.
+_LARGE_TROUPE = 2_000
+# Merged ids are hashed into this many buckets, which bounds what is broadcast however many there are.
+_MERGED_BUCKETS = 2**20
 
 
 def resolve_identities(actors: DataFrame, facts: DataFrame, titles: DataFrame) -> DataFrame:
@@ -30,13 +35,15 @@ def resolve_identities(actors: DataFrame, facts: DataFrame, titles: DataFrame) -
     """
     named = actors.select("actor_id", "gender", name_key("full_name").alias("name_key"))
     named = materialize(named).where(F.isnotnull("name_key"))
-    with ScratchTable(_signatures(named)) as signatures:
-        suspects = materialize(repeated_rows(signatures.rows, ["signature"]))
 
     with CastGraph(stored_credits(facts, actors)) as graph:
         labels = troupe_labels(graph)
-        credits = lookup(graph.credits, suspects, "actor_id", "left_semi")
-        circles = materialize(_circles(credits, title_troupes(graph, labels), titles))
+        with ScratchTable(title_troupes(graph, labels).select("show_id", "troupe")) as troupes:
+            memberships = graph.to_casts(troupes.rows).select("actor_id", "troupe").distinct()
+            with ScratchTable(lookup(memberships, named.drop("gender"), "actor_id", "inner")) as members:
+                suspects = materialize(_suspects(members.rows))
+            credits = graph.to_titles(suspects.select("actor_id").distinct())
+            circles = materialize(_circles(credits, troupes.rows, titles))
 
     careers = labels.select("actor_id", "titles")
     clues = _shared_circles(suspects.join(named, "actor_id"), circles).unionByName(
@@ -52,6 +59,41 @@ def resolve_identities(actors: DataFrame, facts: DataFrame, titles: DataFrame) -
     return with_group_totals(people, ["person_id"], best_known.alias("person_name")).drop("titles")
 
 
+def repoint_to_people(facts: DataFrame, people: DataFrame) -> DataFrame:
+    """All facts, with each actor's ``person_id`` as their key.
+
+    Few actors are merged, so only the facts whose actor hashes like one of those are shuffled to look it up.
+    """
+    bucket = F.pmod(F.xxhash64(F.col("actor_id").cast("bigint")), F.lit(_MERGED_BUCKETS))
+    merged = people.where(F.col("actor_id") != F.col("person_id"))
+    buckets = F.broadcast(merged.select(bucket.alias("_bucket")).distinct())
+    untouched, candidates = (facts.join(buckets, bucket == F.col("_bucket"), how) for how in ("left_anti", "left_semi"))
+    return untouched.unionByName(repoint(candidates, people, "actor_id", "person_id"))
+
+
+def _suspects(members: DataFrame) -> DataFrame:
+    """Each ``signature`` that an actor shares with another row in a ``troupe`` that both worked with.
+
+    A name has a signature per letter. So the names of a troupe are brought together first, and their signatures
+    are never shuffled. Equal names count as one, so that a very common name does not fill a task.
+    """
+
+    def shared(spellings: DataFrame) -> DataFrame:
+        sharers = F.sum("rows").over(Window.partitionBy("signature", "troupe"))
+        counted = _signatures(spellings).withColumn("sharers", sharers)
+        return counted.where(F.col("sharers") > 1).select("troupe", "spelling", "signature")
+
+    members = members.withColumn("spelling", F.xxhash64("name_key"))
+    large = materialize(members.groupBy("troupe").count().where(F.col("count") > _LARGE_TROUPE))
+    together = lookup(members, large, "troupe", "left_anti")
+    together = together.repartition(shuffle_partitions(members.sparkSession), "troupe")
+    found = stack(
+        shared(part.groupBy("troupe", "spelling", "name_key").agg(F.count("*").alias("rows")))
+        for part in (together, lookup(members, large, "troupe", "left_semi"))
+    )
+    return lookup(members, found, ["troupe", "spelling"], "inner").select("actor_id", "troupe", "signature")
+
+
 def _signatures(named: DataFrame) -> DataFrame:
     """Hashes of each name and of the name without each one of its letters.
 
@@ -63,7 +105,8 @@ def _signatures(named: DataFrame) -> DataFrame:
         named.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name))))
         # Dropping either letter of a doubled pair gives the same text.
         .where((gap == 0) | (name.substr(gap, F.lit(1)) != name.substr(gap + 1, F.lit(1))))
-        .select("actor_id", F.xxhash64(without_letter).alias("signature"))
+        .withColumn("signature", F.xxhash64(without_letter))
+        .drop("name_key", "gap")
     )
 
 
@@ -77,7 +120,7 @@ def _circles(credits: DataFrame, troupes: DataFrame, titles: DataFrame) -> DataF
 
 def _shared_circles(suspects: DataFrame, circles: DataFrame) -> DataFrame:
     """A clue for each signature in each circle, unless it looks like siblings or like two short names."""
-    clues = lookup(suspects, circles, "actor_id", "inner").withColumn(
+    clues = lookup(suspects, circles, ["actor_id", "troupe"], "inner").withColumn(
         "clue", F.array("signature", "troupe", "era")
     )
     given_name = first_name("name_key")

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.model import FEMALE
 from reelmart.plans.network import cast_graph, identities, influence, partners, similar_casts, troupes
 from reelmart.plans.network.cast_graph import CastGraph, all_credits, stored_credits
-from reelmart.plans.quality.cleaning import repoint
 from reelmart.plans.reports.costars import ANCHOR, CostarQuestion
+from reelmart.sources.scratch import shuffles_freed
 from reelmart.sources.tables import DataFolder
 from reelmart.sources.warehouse import Warehouse
 
@@ -68,7 +68,8 @@ def resolve_actor_identities(
 ) -> DataFrame:
     """Decide which actor rows are one person, and write the facts with one actor key per person."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
-    people = identities.resolve_identities(data.actors, data.facts, data.titles)
-    people = warehouse.replace("actor_identities", people)
-    warehouse.replace("resolved_facts", repoint(data.facts, people, "actor_id", "person_id"))
+    with shuffles_freed(spark):
+        people = identities.resolve_identities(data.actors, data.facts, data.titles)
+        people = warehouse.replace("actor_identities", people)
+        warehouse.replace("resolved_facts", identities.repoint_to_people(data.facts, people))
     return people

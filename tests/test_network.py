@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.plans.network import jobs
 from reelmart.plans.network.cast_graph import CastGraph
+from reelmart.plans.network.identities import repoint_to_people
 from reelmart.plans.network.influence import influence
 from reelmart.plans.network.partners import favourite_costars, repeat_partners
 from reelmart.plans.network.similar_casts import similar_casts
@@ -278,3 +279,27 @@ def test_only_the_rows_of_a_hub_stay_spread_over_tasks(spark):
     with CastGraph(credit_frame(spark, [[7, actor] for actor in WIDE_IDS] * 20)) as graph:
         counted = graph.per_actor(graph.credits.repartition(4, "show_id"), count_tasks)
         assert bag(counted) == bag([(7, 80, True), *((actor, 20, False) for actor in WIDE_IDS)])
+
+
+def test_names_are_matched_in_troupes_of_any_size_without_a_row_per_letter(spark, tmp_path, target, monkeypatch):
+    write, sizes = ScratchTable.__init__, []
+
+    def write_and_count(table, rows):
+        write(table, rows)
+        sizes.append(table.rows.count())
+
+    names = {actor: f"Extra {actor:04d} {actor:04d} {actor:04d}" for actor in range(2500)}
+    names |= dict.fromkeys([0, 1, 2497, 2499], "Marta Lindqvist") | dict.fromkeys([2, 2498], "Marta Lindqvsit")
+    data = data_of(tmp_path, [range(2497), [2497, 2498], [2499]], list(names.items()))
+    monkeypatch.setattr(ScratchTable, "__init__", write_and_count)
+    people = by_key(jobs.resolve_actor_identities(spark, data, target), "actor_id", "person_id")
+    assert people == {actor: actor for actor in names} | {1: 0, 2: 0, 2498: 2497}
+    assert max(sizes) == len(names)
+
+
+def test_repointing_keeps_every_fact_once(spark):
+    # With this many merged ids, others share a bucket with them.
+    people = spark.range(40_000).selectExpr("id AS actor_id", "id - id % 2 AS person_id")
+    facts = spark.range(-1, 50_000).selectExpr("id", "nullif(id, -1) AS actor_id")
+    expected = [(-1, None), *((key, key - key % 2 if key < 40_000 else key) for key in range(50_000))]
+    assert bag(repoint_to_people(facts, people)) == bag(expected)
