fetch_name_replies: reuse the threads that call the name service

Symptom: Asking for 210,874 names took 76.3 CPU seconds, although the service answers at once.
Evidence: 72.3 of those seconds were Python in the calling stage, which started a thread for every attempt and made a future for every name.
Fix: Each slot is one thread that makes call after call, while the task's own thread watches the deadlines. The limits on open calls, waiting and retries stay as they were.
Effect: at 1 GB of input CPU 803 -> 217 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 4301 -> 427 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 62 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 757 -> 217 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -5,8 +5,8 @@ import threading
 import time
 import urllib.error
 import urllib.request
+from collections import deque
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from queue import Empty, SimpleQueue
 
@@ -20,25 +20,6 @@ _NO_REPLY: Reply = (None, None)
 _TOO_MANY_REQUESTS = 429
 
 
-class _Slots:
-    """The calls that a task may have open. After one wait in vain, callers no longer wait."""
-
-    def __init__(self, count: int, timeout: float) -> None:
-        self._free = threading.Semaphore(count)
-        self._timeout = self._patience = timeout
-
-    def acquire(self) -> bool:
-        acquired = self._free.acquire(timeout=self._patience)
-        self._patience = self._timeout if acquired else 0
-        return acquired
-
-    def release(self) -> None:
-        self._free.release()
-
-    def wait_again(self) -> None:
-        self._patience = self._timeout
-
-
 @dataclass(frozen=True)
 class NameService:
     """A service that the caller supplies, and how hard it may be pressed.
@@ -81,14 +62,14 @@ class NameService:
         """Turn rows of ``(lookup_key, request)`` into ``(lookup_key, status, body)``.
 
         Every action on the result calls the service again, so write it before using it. A key gets a row
-        only if it was really asked for. While hung calls hold all of a task's slots, its other keys go to
-        the back of the queue, and are left out if still no slot frees.
+        only if it was really asked for. While hung calls hold all of a task's slots, its other keys wait, and
+        are left out after ``attempts`` waits in vain.
         """
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slots = _Slots(self.calls_per_task, self.timeout)
+            callers = _Callers(self)
             for batch in batches:
-                replies = self._ask_batch(batch["request"].to_pylist(), slots)
+                replies = callers.ask(batch["request"].to_pylist())
                 yield pa.record_batch(
                     {
                         "lookup_key": batch["lookup_key"].take(pa.array(list(replies), pa.int64())),
@@ -102,44 +83,101 @@ class NameService:
         spread = requests.select("lookup_key", "request").repartition(self.tasks, "lookup_key")
         return spread.mapInArrow(ask_all, "lookup_key string, status int, body string")
 
-    def _ask_batch(self, requests: list[str], slots: _Slots) -> dict[int, Reply]:
-        """The reply to each request, by its place, that got a slot in one of ``attempts`` passes."""
-        replies = {}
-        with ThreadPoolExecutor(self.calls_per_task) as pool:
-            for _ in range(self.attempts):
-                slots.wait_again()
-                waiting = [place for place in range(len(requests)) if place not in replies]
-                outcomes = pool.map(lambda place: self._insist(requests[place], slots), waiting)
-                replies |= {place: reply for place, reply in zip(waiting, outcomes) if reply}
-        return replies
-
-    def _insist(self, request: str, slots: _Slots) -> Reply | None:
-        """The first reply that trying again would not change, or else the last one. None without any call."""
-        reply = self._attempt(request, slots)
-        for retry in range(self.attempts - 1):
-            if reply is None or (reply[0] is not None and reply[0] < 500 and reply[0] != _TOO_MANY_REQUESTS):
-                break
-            time.sleep(self.pause * 2**retry)
-            reply = self._attempt(request, slots) or reply
-        return reply
-
-    def _attempt(self, request: str, slots: _Slots) -> Reply | None:
-        """Call once if a slot frees, in a thread that can be left behind. It keeps its slot until it ends."""
-        outcome: SimpleQueue[Reply] = SimpleQueue()
-
-        def call() -> None:
-            try:
-                reply = self.call(request)
-            except Exception:
-                reply = _NO_REPLY
-            finally:
-                slots.release()
-            outcome.put(reply)
-
-        if not slots.acquire():
-            return None
-        threading.Thread(target=call, daemon=True).start()
+
+@dataclass(eq=False)
+class _Attempt:
+    """One call for the request at ``place`` in its batch, after ``failures`` earlier ones."""
+
+    place: int
+    request: str
+    failures: int = 0
+
+
+class _Callers:
+    """The threads through which one task calls the service. Each holds a slot and makes call after call.
+
+    The task's own thread starts them and watches their deadlines. A call that it gives up on keeps its
+    slot until it ends. Whichever thread takes an attempt out of ``_open`` first decides its reply.
+    """
+
+    def __init__(self, service: NameService) -> None:
+        if service.calls_per_task < 1:
+            raise ValueError("calls_per_task must be at least 1")
+        self._service = service
+        self._working: set[threading.Thread] = set()
+        self._hung: set[threading.Thread] = set()
+        self._ended: SimpleQueue[threading.Thread] = SimpleQueue()
+        self._waiting: deque[_Attempt] = deque()
+        self._open: dict[_Attempt, tuple[float, threading.Thread]] = {}
+        self._replies: dict[int, Reply] = {}
+
+    def ask(self, requests: list[str]) -> dict[int, Reply]:
+        """The last reply to each request that got a slot, by its place."""
+        self._waiting = deque(_Attempt(place, request) for place, request in enumerate(requests))
+        self._replies = {}
+        waits_in_vain = 0
+        while (self._working or self._waiting) and waits_in_vain < self._service.attempts:
+            if self._waiting and len(self._working) + len(self._hung) < self._service.calls_per_task:
+                thread = threading.Thread(target=self._keep_calling, daemon=True)
+                self._working.add(thread)
+                thread.start()
+            elif self._working:
+                self._watch_deadlines()
+            elif not self._slot_frees_within(self._service.timeout):
+                waits_in_vain += 1
+                # While the service hangs, only requests that were never made go on waiting.
+                self._waiting = deque(attempt for attempt in self._waiting if not attempt.failures)
+        return self._replies
+
+    def _slot_frees_within(self, seconds: float) -> bool:
+        """Wait for a thread to end, and take back its slot."""
         try:
-            return outcome.get(timeout=self.timeout)
+            thread = self._ended.get(timeout=max(seconds, 0))
         except Empty:
-            return _NO_REPLY
+            return False
+        self._working.discard(thread)
+        self._hung.discard(thread)
+        return True
+
+    def _watch_deadlines(self) -> None:
+        """Sleep until a slot frees or a call may be overdue, and give up on those that are."""
+        time_left = (deadline - time.monotonic() for deadline, _ in self._open.copy().values())
+        self._slot_frees_within(min(time_left, default=self._service.timeout))
+        for attempt, (deadline, thread) in self._open.copy().items():
+            if deadline <= time.monotonic() and self._open.pop(attempt, None):
+                self._working.remove(thread)
+                self._hung.add(thread)
+                self._settle(attempt, _NO_REPLY)
+
+    def _keep_calling(self) -> None:
+        """Make the waiting attempts, until none is left or one of them was given up on."""
+        thread = threading.current_thread()
+        try:
+            while attempt := self._next_attempt():
+                if attempt.failures and self._service.pause:
+                    time.sleep(self._service.pause * 2 ** (attempt.failures - 1))
+                self._open[attempt] = (time.monotonic() + self._service.timeout, thread)
+                try:
+                    reply = self._service.call(attempt.request)
+                except BaseException:  # Even a client that exits or is cancelled must not lose its key.
+                    reply = _NO_REPLY
+                if not self._open.pop(attempt, None):
+                    break
+                self._settle(attempt, reply)
+        finally:
+            self._ended.put(thread)
+
+    def _next_attempt(self) -> _Attempt | None:
+        try:
+            return self._waiting.popleft()
+        except IndexError:
+            return None
+
+    def _settle(self, attempt: _Attempt, reply: Reply | None) -> None:
+        """Note the reply. If its error may pass, the request's next attempt goes first in line."""
+        if reply:
+            self._replies[attempt.place] = reply
+        status, _ = reply or _NO_REPLY
+        may_pass = status is None or status >= 500 or status == _TOO_MANY_REQUESTS
+        if may_pass and attempt.failures + 1 < self._service.attempts:
+            self._waiting.appendleft(_Attempt(attempt.place, attempt.request, attempt.failures + 1))

@@ -15,7 +15,7 @@ from reelmart.plans.labelling import jobs
 from reelmart.plans.labelling.fetching import fetch_replies, write_labelled_actors
 from reelmart.plans.labelling.labels import label_actors
 from reelmart.sources.name_service import NameService
-from tests.support import bag, by_key, frame, write_tables
+from tests.support import bag, by_key, frame, session_settings, write_tables
 
 MONDAY, TUESDAY = datetime(2025, 1, 6), datetime(2025, 1, 7)
 
@@ -28,6 +28,10 @@ def keys(spark, *values):
     return spark.createDataFrame([(value,) for value in values], "lookup_key string")
 
 
+def ask(spark, service, *values):
+    return service.ask(keys(spark, *values).withColumn("request", F.col("lookup_key"))).collect()
+
+
 def recording_service(log, **limits):
     """A service that notes each call in a file, and replies with the status that the key names."""
 
@@ -82,6 +86,61 @@ def test_open_calls_stay_within_the_limit(spark):
     assert max(int(reply.body) for reply in replies) == 3
 
 
+def test_a_slot_makes_all_its_calls_in_one_thread(spark):
+    threads = set()
+
+    def call(key):
+        threads.add(threading.current_thread())
+        return 503, str(len(threads))
+
+    replies = ask(spark, NameService(call, tasks=1, calls_per_task=3, pause=0), *map(str, range(200)))
+    assert len(replies) == 200
+    assert max(int(reply.body) for reply in replies) <= 3
+
+
+def test_a_reply_after_the_timeout_does_not_replace_that_of_the_retry(spark):
+    callers = []
+
+    def call(key):
+        callers.append(threading.current_thread())
+        if len(callers) > 1:
+            callers[0].join()
+            return 200, "retried"
+        while len(callers) == 1:
+            time.sleep(0.01)
+        return 200, "too late"
+
+    assert bag(ask(spark, NameService(call, tasks=1, timeout=1, pause=0), "a")) == bag([("a", 200, "retried")])
+
+
+def test_the_pause_before_a_retry_is_no_part_of_its_timeout(spark):
+    statuses = iter([503, 200])
+    service = NameService(lambda key: (next(statuses), ""), tasks=1, timeout=0.5, attempts=2, pause=1)
+    assert bag(ask(spark, service, "a")) == bag([("a", 200, "")])
+
+
+def test_a_slot_is_used_again_when_its_overdue_call_ends(spark):
+    delays = iter([0.8, 0, 0, 0])
+
+    def call(key):
+        time.sleep(next(delays))
+        return 200, key
+
+    replies = ask(spark, NameService(call, tasks=1, calls_per_task=1, timeout=0.6, pause=0), *"abc")
+    assert bag(replies) == bag((key, 200, key) for key in "abc")
+
+
+def test_hung_calls_keep_their_slots_from_batch_to_batch(spark):
+    service = NameService(lambda key: time.sleep(600), tasks=1, calls_per_task=2, timeout=0.1, attempts=1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert [reply.status for reply in ask(spark, service, *"abcde")] == [None, None]
+
+
+def test_null_empty_and_repeated_keys_are_each_asked(spark):
+    replies = ask(spark, NameService(lambda key: (200, key.upper()), tasks=2, pause=0), None, "", "a", "a")
+    assert bag(replies) == bag([(None, None, None), ("", 200, ""), ("a", 200, "A"), ("a", 200, "A")])
+
+
 def test_http_refusals_are_replies_not_errors(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 503, "busy", {}, io.BytesIO(f"wait {timeout}".encode()))
