stream_monthly_additions: compare title versions in Spark, not pandas

Symptom: Streaming 100,000 records took 134.3 CPU seconds, or 11,222 a GB.
Evidence: 127.2 of those seconds were Python, in the stages that call a pandas state function once per title and micro-batch.
Fix: Current versions live in the table title_versions, and one aggregation finds those that take over. Each micro-batch now scans that table; a small one writes only its own titles. A stream begun with the old code needs a new target.
Effect: at 1 GB of input CPU 1923 -> 220 s, shuffle 0.03 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 10003 -> 359 s, shuffle 0.15 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.11 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 2209 -> 224 s, shuffle 0.03 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -1,16 +1,13 @@
 """Tables that follow a stream of catalog records."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from reelmart.functions.dates import parse_date
 from reelmart.functions.rules import any_null, any_of, names_that_apply
 from reelmart.model import TITLES
+from reelmart.operators.joins import restrict
 from reelmart.plans.loading.export import Export
 from reelmart.plans.loading.loader import load_export
 from reelmart.plans.quality.audits import is_invalid
@@ -20,9 +17,10 @@ from reelmart.streaming.feeds import for_each_batch
 QUALITY_COUNTS = "daily_quality_counts"
 OFFENDING_RECORDS = "offending_records"
 MONTHLY_ADDITIONS = "monthly_additions"
+TITLE_VERSIONS = "title_versions"
 
-# In the state of a stream, this number stands for a missing time or month. It sorts before all others.
-_MISSING = -(2**62)
+# A micro-batch is small below this share of the counted titles. Only then does it pay to pick out its own.
+_SMALL_SHARE = 0.1
 
 
 def keep_star_loaded(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -58,43 +56,61 @@ def keep_quality_counts(records: DataFrame, warehouse: Warehouse) -> DataStreamW
 def keep_monthly_additions(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count titles by the month in which their current version says they were added.
 
-    A revision must take its title out of another month, which a streaming aggregate cannot do. So the
-    stream's state holds each title's current version, and one that takes over reports both months. A
-    micro-batch touches only its own titles.
+    A revision must take its title out of another month, which a streaming aggregate cannot do. So a
+    table holds each title's current version, and one that takes over reports both months.
     """
-    exported = F.timestamp_diff("microsecond", F.lit("1970-01-01").cast("timestamp_ntz"), "exported_at")
-    month = F.unix_date(F.trunc(parse_date("date_added"), "month")).cast("bigint")
-    versions = records.select("source_id", exported.alias("exported"), "row_ord", month.alias("month")).fillna(_MISSING)
+    month = F.trunc(parse_date("date_added"), "month").alias("month_start")
+    versions = records.select("source_id", F.struct("exported_at", "row_ord", month).alias("version"))
 
-    def recount(moves: DataFrame, label: str) -> None:
-        start = F.date_from_unix_date(F.nullif("month", F.lit(_MISSING)).cast("int")).alias("month_start")
-        counts = _add_counts(warehouse, MONTHLY_ADDITIONS, moves.select(start, "titles"))
+    def recount(batch: DataFrame, label: str) -> None:
+        takeovers = _store_versions(batch.where(F.isnotnull("source_id")), warehouse, label)
+        anonymous = batch.where(F.isnull("source_id")).select("version.month_start", F.lit(1))
+        counts = _add_counts(warehouse, MONTHLY_ADDITIONS, _month_moves(takeovers).union(anonymous))
         warehouse.replace(MONTHLY_ADDITIONS, counts.where(F.col("titles") > 0), label)
 
-    anonymous = versions.where(F.isnull("source_id")).select("month", F.lit(1))
-    moves = _month_moves(versions.where(F.isnotnull("source_id"))).union(anonymous)
-    return for_each_batch(moves, warehouse, "months", recount)
-
+    return for_each_batch(versions, warehouse, "months", recount)
 
-def _month_moves(versions: DataFrame) -> DataFrame:
-    """For each version that takes over, one more of ``titles`` in its ``month`` and one fewer in the old one."""
 
-    # The functions are nested so that they travel with the tasks, which then need no copy of this package.
-    def newest_per_title(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(["exported", "row_ord"]).drop_duplicates("source_id", keep="last")
+def _store_versions(versions: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:
+    """Bring the stored versions up to date, and return those that took over in this micro-batch.
 
-    def take_over(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
-        if not state.exists or newest > state.get:
-            moves = [(newest[-1], 1), (state.get[-1], -1)] if state.exists else [(newest[-1], 1)]
-            state.update(newest)
-            yield pd.DataFrame(moves, columns=["month", "titles"])
-
-    # Thinning first keeps a much-resent title from sending all its records to one task.
-    titles = versions.mapInPandas(newest_per_title, versions.schema).groupBy("source_id")
-    state = "exported bigint, row_ord bigint, month bigint"
-    return titles.applyInPandasWithState(take_over, "month bigint, titles bigint", state, "append", "NoTimeout")
+    A small micro-batch looks up and writes only its own titles. A large one rewrites the table, in one shuffle.
+    """
+    stored = warehouse.read_or(TITLE_VERSIONS, versions.limit(0))
+    if _is_small(versions, warehouse):
+        touched = restrict(stored, versions.select("source_id").distinct(), "source_id")
+        warehouse.merge(TITLE_VERSIONS, _newest_versions(versions, touched, label), "source_id", label)
+    else:
+        warehouse.replace(TITLE_VERSIONS, _newest_versions(versions, stored, label), label)
+    return warehouse.read(TITLE_VERSIONS, label).where(F.col("took_over_in") == label)
+
+
+def _is_small(versions: DataFrame, warehouse: Warehouse) -> bool:
+    """Whether a micro-batch is small beside the titles that were counted before it."""
+    if not warehouse.has(MONTHLY_ADDITIONS):
+        return False
+    counted = sum(month.titles for month in warehouse.read(MONTHLY_ADDITIONS).collect())
+    return versions.count() < _SMALL_SHARE * counted
+
+
+def _newest_versions(arrived: DataFrame, stored: DataFrame, label: str) -> DataFrame:
+    """Each title's newest ``version``. One that takes over also has the label and the version that it ``replaced``."""
+    rivals = arrived.unionByName(stored.select("source_id", F.col("version").alias("stored")), allowMissingColumns=True)
+    titles = rivals.groupBy("source_id").agg(F.max("version").alias("version"), F.max("stored").alias("stored"))
+    takes_over = F.isnull("stored") | (F.col("version") > F.col("stored"))
+    return titles.select(
+        "source_id",
+        F.greatest("version", "stored").alias("version"),
+        F.when(takes_over, F.col("stored")).alias("replaced"),
+        F.when(takes_over, label).alias("took_over_in"),
+    )
+
+
+def _month_moves(takeovers: DataFrame) -> DataFrame:
+    """For each version that takes over, one more of ``titles`` in its month and one fewer in the old one."""
+    entered = takeovers.select("version.month_start", F.lit(1).alias("titles"))
+    left = takeovers.where(F.isnotnull("replaced")).select("replaced.month_start", F.lit(-1))
+    return entered.union(left)
 
 
 def _add_counts(warehouse: Warehouse, table: str, changes: DataFrame) -> DataFrame:

@@ -43,14 +43,28 @@ def crash(spark, awkward_dir, target, monkeypatch):
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
-    """Land one file of rows, and run a freshly started stream until it has caught up."""
+    """Land one file of rows, run a freshly started stream until it has caught up, and return its query."""
     landing = tmp_path / "landing"
     landing.mkdir()
 
     def run(table, rows, keep, *settings):
         pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
         stream = read_feed(spark, str(landing), SCHEMAS[table])
-        keep(stream, warehouse, *settings).trigger(availableNow=True).start().awaitTermination()
+        query = keep(stream, warehouse, *settings).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+
+    return run
+
+
+@pytest.fixture
+def deliver_versions(warehouse, deliver):
+    """Deliver records as ``(row_ord, source_id, exported_at, date_added)``, and return the titles by month."""
+
+    def run(*versions):
+        records = [dict(zip(["row_ord", "source_id", "exported_at", "date_added"], version)) for version in versions]
+        deliver("catalog_titles", records, catalog.keep_monthly_additions)
+        return by_key(warehouse.read(catalog.MONTHLY_ADDITIONS), F.month("month_start"), "titles")
 
     return run
 
@@ -60,6 +74,7 @@ def deliver(spark, warehouse, tmp_path):
     [
         (jobs.stream_quality_counts, catalog.QUALITY_COUNTS),
         (jobs.stream_monthly_additions, catalog.MONTHLY_ADDITIONS),
+        (jobs.stream_monthly_additions, catalog.TITLE_VERSIONS),
         (jobs.stream_actor_labels, actors.LABELLED_ACTORS),
         (jobs.stream_repeat_costars, actors.REPEAT_COSTARS),
     ],
@@ -95,6 +110,39 @@ def test_a_revision_moves_a_title_but_a_late_version_does_not(warehouse, deliver
     assert months_after(3, None, "2021-05-05") == {4: 1}
 
 
+def test_months_are_counted_without_python_on_the_executors(deliver, capsys):
+    deliver("catalog_titles", [(1, "s")], catalog.keep_monthly_additions).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan
+    assert "Pandas" not in plan and "Python" not in plan
+
+
+def test_months_count_records_with_nulls_and_repeats(deliver_versions):
+    anonymous, undated = (1, None, None, "2021-03-05"), (2, "s", None, "soon")
+    assert deliver_versions() == {}
+    assert deliver_versions(anonymous, anonymous, undated, undated, (4, "", MONDAY, "2021-04-05")) == {
+        3: 2,
+        None: 1,
+        4: 1,
+    }
+    later = [(3, "", MONDAY, "2021-05-05"), (5, "s", None, "2021-06-05"), (0, "s", MONDAY, "July 5, 2021")]
+    assert deliver_versions(anonymous, undated, *later, (6, "S", None, None)) == {3: 3, 4: 1, 7: 1, None: 1}
+
+
+def test_a_small_batch_writes_only_its_own_titles(warehouse, deliver_versions):
+    assert deliver_versions(*((key, f"s{key}", MONDAY, "2021-03-05") for key in range(100))) == {3: 100}
+    revised, late = (100, "s0", TUESDAY, "2021-04-05"), (101, "s1", None, "2021-05-05")
+    assert deliver_versions(revised, late, (102, "new", None, None)) == {3: 99, 4: 1, None: 1}
+    assert warehouse.read(catalog.TITLE_VERSIONS, "months-1").count() == 3
+
+
+def test_a_rewrite_after_many_small_batches_moves_no_title_again(deliver_versions, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.warehouse._MERGES_PER_REWRITE", 1)
+    deliver_versions(*((key, f"s{key}", MONDAY, "2021-03-05") for key in range(100)))
+    assert deliver_versions((100, "s0", MONDAY, None), (101, "s1", MONDAY, "2021-04-05")) == {3: 98, None: 1, 4: 1}
+    assert deliver_versions((102, "s0", MONDAY, "2021-05-05")) == {3: 98, 4: 1, 5: 1}
+
+
 def test_a_late_reply_does_not_replace_a_newer_one(spark, warehouse, deliver):
     stored = frame(spark, "star_actors", [(1, "Mono"), (2, "Other", None, None, "male")])
     # Made-up replies; the second to arrive was fetched first.
