@@ -1,25 +1,22 @@
 """Tables about actors that follow a stream of service replies or of facts."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from reelmart.model import ACTORS
 from reelmart.operators.joins import lookup, restrict
 from reelmart.plans.labelling.labels import latest_labels, with_gender_column, with_lookup_key
-from reelmart.plans.reports.costars import CostarQuestion
+from reelmart.plans.reports.costars import CostarQuestion, candidates, titles_of
 from reelmart.sources.warehouse import Warehouse, fingerprint
 from reelmart.streaming.feeds import for_each_batch
 
 LABELLED_ACTORS = "labelled_actors"
 REPEAT_COSTARS = "repeat_costars"
+ANCHOR_TITLES = "anchor_titles"
+CANDIDATE_CREDITS = "candidate_credits"
+SHARED_CREDITS = "shared_credits"
 _KEYED_ACTORS = "keyed_actors"
-# A stream cannot split a hot key adaptively, so each title's co-stars are salted over this many keys.
-_SALTS = 8
 
 
 def keep_actors_labelled(replies: DataFrame, warehouse: Warehouse, actors: DataFrame) -> DataStreamWriter:
@@ -47,30 +44,40 @@ def keep_repeat_costars(
     """List the actors who answer the co-star question, each under their own key.
 
     A co-star meets the anchor in the micro-batch that brings the later of their two credits. Either
-    may come first, by any length of time, so the stream's state keeps the credits of anchors and of
-    possible co-stars, and each co-star's count. A micro-batch reads none of the earlier facts.
+    may come first, by any length of time, so tables keep the anchor's titles, the credits of possible
+    co-stars, and those shared with the anchor. Only a micro-batch in which the anchor gains a title
+    searches the earlier credits.
     """
-    followed = actors.where(question.is_anchor() | question.has_gender()).select(
-        "actor_id", "full_name", question.is_anchor().alias("is_anchor")
-    )
-    credits = facts.select("show_id", "actor_id").dropna().join(followed, "actor_id")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
-    anchored = credits.where("is_anchor").select("show_id").distinct().select("show_id", every_salt)
-    costars = credits.where("NOT is_anchor").withColumn("salt", F.pmod(F.hash("actor_id"), _SALTS))
-    meetings = costars.dropDuplicates(["show_id", "actor_id"]).join(anchored, ["show_id", "salt"])
-    more_than = question.more_than
-
-    # Nested, so that it travels with the tasks, which then need no copy of this package.
-    def count(costar: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        shared = sum(map(len, batches), state.get[0] if state.exists else 0)
-        state.update((shared,))
-        if shared > more_than:
-            yield pd.DataFrame([(*costar, shared)], columns=["actor_id", "full_name", "shared_titles"])
-
-    def update(repeaters: DataFrame, label: str) -> None:
-        warehouse.merge(REPEAT_COSTARS, repeaters, ACTORS.key, label)
-
-    counts = meetings.select("actor_id", "full_name").groupBy("actor_id", "full_name").applyInPandasWithState(
-        count, "actor_id bigint, full_name string, shared_titles bigint", "shared bigint", "append", "NoTimeout"
-    )
-    return for_each_batch(counts, warehouse, "costars", update)
+    anchors = actors.where(question.is_anchor())
+    costars = candidates(actors, question).select("actor_id", "full_name")
+
+    def update(batch: DataFrame, label: str) -> None:
+        titles = _add_distinct(warehouse, ANCHOR_TITLES, titles_of(batch, anchors), label)
+        credits = lookup(batch.distinct(), costars.select("actor_id"), "actor_id", "inner")
+        shared = _add_distinct(warehouse, SHARED_CREDITS, _meet_anchor(credits, titles, warehouse, label), label)
+        repeaters = (
+            shared.groupBy("actor_id")
+            .agg(F.count("*").alias("shared_titles"), F.bool_or("is_new").alias("has_changed"))
+            .where(F.col("has_changed") & (F.col("shared_titles") > question.more_than))
+        )
+        named = costars.join(repeaters.drop("has_changed"), "actor_id").dropDuplicates(["actor_id"])
+        warehouse.merge(REPEAT_COSTARS, named, ACTORS.key, label)
+
+    return for_each_batch(facts.select("show_id", "actor_id").dropna(), warehouse, "costars", update)
+
+
+def _meet_anchor(credits: DataFrame, titles: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:
+    """Store a micro-batch's credits. Return those in the anchor's titles, and earlier ones in the new titles."""
+    gained = titles.where("is_new")
+    earlier = None if gained.isEmpty() else warehouse.read_or(CANDIDATE_CREDITS, None)
+    stored = warehouse.append(CANDIDATE_CREDITS, credits, label)
+    met = lookup(stored, titles.select("show_id"), "show_id", "inner")
+    return met if earlier is None else met.unionByName(restrict(earlier, gained, "show_id"))
+
+
+def _add_distinct(warehouse: Warehouse, table: str, rows: DataFrame, label: str) -> DataFrame:
+    """Add to a table the rows that it lacks, and return all of it. Only the added rows have ``is_new``."""
+    both = rows.withColumn("is_new", F.lit(True))
+    if warehouse.has(table):
+        both = both.unionByName(warehouse.read(table).withColumn("is_new", F.lit(False)))
+    return warehouse.replace(table, both.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")), label)

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,7 @@ from tests.awkward_catalog import awkward_tables
 from tests.support import SCHEMAS, arrow_table, bag, by_key, frame, run_sql, write_tables
 
 MONDAY, TUESDAY = datetime(2025, 1, 6), datetime(2025, 1, 7)
+ALEX, BEA = (1, "Alex Anchor", "Alex", "Anchor", "male"), (2, "Bea", "Bea", "", "female")
 
 
 @pytest.fixture
@@ -77,6 +79,8 @@ def deliver_versions(warehouse, deliver):
         (jobs.stream_monthly_additions, catalog.TITLE_VERSIONS),
         (jobs.stream_actor_labels, actors.LABELLED_ACTORS),
         (jobs.stream_repeat_costars, actors.REPEAT_COSTARS),
+        (jobs.stream_repeat_costars, actors.CANDIDATE_CREDITS),
+        (jobs.stream_repeat_costars, actors.SHARED_CREDITS),
     ],
 )
 def test_a_crash_loses_and_doubles_nothing(spark, awkward_dir, warehouse, target, crash, job, table):
@@ -167,6 +171,34 @@ def test_a_costar_may_arrive_before_the_anchor(spark, warehouse, deliver):
     assert costars_after((10, 2), (10, 3), (12, 2)) == {"Bea": 3}
 
 
+def test_costars_need_neither_python_nor_state_on_the_executors(spark, deliver, capsys):
+    stored = frame(spark, "star_actors", [ALEX, BEA])
+    query = deliver("star_facts", [(0, 10, 1)], actors.keep_repeat_costars, stored, CostarQuestion())
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan
+    assert "Pandas" not in plan and "Python" not in plan
+    assert not query.lastProgress.stateOperators
+
+
+def test_costars_with_nulls_repeats_and_namesakes(spark, warehouse, deliver):
+    others = [(3, "Bea", "Bea", "", "female"), (4, None, None, None, "female"), (5, "Cy"), (None, *BEA[1:])]
+    stored = frame(spark, "star_actors", [ALEX, ALEX, (None, *ALEX[1:]), BEA, BEA, *others])
+    facts = [(0, title, actor) for title in (10, 11, None) for actor in (1, 2, 3, 4, 5, 6, None)]
+    without_anchor = [(0, 12, None), (0, 12, 2)]
+    deliver("star_facts", 2 * facts + without_anchor, actors.keep_repeat_costars, stored, CostarQuestion())
+    assert bag(warehouse.read(actors.REPEAT_COSTARS)) == bag([(2, "Bea", 2), (3, "Bea", 2), (4, None, 2)])
+
+
+def test_earlier_credits_are_not_read_unless_the_anchor_gains_a_title(spark, warehouse, deliver, monkeypatch):
+    settings = frame(spark, "star_actors", [ALEX, BEA]), CostarQuestion()
+    deliver("star_facts", [(0, 10, 1), (1, 11, 1), (2, 10, 2)], actors.keep_repeat_costars, *settings)
+    monkeypatch.setattr(warehouse, "read", read := Mock(wraps=warehouse.read))
+    deliver("star_facts", [(3, 11, 1), (4, 11, 2)], actors.keep_repeat_costars, *settings)
+    assert actors.CANDIDATE_CREDITS not in {call.args[0] for call in read.call_args_list}
+    assert bag(warehouse.read(actors.REPEAT_COSTARS)) == bag([(2, "Bea", 2)])
+
+
 @pytest.mark.parametrize(
     ("job", "source"),
     [
